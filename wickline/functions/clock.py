@@ -71,7 +71,8 @@ ALL_TIME = TimeRange()
 
 def floor_to(time: Column | str, step: Column | int) -> Column:
     """The greatest multiple of ``step`` that is not above ``time``, also before 1970."""
-    return as_column(time) - F.pmod(as_column(time), F.lit(step))
+    time = as_column(time)
+    return time - F.pmod(time, F.lit(step))
 
 
 def floor_hour(time: Column | str) -> Column:

@@ -15,16 +15,11 @@ def as_column(value: Column | str) -> Column:
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
+    return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
-def count_true(conditions: Iterable[Column]) -> Column:
-    """How many of the conditions hold in a row. A null condition does not."""
-    return reduce(operator.add, (F.when(condition, 1).otherwise(0) for condition in conditions))
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def first_true(conditions: Mapping[str, Column]) -> Column:

@@ -12,24 +12,22 @@ from pyspark.sql import functions as F
 
 from wickline.functions.columns import all_of, as_column
 
-_DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?"
-_HEXADECIMAL = r"0x(?:[0-9a-f]++\.?+[0-9a-f]*+|\.[0-9a-f]++)p[+-]?[0-9]++"
-_NUMBER = rf"(?i)\A(?:[+-]?(?:{_DECIMAL}|{_HEXADECIMAL}|inf|infinity)|nan)\z"
-_INTEGER = r"\A[+-]?[0-9]++\z"
+_NON_FINITE = r"(?i)\A(nan|[+-]?inf|[+-]?infinity)\z"
+_INTEGER = r"\A[+-]?[0-9]+\z"
 
 
-def parse_number(text: Column | str) -> Column:
-    """A decimal or hexadecimal float, ``nan``, ``inf`` or ``infinity`` as a double. Null if invalid or too large."""
-    text = as_column(text)
-    value = F.when(text.rlike(_NUMBER), text).try_cast("double")
-    overflowed = ((value == math.inf) | (value == -math.inf)) & ~text.rlike("(?i)inf")
-    return F.when(overflowed, None).otherwise(value)
+def parse_finite(column: str) -> Column:
+    """A column of decimal or hexadecimal floats as doubles. Null for anything else, and for what is too large."""
+    # All that the cast wrongly accepts begins with a blank or ends in something other than a digit or a point.
+    # Looking at those two characters takes a fraction of the time of a pattern for the whole grammar.
+    has_clean_ends = f"`{column}` >= '+' AND right(`{column}`, 1) BETWEEN '.' AND '9'"
+    value = f"try_cast(IF({has_clean_ends}, `{column}`, NULL) AS DOUBLE)"
+    return F.expr(f"IF({value} - {value} = 0, {value}, NULL)")
 
 
-def parse_finite(text: Column | str) -> Column:
-    """Like :func:`parse_number`, with NaN and the infinities null as well."""
-    text = as_column(text)
-    return finite(F.when(text.rlike(_NUMBER), text).try_cast("double"))
+def parse_number(column: str) -> Column:
+    """Like :func:`parse_finite`, but ``nan``, and ``inf`` or ``infinity`` with any sign, are numbers in any case."""
+    return F.coalesce(parse_finite(column), F.expr(f"IF(`{column}` RLIKE r'{_NON_FINITE}', double(`{column}`), NULL)"))
 
 
 def parse_integer(text: Column | str) -> Column:
@@ -41,12 +39,13 @@ def parse_integer(text: Column | str) -> Column:
 def finite(value: Column | str) -> Column:
     """The value, or null for NaN and the infinities."""
     value = as_column(value)
-    return F.when((value > -math.inf) & (value < math.inf), value)
+    return F.when(F.abs(value) < math.inf, value)
 
 
 def positive(value: Column | str) -> Column:
     """The value, or null unless it is above zero."""
-    return F.when(as_column(value) > 0, as_column(value))
+    value = as_column(value)
+    return F.when(value > 0, value)
 
 
 def all_positive(*values: Column | str) -> Column:

@@ -1,8 +1,9 @@
 """All-or-nothing JSON parsing on top of ``from_json``.
 
 On its own ``from_json`` ignores whatever follows the first value and turns any value into text for a string field.
-Both gaps are closed without leaving the JVM: the text is parsed as the first of exactly two list elements, and string
-fields are read as variants, whose type can be inspected.
+Both gaps are closed without leaving the JVM: the text is parsed inside an envelope, as the first of exactly two list
+elements, and string fields are read as variants, whose type can be inspected. They stay variants in the result, so that
+a caller pays for casting only the ones that it uses.
 """
 
 from __future__ import annotations
@@ -22,17 +23,8 @@ def parse_object(text: Column | str, schema: StructType) -> Column:
     A declared field may be absent or null, but not of another type. A list may not hold nulls.
     Fields that are not declared are ignored.
     """
-    envelope = StructType([StructField("items", ArrayType(_with_variants(schema))), StructField("corrupt", StringType())])
-    parsed = F.from_json(F.concat(F.lit('{"items":['), text, F.lit(",null]}")), envelope, _OPTIONS)
-
-    def unwrap(result: Column) -> Column:
-        items = result["items"]
-        value = F.get(items, 0)
-        is_whole = result["corrupt"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
-        return F.when(is_whole & all_of(_type_checks(value, schema)), value.cast(schema))
-
-    # Handing the result to a lambda parses once, however often the checks refer to it.
-    return F.get(F.transform(F.array(parsed), unwrap), 0)
+    # Handing the envelope to a lambda parses once, however often the checks refer to it.
+    return F.get(F.transform(F.array(parse_envelope(text, schema)), lambda parsed: open_envelope(parsed, schema)), 0)
 
 
 def is_object(text: Column | str) -> Column:
@@ -40,6 +32,24 @@ def is_object(text: Column | str) -> Column:
     return parse_object(text, StructType()).isNotNull()
 
 
+def parse_envelope(text: Column | str, schema: StructType) -> Column:
+    """The costly half of :func:`parse_object`.
+
+    Spark does not compile lambdas. For many small texts it is twice as fast to keep this in a column of its own, and
+    to apply :func:`open_envelope` to that.
+    """
+    envelope = StructType().add("items", ArrayType(_with_variants(schema))).add("corrupt", StringType())
+    return F.from_json(F.concat(F.lit('{"items":['), text, F.lit(",null]}")), envelope, _OPTIONS)
+
+
+def open_envelope(envelope: Column, schema: StructType) -> Column:
+    """The cheap half of :func:`parse_object`: the object if it passes all checks, else null."""
+    items = envelope["items"]
+    value = F.get(items, 0)
+    is_whole = [envelope["corrupt"].isNull(), F.size(items) == 2, F.get(items, 1).isNull()]
+    return F.when(all_of(is_whole + _type_checks(value, schema)), value)
+
+
 def _with_variants(data_type: DataType) -> DataType:
     if isinstance(data_type, StructType):
         return StructType([StructField(field.name, _with_variants(field.dataType)) for field in data_type])
@@ -54,7 +64,8 @@ def _type_checks(value: Column, data_type: DataType) -> list[Column]:
         return [check for field in nested for check in _type_checks(value[field.name], field.dataType)]
     if isinstance(data_type, ArrayType):
         element = data_type.elementType
-        return [value.isNull() | F.forall(value, lambda item: all_of([item.isNotNull(), *_type_checks(item, element)]))]
+        fits = F.forall(value, lambda item: all_of([item.isNotNull(), *_type_checks(item, element)]))
+        return [value.isNull() | fits]
     if isinstance(data_type, StringType):
         return [value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")]
     return []

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.ml.feature import VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,9 @@ class LinearModel:
     @classmethod
     def fit(cls, rows: DataFrame, features: Mapping[str, Column], label: Column) -> LinearModel:
         vector = array_to_vector(F.array(*map(_or_zero, features.values())))
-        examples = rows.select(vector.alias("features"), label.alias("label"))
+        # Without the hint, Spark would compute the rows one more time just to learn the number of features.
+        sized = VectorSizeHint(inputCol="features", size=len(features), handleInvalid="optimistic")
+        examples = sized.transform(rows.select(vector.alias("features"), label.alias("label")))
         fitted = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE).fit(examples)
         return cls({_INTERCEPT: fitted.intercept, **dict(zip(features, fitted.coefficients.tolist(), strict=True))})
 

@@ -6,23 +6,26 @@ whose source numbers are not all valid has null measures there, and an entry in
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.feeds import FEEDS, Feed
 from wickline.functions.clock import floor_hour
-from wickline.functions.columns import all_of, any_of
 from wickline.functions.numbers import parse_number
 from wickline.functions.symbols import MARKET_QUOTE, market_name
-from wickline.operators.versions import current_raw
-from wickline.schemas import EVENT_MEASURES, MEASURE_TYPES, MEASURES, TEXT, WRITE_TIME
+from wickline.operators.versions import current_raw, stamped
+from wickline.schemas import EVENT_HEADER, EVENT_MEASURES, MEASURE_TYPES, MEASURES, TEXT, WIDE_KEY, WRITE_TIME
 
 SOURCE_KEY = ("symbol", "source_timestamp")
 EVENT_IDENTITY = ("exchange", *SOURCE_KEY, "event")
 
-_RAW_EVENTS = tuple(event for event in EVENT_MEASURES if any(event in feed.events for feed in FEEDS))
+RAW_EVENTS = tuple(event for event in EVENT_MEASURES if any(event in feed.events for feed in FEEDS))
+RAW_MEASURES = tuple(name for event in RAW_EVENTS for name in EVENT_MEASURES[event])
+
+# Per kind of event, the SQL condition under which a reading gives it.
+GIVES_EVENT = {event: f"{EVENT_MEASURES[event][0]} IS NOT NULL" for event in RAW_EVENTS}
 
 # What takers sold is not reported: it is the total less what they bought.
 _TAKER_SELLS = {
@@ -44,81 +47,71 @@ def current_readings(feed: Feed, raw: DataFrame) -> DataFrame:
 
 def parse_readings(feed: Feed, current: DataFrame) -> DataFrame:
     """Readings of raw rows that are already resolved, and named as :func:`current_raw` names them."""
-    columns = source_columns(feed)
-    is_text = {column: feed.table.schema[column].dataType == TEXT for column in columns}
-    parsed = current.withColumns({f"_{c}": parse_number(c) if is_text[c] else F.col(c) for c in columns})
-    number = {column: F.col(f"_{column}") for column in columns}
+    texts = [column for column in source_columns(feed) if feed.table.schema[column].dataType == TEXT]
+    numbers = {column: f"{column}_number" for column in texts}
+    parsed = current.withColumns({number: parse_number(column) for column, number in numbers.items()})
 
     measures, faults = {}, []
     for event, sources in feed.events.items():
-        checked = [column for column in columns if column in sources.values() and is_text[column]]
-        is_valid = all_of(number[column].isNotNull() for column in checked)
-        measures |= {measure: F.when(is_valid, number[column]) for measure, column in sources.items()}
-        if checked:
-            faults.append(F.coalesce(*(F.when(number[column].isNull(), _fault(event, column)) for column in checked)))
+        is_bad = {column: f"{numbers[column]} IS NULL" for column in texts if column in sources.values()}
+        is_dropped = " OR ".join(is_bad.values()) or "false"
+        measures |= {name: f"IF({is_dropped}, NULL, {numbers.get(column, column)})" for name, column in sources.items()}
+        cases = [
+            f"WHEN {condition} THEN struct('{event}' AS event, '{column}' AS bad_column, {column} AS bad_text)"
+            for column, condition in is_bad.items()
+        ]
+        if cases:
+            faults.append(f"CASE {' '.join(cases)} END")
     for sold, (total, bought) in _TAKER_SELLS.items():
         if bought in measures:
-            measures[sold] = measures[total] - measures[bought]
-
-    return parsed.select(
-        "exchange",
-        *SOURCE_KEY,
-        F.lower("base").alias("base"),
-        *_all_measures(measures),
-        WRITE_TIME,
-        F.array(*faults).alias("dropped"),
-    )
-
+            measures[sold] = f"{measures[total]} - {measures[bought]}"
 
-def has_event(event: str) -> Column:
-    """Whether a reading gives this kind of event."""
-    return F.col(EVENT_MEASURES[event][0]).isNotNull()
+    dropped = f"array({', '.join(faults)}) AS dropped"
+    return parsed.selectExpr("exchange", *SOURCE_KEY, "lower(base) AS base", *_measures(measures), WRITE_TIME, dropped)
 
 
-def sparse_events(readings: DataFrame) -> DataFrame:
-    """One event row for each event that a reading gives, with the key of the raw row that it came from."""
-    given = [F.when(has_event(event), event) for event in _RAW_EVENTS]
-    return spread_events(readings, given).where(F.col("event").isNotNull())
-
-
-def spread_events(readings: DataFrame, events: Iterable[Column]) -> DataFrame:
-    """One event row per reading for each of the kinds in ``events``, filled with that kind's measures only."""
-    is_kind = {event: F.col("event") == event for event in _RAW_EVENTS}
-    own = {name: F.when(is_kind[event], F.col(name)) for event in _RAW_EVENTS for name in EVENT_MEASURES[event]}
-    return readings.withColumn("event", F.explode(F.array(*events))).select(
-        "event", *_header("event_timestamp"), *_all_measures(own), WRITE_TIME, *SOURCE_KEY
+def sparse_events(readings: DataFrame, wanted: Mapping[str, str] = GIVES_EVENT) -> DataFrame:
+    """One event row per reading and kind whose ``wanted`` SQL condition holds, with the key of its raw row."""
+    kinds = ", ".join(f"IF({condition}, '{event}', NULL)" for event, condition in wanted.items())
+    own = {name: f"IF(event = '{event}', {name}, NULL)" for event in wanted for name in EVENT_MEASURES[event]}
+    return (
+        readings.withColumns(_header("event_timestamp"))
+        .withColumn("event", F.expr(f"explode(array({kinds}))"))
+        .where("event IS NOT NULL")
+        .selectExpr("event", *EVENT_HEADER, *_measures(own), WRITE_TIME, *SOURCE_KEY)
     )
 
 
 def dropped_events(readings: DataFrame) -> DataFrame:
     """One row for each event that a reading fails to give, naming the first column that does not parse."""
-    return readings.select("exchange", *SOURCE_KEY, F.inline_outer("dropped")).where(F.col("event").isNotNull())
+    return readings.selectExpr("exchange", *SOURCE_KEY, "inline_outer(dropped)").where("event IS NOT NULL")
 
 
 def prevailing_readings(readings: DataFrame) -> DataFrame:
-    """Merge the readings of each hour, exchange and market into one.
+    """Merge the readings of each hour, exchange and market that give any event into one.
 
     Events of one kind meet where symbols share a base or snapshots share an hour. The latest raw time prevails, then
     the greatest symbol. ``contested_<event>`` tells whether there was more than one.
     """
     aggregates = []
-    for event in _RAW_EVENTS:
-        candidate = F.when(has_event(event), F.struct("source_timestamp", "symbol", *EVENT_MEASURES[event]))
-        aggregates += [F.max(candidate).alias(event), (F.count_if(has_event(event)) > 1).alias(f"contested_{event}")]
+    for event, is_given in GIVES_EVENT.items():
+        candidate = f"struct(source_timestamp, symbol, {', '.join(EVENT_MEASURES[event])})"
+        aggregates.append(F.expr(f"max(IF({is_given}, {candidate}, NULL)) AS best_{event}"))
+        aggregates.append(F.expr(f"count_if({is_given}) > 1 AS contested_{event}"))
     merged = readings.groupBy(floor_hour("source_timestamp").alias("hour"), "exchange", "base").agg(*aggregates)
-    return merged.where(any_of(F.col(event).isNotNull() for event in _RAW_EVENTS)).select(
+    return merged.where(" OR ".join(f"best_{event} IS NOT NULL" for event in RAW_EVENTS)).selectExpr(
         "exchange",
-        F.col("base").alias("symbol"),
-        F.col("hour").alias("source_timestamp"),
+        "base AS symbol",
+        "hour AS source_timestamp",
         "base",
-        *_all_measures({name: F.col(event)[name] for event in _RAW_EVENTS for name in EVENT_MEASURES[event]}),
-        *(f"contested_{event}" for event in _RAW_EVENTS),
+        *_measures({name: f"best_{event}.{name}" for event in RAW_EVENTS for name in EVENT_MEASURES[event]}),
+        *(f"contested_{event}" for event in RAW_EVENTS),
     )
 
 
 def prevailing_wide_rows(prevailing: DataFrame) -> DataFrame:
     """Merged readings in the layout of the wide table, without a write time."""
-    return prevailing.select(*_header("agg_timestamp"), *MEASURES)
+    return prevailing.withColumns(_header("agg_timestamp")).selectExpr(*WIDE_KEY, "base", "quot", *MEASURES)
 
 
 def ranked_events(readings: DataFrame, prevailing: DataFrame, write_time: int) -> DataFrame:
@@ -126,26 +119,14 @@ def ranked_events(readings: DataFrame, prevailing: DataFrame, write_time: int) -
 
     Stored events name neither symbol nor raw time, so only a later write time can tell their readers which one won.
     """
-    contested = {event: F.col(f"contested_{event}") for event in _RAW_EVENTS}
-    winners = prevailing.where(any_of(contested.values())).withColumn(WRITE_TIME, F.lit(write_time + 1).cast("bigint"))
-    repeated = spread_events(winners, (F.when(is_contested, event) for event, is_contested in contested.items()))
-    events = sparse_events(readings.withColumn(WRITE_TIME, F.lit(write_time).cast("bigint")))
-    return events.unionByName(repeated.where(F.col("event").isNotNull()))
-
-
-def _header(time: str) -> list[Column]:
-    return [
-        floor_hour("source_timestamp").alias(time),
-        F.col("exchange"),
-        market_name("base").alias("market"),
-        F.col("base"),
-        F.lit(MARKET_QUOTE).alias("quot"),
-    ]
+    winners = sparse_events(stamped(prevailing, write_time + 1), {event: f"contested_{event}" for event in RAW_EVENTS})
+    return sparse_events(stamped(readings, write_time)).unionByName(winners)
 
 
-def _all_measures(known: Mapping[str, Column]) -> Sequence[Column]:
-    return [(known[name] if name in known else F.lit(None).cast(MEASURE_TYPES[name])).alias(name) for name in MEASURES]
+def _header(time: str) -> dict[str, Column]:
+    return {time: floor_hour("source_timestamp"), "market": market_name("base"), "quot": F.lit(MARKET_QUOTE)}
 
 
-def _fault(event: str, column: str) -> Column:
-    return F.struct(F.lit(event).alias("event"), F.lit(column).alias("bad_column"), F.col(column).alias("bad_text"))
+def _measures(known: Mapping[str, str]) -> list[str]:
+    """SQL for all measure columns, from SQL for those that are not null."""
+    return [f"CAST({known.get(name, 'NULL')} AS {kind.simpleString()}) AS {name}" for name, kind in MEASURE_TYPES.items()]

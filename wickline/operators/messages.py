@@ -1,20 +1,18 @@
 """Events as queue messages, and back.
 
 A body is a JSON object: the event's header, and a payload object named after its kind. JSON has no number for NaN or
-infinity, so such a measure travels as text in a companion field, which readers that do not know it will skip.
+infinity, so such measures travel as text in an extra ``non_finite`` object, which readers that do not know it skip.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import VariantType
 
-from wickline.functions.columns import first_true
-from wickline.functions.numbers import finite
-from wickline.functions.strict_json import is_object, parse_object
+from wickline.functions.strict_json import is_object, open_envelope, parse_envelope
 from wickline.operators.frames import evaluate_once
 from wickline.schemas import (
     DOUBLE,
@@ -22,14 +20,26 @@ from wickline.schemas import (
     EVENT_MEASURES,
     LONG,
     MEASURE_TYPES,
+    MEASURES,
     REJECTED_DELIVERIES,
     TEXT,
     WRITE_TIME,
     fields,
 )
 
-# Payload fields are named after their measures, but for this one.
-_PAYLOAD_FIELDS = {"trades_count": "count"}
+# Payload fields are named after their measures, but for the count of trades.
+_FIELDS = {name: "count" if name == "trades_count" else name for name in MEASURES}
+_DOUBLES = [name for name in MEASURES if MEASURE_TYPES[name] == DOUBLE]
+
+MESSAGE_SCHEMA = fields(
+    **EVENT_HEADER,
+    processed_timestamp=LONG,
+    **{
+        event: fields(**{_FIELDS[name]: MEASURE_TYPES[name] for name in names})
+        for event, names in EVENT_MEASURES.items()
+    },
+    non_finite=VariantType(),
+)
 
 
 def encode_events(events: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -37,11 +47,15 @@ def encode_events(events: DataFrame, identity: Sequence[str]) -> DataFrame:
 
     The id is a hash of the ``identity`` columns and that time, so a retried task publishes the very same messages.
     """
+    is_non_finite = {name: f"abs({name}) >= double('inf')" for name in _DOUBLES}
+    numbers = {name: f"IF({is_non_finite.get(name, 'false')}, NULL, {name}) AS {_FIELDS[name]}" for name in MEASURES}
     payloads = [
-        F.when(F.col("event") == event, F.struct(*(field for name in names for field in _encode(name)))).alias(event)
+        F.expr(f"IF(event = '{event}', struct({', '.join(numbers[name] for name in names)}), NULL) AS {event}")
         for event, names in EVENT_MEASURES.items()
     ]
-    body = F.struct(*EVENT_HEADER, F.col(WRITE_TIME).alias("processed_timestamp"), *payloads)
+    texts = ", ".join(f"IF({condition}, string({name}), NULL) AS {name}" for name, condition in is_non_finite.items())
+    non_finite = F.expr(f"IF({' OR '.join(is_non_finite.values())}, struct({texts}), NULL) AS non_finite")
+    body = F.struct(*EVENT_HEADER, F.col(WRITE_TIME).alias("processed_timestamp"), *payloads, non_finite)
     return events.select(
         F.xxhash64(*identity, WRITE_TIME).alias("message_id"),
         F.col(WRITE_TIME).alias("publish_timestamp"),
@@ -57,53 +71,35 @@ def decode_deliveries(deliveries: DataFrame) -> DataFrame:
     message without any counts as a price. ``has_price`` tells whether there really was a price payload.
     """
     message = F.col("message")
-    kind = first_true({event: message[event].isNotNull() for event in reversed(EVENT_MEASURES)})
-    blanks = {name: F.lit("" if data_type == TEXT else 0) for name, data_type in EVENT_HEADER.items()}
-    return evaluate_once(deliveries, "message", parse_object("body", message_schema())).select(
-        "message_id",
-        "publish_timestamp",
-        "body",
-        F.when(message.isNull(), F.when(is_object("body"), "wrong_type").otherwise("malformed")).alias("reason"),
-        F.coalesce(kind, F.lit("price")).alias("event"),
-        *(F.coalesce(message[name], blank).alias(name) for name, blank in blanks.items()),
-        *(_decode(message[event], name).alias(name) for event, names in EVENT_MEASURES.items() for name in names),
-        F.col("publish_timestamp").alias(WRITE_TIME),
-        message["price"].isNotNull().alias("has_price"),
+    parsed = (
+        evaluate_once(deliveries, "message", parse_envelope("body", MESSAGE_SCHEMA))
+        .withColumn("message", open_envelope(message, MESSAGE_SCHEMA))
+        .withColumn("reason", F.when(message.isNull(), F.when(is_object("body"), "wrong_type").otherwise("malformed")))
+    )
+    kinds = " ".join(f"WHEN message.{event} IS NOT NULL THEN '{event}'" for event in reversed(EVENT_MEASURES))
+    return parsed.selectExpr(
+        *REJECTED_DELIVERIES.columns,
+        f"CASE {kinds} ELSE 'price' END AS event",
+        "coalesce(message.event_timestamp, 0) AS event_timestamp",
+        *(f"coalesce(string(message.{name}), '') AS {name}" for name, kind in EVENT_HEADER.items() if kind == TEXT),
+        *(f"{_decoded(event, name)} AS {name}" for event, names in EVENT_MEASURES.items() for name in names),
+        f"publish_timestamp AS {WRITE_TIME}",
+        "message.price IS NOT NULL AS has_price",
     )
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
-    """The decoded deliveries that have no reason against them."""
-    return decoded.where(F.col("reason").isNull()).drop("reason", "body")
+    """The rows that have no reason against them."""
+    return decoded.where("reason IS NULL").drop("reason", "body")
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("reason").isNotNull()).select(*REJECTED_DELIVERIES.columns)
-
-
-def message_schema() -> StructType:
-    payloads = {}
-    for event, names in EVENT_MEASURES.items():
-        numbers = {_PAYLOAD_FIELDS.get(name, name): MEASURE_TYPES[name] for name in names}
-        companions = {_companion(name): TEXT for name in names if MEASURE_TYPES[name] == DOUBLE}
-        payloads[event] = fields(**numbers, **companions)
-    return fields(**EVENT_HEADER, processed_timestamp=LONG, **payloads)
-
-
-def _companion(measure: str) -> str:
-    return f"{measure}_non_finite"
-
-
-def _encode(measure: str) -> list[Column]:
-    value, field = F.col(measure), _PAYLOAD_FIELDS.get(measure, measure)
-    if MEASURE_TYPES[measure] != DOUBLE:
-        return [value.alias(field)]
-    number = finite(value)
-    return [number.alias(field), F.when(number.isNull(), value.cast("string")).alias(_companion(measure))]
+    """The deliveries that have a reason against them, with their bodies."""
+    return decoded.where("reason IS NOT NULL").select(*REJECTED_DELIVERIES.columns)
 
 
-def _decode(payload: Column, measure: str) -> Column:
-    number = payload[_PAYLOAD_FIELDS.get(measure, measure)]
-    if MEASURE_TYPES[measure] != DOUBLE:
+def _decoded(event: str, measure: str) -> str:
+    number = f"message.{event}.{_FIELDS[measure]}"
+    if measure not in _DOUBLES:
         return number
-    return F.coalesce(number, payload[_companion(measure)].try_cast("double"))
+    return f"coalesce({number}, try_variant_get(message.non_finite, '$.{measure}', 'double'))"

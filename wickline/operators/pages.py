@@ -109,11 +109,12 @@ def _records(reply: Reply, columns: Mapping[str, DataType]) -> Column:
     sources = {**reply.text, **reply.integers}
 
     def normalise(record: Column) -> Column:
-        time = record[reply.time_field]
+        time = record[reply.time_field].cast(reply.time_type)
         values = [(parse_integer(time) if reply.time_type == TEXT else time).alias("time")]
         for name, data_type in columns.items():
             blank = F.lit("") if data_type == TEXT else F.lit(0).cast(LONG)
-            values.append((F.coalesce(record[sources[name]], blank) if name in sources else blank).alias(name))
+            value = F.coalesce(record[sources[name]].cast(data_type), blank) if name in sources else blank
+            values.append(value.alias(name))
         return F.struct(*values)
 
     body = parse_object("body", _body_schema(reply))

@@ -14,11 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.feeds import Feed
-from wickline.functions.columns import as_column
 from wickline.operators.frames import top_rows
 from wickline.schemas import WRITE_TIME
 
 
+def stamped(rows: DataFrame, write_time: int) -> DataFrame:
+    """The rows as versions written at ``write_time``."""
+    return rows.withColumn(WRITE_TIME, F.lit(write_time).cast("bigint"))
+
+
 def newest_rows(rows: DataFrame, keys: Sequence[Column | str], needed: Sequence[str] | None = None) -> DataFrame:
     """Per key, the row with the greatest write time, then the greatest values in column order, nulls lowest.
 
@@ -27,32 +31,29 @@ def newest_rows(rows: DataFrame, keys: Sequence[Column | str], needed: Sequence[
     columns = [name for name in rows.columns if name != WRITE_TIME]
     if needed is not None:
         columns = columns[: max(map(columns.index, needed)) + 1]
-    order = [F.desc_nulls_last(name) for name in (WRITE_TIME, *columns)]
-    return top_rows(rows, keys, order, 1, "_rank").select(*columns, WRITE_TIME)
+    order = [F.expr(name).desc_nulls_last() for name in (WRITE_TIME, *columns)]
+    return top_rows(rows, keys, order, 1, "_rank").selectExpr(*columns, WRITE_TIME)
 
 
 def newest_row(columns: Sequence[str]) -> Column:
     """The rule of :func:`newest_rows` as an aggregate giving a struct, for streams and beside other aggregates."""
-    return F.max(F.struct(WRITE_TIME, *(name for name in columns if name != WRITE_TIME)))
+    return F.expr(f"max(struct({', '.join(dict.fromkeys([WRITE_TIME, *columns]))}))")
 
 
-def latest_value(value: Column | str, time: Column | str = WRITE_TIME) -> Column:
-    """Aggregate: the non-null value with the greatest time, and of several such the greatest."""
-    value = as_column(value)
-    return F.max(F.when(value.isNotNull(), F.struct(as_column(time).alias("time"), value.alias("value"))))["value"]
+def latest_value(column: str, where: str = "true") -> Column:
+    """Aggregate: the column's non-null value with the greatest write time, and of several such the greatest.
+
+    Only rows that meet the SQL condition ``where`` count.
+    """
+    return F.expr(f"max(IF({column} IS NOT NULL AND ({where}), struct({WRITE_TIME}, {column}), NULL)).{column}")
 
 
 def current_raw(feed: Feed, raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """The newest version of each raw row: exchange, lower-cased symbol, ``source_timestamp``, ``columns``, write time."""
     time = feed.table.time
     newest = newest_rows(raw, [time, F.lower("symbol")], needed=[time, *columns])
-    return newest.select(
-        F.lit(feed.exchange).alias("exchange"),
-        F.lower("symbol").alias("symbol"),
-        F.col(time).alias("source_timestamp"),
-        *columns,
-        WRITE_TIME,
-    )
+    key = [f"'{feed.exchange}' AS exchange", "lower(symbol) AS symbol", f"{time} AS source_timestamp"]
+    return newest.selectExpr(*key, *columns, WRITE_TIME)
 
 
 def lower_case_names(raw: DataFrame) -> DataFrame:

@@ -29,12 +29,8 @@ def wide_rows(events: DataFrame) -> DataFrame:
     return by_hour_and_market(events).agg(*latest_values(), F.max(WRITE_TIME).alias(WRITE_TIME))
 
 
-def stamped(rows: DataFrame, write_time: int) -> DataFrame:
-    return rows.withColumn(WRITE_TIME, F.lit(write_time).cast("bigint"))
-
-
 def current_bars(aggregates: DataFrame, *measures: str) -> DataFrame:
     """The key and ``measures`` of each wide row's newest version, with NaN and the infinities as null."""
     newest = newest_rows(aggregates, WIDE_KEY, needed=[*WIDE_KEY, *measures])
-    values = [finite(name).alias(name) if MEASURE_TYPES[name] == DOUBLE else name for name in measures]
-    return newest.select("exchange", "market", "agg_timestamp", *values)
+    bars = newest.selectExpr("exchange", "market", "agg_timestamp", *measures)
+    return bars.withColumns({name: finite(name) for name in measures if MEASURE_TYPES[name] == DOUBLE})

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.clock import ALL_TIME, HOUR_MS, Instant, TimeRange, millis_or_now
-from wickline.functions.columns import any_of
 from wickline.operators.intervals import spans_around
-from wickline.operators.versions import latest_value, newest_rows
-from wickline.operators.wide import WIDE_VALUES, by_hour_and_market, stamped, wide_rows
+from wickline.operators.versions import latest_value, newest_rows, stamped
+from wickline.operators.wide import WIDE_VALUES, by_hour_and_market, wide_rows
 from wickline.schemas import AGGREGATES, EVENTS, MEASURES, WIDE_KEY, WRITE_TIME
 from wickline.sources.tables import ACTION, INSERTED, UPDATED, Table, Warehouse, run_label
 
@@ -61,16 +60,16 @@ def aggregate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aggregate_lookback_upsert(spark: SparkSession, data_dir: str, run_time: Instant = "2024-03-01T06:10") -> DataFrame:
     """A working copy of the wide table after the scheduled run at ``run_time``, showing what became of each row."""
-    target = _working_copy(spark, data_dir)
-    upsert_lookback(Warehouse(spark, data_dir).table(EVENTS), target, run_time)
-    return target.read_with_actions()
+    work = Warehouse(spark, data_dir).working_copy(EVENTS, AGGREGATES)
+    upsert_lookback(work.table(EVENTS), work.table(AGGREGATES), run_time)
+    return newest_rows(work.table(AGGREGATES).read_with_actions(), WIDE_KEY).selectExpr(*AGGREGATES.columns, ACTION)
 
 
 def aggregate_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """A working copy of the wide table after catching up with the event table, showing what became of each row."""
-    target = _working_copy(spark, data_dir)
-    catch_up(Warehouse(spark, data_dir).table(EVENTS), target)
-    return target.read_with_actions()
+    work = Warehouse(spark, data_dir).working_copy(EVENTS, AGGREGATES)
+    catch_up(work.table(EVENTS), work.table(AGGREGATES))
+    return newest_rows(work.table(AGGREGATES).read_with_actions(), WIDE_KEY).selectExpr(*AGGREGATES.columns, ACTION)
 
 
 def current_aggregates(spark: SparkSession, data_dir: str, span: TimeRange = ALL_TIME) -> DataFrame:
@@ -80,19 +79,15 @@ def current_aggregates(spark: SparkSession, data_dir: str, span: TimeRange = ALL
 
 def aggregates_point_in_time(spark: SparkSession, data_dir: str, known_within_ms: int = 2 * HOUR_MS) -> DataFrame:
     """Each wide row as it was known an hour after its close, for backtests, and whether it was revised later."""
-    in_time = F.col(WRITE_TIME) - known_within_ms < F.col("event_timestamp")
-    early = [latest_value(F.when(in_time, F.col(name))).alias(name) for name in WIDE_VALUES]
-    late = {f"late_{name}": latest_value(F.when(~in_time, F.col(name))) for name in MEASURES}
+    in_time = f"{WRITE_TIME} - {known_within_ms:d} < event_timestamp"
     rows = by_hour_and_market(Warehouse(spark, data_dir).read(EVENTS)).agg(
-        *early, *(value.alias(name) for name, value in late.items()), F.bool_or(in_time).alias("was_known")
+        *(latest_value(name, in_time).alias(name) for name in WIDE_VALUES),
+        *(latest_value(name, f"NOT {in_time}").alias(f"late_{name}") for name in MEASURES),
+        F.bool_or(F.expr(in_time)).alias("was_known"),
     )
     # A late value is newer than every value that came in time, so where there is one it is the final value.
-    was_revised = any_of(~F.coalesce(f"late_{name}", name).eqNullSafe(F.col(name)) for name in MEASURES)
-    return rows.where("was_known").select(*WIDE_KEY, *WIDE_VALUES, was_revised.alias("was_revised"))
-
-
-def _working_copy(spark: SparkSession, data_dir: str) -> Table:
-    return Warehouse.scratch(spark, "aggregate").store(AGGREGATES, current_aggregates(spark, data_dir))
+    was_revised = " OR ".join(f"coalesce(late_{name}, {name}) IS DISTINCT FROM {name}" for name in MEASURES)
+    return rows.where("was_known").selectExpr(*WIDE_KEY, *WIDE_VALUES, f"{was_revised} AS was_revised")
 
 
 def _with_actions(recomputed: DataFrame, existing: DataFrame) -> DataFrame:

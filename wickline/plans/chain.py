@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,18 +17,19 @@ from wickline.operators.events import (
     ranked_events,
 )
 from wickline.operators.messages import encode_events
-from wickline.operators.wide import stamped
+from wickline.operators.versions import stamped
 from wickline.plans.aggregate import aggregate_events
 from wickline.plans.generate import read_readings
 from wickline.plans.ingest import load_pages
 from wickline.schemas import AGGREGATES, EVENT_QUEUE, EVENTS, EXTRACTION_REJECTS, FETCH_PAGES, PAGE_REJECTS, WRITE_TIME
-from wickline.session import cached, run_together
+from wickline.session import cached
 from wickline.sources.queue import publish
 from wickline.sources.tables import Table, Warehouse, run_label
 from wickline.streaming.collector import start_collector
 
-# A backlog that is drained in one go needs no small files to bound what is in flight.
+# A whole history goes through the queue in far larger files and batches than an hourly run does.
 BULK_MESSAGES_PER_FILE = 2_000_000
+BULK_FILES_PER_BATCH = 4000
 
 
 def rebuild(source: Warehouse, target: Warehouse, write_time: Instant | None = None) -> None:
@@ -43,7 +43,7 @@ def rebuild(source: Warehouse, target: Warehouse, write_time: Instant | None = N
 
 def drain_and_aggregate(queue: Table, warehouse: Warehouse, write_time: Instant | None = None) -> None:
     """Collect all that is in ``queue`` into the event table, and only then write the wide rows of that whole table."""
-    start_collector(queue.read_stream(), warehouse).awaitTermination()
+    start_collector(queue.read_stream(BULK_FILES_PER_BATCH), warehouse).awaitTermination()
     aggregate_events(warehouse.table(EVENTS), warehouse.table(AGGREGATES), write_time=write_time)
 
 
@@ -71,16 +71,16 @@ def rebuild_aggregates_from_raw(spark: SparkSession, data_dir: str) -> DataFrame
 
 def collect_and_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide rows of a working copy of the event table, after the queue's backlog has been drained into it."""
-    source, work = Warehouse(spark, data_dir), Warehouse.scratch(spark, "drain")
-    work.store(EVENTS, source.read(EVENTS))
+    source = Warehouse(spark, data_dir)
+    work = source.working_copy(EVENTS)
     drain_and_aggregate(source.table(EVENT_QUEUE), work)
     return work.read(AGGREGATES).drop(WRITE_TIME)
 
 
 def pages_to_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide rows after all stages have run on the landed pages and working copies of the raw tables."""
-    source, work = Warehouse(spark, data_dir), Warehouse.scratch(spark, "chain")
-    run_together(spark, *(partial(work.store, feed.table, source.read(feed.table)) for feed in FEEDS))
+    source = Warehouse(spark, data_dir)
+    work = source.working_copy(*(feed.table for feed in FEEDS))
     run_all_stages(source.table(FETCH_PAGES), work, millis_or_now(None))
     return work.read(AGGREGATES).drop(WRITE_TIME)
 

@@ -21,7 +21,7 @@ from wickline.functions.clock import ALL_TIME, LOOKBACK_HOURS, Instant, TimeRang
 from wickline.operators.events import EVENT_IDENTITY, current_readings, dropped_events, sparse_events
 from wickline.operators.frames import union_all
 from wickline.operators.messages import encode_events
-from wickline.operators.wide import stamped
+from wickline.operators.versions import stamped
 from wickline.schemas import EVENT_QUEUE, EVENTS, EXTRACTION_REJECTS, WRITE_TIME
 from wickline.session import cached
 from wickline.sources.queue import publish

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.clock import HOUR_MS, LOOKBACK_HOURS, utc_date
-from wickline.functions.columns import count_true
-from wickline.operators.events import prevailing_readings, prevailing_wide_rows
+from wickline.operators.events import RAW_MEASURES, prevailing_readings, prevailing_wide_rows
 from wickline.operators.messages import decode_deliveries
 from wickline.operators.wide import wide_rows
 from wickline.plans.aggregate import current_aggregates
@@ -56,32 +57,33 @@ def reconcile_raw_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which the event table lacks or contradicts measures that the raw tables now give."""
     source = Warehouse(spark, data_dir)
     expected_rows = prevailing_wide_rows(prevailing_readings(read_readings(source)))
-    expected, found = F.col("expected"), F.col("found")
-    counted = _side_by_side(expected_rows, wide_rows(source.read(EVENTS))).select(
-        F.col("agg_timestamp").alias("event_timestamp"),
+    pairs = _side_by_side(expected_rows, wide_rows(source.read(EVENTS)), RAW_MEASURES)
+    missing = " + ".join(f"int({name} IS NOT NULL AND found_{name} IS NULL)" for name in RAW_MEASURES)
+    differing = " + ".join(f"IF({name} <> found_{name}, 1, 0)" for name in RAW_MEASURES)
+    disagrees = " OR ".join(f"{name} IS NOT NULL AND {name} IS DISTINCT FROM found_{name}" for name in RAW_MEASURES)
+    return pairs.where(disagrees).selectExpr(
+        "agg_timestamp AS event_timestamp",
         "exchange",
         "market",
-        count_true(expected[name].isNotNull() & found[name].isNull() for name in MEASURES).alias("missing_measures"),
-        count_true(expected[name] != found[name] for name in MEASURES).alias("differing_measures"),
+        f"{missing} AS missing_measures",
+        f"{differing} AS differing_measures",
     )
-    return counted.where(F.col("missing_measures") + F.col("differing_measures") > 0)
 
 
 def reconcile_events_to_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide rows that are missing, or stale in the named measures, compared with what the event table now gives."""
-    pairs = _side_by_side(wide_rows(Warehouse(spark, data_dir).read(EVENTS)), current_aggregates(spark, data_dir))
-    expected, found = F.col("expected"), F.col("found")
-    differing = F.concat_ws(",", *(F.when(~expected[name].eqNullSafe(found[name]), name) for name in MEASURES))
-    return pairs.where(~expected.eqNullSafe(found)).select(
+    expected_rows = wide_rows(Warehouse(spark, data_dir).read(EVENTS))
+    pairs = _side_by_side(expected_rows, current_aggregates(spark, data_dir), MEASURES)
+    differs = {name: f"{name} IS DISTINCT FROM found_{name}" for name in MEASURES}
+    names = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in differs.items())
+    return pairs.where(" OR ".join(["is_found IS NULL", *differs.values()])).selectExpr(
         *WIDE_KEY,
-        F.when(found.isNull(), "missing").otherwise("stale").alias("status"),
-        F.when(found.isNotNull(), differing).alias("differing_measures"),
+        "IF(is_found, 'stale', 'missing') AS status",
+        f"IF(is_found, concat_ws(',', {names}), NULL) AS differing_measures",
     )
 
 
-def _side_by_side(expected: DataFrame, found: DataFrame) -> DataFrame:
-    """Each expected key with the measures of both sides as structs. ``found`` is null if it lacks the key."""
-    measures = F.struct(*MEASURES)
-    return expected.select(*WIDE_KEY, measures.alias("expected")).join(
-        found.select(*WIDE_KEY, measures.alias("found")), list(WIDE_KEY), "left"
-    )
+def _side_by_side(expected: DataFrame, found: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Each expected row with ``found_<measure>`` and ``is_found``, which are null if ``found`` lacks its key."""
+    renamed = found.selectExpr(*WIDE_KEY, "true AS is_found", *(f"{name} AS found_{name}" for name in measures))
+    return expected.join(renamed, list(WIDE_KEY), "left")

@@ -62,11 +62,15 @@ class _Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Table:
-    """A table at ``path``. Many jobs may append to it at once; upserts and replacements need a single writer."""
+    """A table at ``path``. Many jobs may append to it at once; upserts and replacements need a single writer.
+
+    With a ``base`` it is a working copy: it starts with that table's rows, and only its own changes lie at ``path``.
+    """
 
     spark: SparkSession
     spec: TableSpec
     path: str
+    base: Table | None = None
 
     @classmethod
     def output(cls, spark: SparkSession, spec: TableSpec, path: str | None) -> Table:
@@ -79,15 +83,15 @@ class Table:
 
     def read_spans(self, spans: Sequence[TimeRange]) -> DataFrame:
         """The rows whose time lies in any of ``spans``."""
-        return self._current(spans).select(*self.spec.columns)
+        return self._current(spans).drop(ACTION)
 
     def read_with_actions(self) -> DataFrame:
         """All rows, each with the ``action`` of the upsert that wrote it, or ``kept`` if none did."""
-        return self._current([ALL_TIME]).select(*self.spec.columns, F.coalesce(ACTION, F.lit(KEPT)).alias(ACTION))
+        return self._current([ALL_TIME]).fillna(KEPT, ACTION)
 
     def read_batches(self, labels: Collection[str]) -> DataFrame:
         """The rows as the runs with these labels wrote them."""
-        return self._scan([batch for batch in self._batches() if batch.label in labels]).select(*self.spec.columns)
+        return self._scan([batch for batch in self._batches() if batch.label in labels]).drop(ACTION, "batch")
 
     def read_stream(self, max_files: int | None = None) -> DataFrame:
         """The rows of an append-only table as they land, at most ``max_files`` files to a micro-batch."""
@@ -97,7 +101,7 @@ class Table:
         return reader.parquet(literal_path(self.path))
 
     def append(self, rows: DataFrame, label: str | None = None, rows_per_file: int | None = None) -> None:
-        self._commit(rows.select(*self.spec.columns), _APPEND, label, rows_per_file)
+        self._commit(rows.selectExpr(*self.spec.columns), _APPEND, label, rows_per_file)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Put ``rows`` in the place of all stored rows with the same keys.
@@ -106,12 +110,12 @@ class Table:
         """
         if not self.spec.key:
             raise ValueError(f"{self.spec.name} has no key to upsert by.")
-        action = F.col(ACTION) if ACTION in rows.columns else F.lit(UPSERTED)
-        self._commit(rows.select(*self.spec.columns, action.alias(ACTION)), _UPSERT, label)
+        action = ACTION if ACTION in rows.columns else f"'{UPSERTED}' AS {ACTION}"
+        self._commit(rows.selectExpr(*self.spec.columns, action), _UPSERT, label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole content. They may be derived from this very table."""
-        self._commit(rows.select(*self.spec.columns), _REPLACE, label)
+        self._commit(rows.selectExpr(*self.spec.columns), _REPLACE, label)
 
     def compact(self) -> None:
         """Rewrite the table as one batch of large files in time order, so that reads have no upserts to apply."""
@@ -122,7 +126,7 @@ class Table:
             self.replace(rows.hint("rebalance"))
 
     def is_written(self) -> bool:
-        return self._folder.holds_data()
+        return self._folder.holds_data() or (self.base is not None and self.base.is_written())
 
     def labels(self) -> set[str]:
         return {batch.label for batch in self._batches()}
@@ -144,34 +148,42 @@ class Table:
     def _batches(self) -> list[_Batch]:
         return [_Batch.of_folder(name) for name in self._folder.names("batch=*")]
 
-    def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
-        period = {self.spec.period: _PERIOD_TYPES[self.spec.period]}
-        schema = StructType([*self.spec.schema, *fields(action=TEXT, batch=TEXT, **period)])
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{literal_path(self.path)}/{batch.folder}" for batch in batches))
+    def _scan(self, batches: Sequence[_Batch], spans: Sequence[TimeRange] = (ALL_TIME,)) -> DataFrame:
+        """The rows of ``batches``, or without any those of plain Parquet files, each with its action and batch."""
+        period = self.spec.period
+        if batches:
+            layout = fields(action=TEXT, batch=TEXT, **({period: _PERIOD_TYPES[period]} if self.spec.time else {}))
+            reader = self.spark.read.schema(StructType([*self.spec.schema, *layout])).option("basePath", self.path)
+            rows = reader.parquet(*(f"{literal_path(self.path)}/{batch.folder}" for batch in batches))
+        else:
+            plain = self.spark.read.schema(self.spec.schema).parquet(literal_path(self.path))
+            rows = plain.selectExpr("*", f"string(NULL) AS {ACTION}", "'' AS batch")
+        if self.spec.time and ALL_TIME not in spans:
+            rows = rows.where(any_of(span.contains(self.spec.time) for span in spans))
+            if batches:
+                rows = rows.where(any_of(_periods_of(span, period) for span in spans))
+        return rows.selectExpr(*self.spec.columns, ACTION, "batch")
 
     def _current(self, spans: Sequence[TimeRange]) -> DataFrame:
         batches = self._batches()
         live = batches[_first_live(batches) :]
-        if live:
-            rows = self._scan(live).where(any_of(_periods_of(span, self.spec.period) for span in spans))
+        if self.base is None or (live and live[0].mode == _REPLACE):
+            rows, overlays = self._scan(live, spans), live[1:]
         else:
-            plain = self.spark.read.schema(self.spec.schema).parquet(literal_path(self.path))
-            rows = plain.withColumn(ACTION, F.lit(KEPT))
-        if self.spec.time:
-            rows = rows.where(any_of(span.contains(self.spec.time) for span in spans))
-        if any(batch.mode == _UPSERT for batch in live[1:]):
-            rows = self._without_superseded(rows, [batch for batch in live[1:] if batch.mode == _UPSERT])
+            inherited = self.base.read_spans(spans).selectExpr("*", f"string(NULL) AS {ACTION}", "'' AS batch")
+            rows, overlays = inherited.unionByName(self._scan(live, spans)) if live else inherited, live
+        if upserts := [batch for batch in overlays if batch.mode == _UPSERT]:
+            rows = self._without_superseded(rows, self._scan(upserts, spans))
         if any(batch.mode == _UPSERT for batch in live):
-            rows = rows.where(~F.col(ACTION).eqNullSafe(DELETED))
-        return rows
+            rows = rows.where(f"{ACTION} IS DISTINCT FROM '{DELETED}'")
+        return rows.drop("batch")
 
-    def _without_superseded(self, rows: DataFrame, upserts: Sequence[_Batch]) -> DataFrame:
-        key = {f"_key{position}": F.expr(part) for position, part in enumerate(self.spec.key)}
-        upserted = rows.where(F.col("batch").isin([batch.folder.removeprefix("batch=") for batch in upserts]))
-        newest = upserted.groupBy(*(part.alias(name) for name, part in key.items())).agg(F.max("batch").alias("_newest"))
-        same_key = all_of(part == F.col(name) for name, part in key.items())
-        return rows.join(newest, same_key & (F.col("_newest") > F.col("batch")), "left_anti")
+    def _without_superseded(self, rows: DataFrame, upserted: DataFrame) -> DataFrame:
+        key = {f"_key{position}": part for position, part in enumerate(self.spec.key)}
+        keys = upserted.selectExpr("batch", *(f"{part} AS {name}" for name, part in key.items()))
+        newest = keys.groupBy(*key).agg(F.max("batch").alias("_newest"))
+        same_key = " AND ".join(f"{part} = {name}" for name, part in key.items())
+        return rows.join(newest, F.expr(f"{same_key} AND _newest > batch"), "left_anti")
 
     def _commit(self, rows: DataFrame, mode: str, label: str | None, rows_per_file: int | None = None) -> None:
         if label is not None and not label.replace("_", "").isalnum():
@@ -204,14 +216,24 @@ class Warehouse:
     spark: SparkSession
     root: str
     paths: Mapping[str, str] = field(default_factory=dict)
+    bases: Mapping[str, Table] = field(default_factory=dict)
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Warehouse:
         """A new, empty warehouse in the cluster's shared scratch folder."""
         return cls(spark, scratch_folder(spark, purpose))
 
+    def working_copy(self, *specs: TableSpec, root: str | None = None) -> Warehouse:
+        """A warehouse at ``root``, or in scratch, whose named tables start as those of this one and never change them.
+
+        Nothing is copied, so trying a job out on a huge table costs only what the job writes.
+        """
+        bases = {spec.name: self.table(spec) for spec in specs}
+        return Warehouse(self.spark, root or scratch_folder(self.spark, "working-copy"), bases=bases)
+
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, spec, self.paths.get(spec.name, f"{self.root}/{spec.name}.parquet"))
+        path = self.paths.get(spec.name, f"{self.root}/{spec.name}.parquet")
+        return Table(self.spark, spec, path, self.bases.get(spec.name))
 
     def read(self, spec: TableSpec, span: TimeRange = ALL_TIME) -> DataFrame:
         return self.table(spec).read(span)

@@ -76,11 +76,10 @@ def start_divergence_alerts(
 
     The state holds both current closes of every hour, so a correction updates or withdraws a row however late it is.
     """
-    close = F.col("price_close")
-    prices = accepted(decode_deliveries(deliveries)).where(close.isNotNull())
+    prices = accepted(decode_deliveries(deliveries)).where("price_close IS NOT NULL")
     closes = prices.groupBy("event_timestamp", "market").agg(
-        latest_value(F.when(F.col("exchange") == "binance", close)).alias("binance_close"),
-        latest_value(F.when(F.col("exchange") == "bybit", close)).alias("bybit_close"),
+        latest_value("price_close", "exchange = 'binance'").alias("binance_close"),
+        latest_value("price_close", "exchange = 'bybit'").alias("bybit_close"),
     )
     binance, bybit = F.col("binance_close"), F.col("bybit_close")
     spread = F.when(all_positive(binance, bybit), F.round(10_000 * (bybit - binance) / binance, 6))

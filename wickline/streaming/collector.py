@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.functions.clock import floor_hour
-from wickline.functions.strict_json import parse_object
 from wickline.operators.intervals import spans_around
-from wickline.operators.messages import accepted, decode_deliveries, message_schema, rejected
+from wickline.operators.messages import accepted, decode_deliveries, rejected
 from wickline.schemas import EVENT_QUEUE, EVENTS, INT, LONG, REJECTED_DELIVERIES, TableSpec, fields
 from wickline.session import run_together
 from wickline.sources.queue import MAX_IN_FLIGHT
@@ -61,10 +60,10 @@ def start_delivery_stats(deliveries: DataFrame, target: Warehouse, resident: boo
     ids, which recognises a redelivery after any time without holding every id ever seen as stream state.
     """
     log, stats = target.table(DELIVERY_LOG), target.table(DELIVERY_STATS)
-    entries = deliveries.select(
+    entries = decode_deliveries(deliveries).select(
         floor_hour("publish_timestamp").alias("publish_hour"),
         "message_id",
-        parse_object("body", message_schema()).isNull().cast("int").alias("undecodable"),
+        F.col("reason").isNotNull().cast("int").alias("undecodable"),
         F.octet_length("body").alias("bytes"),
     )
 

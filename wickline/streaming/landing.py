@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wickline.feeds import ACCOUNT_SHARES, BINANCE_KLINE, HISTORY_FEEDS, OPEN_INTEREST_FEEDS
 from wickline.functions.clock import MINUTE_MS, SECOND_MS
-from wickline.functions.columns import any_of, lookup
+from wickline.functions.columns import lookup
 from wickline.functions.symbols import has_quote
-from wickline.operators.events import has_event, parse_readings, source_columns, spread_events
+from wickline.operators.events import GIVES_EVENT, parse_readings, source_columns, sparse_events
 from wickline.operators.frames import union_all
 from wickline.operators.intervals import spans_around
 from wickline.operators.pages import decode_pages, raw_rows, replies_of, skipped_records
@@ -120,8 +120,9 @@ def start_candle_events(raw: DataFrame, target: Warehouse, resident: bool = Fals
     )
 
     def write(readings: DataFrame, label: str) -> None:
-        events = spread_events(readings, map(F.lit, feed.events))
-        target.table(CANDLE_EVENTS).upsert(events.select("*", keep_or_delete(any_of(map(has_event, feed.events)))), label)
+        events = sparse_events(readings, dict.fromkeys(feed.events, "true"))
+        is_given = F.expr(" OR ".join(GIVES_EVENT.values()))
+        target.table(CANDLE_EVENTS).upsert(events.select("*", keep_or_delete(is_given)), label)
 
     readings = parse_readings(feed, current).drop("dropped")
     return start_stream(readings, write, target.checkpoint("candle_events"), resident, "update")
