@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -48,13 +49,18 @@ def work(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 @pytest.fixture
 def stop_before_commit(monkeypatch: pytest.MonkeyPatch) -> Callable:
-    """A context in which a job must fail, just as its write to the table whose path has the given end is to show."""
+    """A context in which a job must fail, just before a write to the table whose path has the given end would show.
+
+    The first ``after`` writes to that table go through.
+    """
     rename = Folder.rename
 
     @contextmanager
-    def stopping(path_end: str) -> Iterator[None]:
+    def stopping(path_end: str, after: int = 0) -> Iterator[None]:
+        writes = count()
+
         def rename_or_stop(folder: Folder, old_name: str, new_name: str) -> None:
-            if folder.path.endswith(path_end):
+            if folder.path.endswith(path_end) and next(writes) >= after:
                 raise OSError("stopped by the test")
             rename(folder, old_name, new_name)
 

@@ -1,0 +1,147 @@
+"""The streaming jobs between batches and across restarts. The messages are made up for the tests."""
+
+import json
+from itertools import count
+
+import pytest
+
+from tests.helpers import HOUR, MINUTE, T0, arrow_table, assert_same_rows, run_sql, values
+from tests.test_batch_jobs import candle, page
+from wickline import schemas
+from wickline.plans import ingest_sql
+from wickline.schemas import AGGREGATES, EVENT_QUEUE, EVENTS, FETCH_PAGES, RAW_BINANCE_KLINE, REJECTED_DELIVERIES
+from wickline.sources.replay import replay
+from wickline.sources.tables import Warehouse
+from wickline.streaming import alerts, collector, hourly, landing, streams_sql
+
+MESSAGE_IDS = count()
+
+
+def price(published, close=1.0, hour=T0, exchange="bybit", market="abc-usd"):
+    body = {"event_timestamp": hour, "exchange": exchange, "market": market, "price": {"price_close": close}}
+    return {"message_id": next(MESSAGE_IDS), "publish_timestamp": published, "body": json.dumps(body)}
+
+
+def deliver(work, start, *rows, source=EVENT_QUEUE):
+    """Land ``rows`` and restart the job, so that they are a batch of their own."""
+    work.table(source).append(work.spark.createDataFrame(arrow_table(source, rows)).coalesce(1))
+    start(work.table(source).read_stream(), work).awaitTermination()
+
+
+# The job, its source, the table whose second write is stopped, the table that is checked, and what that must hold.
+RESTARTS = [
+    (collector.start_collector, EVENT_QUEUE, REJECTED_DELIVERIES, EVENTS, streams_sql.COLLECT_EVENTS),
+    (collector.start_delivery_stats, EVENT_QUEUE, *[collector.DELIVERY_STATS] * 2, streams_sql.STREAM_DELIVERY_STATS),
+    (
+        hourly.start_live_aggregates,
+        EVENT_QUEUE,
+        hourly.LIVE_AGGREGATES_REJECTS,
+        AGGREGATES,
+        streams_sql.STREAM_HOURLY_AGGREGATES,
+    ),
+    (hourly.start_closed_hours, EVENT_QUEUE, *[hourly.CLOSED_HOURS] * 2, streams_sql.STREAM_CLOSED_HOURS),
+    (alerts.start_silence_alerts, EVENT_QUEUE, alerts.LAST_PRICES, alerts.SILENCES, streams_sql.STREAM_SILENT_MARKETS),
+    (alerts.start_divergence_alerts, EVENT_QUEUE, *[alerts.DIVERGENCES] * 2, streams_sql.STREAM_PRICE_DIVERGENCE),
+    (
+        landing.start_page_loader,
+        FETCH_PAGES,
+        schemas.RAW_BYBIT_FUNDING,
+        schemas.RAW_BYBIT_KLINE,
+        ingest_sql.INGEST_BYBIT_KLINE,
+    ),
+    (
+        landing.start_ratio_pairing,
+        FETCH_PAGES,
+        landing.SEEN_REPLIES,
+        landing.PAIRED_SNAPSHOTS,
+        streams_sql.STREAM_OPEN_INTEREST_RATIOS,
+    ),
+    (landing.start_candle_events, RAW_BINANCE_KLINE, *[landing.CANDLE_EVENTS] * 2, streams_sql.STREAM_KLINE_EVENTS),
+]
+
+
+@pytest.mark.parametrize("case", RESTARTS, ids=lambda case: case[0].__name__)
+def test_a_stream_stopped_within_a_batch_resumes_to_the_same_result(spark, hostile_dir, work, stop_before_commit, case):
+    start, source, stopped, checked, statement = case
+
+    def drain():
+        order = ["publish_timestamp"] if start in (hourly.start_closed_hours, alerts.start_silence_alerts) else []
+        start(replay(Warehouse(spark, hostile_dir).table(source), work, order_by=order, batches=4), work).awaitTermination()
+
+    with stop_before_commit(f"{stopped.name}.parquet", after=1):
+        drain()
+    drain()
+    assert_same_rows(work.read(checked), run_sql(hostile_dir, statement))
+
+
+def test_a_resident_collector_picks_up_new_messages_and_keeps_bad_ones_aside(work):
+    queue = work.table(EVENT_QUEUE)
+    queue.append(work.spark.createDataFrame(arrow_table(EVENT_QUEUE, [price(1)])))
+    query = collector.start_collector(queue.read_stream(), work, resident=True)
+    try:
+        query.processAllAvailable()
+        queue.append(work.spark.createDataFrame(arrow_table(EVENT_QUEUE, [price(2), price(3, close="n/a")])))
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert values(work.read(EVENTS), "updated_timestamp") == [(1,), (2,)]
+    assert values(work.read(REJECTED_DELIVERIES), "publish_timestamp", "reason") == [(3, "wrong_type")]
+
+
+def test_an_hour_is_emitted_once_when_the_publish_time_reaches_its_close(work):
+    close = T0 + 3 * HOUR
+    deliver(work, hourly.start_closed_hours, price(T0, 1.0), price(close - 1, 2.0), price(close + HOUR, close="n/a"))
+    assert values(work.read(hourly.CLOSED_HOURS)) == []
+    absurd = [price(close, hour=2**63 - 1), price(close, hour=-(2**63))]
+    deliver(work, hourly.start_closed_hours, price(close, 3.0), *absurd)
+    assert values(work.read(hourly.CLOSED_HOURS), "agg_timestamp", "price_close") == [(T0, 2.0)]
+    assert values(work.read(hourly.CLOSED_HOURS_REJECTS), "reason") == [("late",), ("late",), ("wrong_type",)]
+
+
+def test_a_late_message_alone_closes_an_hour(work):
+    deliver(work, hourly.start_closed_hours, price(T0, 1.0))
+    deliver(work, hourly.start_closed_hours, price(T0 + 3 * HOUR, 3.0))
+    assert values(work.read(hourly.CLOSED_HOURS), "price_close") == [(1.0,)]
+
+
+def test_a_silence_alert_opens_while_silent_and_closes_on_the_next_price(work):
+    def silences():
+        return values(work.read(alerts.SILENCES).where("market = 'abc-usd'"), "silent_from", "resumed_at", "silent_ms")
+
+    deliver(work, alerts.start_silence_alerts, price(T0, close="n/a"))
+    deliver(work, alerts.start_silence_alerts, price(T0), price(T0 + 90 * MINUTE, market="busy-usd"))
+    assert silences() == []
+    deliver(work, alerts.start_silence_alerts, price(T0 + 91 * MINUTE, market="busy-usd"))
+    deliver(work, alerts.start_silence_alerts, price(T0 - 9 * HOUR))
+    assert silences() == [(T0, None, 91 * MINUTE)]
+    deliver(work, alerts.start_silence_alerts, price(T0 + 2 * HOUR))
+    assert silences() == [(T0, T0 + 2 * HOUR, 2 * HOUR)]
+
+
+def test_a_correction_withdraws_a_divergence_and_an_old_message_does_not(work):
+    deliver(work, alerts.start_divergence_alerts, price(10, 100.0, exchange="binance"), price(10, 101.0))
+    deliver(work, alerts.start_divergence_alerts, price(5, 100.0))
+    assert values(work.read(alerts.DIVERGENCES)) == [("abc-usd", T0, 100.0, 101.0, 100.0)]
+    deliver(work, alerts.start_divergence_alerts, price(T0 + 9999 * HOUR, 100.5))
+    assert values(work.read(alerts.DIVERGENCES)) == []
+
+
+def test_a_newer_invalid_candle_withdraws_its_event_for_good(work):
+    for version in (candle("ABCUSDT", 2), candle("abcusdt", 3, low="-"), candle("ABCUSDT", 1)):
+        deliver(work, landing.start_candle_events, version, source=RAW_BINANCE_KLINE)
+    assert values(work.read(landing.CANDLE_EVENTS), "event", "updated_timestamp") == [("trades", 3), ("volume", 3)]
+
+
+def test_a_snapshot_shows_at_once_and_takes_the_earliest_ratio_whenever_it_lands(work):
+    def land(landed):
+        deliver(work, landing.start_ratio_pairing, landed, source=FETCH_PAGES)
+        return values(work.read(landing.PAIRED_SNAPSHOTS), "ratio_page_id", "long_share")
+
+    def ratio(page_id, delay):
+        return page(page_id, "ratio", {"result": {"list": [{"buyRatio": str(delay)}]}}, fetched=T0 - 1 + delay)
+
+    assert land(page(1, "open_interest", {"rows": [{"timestamp": "0"}]}, fetched=T0 - 1)) == [(None, "")]
+    assert land(ratio(2, 10_000)) == [(2, "10000")]
+    assert land(ratio(3, 4)) == [(3, "4")]
+    assert land(ratio(4, 5)) == [(3, "4")]

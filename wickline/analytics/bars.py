@@ -37,7 +37,10 @@ def with_returns(bars: DataFrame) -> DataFrame:
     return HOURLY.look_around(bars, add_log_return, before=HOUR_MS)
 
 
-def read_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def returns_of(bars: DataFrame) -> DataFrame:
     """Exchange, market, ``agg_timestamp`` and ``log_return`` of the bars that have a return."""
-    bars = with_returns(read_bars(spark, data_dir, "price_close"))
-    return bars.where(F.col("log_return").isNotNull()).drop("price_close")
+    return with_returns(bars).where("log_return IS NOT NULL").select(*MARKET, "agg_timestamp", "log_return")
+
+
+def read_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns_of(read_bars(spark, data_dir, "price_close"))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.analytics.bars import MARKET, MIN_RETURNS, read_bars, read_returns
+from wickline.analytics.bars import MARKET, MIN_RETURNS, read_bars, read_returns, returns_of
 from wickline.feeds import EXCHANGES
 from wickline.functions.clock import DAY_MS, floor_to, utc_date
 from wickline.functions.numbers import all_positive, positive
-from wickline.operators.frames import top_rows
-from wickline.operators.series import Series
+from wickline.operators.frames import join_summary, top_rows
+from wickline.operators.series import Series, running_sum
+from wickline.session import cut_lineage
 
 _RATE_DECIMALS = 10
 
@@ -51,7 +52,7 @@ def funding_carry_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.sum(_on(exchange, rate)).alias(f"{exchange}_rate") for exchange in EXCHANGES),
     )
     days = days.withColumn("rate_difference", F.col("binance_rate") - F.col("bybit_rate"))
-    totals = Series(("market",), "day", 64 * DAY_MS).running_sum(days, cumulative_difference=F.col("rate_difference"))
+    totals = Series(("market",), "day", 64 * DAY_MS).scan(days, cumulative_difference=running_sum("rate_difference"))
     rates = ("binance_rate", "bybit_rate", "rate_difference", "cumulative_difference")
     return totals.select(
         "market",
@@ -69,7 +70,8 @@ def top_markets_daily(spark: SparkSession, data_dir: str, count: int = 10) -> Da
     """
     day, volume = ["exchange", "utc_date"], F.col("volume_quot")
     traded = read_bars(spark, data_dir, "volume_quot").where(volume > 0)
-    volumes = traded.groupBy(*MARKET, utc_date("agg_timestamp").alias("utc_date")).agg(F.sum(volume).alias("volume_quot"))
+    by_day = traded.groupBy(*MARKET, utc_date("agg_timestamp").alias("utc_date"))
+    volumes = cut_lineage(by_day.agg(F.sum(volume).alias("volume_quot")))
     top = top_rows(volumes, day, [volume.desc(), "market"], count, "volume_rank")
 
     day_before = volumes.select(*MARKET, F.date_add("utc_date", 1).alias("utc_date"), volume.alias("before"))
@@ -80,7 +82,7 @@ def top_markets_daily(spark: SparkSession, data_dir: str, count: int = 10) -> Da
         top.join(day_before, [*day, "market"], "left")
         .join(rivals, day, "left")
         .groupBy(*top.columns, before)
-        .agg(F.count_if(was_beaten & (F.col("rival") != F.col("market"))).alias("beaten_by"))
+        .agg(F.count_if(was_beaten).alias("beaten_by"))
     )
     return ranked.join(volumes.groupBy(*day).agg(F.sum(volume).alias("total")), day).select(
         *day,
@@ -97,7 +99,7 @@ def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     returns, hour = read_returns(spark, data_dir), ["exchange", "agg_timestamp"]
     index = returns.groupBy(*hour).agg(F.avg("log_return").alias("index_return"))
     markets = (
-        returns.join(index, hour)
+        join_summary(returns, index, hour)
         .groupBy(*MARKET)
         .agg(
             F.count("*").alias("return_count"),
@@ -110,11 +112,11 @@ def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leader_correlations(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Each market's correlation with the ``count`` most traded markets of its exchange, for finding hedges."""
-    traded = read_bars(spark, data_dir, "volume_quot").where(F.col("volume_quot") > 0)
-    volumes = traded.groupBy(*MARKET).agg(F.sum("volume_quot").alias("volume"))
+    bars = read_bars(spark, data_dir, "price_close", "volume_quot")
+    volumes = bars.where(F.col("volume_quot") > 0).groupBy(*MARKET).agg(F.sum("volume_quot").alias("volume"))
     leaders = top_rows(volumes, ["exchange"], [F.desc("volume"), "market"], count)
 
-    returns = read_returns(spark, data_dir)
+    returns = returns_of(bars)
     leading = returns.join(leaders, list(MARKET), "left_semi").withColumnsRenamed(
         {"market": "leader", "log_return": "leader_return"}
     )

@@ -10,7 +10,7 @@ from wickline.functions.clock import floor_hour
 from wickline.functions.numbers import parse_finite
 from wickline.functions.symbols import market_name
 from wickline.operators.frames import union_all
-from wickline.operators.series import Series
+from wickline.operators.series import Series, carried_forward
 from wickline.operators.versions import current_raw
 from wickline.sources.tables import Warehouse
 
@@ -71,8 +71,10 @@ def long_short_positioning(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*_SYMBOL, "hour_timestamp")
         .agg(F.max_by(share, F.when(share.isNotNull(), time)).alias("long_share"), F.max(rate).alias("rate"))
     )
-    settled = Series(_SYMBOL, "hour_timestamp").carry_forward(
-        timeline, funding_timestamp=F.when(rate.isNotNull(), F.col("hour_timestamp")), funding_rate=rate
+    settled = Series(_SYMBOL, "hour_timestamp").scan(
+        timeline,
+        funding_timestamp=carried_forward(F.when(rate.isNotNull(), F.col("hour_timestamp"))),
+        funding_rate=carried_forward(rate),
     )
     return settled.where(share.isNotNull()).drop("rate")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickline.analytics.bars import HOURLY, MARKET, add_log_return, read_bars, read_returns
 from wickline.functions.clock import ALL_TIME, DAY_MS, HOUR_MS, WEEK_MS, TimeRange, floor_div, utc_date
 from wickline.functions.numbers import all_positive, positive, relative_change
-from wickline.operators.series import value_at
+from wickline.operators.series import carried_forward, following, running_sum, value_at
 from wickline.schemas import DATE, DOUBLE, LONG, TEXT, TableSpec, fields
 from wickline.sources.tables import Table
 
@@ -63,10 +63,11 @@ def dense_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     time, close = F.col("agg_timestamp"), F.col("price_close")
     carried = ("price_close", "oi_open", "funding_rate")
     bars = read_bars(spark, data_dir, *carried, "volume_quot").where(time % HOUR_MS == 0)
-    known = HOURLY.carry_forward(
-        HOURLY.following(bars, next_bar=time),
-        priced_at=F.when(close.isNotNull(), time),
-        **{name: F.col(name) for name in carried},
+    known = HOURLY.scan(
+        bars,
+        next_bar=following(time),
+        priced_at=carried_forward(F.when(close.isNotNull(), time)),
+        **{name: carried_forward(name) for name in carried},
     )
     last_hour = F.coalesce(F.col("next_bar") - HOUR_MS, time)
     weeks = known.withColumn("week", F.explode(F.sequence(time, last_hour, F.lit(WEEK_MS))))
@@ -137,7 +138,7 @@ def taker_flow(spark: SparkSession, data_dir: str) -> DataFrame:
         F.round(bought - sold, 2).alias("net_flow"),
         F.try_divide(bought - sold, bought + sold).alias("imbalance"),
     )
-    totals = HOURLY.running_sum(flows, cumulative_flow=F.col("net_flow"))
+    totals = HOURLY.scan(flows, cumulative_flow=running_sum("net_flow"))
     return totals.withColumn("cumulative_flow", F.round("cumulative_flow", 2))
 
 

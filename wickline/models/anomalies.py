@@ -9,6 +9,7 @@ than the same move without them.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -38,17 +39,21 @@ _MIN_SPREADS = {
     "open_interest_move": 2e-3,
     "funding_rate": 1e-4,
 }
+_QUARTILE_ACCURACY = 200
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
 _NORMAL_WITHIN_SIGMAS = 6.0
 _COVARIANCE_RIDGE = 0.25
 
-PROFILES = TableSpec("profiles", fields(exchange=TEXT, market=TEXT, **dict.fromkeys(_MIN_SPREADS, ArrayType(DOUBLE))))
+PROFILES = TableSpec(
+    "profiles",
+    fields(exchange=TEXT, market=TEXT, **{f"{name}_{of}": DOUBLE for name in _MIN_SPREADS for of in ("median", "spread")}),
+)
 COVARIANCE = TableSpec("covariance", fields(matrix=ArrayType(ArrayType(DOUBLE))))
 
 
 @dataclass(frozen=True)
 class AnomalyModel:
-    """Each market's quartiles of every sign, and the covariance of the standardised signs of normal bars."""
+    """Each market's median and spread of every sign, and the covariance of the standardised signs of normal bars."""
 
     profiles: DataFrame
     covariance: np.ndarray
@@ -57,13 +62,13 @@ class AnomalyModel:
     def fit(cls, bars: DataFrame, folder: Warehouse) -> AnomalyModel:
         """Fit on ``bars``, bad ones included, and save the model in ``folder``."""
         with cached(_signs(bars)) as signs:
-            quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], 500).alias(name) for name in _MIN_SPREADS]
-            profiles = folder.store(PROFILES, signs.groupBy(*MARKET).agg(*quartiles)).read()
+            profiles = folder.store(PROFILES, _profiles(signs)).read()
             normal = _standardised(signs, profiles).where(F.greatest(*map(F.abs, _MIN_SPREADS)) <= _NORMAL_WITHIN_SIGMAS)
-            products = [F.avg(F.col(left) * F.col(right)) for left in _MIN_SPREADS for right in _MIN_SPREADS]
-            moments = [moment or 0.0 for moment in normal.agg(*products).first()]
-        size = len(_MIN_SPREADS)
-        covariance = np.reshape(moments, (size, size)) + _COVARIANCE_RIDGE * np.eye(size)
+            pairs = combinations_with_replacement(_MIN_SPREADS, 2)
+            moments = normal.selectExpr(*(f"coalesce(avg({left} * {right}), 0)" for left, right in pairs)).first()
+        upper = np.zeros((len(_MIN_SPREADS), len(_MIN_SPREADS)))
+        upper[np.triu_indices_from(upper)] = moments
+        covariance = upper + np.triu(upper, 1).T + _COVARIANCE_RIDGE * np.eye(len(upper))
         folder.store(COVARIANCE, folder.spark.createDataFrame(pa.table({"matrix": [covariance.tolist()]})))
         return cls(profiles, covariance)
 
@@ -123,11 +128,15 @@ def _signs(bars: DataFrame) -> DataFrame:
     return compared.select(*MARKET, "agg_timestamp", *(finite(sign).alias(name) for name, sign in signs.items()))
 
 
-def _standardised(signs: DataFrame, profiles: DataFrame) -> DataFrame:
-    def sigmas(name: str) -> Column:
-        lower, median, upper = (F.get(f"usual_{name}", position) for position in range(3))
-        spread = F.greatest((upper - lower) / _QUARTILE_RANGE_IN_SIGMAS, F.lit(_MIN_SPREADS[name]))
-        return F.coalesce((F.col(name) - median) / spread, F.lit(0.0)).alias(name)
+def _profiles(signs: DataFrame) -> DataFrame:
+    aggregates = []
+    for name, min_spread in _MIN_SPREADS.items():
+        quartiles = F.percentile_approx(name, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
+        spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_SIGMAS, F.lit(min_spread))
+        aggregates += [quartiles[1].alias(f"{name}_median"), spread.alias(f"{name}_spread")]
+    return signs.groupBy(*MARKET).agg(*aggregates)
+
 
-    usual = profiles.withColumnsRenamed({name: f"usual_{name}" for name in _MIN_SPREADS})
-    return signs.join(usual, list(MARKET), "left").select(*MARKET, "agg_timestamp", *map(sigmas, _MIN_SPREADS))
+def _standardised(signs: DataFrame, profiles: DataFrame) -> DataFrame:
+    sigmas = [f"coalesce(({name} - {name}_median) / {name}_spread, 0) AS {name}" for name in _MIN_SPREADS]
+    return signs.join(profiles, list(MARKET), "left").selectExpr(*MARKET, "agg_timestamp", *sigmas)

@@ -58,23 +58,26 @@ def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .dropna()
     )
-    moments = markets.agg(*(F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in traits), F.count("*")).first()
-    market_count = moments[-1]
-    if market_count == 0:
+    moments = markets.agg(
+        *(F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in traits),
+        F.count("*").alias("markets"),
+        F.count_distinct(*traits).alias("points"),
+    ).first()
+    if moments["points"] < 2:
         return markets.withColumn("segment", F.lit(0))
 
     standardised = [(F.col(name) - moments[name][0]) / (moments[name][1] or 1.0) for name in traits]
     points = markets.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = _best_clustering(points, total_variance=len(traits) * market_count)
+    model = _best_clustering(points, min(SEGMENTS, moments["points"]), total_variance=len(traits) * moments["markets"])
     centres = [tuple(reversed(centre)) for centre in model.clusterCenters()]
     numbers = F.array(*(F.lit(sorted(centres).index(centre)) for centre in centres))
     return model.transform(points).select(*MARKET, *traits, numbers[F.col("prediction")].alias("segment"))
 
 
-def _best_clustering(points: DataFrame, total_variance: float) -> KMeansModel:
+def _best_clustering(points: DataFrame, clusters: int, total_variance: float) -> KMeansModel:
     models = []
     for seed in range(_MAX_STARTS):
-        models.append(KMeans(k=SEGMENTS, seed=seed, maxIter=100).fit(points))
+        models.append(KMeans(k=clusters, seed=seed, maxIter=100).fit(points))
         if models[-1].summary.trainingCost <= _GOOD_RESIDUAL_SHARE * total_variance:
             break
     return min(models, key=lambda model: model.summary.trainingCost)

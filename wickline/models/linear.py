@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.numbers import finite
 from wickline.schemas import DOUBLE, TEXT, TableSpec, fields
+from wickline.session import cached
 from wickline.sources.tables import Warehouse
 
 COEFFICIENTS = TableSpec("coefficients", fields(feature=TEXT, weight=DOUBLE))
@@ -28,12 +28,13 @@ class LinearModel:
     weights: Mapping[str, float]
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Mapping[str, Column], label: Column) -> LinearModel:
+    def fit(cls, rows: DataFrame, features: Mapping[str, Column], label: Column, prior: float = 0.0) -> LinearModel:
+        """Fit to ``rows``. Without any, the model always predicts ``prior``."""
         vector = array_to_vector(F.array(*map(_or_zero, features.values())))
-        # Without the hint, Spark would compute the rows one more time just to learn the number of features.
-        sized = VectorSizeHint(inputCol="features", size=len(features), handleInvalid="optimistic")
-        examples = sized.transform(rows.select(vector.alias("features"), label.alias("label")))
-        fitted = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE).fit(examples)
+        with cached(rows.select(vector.alias("features"), label.alias("label"))) as examples:
+            if examples.isEmpty():
+                return cls({_INTERCEPT: prior, **dict.fromkeys(features, 0.0)})
+            fitted = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE).fit(examples)
         return cls({_INTERCEPT: fitted.intercept, **dict(zip(features, fitted.coefficients.tolist(), strict=True))})
 
     @classmethod

@@ -39,7 +39,7 @@ def taker_share_imputation(
     is_reported = F.col("actual_share").isNotNull()
     is_training = is_reported & (F.col("agg_timestamp") < to_millis(train_until))
 
-    model = LinearModel.fit(shares.where(is_training), _features(), F.col("actual_share"))
+    model = LinearModel.fit(shares.where(is_training), _features(), F.col("actual_share"), prior=0.5)
     model.save(Warehouse(spark, model_dir or scratch_folder(spark, "taker-share")))
     return shares.where(~is_training).select(
         *MARKET,

@@ -13,6 +13,23 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share rows from fewer files than there are cores among all cores, ahead of costly work. Leave others alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to an aggregate by the same keys, such that Spark can split a hot key over many tasks.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an aggregate is
+    normally joined where it was computed. One more key, implied by the others, has its few rows shuffled again.
+    """
+    implied = F.xxhash64(*keys)
+    joined = rows.withColumn("_implied", implied).join(summary.withColumn("_implied", implied), ["_implied", *keys], how)
+    return joined.drop("_implied")
+
+
 def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that later filters read instead of recomputing.
 

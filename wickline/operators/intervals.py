@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.clock import HOUR_MS, TimeRange, hours_spanned, plausible, utc_date
-from wickline.operators.series import Series
+from wickline.operators.series import Series, running_sum
 
 _START, _END = "start_timestamp", "end_timestamp"
 
@@ -82,7 +82,7 @@ def covered_length(intervals: DataFrame, key: str) -> DataFrame:
     )
     points = intervals.where(F.col(_START) <= F.col(_END)).select(key, F.inline(edges))
     changes = points.groupBy(key, "point").agg(F.sum("change").alias("change")).where(F.col("change") != 0)
-    swept = Series((key,), "point").running_sum(changes, open=F.col("change"))
+    swept = Series((key,), "point").scan(changes, open=running_sum("change"))
     point = F.col("point").cast("decimal(20,0)")
     signed = F.when(F.col("open") == 0, point).when(F.col("open") == F.col("change"), -point)
     return swept.groupBy(key).agg(F.sum(signed).cast("bigint").alias("covered_ms"))

@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from wickline.feeds import Feed, Reply
-from wickline.functions.clock import floor_hour
-from wickline.functions.columns import any_of, first_true
+from wickline.feeds import FEEDS, Feed, Reply
+from wickline.functions.clock import floor_hour, floorable
+from wickline.functions.columns import first_true
 from wickline.functions.numbers import parse_integer
 from wickline.functions.strict_json import parse_object
 from wickline.functions.symbols import has_quote, symbol_base, symbol_quote
-from wickline.operators.frames import evaluate_once
+from wickline.operators.frames import evaluate_once, join_summary
 from wickline.schemas import LONG, PAGE_REJECTS, TEXT, WRITE_TIME, fields
 
 WHOLE_PAGE = -1
@@ -23,7 +23,7 @@ WHOLE_PAGE = -1
 
 def is_reply(*replies: Reply) -> Column:
     """Whether a page is one of ``replies``."""
-    return any_of((F.col("exchange") == reply.exchange) & (F.col("kind") == reply.kind) for reply in replies)
+    return F.expr(" OR ".join(f"exchange = '{reply.exchange}' AND kind = '{reply.kind}'" for reply in replies))
 
 
 def replies_of(feeds: Iterable[Feed]) -> list[Reply]:
@@ -40,9 +40,16 @@ def decode_pages(pages: DataFrame, replies: Sequence[Reply], times_only: bool =
     columns: dict[str, DataType] = {}
     for reply in () if times_only else replies:
         columns |= dict.fromkeys(reply.text, TEXT) | dict.fromkeys(reply.integers, LONG)
-    records = F.coalesce(*(F.when(is_reply(reply), _records(reply, columns)) for reply in replies))
-    wanted = pages.where(is_reply(*replies)).withColumn("failed", F.col("body").isNull())
-    return evaluate_once(wanted, "records", records).drop("body", "failure")
+    return _with_records(pages.where(is_reply(*replies)), _records_by_reply(replies, columns))
+
+
+def decode_page_times(pages: DataFrame) -> DataFrame:
+    """All but the ratio pages, with only the times of their records. Records of an unknown feed have no time."""
+    known = [feed.reply for feed in FEEDS]
+    any_records = parse_object("body", fields(rows=ArrayType(fields())))["rows"]
+    untimed = F.transform(any_records, lambda _: F.struct(F.lit(None).cast(LONG).alias("time")))
+    records = F.when(is_reply(*known), _records_by_reply(known, {})).otherwise(untimed)
+    return _with_records(pages.where("kind <> 'ratio'"), records)
 
 
 def raw_rows(feed: Feed, decoded: DataFrame) -> DataFrame:
@@ -57,7 +64,7 @@ def raw_rows(feed: Feed, decoded: DataFrame) -> DataFrame:
     if feed.ratio_reply:
         shares = list(feed.ratio_reply.text)
         ratios = _newest_ratios(feed.ratio_reply, decoded)
-        loaded = loaded.drop(*shares).join(ratios, "task_id", "left").fillna("", shares)
+        loaded = join_summary(loaded.drop(*shares), ratios, ["task_id"], "left").fillna("", shares)
     derived = {
         "base": symbol_base("symbol"),
         "quot": symbol_quote("symbol"),
@@ -88,6 +95,14 @@ def skipped_records(decoded: DataFrame) -> DataFrame:
     ).select(*PAGE_REJECTS.columns)
 
 
+def _with_records(pages: DataFrame, records: Column) -> DataFrame:
+    return evaluate_once(pages.withColumn("failed", F.isnull("body")), "records", records).drop("body", "failure")
+
+
+def _records_by_reply(replies: Sequence[Reply], columns: Mapping[str, DataType]) -> Column:
+    return F.coalesce(*(F.when(is_reply(reply), _records(reply, columns)) for reply in replies))
+
+
 def _counted(records: Column) -> Column:
     return F.when(F.col("kind") == "open_interest", F.slice(records, 1, 1)).otherwise(records)
 
@@ -107,15 +122,16 @@ def _body_schema(reply: Reply) -> StructType:
 
 def _records(reply: Reply, columns: Mapping[str, DataType]) -> Column:
     sources = {**reply.text, **reply.integers}
+    blanks = {TEXT: F.lit(""), LONG: F.lit(0).cast(LONG)}
 
     def normalise(record: Column) -> Column:
-        time = record[reply.time_field].cast(reply.time_type)
-        values = [(parse_integer(time) if reply.time_type == TEXT else time).alias("time")]
+        time = record[reply.time_field]
+        values = {"time": floorable(parse_integer(time.cast("string")) if reply.time_type == TEXT else time)}
         for name, data_type in columns.items():
-            blank = F.lit("") if data_type == TEXT else F.lit(0).cast(LONG)
-            value = F.coalesce(record[sources[name]].cast(data_type), blank) if name in sources else blank
-            values.append(value.alias(name))
-        return F.struct(*values)
+            values[name] = blanks[data_type]
+            if name in sources:
+                values[name] = F.coalesce(record[sources[name]].cast(data_type.simpleString()), values[name])
+        return F.struct(*(value.alias(name) for name, value in values.items()))
 
     body = parse_object("body", _body_schema(reply))
     return F.transform(reduce(lambda value, name: value[name], reply.list_path, body), normalise)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions.clock import WEEK_MS, floor_div, floor_to
+from wickline.functions.columns import as_column
 
 _SLICE = "_slice"
 _THROUGH_THIS_ROW = (Window.unboundedPreceding, Window.currentRow)
@@ -23,6 +24,54 @@ _BEFORE_THIS_ROW = (Window.unboundedPreceding, -1)
 Aggregate = Callable[[Column], Column]
 
 
+@dataclass(frozen=True)
+class Scan:
+    """A window function of ``value`` that can be computed slice by slice, for :meth:`Series.scan`.
+
+    ``over(value, window, frame)`` is run within each slice, and again over one ``summarise(value, time)`` per slice.
+    ``merge`` makes the result out of the two.
+    """
+
+    value: Column
+    over: Callable[[Column, WindowSpec, tuple[int, int]], Column]
+    summarise: Callable[[Column, Column], Column]
+    merge: Callable[[Column, Column], Column] = F.coalesce
+
+
+def running_sum(value: Column | str) -> Scan:
+    """The sum of the non-null values through this row. Null before the first."""
+    return Scan(
+        as_column(value),
+        over=lambda values, window, frame: F.sum(values).over(window.rowsBetween(*frame)),
+        summarise=lambda values, _: F.sum(values),
+        merge=lambda own, others: F.coalesce(own + others, own, others),
+    )
+
+
+def carried_forward(value: Column | str) -> Scan:
+    """The latest non-null value at or before this row, however old."""
+    return Scan(
+        as_column(value),
+        over=lambda values, window, frame: F.last(values, ignorenulls=True).over(window.rowsBetween(*frame)),
+        summarise=lambda values, time: F.max_by(values, F.when(values.isNotNull(), time)),
+    )
+
+
+def previous(value: Column | str) -> Scan:
+    """The value in the row before. It must not be null in any row."""
+    return Scan(as_column(value), over=lambda values, window, _: F.lag(values).over(window), summarise=F.max_by)
+
+
+def following(value: Column | str) -> Scan:
+    """The value in the row after. It must not be null in any row."""
+    return Scan(as_column(value), over=lambda values, window, _: F.lead(values).over(window), summarise=F.min_by)
+
+
+def value_at(value: Column | str, window: WindowSpec, offset: int) -> Column:
+    """The value in the row whose time is exactly ``offset`` from this row's, for :meth:`Series.look_around`."""
+    return F.first(value).over(window.rangeBetween(offset, offset))
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows that share ``keys``, ordered by the integer column ``time``, which is unique within a series.
@@ -35,42 +84,22 @@ class Series:
     time: str
     slice_size: int | None = WEEK_MS
 
-    def running_sum(self, rows: DataFrame, **values: Column) -> DataFrame:
-        """Add, under each name, the sum of the non-null values through this row. Null before the first."""
-        return self._scan(
-            rows,
-            values,
-            over=lambda value, window, frame: F.sum(value).over(window.rowsBetween(*frame)),
-            summarise=F.sum,
-            merge=lambda own, others: F.coalesce(own + others, own, others),
-        )
-
-    def carry_forward(self, rows: DataFrame, **values: Column) -> DataFrame:
-        """Add, under each name, the latest non-null value at or before this row, however old."""
-        return self._scan(
-            rows,
-            values,
-            over=lambda value, window, frame: F.last(value, ignorenulls=True).over(window.rowsBetween(*frame)),
-            summarise=lambda value: F.max_by(value, F.when(value.isNotNull(), F.col(self.time))),
-        )
-
-    def previous(self, rows: DataFrame, **values: Column) -> DataFrame:
-        """Add, under each name, the value in the row before. The values must not be null."""
-        return self._scan(
-            rows,
-            values,
-            over=lambda value, window, _: F.lag(value).over(window),
-            summarise=lambda value: F.max_by(value, self.time),
-        )
+    def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
+        """Add the result of each scan as a column of its name."""
+        if self.slice_size is None:
+            whole = self._window(order=self.time)
+            return rows.withColumns({name: scan.over(scan.value, whole, _THROUGH_THIS_ROW) for name, scan in scans.items()})
 
-    def following(self, rows: DataFrame, **values: Column) -> DataFrame:
-        """Add, under each name, the value in the row after. The values must not be null."""
-        return self._scan(
-            rows,
-            values,
-            over=lambda value, window, _: F.lead(value).over(window),
-            summarise=lambda value: F.min_by(value, self.time),
-        )
+        within, across = self._window(_SLICE, order=self.time), self._window(order=_SLICE)
+        summaries, from_others, results = [], {}, {}
+        for name, scan in scans.items():
+            outside = f"_outside_{name}"
+            summaries.append(scan.summarise(scan.value, F.col(self.time)).alias(outside))
+            from_others[outside] = scan.over(F.col(outside), across, _BEFORE_THIS_ROW)
+            results[name] = scan.merge(scan.over(scan.value, within, _THROUGH_THIS_ROW), F.col(outside))
+        sliced = rows.withColumn(_SLICE, self._slice_of(F.col(self.time)))
+        slices = sliced.groupBy(*self.keys, _SLICE).agg(*summaries).withColumns(from_others)
+        return sliced.join(slices, [*self.keys, _SLICE]).withColumns(results).drop(_SLICE, *from_others)
 
     def look_around(
         self, rows: DataFrame, compute: Callable[[DataFrame, WindowSpec], DataFrame], before: int = 0, after: int = 0
@@ -156,37 +185,8 @@ class Series:
         return known.select(*rows.columns, mean.alias("mean"), "previous_mean")
 
     def _slice_of(self, time: Column) -> Column:
-        return F.lit(0) if self.slice_size is None else floor_div(time, self.slice_size)
+        # Were it nullable, a join would push a null check down one side only, and the sides could not share a scan.
+        return F.lit(0) if self.slice_size is None else F.coalesce(floor_div(time, self.slice_size), F.lit(0))
 
     def _window(self, *within: str, order: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *within).orderBy(order)
-
-    def _scan(
-        self,
-        rows: DataFrame,
-        values: Mapping[str, Column],
-        over: Callable[[Column, WindowSpec, tuple[int, int]], Column],
-        summarise: Aggregate,
-        merge: Callable[[Column, Column], Column] = F.coalesce,
-    ) -> DataFrame:
-        """Run ``over`` within each slice, run it again over the slices' summaries, and ``merge`` the two."""
-        if self.slice_size is None:
-            whole = self._window(order=self.time)
-            return rows.withColumns({name: over(value, whole, _THROUGH_THIS_ROW) for name, value in values.items()})
-
-        within, across = self._window(_SLICE, order=self.time), self._window(order=_SLICE)
-        outside = {name: f"_outside_{name}" for name in values}
-        sliced = rows.withColumn(_SLICE, self._slice_of(F.col(self.time)))
-        summaries = sliced.groupBy(*self.keys, _SLICE).agg(
-            *(summarise(value).alias(outside[name]) for name, value in values.items())
-        )
-        carried = summaries.withColumns({name: over(F.col(name), across, _BEFORE_THIS_ROW) for name in outside.values()})
-        merged = {
-            name: merge(over(value, within, _THROUGH_THIS_ROW), F.col(outside[name])) for name, value in values.items()
-        }
-        return sliced.join(carried, [*self.keys, _SLICE]).withColumns(merged).drop(_SLICE, *outside.values())
-
-
-def value_at(value: Column | str, window: WindowSpec, offset: int) -> Column:
-    """The value in the row whose time is exactly ``offset`` from this row's, or null without such a row."""
-    return F.first(value).over(window.rangeBetween(offset, offset))

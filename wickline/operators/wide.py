@@ -31,6 +31,8 @@ def wide_rows(events: DataFrame) -> DataFrame:
 
 def current_bars(aggregates: DataFrame, *measures: str) -> DataFrame:
     """The key and ``measures`` of each wide row's newest version, with NaN and the infinities as null."""
-    newest = newest_rows(aggregates, WIDE_KEY, needed=[*WIDE_KEY, *measures])
+    # Keys are never null. Saying so here keeps the branches of a later self-join alike, so that they share one scan.
+    keyed = aggregates.where(" AND ".join(f"{name} IS NOT NULL" for name in WIDE_KEY))
+    newest = newest_rows(keyed, WIDE_KEY, needed=[*WIDE_KEY, *measures])
     bars = newest.selectExpr("exchange", "market", "agg_timestamp", *measures)
     return bars.withColumns({name: finite(name) for name in measures if MEASURE_TYPES[name] == DOUBLE})

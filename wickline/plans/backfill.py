@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.feeds import FEEDS, HISTORY_FEEDS, PAGE_LIMITS
+from wickline.feeds import HISTORY_FEEDS, PAGE_LIMITS
 from wickline.functions.clock import HOUR_MS, floor_div, floor_hour
 from wickline.functions.columns import lookup
+from wickline.operators.frames import spread
 from wickline.operators.intervals import covered_length, halves_if_longer, interval, split_intervals, tile_intervals
-from wickline.operators.pages import decode_pages
+from wickline.operators.pages import decode_page_times, decode_pages
 from wickline.schemas import FETCH_PAGES, FETCH_TASKS, LONG, TEXT, TableSpec, fields
 from wickline.sources.tables import Warehouse, stored
 
@@ -36,13 +37,13 @@ def measure_pages(decoded: DataFrame) -> DataFrame:
     """
     times = F.col("records.time")
     count = F.array_size("records")
-    is_last = (count < lookup("exchange", PAGE_LIMITS)) | (F.col("kind") == "open_interest")
+    is_full = F.col("kind").isin("kline", "funding") & (count >= lookup("exchange", PAGE_LIMITS))
     return decoded.withColumns(
         {
             "record_count": count,
             "page_start": F.coalesce(floor_hour(F.array_min(times)), "asked_start"),
             "page_end": F.coalesce(floor_hour(F.array_max(times)), "asked_end"),
-            "is_last": F.when(count.isNotNull(), is_last),
+            "is_last": F.when(is_full, False).when(count.isNotNull(), True),
         }
     )
 
@@ -61,7 +62,7 @@ def split_fetch_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours that each readable history page spans, and whether it was the last of its interval."""
-    pages = Warehouse(spark, data_dir).read(FETCH_PAGES)
+    pages = spread(Warehouse(spark, data_dir).read(FETCH_PAGES))
     measured = measure_pages(decode_pages(pages, [feed.reply for feed in HISTORY_FEEDS], times_only=True))
     readable = measured.where(F.col("records").isNotNull())
     return readable.select("page_id", *_TASK, "record_count", "page_start", "page_end", "is_last")
@@ -125,4 +126,4 @@ def _valid(tasks: DataFrame) -> DataFrame:
 
 
 def _measured_pages(source: Warehouse) -> DataFrame:
-    return measure_pages(decode_pages(source.read(FETCH_PAGES), [feed.reply for feed in FEEDS], times_only=True))
+    return measure_pages(decode_page_times(spread(source.read(FETCH_PAGES))))

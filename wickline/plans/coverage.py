@@ -10,15 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.feeds import FEEDS, FUNDING_FEEDS, KLINE_FEEDS, OPEN_INTEREST_FEEDS, Feed
+from wickline.feeds import FUNDING_FEEDS, KLINE_FEEDS, OPEN_INTEREST_FEEDS, Feed
 from wickline.functions.clock import HOUR_MS, WEEK_MS, floor_hour, floor_to, hours_spanned
 from wickline.functions.columns import lookup
-from wickline.operators.frames import union_all
 from wickline.operators.intervals import cover_gaps
-from wickline.operators.series import Series
+from wickline.operators.series import Series, following, previous
 from wickline.plans.backfill import page_span
 from wickline.plans.universe import feed_symbols, newest_listings
 from wickline.schemas import INSTRUMENTS, LONG, TEXT, WRITE_TIME, TableSpec, fields
+from wickline.session import cut_lineage
+from wickline.sources.raw import raw_times
 from wickline.sources.tables import Warehouse, stored
 
 REFETCH_TASKS = TableSpec(
@@ -59,7 +60,7 @@ def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     spans = _with_table_end(spans, source, KLINE_FEEDS).where(F.col("first_hour") <= F.col("table_end"))
     weeks = spans.withColumn("week", F.explode(F.sequence(floor_to("first_hour", WEEK_MS), "table_end", F.lit(WEEK_MS))))
 
-    by_week = _raw_times(source, KLINE_FEEDS).groupBy(*_SERIES, floor_to("time", WEEK_MS).alias("week"))
+    by_week = raw_times(source, KLINE_FEEDS).groupBy(*_SERIES, floor_to("time", WEEK_MS).alias("week"))
     present = by_week.agg(F.collect_set(floor_hour("time")).alias("present"))
     week_end = F.least(F.col("week") + WEEK_MS - HOUR_MS, "table_end")
     expected = F.sequence(F.greatest("week", "first_hour"), week_end, F.lit(HOUR_MS))
@@ -75,7 +76,7 @@ def missing_runs(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = HOU
     Outages are found between neighbouring present hours, so a long one costs no more than a short one.
     """
     source = Warehouse(spark, data_dir)
-    hours = Series(_SERIES, "hour").following(_present_hours(source, feeds), next_hour=F.col("hour"))
+    hours = Series(_SERIES, "hour").scan(_present_hours(source, feeds), next_hour=following("hour"))
     start, end = F.col("hour") + HOUR_MS, F.coalesce(F.col("next_hour") - HOUR_MS, "table_end")
     gaps = _with_table_end(hours, source, feeds).where(start <= end)
     return gaps.select(
@@ -96,11 +97,13 @@ def gap_refetch_plan(spark: SparkSession, data_dir: str, target: str | None = No
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feed and symbol lags behind the last write to any raw table, and whether it is still listed."""
     source = Warehouse(spark, data_dir)
-    times = _raw_times(source, FEEDS)
-    series = times.groupBy(*_SERIES).agg(
-        F.max("time").alias("last_data_timestamp"), F.max(WRITE_TIME).alias("last_write_timestamp")
+    series = cut_lineage(
+        raw_times(source)
+        .groupBy(*_SERIES)
+        .agg(F.max("time").alias("last_data_timestamp"), F.max(WRITE_TIME).alias("last_write_timestamp"))
     )
-    lagging = series.withColumn("lag_ms", times.agg(F.max(WRITE_TIME)).scalar() - F.col("last_data_timestamp"))
+    now = series.agg(F.max("last_write_timestamp")).first()[0]
+    lagging = series.withColumn("lag_ms", F.lit(now) - F.col("last_data_timestamp"))
     listed = newest_listings(source.read(INSTRUMENTS)).select(
         "exchange", F.lower("symbol").alias("symbol"), F.lit(True).alias("listed")
     )
@@ -114,10 +117,10 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def funding_schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's usual funding interval, which is its most frequent gap, and how many gaps depart from it."""
     symbol, time, gap = ("exchange", "symbol"), F.col("time"), F.col("gap")
-    settlements = _raw_times(Warehouse(spark, data_dir), FUNDING_FEEDS).select(*symbol, time).distinct()
-    tallies = (
+    settlements = raw_times(Warehouse(spark, data_dir), FUNDING_FEEDS).select(*symbol, time).distinct()
+    tallies = cut_lineage(
         Series(symbol, "time", slice_size=4 * WEEK_MS)
-        .previous(settlements, before=time)
+        .scan(settlements, before=previous(time))
         .groupBy(*symbol, (time - F.col("before")).alias("gap"))
         .agg(F.count("*").alias("times"), F.max(time).alias("last_time"))
     )
@@ -137,23 +140,10 @@ def funding_schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _raw_times(source: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
-    return union_all(
-        source.read(feed.table).select(
-            F.lit(feed.exchange).alias("exchange"),
-            F.lit(feed.kind).alias("kind"),
-            F.lower("symbol").alias("symbol"),
-            F.col(feed.table.time).alias("time"),
-            WRITE_TIME,
-        )
-        for feed in feeds
-    )
-
-
 def _present_hours(source: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
-    return _raw_times(source, feeds).select(*_SERIES, floor_hour("time").alias("hour")).distinct()
+    return raw_times(source, feeds).select(*_SERIES, floor_hour("time").alias("hour")).distinct()
 
 
 def _with_table_end(rows: DataFrame, source: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
-    one_per_feed = _raw_times(source, feeds).groupBy("exchange", "kind").agg(floor_hour(F.max("time")).alias("table_end"))
+    one_per_feed = raw_times(source, feeds).groupBy("exchange", "kind").agg(floor_hour(F.max("time")).alias("table_end"))
     return rows.join(F.broadcast(one_per_feed), ["exchange", "kind"])

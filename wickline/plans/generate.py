@@ -25,6 +25,7 @@ from wickline.operators.versions import stamped
 from wickline.schemas import EVENT_QUEUE, EVENTS, EXTRACTION_REJECTS, WRITE_TIME
 from wickline.session import cached
 from wickline.sources.queue import publish
+from wickline.sources.raw import raw_times
 from wickline.sources.tables import Table, Warehouse, run_label, stored
 
 
@@ -33,12 +34,6 @@ def read_readings(source: Warehouse, feeds: Sequence[Feed] = FEEDS, span: TimeRa
     return union_all(current_readings(feed, source.read(feed.table, span)) for feed in feeds)
 
 
-def last_raw_write(source: Warehouse) -> int | None:
-    """The greatest write time in the six raw tables."""
-    times = union_all(source.read(feed.table).select(WRITE_TIME) for feed in FEEDS)
-    return times.agg(F.max(WRITE_TIME)).first()[0]
-
-
 def generate_events(
     source: Warehouse,
     sink: Table,
@@ -105,7 +100,8 @@ def generate_bybit_open_interest_events(spark: SparkSession, data_dir: str) -> D
 def generate_events_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the scheduled run that is due at the time of the last raw write."""
     source, work = Warehouse(spark, data_dir), Warehouse.scratch(spark, "generate")
-    generate_lookback(source, work.table(EVENTS), work.table(EXTRACTION_REJECTS), last_raw_write(source))
+    last_write = raw_times(source).agg(F.max(WRITE_TIME)).first()[0]
+    generate_lookback(source, work.table(EVENTS), work.table(EXTRACTION_REJECTS), last_write)
     return work.read(EVENTS)
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickline.functions.clock import ALL_TIME, MINUTE_MS, Instant
-from wickline.operators.series import Series
+from wickline.operators.series import Series, following, previous, running_sum
 from wickline.operators.versions import lower_case_names, newest_row
 from wickline.operators.wide import latest_values
 from wickline.schemas import EVENTS, LONG, MEASURES, RAW_BINANCE_KLINE, WRITE_TIME, TableSpec, fields
@@ -17,8 +18,6 @@ from wickline.sources.tables import Table, Warehouse, stored
 
 EVENT_EXPORT = replace(EVENTS, name="event_export", period="utc_date", order=("market",))
 
-MANY_VERSIONS = 100_000
-
 _EVENT_KEY = ("event_timestamp", "exchange", "market")
 
 
@@ -41,33 +40,45 @@ def latest_events_per_kind(spark: SparkSession, data_dir: str, target: str | Non
     return stored(by_kind.agg(*latest_values(), F.max(WRITE_TIME).alias(WRITE_TIME)), EVENTS, target)
 
 
-def export_event_range(
-    spark: SparkSession,
-    data_dir: str,
-    start: Instant = "2024-03-01T02:00",
-    end: Instant = "2024-03-03T00:00",
-    target: str | None = None,
-) -> DataFrame:
-    """Export every version of the events from ``start`` to ``end`` (UTC) to ``target``, and read the export back.
+def export_events(events: Table, target: str, span: TimeRange) -> str:
+    """Export every version of the events in ``span`` to ``target``, and return the folder to hand over.
 
-    There is one folder per date, and files are ordered by time and market. A new export takes the place of the last.
+    That folder holds one folder per UTC date, with files ordered by time and market. It appears only when it is
+    complete, and takes the place of any earlier export to ``target``.
     """
-    return stored(Warehouse(spark, data_dir).read(EVENTS, ALL_TIME.override(start, end)), EVENT_EXPORT, target)
+    export, label = Table(events.spark, EVENT_EXPORT, target), uuid4().hex
+    export.replace(events.read(span), label)
+    return export.batch_path(label)
+
 
+def export_event_range(
+    spark: SparkSession, data_dir: str, start: Instant = "2024-03-01T02:00", end: Instant = "2024-03-03T00:00"
+) -> DataFrame:
+    """The events from ``start`` to ``end``, both UTC and included, as read back from an export of them."""
+    export = Warehouse.scratch(spark, "export").table(EVENT_EXPORT)
+    export_events(Warehouse(spark, data_dir).table(EVENTS), export.path, ALL_TIME.override(start, end))
+    return export.read()
 
-def event_version_history(spark: SparkSession, data_dir: str, many_versions: int = MANY_VERSIONS) -> DataFrame:
+
+def event_version_history(
+    spark: SparkSession, data_dir: str, many_versions: int = 100_000, max_flooded: int = 50_000
+) -> DataFrame:
     """Every value that each hourly measure has had, and from when to when it was the current one.
 
     Nearly all hours have a handful of versions, which a plain window orders in one shuffle. An hour of a market with
-    more than ``many_versions`` rows is cut into slices of write time instead.
+    more than ``many_versions`` rows is cut into slices of write time instead. If there are more than ``max_flooded``
+    such hours, too many to broadcast, all hours are.
     """
-    events = Warehouse(spark, data_dir).read(EVENTS)
-    key = list(_EVENT_KEY)
-    flooded = events.groupBy(*key).count().where(F.col("count") > many_versions)
-    if flooded.isEmpty():
+    events, key = Warehouse(spark, data_dir).read(EVENTS), list(_EVENT_KEY)
+    counts = events.groupBy(*key).count()
+    flooded = counts.where(F.col("count") > many_versions).select(*key).limit(max_flooded + 1).toArrow()
+    if flooded.num_rows == 0:
         return _value_history(events, slice_size=None)
-    usual = _value_history(events.join(flooded, key, "left_anti"), slice_size=None)
-    return usual.unionByName(_value_history(events.join(flooded, key, "left_semi"), slice_size=MINUTE_MS))
+    if flooded.num_rows > max_flooded:
+        return _value_history(events, slice_size=MINUTE_MS)
+    listed = F.broadcast(spark.createDataFrame(flooded))
+    usual = _value_history(events.join(listed, key, "left_anti"), slice_size=None)
+    return usual.unionByName(_value_history(events.join(listed, key, "left_semi"), slice_size=MINUTE_MS))
 
 
 def _value_history(events: DataFrame, slice_size: int | None) -> DataFrame:
@@ -77,7 +88,8 @@ def _value_history(events: DataFrame, slice_size: int | None) -> DataFrame:
 
     value = F.col("measure_value")
     series = Series((*_EVENT_KEY, "measure"), "valid_from", slice_size)
-    changes = series.previous(values.where(value.isNotNull()), before=value).where(~value.eqNullSafe(F.col("before")))
-    versions = series.following(series.running_sum(changes, number=F.lit(1)), valid_to=F.col("valid_from"))
+    compared = series.scan(values.where(value.isNotNull()), before=previous(value))
+    changes = compared.where(~value.eqNullSafe(F.col("before")))
+    versions = series.scan(changes, number=running_sum(F.lit(1)), valid_to=following("valid_from"))
     number = F.col("number").cast("int").alias("version_number")
     return versions.select(*_EVENT_KEY, "measure", number, value, "valid_from", "valid_to")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.clock import utc_date
@@ -45,13 +45,13 @@ def distinct_event_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     to_date = Window.partitionBy("exchange").orderBy("utc_date").rowsBetween(Window.unboundedPreceding, 0)
-    return days.select(
+    return days.withColumn("to_date", F.hll_union_agg("markets").over(to_date)).select(
         "utc_date",
         "exchange",
         "row_count",
-        F.hll_sketch_estimate("events").alias("distinct_events"),
-        F.hll_sketch_estimate("markets").alias("distinct_markets"),
-        F.hll_sketch_estimate(F.hll_union_agg("markets").over(to_date)).alias("markets_to_date"),
+        _estimate("events").alias("distinct_events"),
+        _estimate("markets").alias("distinct_markets"),
+        _estimate("to_date").alias("markets_to_date"),
     )
 
 
@@ -64,3 +64,8 @@ def heavy_markets(spark: SparkSession, data_dir: str, min_percent: float = 2) ->
     counts = events.groupBy("market").agg(F.count("*").alias("estimated_rows"))
     with_total = counts.withColumn("total_rows", F.lit(events.count()).cast("bigint"))
     return with_total.where(100 * F.col("estimated_rows") >= min_percent * F.col("total_rows"))
+
+
+def _estimate(sketch: str) -> Column:
+    """A sketch that was never merged estimates from the order of its input. Merged with itself, from its content alone."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

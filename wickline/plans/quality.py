@@ -9,10 +9,11 @@ from wickline.feeds import KLINE_FEEDS, Feed
 from wickline.functions.clock import HOUR_MS, utc_date
 from wickline.functions.columns import all_of, any_of
 from wickline.functions.numbers import parse_finite, relative_change
-from wickline.operators.frames import union_all
+from wickline.operators.frames import join_summary, union_all
 from wickline.operators.versions import current_raw
 from wickline.operators.wide import current_bars
 from wickline.schemas import AGGREGATES, EVENT_MEASURES, LONG, MEASURES, TEXT, WRITE_TIME, TableSpec, fields
+from wickline.sources.raw import raw_times
 from wickline.sources.tables import Warehouse, stored
 
 CANDLE_VIOLATIONS = TableSpec(
@@ -38,13 +39,9 @@ def unfinished_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     unfinished = candles.withColumn("observed_ms", F.col(WRITE_TIME) - hour).where(F.col("observed_ms") < HOUR_MS)
     symbols = versions.groupBy("exchange", "symbol").agg(F.max(hour).alias("symbol_end"))
     one_per_table = versions.groupBy("exchange").agg(F.max(hour).alias("table_end"))
-    return (
-        unfinished.join(F.broadcast(one_per_table), "exchange")
-        .where(hour < F.col("table_end"))
-        .join(symbols, ["exchange", "symbol"])
-        .select(
-            "exchange", "symbol", hour, WRITE_TIME, "observed_ms", (hour < F.col("symbol_end")).alias("has_later_candle")
-        )
+    abandoned = unfinished.join(F.broadcast(one_per_table), "exchange").where(hour < F.col("table_end"))
+    return join_summary(abandoned, symbols, ["exchange", "symbol"]).select(
+        "exchange", "symbol", hour, WRITE_TIME, "observed_ms", (hour < F.col("symbol_end")).alias("has_later_candle")
     )
 
 
@@ -94,17 +91,7 @@ def _known(*names: str) -> Column:
 
 
 def _candle_versions(source: Warehouse) -> DataFrame:
-    return union_all(
-        source.read(feed.table).select(
-            F.lit(feed.exchange).alias("exchange"),
-            F.lower("symbol").alias("symbol"),
-            "kline_timestamp",
-            "close",
-            "volume",
-            WRITE_TIME,
-        )
-        for feed in KLINE_FEEDS
-    )
+    return raw_times(source, KLINE_FEEDS, ["close", "volume"]).withColumnRenamed("time", "kline_timestamp")
 
 
 def _violations(feed: Feed, raw: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.clock import HOUR_MS, LOOKBACK_HOURS, utc_date
 from wickline.operators.events import RAW_MEASURES, prevailing_readings, prevailing_wide_rows
+from wickline.operators.frames import spread
 from wickline.operators.messages import decode_deliveries
 from wickline.operators.wide import wide_rows
 from wickline.plans.aggregate import current_aggregates
@@ -23,7 +24,7 @@ DEAD_LETTERS = TableSpec(
 
 def queue_dead_letters(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The queue messages that cannot be decoded, with their bodies and delivery counts, written to ``target``."""
-    decoded = decode_deliveries(Warehouse(spark, data_dir).read(EVENT_QUEUE))
+    decoded = decode_deliveries(spread(Warehouse(spark, data_dir).read(EVENT_QUEUE)))
     letters = decoded.where(F.col("reason").isNotNull()).groupBy("message_id", "publish_timestamp", "reason", "body")
     return stored(letters.agg(F.count("*").alias("deliveries")), DEAD_LETTERS, target)
 

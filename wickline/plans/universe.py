@@ -11,9 +11,10 @@ from wickline.feeds import EXCHANGES, FEEDS, Feed
 from wickline.functions.clock import Instant, TimeRange, millis_or_now
 from wickline.functions.columns import lookup
 from wickline.functions.symbols import has_quote, market_name, symbol_base, symbol_quote
-from wickline.operators.frames import union_all
-from wickline.operators.series import Series
+from wickline.operators.series import Series, following, running_sum
 from wickline.schemas import FETCH_TASKS, INSTRUMENTS
+from wickline.session import cut_lineage
+from wickline.sources.raw import raw_times
 from wickline.sources.tables import Table, Warehouse, run_label
 
 _LISTINGS_PER_SLICE = 128
@@ -89,9 +90,9 @@ def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each symbol was listed. A symbol that drops out of a listing and returns starts a new one."""
     instruments = Warehouse(spark, data_dir).read(INSTRUMENTS)
     time = F.col("fetched_timestamp")
-    by_exchange = Series(("exchange",), "fetched_timestamp")
     listings = instruments.select("exchange", time).distinct()
-    listings = by_exchange.following(by_exchange.running_sum(listings, number=F.lit(1)), next_listing=time)
+    by_exchange = Series(("exchange",), "fetched_timestamp")
+    listings = by_exchange.scan(listings, number=running_sum(F.lit(1)), next_listing=following(time))
 
     sightings = instruments.select("exchange", "symbol", time).distinct()
     sightings = sightings.join(listings, ["exchange", "fetched_timestamp"]).withColumns(
@@ -106,12 +107,8 @@ def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_market_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored symbol with its market, showing where different quotes collapse into one market."""
-    source = Warehouse(spark, data_dir)
-    per_feed = union_all(
-        source.read(feed.table).groupBy(F.lower("symbol").alias("symbol")).count().withColumn("exchange", F.lit(feed.exchange))
-        for feed in FEEDS
-    )
-    symbols = (
+    per_feed = raw_times(Warehouse(spark, data_dir)).groupBy("exchange", "kind", "symbol").count()
+    symbols = cut_lineage(
         per_feed.groupBy("exchange", "symbol")
         .agg(F.count("*").cast("int").alias("feed_count"), F.sum("count").alias("row_count"))
         .where(has_quote("symbol"))

@@ -15,7 +15,6 @@ TEXT = types.StringType()
 INT = types.IntegerType()
 LONG = types.LongType()
 DOUBLE = types.DoubleType()
-BOOLEAN = types.BooleanType()
 DATE = types.DateType()
 
 WRITE_TIME = "updated_timestamp"

@@ -1,9 +1,9 @@
-"""The Spark session, its shared scratch folder, and two helpers for jobs with several outputs."""
+"""The Spark session, its shared scratch folder, and helpers for jobs with several outputs."""
 
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
@@ -14,22 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Streams that accept corrections however late keep every key, so their state belongs on disk and not on the heap.
-_STREAMING_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# Otherwise a small cached result keeps every shuffle partition, and is written as that many tiny files.
+_SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def build_session(app_name: str) -> SparkSession:
     """A session for the command line. The master and all sizing come from ``spark-submit``."""
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
-    for setting, value in _STREAMING_DEFAULTS.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
-    return spark
+    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -45,10 +36,24 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings that the user has not chosen, for as long as it takes a cache or a stream to copy them."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` while several outputs are made from them. Lost blocks are recomputed from the lineage."""
-    rows.persist(StorageLevel.MEMORY_AND_DISK)
+    with session_settings(rows.sparkSession, _SIZE_CACHED_PARTITIONS):
+        rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield rows
     finally:

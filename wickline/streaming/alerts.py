@@ -10,7 +10,7 @@ from wickline.functions.clock import MINUTE_MS, floor_div
 from wickline.functions.numbers import all_positive
 from wickline.operators.messages import accepted, decode_deliveries
 from wickline.operators.versions import latest_value
-from wickline.schemas import BOOLEAN, DOUBLE, EVENT_QUEUE, LONG, TEXT, TableSpec, fields
+from wickline.schemas import DOUBLE, EVENT_QUEUE, LONG, TEXT, TableSpec, fields
 from wickline.session import cached
 from wickline.sources.replay import replay
 from wickline.sources.tables import Warehouse, keep_or_delete
@@ -25,7 +25,7 @@ SILENCES = TableSpec(
     fields(exchange=TEXT, market=TEXT, silent_from=LONG, resumed_at=LONG, silent_ms=LONG),
     key=("exchange", "market", "silent_from"),
 )
-LAST_PRICES = TableSpec("last_price_times", fields(exchange=TEXT, market=TEXT, silent_from=LONG, is_alert=BOOLEAN))
+LAST_PRICES = TableSpec("last_price_times", fields(exchange=TEXT, market=TEXT, silent_from=LONG, silent_ms=LONG))
 DIVERGENCES = TableSpec(
     "divergence_alerts",
     fields(market=TEXT, event_timestamp=LONG, binance_close=DOUBLE, bybit_close=DOUBLE, spread_bps=DOUBLE),
@@ -39,15 +39,12 @@ def start_silence_alerts(
 ) -> StreamingQuery:
     """Open an alert when a market has published no price for ``max_silence_ms``, and close it when prices resume.
 
-    The clock is the publish time of the messages, which should come in that order: a price older than its market's
+    The clock is the greatest publish time so far. Messages should come in that order: a price older than its market's
     last one is ignored. A table with one row per market holds when that last one came.
     """
     alerts, last_prices = target.table(SILENCES), target.table(LAST_PRICES)
 
     def write(messages: DataFrame, label: str) -> None:
-        now = messages.agg(F.max("publish_timestamp")).first()[0]
-        if now is None and last_prices.is_written():
-            return
         # A silence cannot fit between two prices of one slot, so each slot's first and last price are enough.
         slot = floor_div("publish_timestamp", max_silence_ms).alias("slot")
         bursts = (
@@ -56,10 +53,13 @@ def start_silence_alerts(
             .agg(F.min("publish_timestamp").alias("first"), F.max("publish_timestamp").alias("silent_from"))
             .withColumn("was_alert", F.lit(None).cast("boolean"))
         )
+        times = messages.selectExpr("publish_timestamp AS time")
         if last_prices.is_written():
-            known = last_prices.read().withColumnRenamed("is_alert", "was_alert")
-            bursts = bursts.unionByName(known, allowMissingColumns=True)
-        with cached(_pauses(bursts, now, max_silence_ms)) as pauses:
+            known = last_prices.read()
+            times = times.union(known.selectExpr("silent_from + silent_ms"))
+            was_alert = F.col("silent_ms") > max_silence_ms
+            bursts = bursts.unionByName(known.withColumn("was_alert", was_alert), allowMissingColumns=True)
+        with cached(_pauses(bursts, times.agg(F.max("time")).first()[0], max_silence_ms)) as pauses:
             changed = pauses.where(F.col("is_alert") | F.col("was_alert"))
             # In this order, a repeated batch can see its own last prices only after its alerts are stored.
             alerts.upsert(changed.select("*", keep_or_delete(F.col("is_alert"))), label)

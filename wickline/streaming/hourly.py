@@ -23,9 +23,6 @@ LIVE_AGGREGATES_REJECTS = TableSpec("live_aggregates_rejects", REJECTED_DELIVERI
 
 CLOSES_AFTER_MS = (LOOKBACK_HOURS + 1) * HOUR_MS
 
-# Merge the messages of a busy market within each task, before they are shuffled.
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
 
 def start_live_aggregates(deliveries: DataFrame, target: Warehouse, resident: bool = False) -> StreamingQuery:
     """Upsert every wide row that a batch changes into the wide table of ``target``.
@@ -79,7 +76,7 @@ def start_closed_hours(
         )
 
     outcomes = closed.unionByName(aside, allowMissingColumns=True)
-    return start_stream(outcomes, write, target.checkpoint("closed_hours"), resident, settings=_MERGE_BEFORE_SHUFFLE)
+    return start_stream(outcomes, write, target.checkpoint("closed_hours"), resident)
 
 
 def stream_hourly_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from wickline.functions.clock import MINUTE_MS, SECOND_MS
 from wickline.functions.columns import lookup
 from wickline.functions.symbols import has_quote
 from wickline.operators.events import GIVES_EVENT, parse_readings, source_columns, sparse_events
-from wickline.operators.frames import union_all
 from wickline.operators.intervals import spans_around
 from wickline.operators.pages import decode_pages, raw_rows, replies_of, skipped_records
 from wickline.operators.series import Series
@@ -30,12 +29,14 @@ from wickline.schemas import (
     fields,
 )
 from wickline.session import run_together
+from wickline.sources.raw import raw_times
 from wickline.sources.replay import replay
 from wickline.sources.tables import Warehouse, keep_or_delete
 from wickline.streaming.runner import start_stream
 
 RATIO_WITHIN_MS = 10 * SECOND_MS
 
+_PAGES_PER_TASK = 500
 _SNAPSHOT = {"page_id": LONG, "exchange": TEXT, "symbol": TEXT, "oi_timestamp": LONG, "open_interest": TEXT}
 SEEN_REPLIES = TableSpec(
     "open_interest_replies",
@@ -66,11 +67,12 @@ def start_page_loader(pages: DataFrame, target: Warehouse, resident: bool = Fals
     Its checkpoint, not the batch loader's ledger, records what is loaded. Feed a table by one or the other.
     """
 
-    def write(decoded: DataFrame, label: str) -> None:
-        appends = [partial(target.table(feed.table).append, raw_rows(feed, decoded), label) for feed in HISTORY_FEEDS]
-        run_together(target.spark, *appends, partial(target.table(PAGE_REJECTS).append, skipped_records(decoded), label))
+    def write(batch: DataFrame, label: str) -> None:
+        appends = [partial(target.table(feed.table).append, raw_rows(feed, batch), label) for feed in HISTORY_FEEDS]
+        run_together(target.spark, *appends, partial(target.table(PAGE_REJECTS).append, skipped_records(batch), label))
 
-    return start_stream(decode_pages(pages, replies_of(HISTORY_FEEDS)), write, target.checkpoint("page_loader"), resident)
+    decoded = decode_pages(pages, replies_of(HISTORY_FEEDS))
+    return start_stream(decoded, write, target.checkpoint("page_loader"), resident, rows_per_task=_PAGES_PER_TASK)
 
 
 def start_ratio_pairing(pages: DataFrame, target: Warehouse, resident: bool = False) -> StreamingQuery:
@@ -132,16 +134,7 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed pages into four new raw tables, and count the versions of each symbol and hour in them."""
     work = Warehouse.scratch(spark, "landing")
     start_page_loader(replay(Warehouse(spark, data_dir).table(FETCH_PAGES), work), work).awaitTermination()
-    versions = union_all(
-        work.read(feed.table).select(
-            F.lit(feed.exchange).alias("exchange"),
-            F.lit(feed.kind).alias("kind"),
-            F.lower("symbol").alias("symbol"),
-            F.col(feed.table.time).alias("hour_timestamp"),
-            WRITE_TIME,
-        )
-        for feed in HISTORY_FEEDS
-    )
+    versions = raw_times(work, HISTORY_FEEDS).withColumnRenamed("time", "hour_timestamp")
     return versions.groupBy("exchange", "kind", "symbol", "hour_timestamp").agg(
         F.count("*").alias("version_count"),
         F.min(WRITE_TIME).alias("first_write"),

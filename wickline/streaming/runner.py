@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.session import cached
+from wickline.session import cached, session_settings
 
 WRITE_INTERVAL = "3 seconds"
 
 _QUERY_ID = "sql.streaming.queryId"
 
+_SETTINGS = {
+    # Jobs that accept corrections however late keep every key, so their state belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Merge the messages of a busy market within each task, before they are shuffled.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
 
 def start_stream(
     rows: DataFrame,
@@ -21,12 +30,13 @@ def start_stream(
     checkpoint: str,
     resident: bool,
     output_mode: str = "append",
-    settings: Mapping[str, str] | None = None,
+    rows_per_task: int = 12_500,
 ) -> StreamingQuery:
     """Call ``write(batch, label)`` for each micro-batch, until the source is drained or, if ``resident``, for good.
 
     Spark counts a batch as done only after ``write`` returns, and repeats it with the same label after a stop. Tables
     skip a label that they already have, so a stop between two of them loses nothing and doubles nothing.
+    A small batch is handed over in partitions of about ``rows_per_task``, so that it makes few files.
     """
     spark = rows.sparkSession
 
@@ -34,24 +44,11 @@ def start_stream(
         # The id belongs to the checkpoint, so a new checkpoint that counts from 0 again gets new labels.
         query_id = spark.sparkContext.getLocalProperty(_QUERY_ID).replace("-", "")
         with cached(batch):
-            # State must advance exactly once, even if several tables read the batch or all of them skip it.
-            batch.count()
-            write(batch, f"{query_id}_{batch_id}")
+            # Counting also advances the state exactly once, whether several tables read the batch or all skip it.
+            tasks = batch.count() // rows_per_task + 1
+            write(batch.coalesce(tasks), f"{query_id}_{batch_id}")
 
     trigger = {"processingTime": WRITE_INTERVAL} if resident else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**trigger)
-    with _session_settings(spark, settings or {}):
+    with session_settings(spark, _SETTINGS):
         return writer.option("checkpointLocation", checkpoint).start()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, after which the caller gets the old ones back."""
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
