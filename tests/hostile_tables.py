@@ -132,12 +132,12 @@ def _raw_rows(random: Random, spec: schemas.TableSpec) -> list[dict]:
     for _ in range(300):
         symbol = random.choice(SYMBOLS)
         time = T0 + random.choice(hours) * HOUR
-        if spec is schemas.RAW_BINANCE_OPEN_INTEREST:
+        if spec is schemas.RAW_BINANCE_OPEN_INTEREST or random.random() < 0.05:
             time += random.choice([0, 1, 30 * MINUTE])
         row = {field.name: _number_text(random) if field.dataType == TEXT else random.randrange(3) for field in spec.schema}
         written = min(time + random.choice(LAGS), T0 + 3 * HOUR + 7)
-        rows.append(row | {"symbol": symbol, "base": symbol[:-4], "quot": symbol[-4:], spec.time: time})
-        rows[-1]["updated_timestamp"] = written
+        names = {"symbol": symbol, "base": random.choice([symbol[:-4]] * 30 + ["Other"]), "quot": symbol[-4:]}
+        rows.append(row | names | {spec.time: time, "updated_timestamp": written})
     return rows
 
 
@@ -157,8 +157,8 @@ def _events(random: Random) -> list[dict]:
         event, header = random.choice(list(EVENT_MEASURES)), _header(random)
         names = MEASURES if random.random() < 0.02 else EVENT_MEASURES[event]
         written = header["event_timestamp"] + random.choice(LAGS)
-        rows.append({"event": event, **header, **{name: _measure(random, name) for name in names}})
-        rows[-1]["updated_timestamp"] = written
+        measures = {name: _measure(random, name) for name in names}
+        rows.append({"event": event, **header, **measures, "updated_timestamp": written})
     return rows
 
 

@@ -13,7 +13,7 @@ from wickline.analytics.single_market import daily_candles
 from wickline.feeds import BINANCE_KLINE, BYBIT_FUNDING, BYBIT_KLINE, BYBIT_OPEN_INTEREST, FEEDS
 from wickline.functions.clock import TimeRange
 from wickline.operators.wide import wide_rows
-from wickline.plans import aggregate, chain, chain_sql, generate, ingest, maintenance, universe
+from wickline.plans import aggregate, chain, chain_sql, generate, generate_sql, ingest, maintenance, universe
 from wickline.schemas import AGGREGATES, EVENT_QUEUE, EVENTS, EXTRACTION_REJECTS, FETCH_PAGES, PAGE_REJECTS, WRITE_TIME
 from wickline.sources.queue import subscribe
 from wickline.sources.tables import Table, Warehouse
@@ -127,6 +127,14 @@ def test_an_invalid_newest_version_drops_only_its_own_event(work):
     assert values(work.read(EXTRACTION_REJECTS)) == [("binance", "abcusdt", T0, "price", "high", "n/a")]
 
 
+def test_feeds_that_run_apart_keep_each_others_rejects(spark, hostile_dir, work):
+    for feeds in (FEEDS[:2], FEEDS[2:]):
+        generate.generate_events(
+            Warehouse(spark, hostile_dir), work.table(EVENTS), work.table(EXTRACTION_REJECTS), feeds=feeds
+        )
+    assert_same_rows(work.read(EXTRACTION_REJECTS), run_sql(hostile_dir, generate_sql.EXTRACTION_REJECTS))
+
+
 def test_events_come_through_the_queue_exactly_as_they_go_to_the_table(spark, hostile_dir, work):
     direct = Table(spark, EVENTS, f"{work.root}/direct")
     for sink in (direct, work.table(EVENT_QUEUE)):

@@ -1,4 +1,4 @@
-"""Run the market-data jobs on a warehouse folder. Times are ISO 8601, and UTC unless they name a zone."""
+"""Run the market-data jobs on a warehouse folder. Times are epoch milliseconds or ISO 8601, by default in UTC."""
 
 from __future__ import annotations
 
@@ -135,9 +135,16 @@ def _rebuild(warehouse: Warehouse, args: Namespace) -> None:
     chain.rebuild(warehouse, warehouse, args.run_time)
 
 
+def _hourly(warehouse: Warehouse, args: Namespace) -> None:
+    """Run every stage from landed pages to wide rows over the two-hour look-back."""
+    chain.run_hourly_cycle(warehouse.table(FETCH_PAGES), warehouse, millis_or_now(args.run_time))
+
+
 def _run_all(warehouse: Warehouse, args: Namespace) -> None:
-    """Run every stage from landed pages to wide rows. Resume a stopped run by giving its run time."""
-    chain.run_all_stages(warehouse.table(FETCH_PAGES), warehouse, millis_or_now(args.run_time))
+    """Run every stage from landed pages to wide rows over the whole history."""
+    run_time = millis_or_now(args.run_time)
+    print(f"After a stop, resume with --run-time {run_time}", flush=True)
+    chain.run_all_stages(warehouse.table(FETCH_PAGES), warehouse, run_time)
 
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
@@ -199,6 +206,7 @@ def _parser() -> ArgumentParser:
     add("aggregate", _aggregate, "--upsert", "--run-time", "--start", "--end")
     add("catch-up", _catch_up)
     add("rebuild", _rebuild, "--run-time")
+    add("hourly", _hourly, "--run-time")
     add("run-all", _run_all, "--run-time")
     add("export", _export, "folder", "--start", "--end")
     add("compact", _compact, "name")

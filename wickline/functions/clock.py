@@ -25,8 +25,8 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 def to_millis(instant: Instant) -> int:
     """Epoch milliseconds of a number, ISO 8601 text or datetime. A time without a zone is UTC."""
-    if isinstance(instant, int):
-        return instant
+    if isinstance(instant, int) or (isinstance(instant, str) and instant.isdigit()):
+        return int(instant)
     moment = datetime.fromisoformat(instant) if isinstance(instant, str) else instant
     return (moment.replace(tzinfo=moment.tzinfo or UTC) - _EPOCH) // timedelta(milliseconds=1)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.feeds import FEEDS, Feed
@@ -16,10 +16,10 @@ from wickline.functions.clock import floor_hour
 from wickline.functions.numbers import parse_number
 from wickline.functions.symbols import MARKET_QUOTE, market_name
 from wickline.operators.versions import current_raw, stamped
-from wickline.schemas import EVENT_HEADER, EVENT_MEASURES, MEASURE_TYPES, MEASURES, TEXT, WIDE_KEY, WRITE_TIME
+from wickline.schemas import EVENT_HEADER, EVENT_MEASURES, MEASURE_TYPES, MEASURES, TEXT, WRITE_TIME
 
 SOURCE_KEY = ("symbol", "source_timestamp")
-EVENT_IDENTITY = ("exchange", *SOURCE_KEY, "event")
+EVENT_IDENTITY = ("event", "event_timestamp", "exchange", "market", *SOURCE_KEY)
 
 RAW_EVENTS = tuple(event for event in EVENT_MEASURES if any(event in feed.events for feed in FEEDS))
 RAW_MEASURES = tuple(name for event in RAW_EVENTS for name in EVENT_MEASURES[event])
@@ -66,8 +66,21 @@ def parse_readings(feed: Feed, current: DataFrame) -> DataFrame:
         if bought in measures:
             measures[sold] = f"{measures[total]} - {measures[bought]}"
 
-    dropped = f"array({', '.join(faults)}) AS dropped"
-    return parsed.selectExpr("exchange", *SOURCE_KEY, "lower(base) AS base", *_measures(measures), WRITE_TIME, dropped)
+    readings = parsed.selectExpr(
+        "exchange",
+        *SOURCE_KEY,
+        "source_timestamp AS event_timestamp",
+        "lower(base) AS base",
+        *_measures(measures),
+        WRITE_TIME,
+        f"array({', '.join(faults)}) AS dropped",
+    )
+    return on_the_hour(readings) if feed.kind == "open_interest" else readings
+
+
+def on_the_hour(readings: DataFrame) -> DataFrame:
+    """Floor the event times. Snapshots always need it; candles and settlements only if something else loaded them."""
+    return readings.withColumn("event_timestamp", floor_hour("event_timestamp"))
 
 
 def sparse_events(readings: DataFrame, wanted: Mapping[str, str] = GIVES_EVENT) -> DataFrame:
@@ -75,7 +88,7 @@ def sparse_events(readings: DataFrame, wanted: Mapping[str, str] = GIVES_EVENT)
     kinds = ", ".join(f"IF({condition}, '{event}', NULL)" for event, condition in wanted.items())
     own = {name: f"IF(event = '{event}', {name}, NULL)" for event in wanted for name in EVENT_MEASURES[event]}
     return (
-        readings.withColumns(_header("event_timestamp"))
+        _with_market(readings)
         .withColumn("event", F.expr(f"explode(array({kinds}))"))
         .where("event IS NOT NULL")
         .selectExpr("event", *EVENT_HEADER, *_measures(own), WRITE_TIME, *SOURCE_KEY)
@@ -98,11 +111,10 @@ def prevailing_readings(readings: DataFrame) -> DataFrame:
         candidate = f"struct(source_timestamp, symbol, {', '.join(EVENT_MEASURES[event])})"
         aggregates.append(F.expr(f"max(IF({is_given}, {candidate}, NULL)) AS best_{event}"))
         aggregates.append(F.expr(f"count_if({is_given}) > 1 AS contested_{event}"))
-    merged = readings.groupBy(floor_hour("source_timestamp").alias("hour"), "exchange", "base").agg(*aggregates)
+    merged = on_the_hour(readings).groupBy("event_timestamp", "exchange", "base").agg(*aggregates)
     return merged.where(" OR ".join(f"best_{event} IS NOT NULL" for event in RAW_EVENTS)).selectExpr(
+        "event_timestamp",
         "exchange",
-        "base AS symbol",
-        "hour AS source_timestamp",
         "base",
         *_measures({name: f"best_{event}.{name}" for event in RAW_EVENTS for name in EVENT_MEASURES[event]}),
         *(f"contested_{event}" for event in RAW_EVENTS),
@@ -111,7 +123,8 @@ def prevailing_readings(readings: DataFrame) -> DataFrame:
 
 def prevailing_wide_rows(prevailing: DataFrame) -> DataFrame:
     """Merged readings in the layout of the wide table, without a write time."""
-    return prevailing.withColumns(_header("agg_timestamp")).selectExpr(*WIDE_KEY, "base", "quot", *MEASURES)
+    wide = _with_market(prevailing).selectExpr(*EVENT_HEADER, *MEASURES)
+    return wide.withColumnRenamed("event_timestamp", "agg_timestamp")
 
 
 def ranked_events(readings: DataFrame, prevailing: DataFrame, write_time: int) -> DataFrame:
@@ -119,12 +132,13 @@ def ranked_events(readings: DataFrame, prevailing: DataFrame, write_time: int) -
 
     Stored events name neither symbol nor raw time, so only a later write time can tell their readers which one won.
     """
-    winners = sparse_events(stamped(prevailing, write_time + 1), {event: f"contested_{event}" for event in RAW_EVENTS})
-    return sparse_events(stamped(readings, write_time)).unionByName(winners)
+    sourceless = prevailing.selectExpr("*", *(f"NULL AS {name}" for name in SOURCE_KEY))
+    winners = sparse_events(stamped(sourceless, write_time + 1), {event: f"contested_{event}" for event in RAW_EVENTS})
+    return sparse_events(stamped(on_the_hour(readings), write_time)).unionByName(winners)
 
 
-def _header(time: str) -> dict[str, Column]:
-    return {time: floor_hour("source_timestamp"), "market": market_name("base"), "quot": F.lit(MARKET_QUOTE)}
+def _with_market(readings: DataFrame) -> DataFrame:
+    return readings.withColumns({"market": market_name("base"), "quot": F.lit(MARKET_QUOTE)})
 
 
 def _measures(known: Mapping[str, str]) -> list[str]:

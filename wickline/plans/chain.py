@@ -6,9 +6,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline.feeds import FEEDS
-from wickline.functions.clock import Instant, millis_or_now, to_millis
+from wickline.functions.clock import Instant, TimeRange, millis_or_now, to_millis
 from wickline.operators.events import (
     EVENT_IDENTITY,
     dropped_events,
@@ -19,11 +20,11 @@ from wickline.operators.events import (
 from wickline.operators.messages import encode_events
 from wickline.operators.versions import stamped
 from wickline.plans.aggregate import aggregate_events
-from wickline.plans.generate import read_readings
+from wickline.plans.generate import generate_events, generate_lookback, read_readings
 from wickline.plans.ingest import load_pages
 from wickline.schemas import AGGREGATES, EVENT_QUEUE, EVENTS, EXTRACTION_REJECTS, FETCH_PAGES, PAGE_REJECTS, WRITE_TIME
 from wickline.session import cached
-from wickline.sources.queue import publish
+from wickline.sources.queue import publish, subscribe
 from wickline.sources.tables import Table, Warehouse, run_label
 from wickline.streaming.collector import start_collector
 
@@ -47,6 +48,18 @@ def drain_and_aggregate(queue: Table, warehouse: Warehouse, write_time: Instant
     aggregate_events(warehouse.table(EVENTS), warehouse.table(AGGREGATES), write_time=write_time)
 
 
+def run_hourly_cycle(pages: Table, warehouse: Warehouse, run_time: Instant) -> None:
+    """What the schedule does every hour: load new pages, then publish, collect and aggregate the look-back.
+
+    ``run_time`` identifies the run: give the same one to resume after a stop.
+    """
+    queue = warehouse.table(EVENT_QUEUE)
+    _load_all_feeds(pages, warehouse)
+    generate_lookback(warehouse, queue, warehouse.table(EXTRACTION_REJECTS), run_time)
+    start_collector(subscribe(queue), warehouse).awaitTermination()
+    aggregate_events(warehouse.table(EVENTS), warehouse.table(AGGREGATES), TimeRange.lookback(run_time), run_time)
+
+
 def run_all_stages(pages: Table, warehouse: Warehouse, run_time: Instant) -> None:
     """Take landed pages through the raw tables, the queue and the event table of ``warehouse`` to its wide table.
 
@@ -55,7 +68,7 @@ def run_all_stages(pages: Table, warehouse: Warehouse, run_time: Instant) -> Non
     run_time = to_millis(run_time)
     queue, label = warehouse.table(EVENT_QUEUE), run_label("publish", run_time)
     if not queue.batch_path(label):
-        load_pages(pages, {feed: warehouse.table(feed.table) for feed in FEEDS}, warehouse.table(PAGE_REJECTS))
+        _load_all_feeds(pages, warehouse)
         with _readings_of_history(warehouse, warehouse, label) as readings:
             events = ranked_events(readings, prevailing_readings(readings), run_time)
             publish(encode_events(events, EVENT_IDENTITY), queue, label, BULK_MESSAGES_PER_FILE)
@@ -85,6 +98,27 @@ def pages_to_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.read(AGGREGATES).drop(WRITE_TIME)
 
 
+def hourly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide rows that the hourly run writes when the last page has landed, on working copies of the raw tables."""
+    source = Warehouse(spark, data_dir)
+    work = source.working_copy(*(feed.table for feed in FEEDS))
+    last_landing = source.read(FETCH_PAGES).agg(F.max("fetched_timestamp")).first()[0]
+    run_hourly_cycle(source.table(FETCH_PAGES), work, millis_or_now(last_landing))
+    return work.read(AGGREGATES)
+
+
+def collect_published_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events of all six raw tables after a trip through the queue, which must leave every value as it was."""
+    work = Warehouse.scratch(spark, "publish")
+    generate_events(Warehouse(spark, data_dir), work.table(EVENT_QUEUE), work.table(EXTRACTION_REJECTS))
+    start_collector(work.table(EVENT_QUEUE).read_stream(BULK_FILES_PER_BATCH), work).awaitTermination()
+    return work.read(EVENTS).drop(WRITE_TIME)
+
+
+def _load_all_feeds(pages: Table, warehouse: Warehouse) -> None:
+    load_pages(pages, {feed: warehouse.table(feed.table) for feed in FEEDS}, warehouse.table(PAGE_REJECTS))
+
+
 @contextmanager
 def _readings_of_history(source: Warehouse, target: Warehouse, label: str) -> Iterator[DataFrame]:
     with cached(read_readings(source)) as readings:

@@ -1,17 +1,18 @@
 """DuckDB statements of what the jobs with several stages return."""
 
-from wickline.operators.fragments_sql import COLLECTED_EVENTS, each, wide
+from wickline.operators.fragments_sql import COLLECTED_EVENTS, each, hour_of, wide
 from wickline.plans import ingest_sql
-from wickline.plans.generate_sql import attempted_events
+from wickline.plans.generate_sql import EVENT_COLUMNS, attempted_events, lookback_events
 
 
 def _rebuilt(prefix: str) -> str:
     return f"""
-        SELECT event_timestamp AS agg_timestamp, exchange, market, base, quot, {each("max({0}) AS {0}")}
+        SELECT agg_timestamp, exchange, market, base, quot, {each("max({0}) AS {0}")}
         FROM (
-            SELECT * FROM {attempted_events(prefix=prefix)} WHERE fault IS NULL
+            SELECT *, {hour_of("event_timestamp")} AS agg_timestamp
+            FROM {attempted_events(prefix=prefix)} WHERE fault IS NULL
             QUALIFY row_number() OVER (
-                PARTITION BY event, event_timestamp, exchange, market ORDER BY source_timestamp DESC, symbol DESC
+                PARTITION BY event, agg_timestamp, exchange, market ORDER BY source_timestamp DESC, symbol DESC
             ) = 1
         )
         GROUP BY 1, 2, 3, 4, 5
@@ -20,16 +21,23 @@ def _rebuilt(prefix: str) -> str:
 
 REBUILD_AGGREGATES_FROM_RAW = _rebuilt("raw")
 
-PAGES_TO_AGGREGATES = f"""
+_WITH_LOADED_PAGES = f"""
     WITH all_binance_kline AS (FROM raw_binance_kline UNION ALL {ingest_sql.INGEST_BINANCE_KLINE}),
-        all_binance_funding AS (FROM raw_binance_funding UNION ALL {ingest_sql.INGEST_BINANCE_FUNDING}),
-        all_binance_open_interest AS (FROM raw_binance_open_interest UNION ALL {ingest_sql.INGEST_BINANCE_OPEN_INTEREST}),
-        all_bybit_kline AS (FROM raw_bybit_kline UNION ALL {ingest_sql.INGEST_BYBIT_KLINE}),
-        all_bybit_funding AS (FROM raw_bybit_funding UNION ALL {ingest_sql.INGEST_BYBIT_FUNDING}),
-        all_bybit_open_interest AS (FROM raw_bybit_open_interest UNION ALL {ingest_sql.INGEST_BYBIT_OPEN_INTEREST})
-    {_rebuilt("all")}
+    all_binance_funding AS (FROM raw_binance_funding UNION ALL {ingest_sql.INGEST_BINANCE_FUNDING}),
+    all_binance_open_interest AS (FROM raw_binance_open_interest UNION ALL {ingest_sql.INGEST_BINANCE_OPEN_INTEREST}),
+    all_bybit_kline AS (FROM raw_bybit_kline UNION ALL {ingest_sql.INGEST_BYBIT_KLINE}),
+    all_bybit_funding AS (FROM raw_bybit_funding UNION ALL {ingest_sql.INGEST_BYBIT_FUNDING}),
+    all_bybit_open_interest AS (FROM raw_bybit_open_interest UNION ALL {ingest_sql.INGEST_BYBIT_OPEN_INTEREST})
 """
 
+PAGES_TO_AGGREGATES = _WITH_LOADED_PAGES + _rebuilt("all")
+
+_CYCLE_EVENTS = lookback_events("SELECT max(fetched_timestamp) FROM fetch_pages", prefix="all")
+
+HOURLY_CYCLE = f"{_WITH_LOADED_PAGES} SELECT * FROM {wide(f'({_CYCLE_EVENTS})')}"
+
+COLLECT_PUBLISHED_EVENTS = f"SELECT {EVENT_COLUMNS} FROM {attempted_events()} WHERE fault IS NULL"
+
 COLLECT_AND_AGGREGATE = f"""
     SELECT * EXCLUDE (updated_timestamp) FROM {wide(f"(FROM exchange_events_1h UNION ALL FROM {COLLECTED_EVENTS})")}
 """

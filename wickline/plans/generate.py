@@ -18,7 +18,7 @@ from wickline.feeds import (
     Feed,
 )
 from wickline.functions.clock import ALL_TIME, LOOKBACK_HOURS, Instant, TimeRange, millis_or_now
-from wickline.operators.events import EVENT_IDENTITY, current_readings, dropped_events, sparse_events
+from wickline.operators.events import EVENT_IDENTITY, current_readings, dropped_events, on_the_hour, sparse_events
 from wickline.operators.frames import union_all
 from wickline.operators.messages import encode_events
 from wickline.operators.versions import stamped
@@ -50,13 +50,7 @@ def generate_events(
     """
     write_time = millis_or_now(write_time)
     label = run_label("generate", [feed.name for feed in feeds], span, write_time)
-    with cached(read_readings(source, feeds, span)) as readings:
-        rejects.upsert(dropped_events(readings), label)
-        events = sparse_events(stamped(readings, write_time))
-        if sink.spec is EVENT_QUEUE:
-            publish(encode_events(events, EVENT_IDENTITY), sink, label)
-        else:
-            sink.append(events, label)
+    _write_events(read_readings(source, feeds, span), sink, rejects, write_time, label)
 
 
 def generate_lookback(
@@ -64,7 +58,8 @@ def generate_lookback(
 ) -> None:
     """The scheduled run of all six feeds. Going over the last hours again is what corrects unfinished candles."""
     run_time = millis_or_now(run_time)
-    generate_events(source, sink, rejects, span=TimeRange.lookback(run_time, hours), write_time=run_time)
+    readings = on_the_hour(read_readings(source, span=TimeRange.lookback(run_time, hours)))
+    _write_events(readings, sink, rejects, run_time, run_label("lookback", run_time, hours))
 
 
 def generate_binance_kline_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +105,16 @@ def extraction_rejects(spark: SparkSession, data_dir: str, target: str | None =
     return stored(dropped_events(read_readings(Warehouse(spark, data_dir))), EXTRACTION_REJECTS, target)
 
 
+def _write_events(readings: DataFrame, sink: Table, rejects: Table, write_time: int, label: str) -> None:
+    with cached(readings):
+        rejects.upsert(dropped_events(readings), label)
+        events = sparse_events(stamped(readings, write_time))
+        if sink.spec is EVENT_QUEUE:
+            publish(encode_events(events, EVENT_IDENTITY), sink, label)
+        else:
+            sink.append(events, label)
+
+
 def _generate_into_scratch(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     work = Warehouse.scratch(spark, "generate")
     generate_events(Warehouse(spark, data_dir), work.table(EVENTS), work.table(EXTRACTION_REJECTS), feeds=[feed])

@@ -38,8 +38,8 @@ def _attempts(exchange: str, kind: str, event: str, prefix: str) -> str:
         values["trades_count"] = "trade_num"
     faults = "".join(f"""IF({measure} IS NULL, ['{column}', "{column}"], NULL), """ for column, measure in sources.items())
     return f"""
-        SELECT '{event}' AS event, {hour_of(time)} AS event_timestamp, '{exchange}' AS exchange,
-            lower(base) || '-usd' AS market, lower(base) AS base, 'usd' AS quot,
+        SELECT '{event}' AS event, {hour_of(time) if event == "oi" else time} AS event_timestamp,
+            '{exchange}' AS exchange, lower(base) || '-usd' AS market, lower(base) AS base, 'usd' AS quot,
             {", ".join(f"{value} AS {name}" for name, value in values.items())},
             lower(symbol) AS symbol, {time} AS source_timestamp, updated_timestamp,
             coalesce({faults} NULL::VARCHAR[]) AS fault
@@ -53,6 +53,17 @@ def attempted_events(*feed: str, prefix: str = "raw") -> str:
     return "({})".format(" UNION ALL ".join(_attempts(*source, prefix) for source in chosen))
 
 
+def lookback_events(run_time: str, prefix: str = "raw") -> str:
+    """The events of a scheduled run at the time that the query ``run_time`` gives."""
+    this_hour = hour_of("(FROM run)")
+    return f"""
+        WITH run AS ({run_time})
+        SELECT {EVENT_COLUMNS}, (FROM run) AS updated_timestamp
+        FROM (SELECT * REPLACE ({hour_of("event_timestamp")} AS event_timestamp) FROM {attempted_events(prefix=prefix)})
+        WHERE fault IS NULL AND source_timestamp BETWEEN {this_hour} - 2 * {HOUR} AND {this_hour}
+    """
+
+
 def _events(exchange: str, kind: str) -> str:
     return f"SELECT {EVENT_COLUMNS} FROM {attempted_events(exchange, kind)} WHERE fault IS NULL"
 
@@ -64,11 +75,9 @@ GENERATE_BYBIT_KLINE_EVENTS = _events("bybit", "kline")
 GENERATE_BYBIT_FUNDING_EVENTS = _events("bybit", "funding")
 GENERATE_BYBIT_OPEN_INTEREST_EVENTS = _events("bybit", "open_interest")
 
-GENERATE_EVENTS_LOOKBACK = f"""
-    WITH run AS (SELECT max(updated_timestamp) FROM ({each_raw_table("SELECT updated_timestamp FROM {table}")}))
-    SELECT {EVENT_COLUMNS}, (FROM run) AS updated_timestamp FROM {attempted_events()}
-    WHERE fault IS NULL AND source_timestamp BETWEEN {hour_of("(FROM run)")} - 2 * {HOUR} AND {hour_of("(FROM run)")}
-"""
+GENERATE_EVENTS_LOOKBACK = lookback_events(
+    f"SELECT max(updated_timestamp) FROM ({each_raw_table('SELECT updated_timestamp FROM {table}')})"
+)
 
 EXTRACTION_REJECTS = f"""
     SELECT exchange, symbol, source_timestamp, event, fault[1] AS bad_column, fault[2] AS bad_text

@@ -172,7 +172,7 @@ PAGE_REJECTS = TableSpec(
 EXTRACTION_REJECTS = TableSpec(
     "extraction_rejects",
     fields(exchange=TEXT, symbol=TEXT, source_timestamp=LONG, event=TEXT, bad_column=TEXT, bad_text=TEXT),
-    key=("exchange", "symbol", "source_timestamp"),
+    key=("exchange", "symbol", "source_timestamp", "event"),
 )
 REJECTED_DELIVERIES = TableSpec(
     "rejected_deliveries", fields(message_id=LONG, publish_timestamp=LONG, reason=TEXT, body=TEXT)

@@ -20,7 +20,13 @@ _SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartiti
 
 def build_session(app_name: str) -> SparkSession:
     """A session for the command line. The master and all sizing come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    settings = {
+        "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Recording the Python call site of every expression would take longer than a small hourly run's own work.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
+    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -21,20 +21,17 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def exists(self) -> bool:
-        return self._fs.exists(self._hadoop_path(self.path))
-
     def holds_data(self) -> bool:
         """Whether the path is a file, or a folder with anything in it that Spark would read."""
         return self._fs.isFile(self._hadoop_path(self.path)) or self.last_name("[^_.]*") is not None
 
-    def names(self, pattern: str) -> list[str]:
-        """The names in the folder that match a glob pattern, sorted."""
-        return [status.getPath().getName() for status in self._glob(pattern)]
+    def names(self, pattern: str) -> Iterator[str]:
+        """The names in the folder that match a glob pattern, in descending order."""
+        matches = self._fs.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}")) or []
+        return (status.getPath().getName() for status in reversed(matches))
 
     def last_name(self, pattern: str) -> str | None:
-        matches = self._glob(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        return next(self.names(pattern), None)
 
     def rename(self, old_name: str, new_name: str) -> None:
         old, new = (self._hadoop_path(f"{self.path}/{name}") for name in (old_name, new_name))
@@ -46,6 +43,3 @@ class Folder:
         last = self._fs.getFileStatus(self._hadoop_path(self.path)).getModificationTime()
         for seconds, name in enumerate(reversed(files)):
             self._fs.setTimes(self._hadoop_path(f"{self.path}/{name}"), last - 1000 * seconds, -1)
-
-    def _glob(self, pattern: str) -> Sequence:
-        return self._fs.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}")) or []

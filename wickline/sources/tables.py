@@ -11,7 +11,7 @@ Parquet files written by anything else can be read as a table too.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
@@ -31,6 +31,7 @@ ACTION = "action"
 INSERTED, UPDATED, UPSERTED, DELETED, KEPT = "inserted", "updated", "upserted", "deleted", "kept"
 
 _APPEND, _UPSERT, _REPLACE = "append", "upsert", "replace"
+_FEW_TASKS = 200
 _PERIODS = {"utc_month": utc_month, "utc_date": utc_date}
 _PERIOD_TYPES = {"utc_month": INT, "utc_date": DATE}
 
@@ -138,15 +139,25 @@ class Table:
 
     def obsolete_paths(self) -> list[str]:
         """Batches that a replacement has superseded. Their files may be cleared out; keep the folders' names."""
-        batches = self._batches()
-        return [f"{self.path}/{batch.folder}" for batch in batches[: _first_live(batches)]]
+        live = set(self._live_batches())
+        return sorted(f"{self.path}/{batch.folder}" for batch in self._batches() if batch not in live)
 
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _batches(self) -> list[_Batch]:
-        return [_Batch.of_folder(name) for name in self._folder.names("batch=*")]
+    def _batches(self) -> Iterator[_Batch]:
+        """Newest first."""
+        return map(_Batch.of_folder, self._folder.names("batch=*"))
+
+    def _live_batches(self) -> list[_Batch]:
+        """Oldest first, from the last replacement on."""
+        live = []
+        for batch in self._batches():
+            live.append(batch)
+            if batch.mode == _REPLACE:
+                break
+        return live[::-1]
 
     def _scan(self, batches: Sequence[_Batch], spans: Sequence[TimeRange] = (ALL_TIME,)) -> DataFrame:
         """The rows of ``batches``, or without any those of plain Parquet files, each with its action and batch."""
@@ -165,8 +176,7 @@ class Table:
         return rows.selectExpr(*self.spec.columns, ACTION, "batch")
 
     def _current(self, spans: Sequence[TimeRange]) -> DataFrame:
-        batches = self._batches()
-        live = batches[_first_live(batches) :]
+        live = self._live_batches()
         if self.base is None or (live and live[0].mode == _REPLACE):
             rows, overlays = self._scan(live, spans), live[1:]
         else:
@@ -197,6 +207,9 @@ class Table:
         if self.spec.time:
             period = self.spec.period
             placed = rows.withColumn(period, _PERIODS[period](self.spec.time))
+            # Each task leaves a file in each period. With few tasks that is cheaper than one more shuffle.
+            if int(self.spark.conf.get("spark.sql.shuffle.partitions")) > _FEW_TASKS:
+                placed = placed.hint("rebalance", period)
             writer = placed.sortWithinPartitions(period, self.spec.time, *self.spec.order).write.partitionBy(period)
         else:
             writer = rows.write
@@ -256,10 +269,6 @@ def stored(rows: DataFrame, spec: TableSpec, path: str | None = None) -> DataFra
     return table.read()
 
 
-def _first_live(batches: Sequence[_Batch]) -> int:
-    return max((position for position, batch in enumerate(batches) if batch.mode == _REPLACE), default=0)
-
-
 def _periods_of(span: TimeRange, period: str) -> Column:
     bounds = []
     if span.start is not None:
