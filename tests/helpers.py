@@ -51,7 +51,7 @@ def values(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and types, and the same rows as often, with floats equal but for rounding."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(values(actual), values(expected), strict=True):
         assert found == wanted or all(map(_is_close, found, wanted)), f"{found} != {wanted}"

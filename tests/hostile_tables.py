@@ -53,7 +53,8 @@ def _measure(random: Random, name: str, finite: bool = False) -> float | int | N
 
 
 def _corrupted(random: Random, text: str) -> str:
-    return random.choice(["", "<html>", "null", "17", text[:-1], text + " x", f"[{text}]", f"{text},{text}", text + text])
+    mangled = [text[:-1], text + " x", f"[{text}]", f"{text},{text}", text + text]
+    return random.choice(["", "<html>", "null", "17", *mangled])
 
 
 def _instruments(random: Random) -> list[dict]:
@@ -92,7 +93,8 @@ def _body(random: Random, reply: Reply, last_time: int, count: int) -> str | Non
         time = last_time - age * HOUR if count > 3 or random.random() < 0.9 else -5
         record = {name: _number_text(random) for name in reply.text.values()}
         record |= {name: random.randrange(3) for name in reply.integers.values()}
-        odd_times = [None] if reply.time_type != TEXT else [None, f"+{time}", f" {time}", "", "1e3", "9" * 19, f"{time}\n"]
+        odd_texts = [f"+{time}", f" {time}", "", "1e3", "9" * 19, f"{time}\n"]
+        odd_times = [None, *odd_texts] if reply.time_type == TEXT else [None]
         good_time = str(time) if reply.time_type == TEXT else time
         record[reply.time_field] = random.choice(odd_times) if random.random() < 0.15 else good_time
         records.append({name: value for name, value in record.items() if random.random() < 0.97} | {"note": [1, {}]})
@@ -134,7 +136,9 @@ def _raw_rows(random: Random, spec: schemas.TableSpec) -> list[dict]:
         time = T0 + random.choice(hours) * HOUR
         if spec is schemas.RAW_BINANCE_OPEN_INTEREST or random.random() < 0.05:
             time += random.choice([0, 1, 30 * MINUTE])
-        row = {field.name: _number_text(random) if field.dataType == TEXT else random.randrange(3) for field in spec.schema}
+        row = {
+            field.name: _number_text(random) if field.dataType == TEXT else random.randrange(3) for field in spec.schema
+        }
         written = min(time + random.choice(LAGS), T0 + 3 * HOUR + 7)
         names = {"symbol": symbol, "base": random.choice([symbol[:-4]] * 30 + ["Other"]), "quot": symbol[-4:]}
         rows.append(row | names | {spec.time: time, "updated_timestamp": written})
@@ -168,12 +172,14 @@ def _deliveries(random: Random) -> list[dict]:
         message = _header(random)
         published = min(max(message["event_timestamp"], T0) + random.choice([*LAGS, 90 * MINUTE]), T0 + 51 * HOUR)
         for event in random.choices(["price", "price", *EVENT_MEASURES], k=random.choice([0, 1, 1, 1, 2])):
-            payload = {name.removeprefix("trades_"): _measure(random, name, finite=True) for name in EVENT_MEASURES[event]}
+            names = EVENT_MEASURES[event]
+            payload = {name.removeprefix("trades_"): _measure(random, name, finite=True) for name in names}
             if random.random() < 0.04:
                 payload[random.choice(list(payload))] = random.choice(["n/a", "NaN", "1", "", 1.5, True, [1]])
             message[event] = random.choice([payload] * 8 + [{}, None])
         if random.random() < 0.08:
-            message[random.choice([*message, "processed_timestamp", "extra"])] = random.choice(["x", 2.5, False, [], None])
+            odd_value = random.choice(["x", 2.5, False, [], None])
+            message[random.choice([*message, "processed_timestamp", "extra"])] = odd_value
         if random.random() < 0.05:
             del message[random.choice(list(message))]
         text = json.dumps(message, ensure_ascii=random.random() < 0.5, indent=random.choice([None, None, 1]))
@@ -190,7 +196,8 @@ def _aggregates(random: Random) -> list[dict]:
         for market in markets[:2] if exchange == "other" else markets:
             price = 100.0
             for age in reversed(range(random.choice([420, 220, 60, 60, 20]))):
-                opened, price = price, price * (1 if market == "flat-usd" else math.exp(common[age] + random.gauss(0, 0.01)))
+                move = 0 if market == "flat-usd" else common[age] + random.gauss(0, 0.01)
+                opened, price = price, price * math.exp(move)
                 if random.random() < 0.05 or (market == "öl-usd" and 30 < age < 380):
                     continue
                 time = T0 + (5 - age) * HOUR + (30 * MINUTE if 10 <= age <= 13 and market == "hot-usd" else 0)

@@ -1,6 +1,5 @@
 """The batch jobs as they are operated: on a schedule, with arguments, twice, and after a stop."""
 
-import json
 import math
 from pathlib import Path
 
@@ -8,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import HOUR, MINUTE, T0, arrow_table, assert_same_rows, run_sql, values
+from tests.rows import add, candle, event, funding_page, page
 from wickline import schemas
 from wickline.analytics.single_market import daily_candles
 from wickline.feeds import BINANCE_KLINE, BYBIT_FUNDING, BYBIT_KLINE, BYBIT_OPEN_INTEREST, FEEDS
@@ -20,30 +20,6 @@ from wickline.sources.tables import Table, Warehouse
 from wickline.streaming.collector import start_collector
 
 
-def add(work, spec, *rows):
-    work.table(spec).append(work.spark.createDataFrame(arrow_table(spec, rows)))
-
-
-def page(page_id, kind, body, symbol="ABCUSDT", task_id=1, fetched=T0):
-    head = {"page_id": page_id, "task_id": task_id, "exchange": "bybit", "kind": kind, "symbol": symbol}
-    return head | {"fetched_timestamp": fetched, "body": body and json.dumps(body)}
-
-
-def funding_page(page_id, rate, **head):
-    records = [{"funding_rate_timestamp": str(T0 + 5), "funding_rate": rate}, {"funding_rate_timestamp": "soon"}]
-    return page(page_id, "funding", {"rows": records}, **head)
-
-
-def candle(symbol, written, hour=T0, **numbers):
-    blank = {field.name: "1" if field.dataType == schemas.TEXT else 1 for field in BINANCE_KLINE.table.schema}
-    return blank | {"symbol": symbol, "base": symbol[:-4], "kline_timestamp": hour, WRITE_TIME: written} | numbers
-
-
-def event(hour, written, market="abc-usd", **measures):
-    head = {"event": "price", "exchange": "bybit", "market": market, "base": "abc", "quot": "usd"}
-    return head | {"event_timestamp": hour, "agg_timestamp": hour, WRITE_TIME: written} | measures
-
-
 def load(work, *feeds, symbols=None):
     targets = {feed: work.table(feed.table) for feed in feeds}
     ingest.load_pages(work.table(FETCH_PAGES), targets, work.table(PAGE_REJECTS), symbols)
@@ -58,18 +34,20 @@ def test_each_page_is_loaded_once_over_several_runs(work):
     load(work, BYBIT_FUNDING)
     load(work, BYBIT_FUNDING)
     assert values(work.read(BYBIT_FUNDING.table), "rate") == [("first",), ("landed late",), ("other symbol",)]
-    assert values(work.read(PAGE_REJECTS), "page_id", "record_index", "reason") == [(n, 1, "bad_time") for n in range(3)]
+    rejects = values(work.read(PAGE_REJECTS), "page_id", "record_index", "reason")
+    assert rejects == [(page_id, 1, "bad_time") for page_id in range(3)]
     assert len(work.table(BYBIT_FUNDING.table).labels()) == 2
 
 
 @pytest.mark.parametrize("stop_at", ["page_rejects.parquet", "_loaded_pages", "raw_bybit_funding.parquet"])
 def test_a_stopped_load_neither_loses_nor_doubles_a_page(work, stop_before_commit, stop_at):
-    add(work, FETCH_PAGES, funding_page(1, "0.1"), page(2, "kline", {"rows": [{"start_time": "0"}]}), page(3, "kline", None))
+    candles = page(2, "kline", {"rows": [{"start_time": "0"}, {"start_time": str(-(2**63))}]})
+    add(work, FETCH_PAGES, funding_page(1, "0.1"), candles, page(3, "kline", None))
     with stop_before_commit(stop_at):
         load(work, BYBIT_FUNDING, BYBIT_KLINE)
     load(work, BYBIT_FUNDING, BYBIT_KLINE)
     assert [work.read(feed.table).count() for feed in (BYBIT_FUNDING, BYBIT_KLINE)] == [1, 1]
-    assert values(work.read(PAGE_REJECTS), "page_id", "reason") == [(1, "bad_time"), (3, "failed")]
+    assert values(work.read(PAGE_REJECTS), "page_id", "reason") == [(1, "bad_time"), (2, "bad_time"), (3, "failed")]
 
 
 def test_a_snapshot_finds_a_ratio_that_landed_before_an_earlier_run(work):
@@ -83,7 +61,7 @@ def test_a_snapshot_finds_a_ratio_that_landed_before_an_earlier_run(work):
 
 
 def test_merging_pages_is_independent_of_order_and_repeats(work):
-    pages = [funding_page(1, "9", symbol="ABCUSDT"), funding_page(2, "1", symbol="abcUSDT"), funding_page(3, "5", fetched=0)]
+    pages = [funding_page(1, "9"), funding_page(2, "1", symbol="abcUSDT"), funding_page(3, "5", fetched=0)]
     for name, order in {"forward": pages, "backward": pages[::-1] + pages[:1]}.items():
         target = Table(work.spark, BYBIT_FUNDING.table, f"{work.root}/{name}")
         for landed in order:
@@ -122,7 +100,9 @@ def test_an_invalid_newest_version_drops_only_its_own_event(work):
             write_time=write_time,
         )
     assert values(work.read(EVENTS), WRITE_TIME, "event", "market", "volume_base_sell_taker", "trades_count") == [
-        (written, *row) for written in (100, 200) for row in [("trades", "abc-usd", None, 7), ("volume", "abc-usd", 6, None)]
+        (written, *row)
+        for written in (100, 200)
+        for row in [("trades", "abc-usd", None, 7), ("volume", "abc-usd", 6, None)]
     ]
     assert values(work.read(EXTRACTION_REJECTS)) == [("binance", "abcusdt", T0, "price", "high", "n/a")]
 
@@ -157,7 +137,7 @@ def test_each_measure_takes_its_newest_non_null_value(work):
     )
     for _ in range(2):
         aggregate.aggregate_events(work.table(EVENTS), work.table(AGGREGATES), write_time=77)
-    found = values(work.read(AGGREGATES), "price_open", "price_close", "price_high", "price_low", "trades_count", WRITE_TIME)
+    found = values(work.read(AGGREGATES), *schemas.EVENT_MEASURES["price"], "trades_count", WRITE_TIME)
     assert repr(found) == "[(1.0, 3.0, nan, None, 4, 77)]"
 
 
@@ -214,7 +194,8 @@ def test_the_whole_chain_resumes_after_a_stop_in_each_stage(spark, hostile_dir,
 
 def test_compacting_twice_changes_nothing(spark, hostile_dir, work):
     candles = maintenance.compact_raw_klines(spark, hostile_dir, work.table(BINANCE_KLINE.table).path)
-    assert_same_rows(maintenance.compact_raw_klines(spark, work.root).drop("version_count"), candles.drop("version_count"))
+    again = maintenance.compact_raw_klines(spark, work.root)
+    assert_same_rows(again.drop("version_count"), candles.drop("version_count"))
     events = maintenance.latest_events_per_kind(spark, hostile_dir, work.table(EVENTS).path)
     assert_same_rows(maintenance.latest_events_per_kind(spark, work.root), events)
 

@@ -9,7 +9,7 @@ from wickline.schemas import AGGREGATES, WRITE_TIME
 
 def test_from_listing_to_export(spark, hostile_dir, work, tmp_path, capsys):
     def run(command):
-        inputs = [word for name in ("instruments", "fetch_pages") for word in ("--table", name, f"{hostile_dir}/{name}.parquet")]
+        inputs = ["--table", "fetch_pages", f"{hostile_dir}/fetch_pages.parquet"]
         main([*command.split(), "--warehouse", work.root, *inputs])
 
     run("plan --feeds bybit_kline --symbols ABCUSDT --run-time 2024-03-01T00:10")
@@ -39,6 +39,7 @@ def test_from_listing_to_export(spark, hostile_dir, work, tmp_path, capsys):
 def test_reports_are_printed_or_written(spark, hostile_dir, tmp_path, capsys):
     main(["report", "heavy_markets", "--warehouse", hostile_dir])
     assert "hot-usd" in capsys.readouterr().out
-    for name, statement in {"market_universe": universe_sql.MARKET_UNIVERSE, "page_rejects": ingest_sql.PAGE_REJECTS}.items():
+    statements = {"market_universe": universe_sql.MARKET_UNIVERSE, "page_rejects": ingest_sql.PAGE_REJECTS}
+    for name, statement in statements.items():
         main(["report", name, "--warehouse", hostile_dir, "--output", str(tmp_path / name)])
         assert_same_rows(spark.read.parquet(str(tmp_path / name)).drop("batch"), run_sql(hostile_dir, statement))

@@ -1,4 +1,4 @@
-"""Results that SQL cannot state: estimates against their error bounds, models against held-out rows and planted faults."""
+"""What SQL cannot state: estimates against their error bounds, models against held-out rows and planted faults."""
 
 import math
 from random import Random
@@ -15,7 +15,6 @@ from wickline.models.linear import LinearModel
 from wickline.operators.fragments_sql import BARS, CURRENT_AGGREGATES, RETURNS
 from wickline.plans import profiling, profiling_sql
 from wickline.schemas import AGGREGATES, EVENT_MEASURES, EVENTS
-from wickline.sources.tables import Warehouse
 
 TRAIN_UNTIL = T0 - 24 * HOUR
 KEY = ["exchange", "market", "agg_timestamp"]
@@ -70,7 +69,10 @@ def test_distinct_counts_are_close(spark, data_dir):
 def test_distinct_counts_of_many_keys_ignore_repeats_and_partitioning(spark, work):
     def estimates(copies, partitions):
         rows = spark.range(0, 90_000 * copies, 1, partitions).selectExpr(
-            "'oi' AS event", "'bybit' AS exchange", "string(id % 90000) AS market", "id % 2 * 86400000 AS event_timestamp"
+            "'oi' AS event",
+            "'bybit' AS exchange",
+            "string(id % 90000) AS market",
+            "id % 2 * 86400000 AS event_timestamp",
         )
         work.store(EVENTS, rows.to(EVENTS.schema))
         return values(profiling.distinct_event_keys(spark, work.root).drop("row_count"))
@@ -130,9 +132,12 @@ def test_fewer_markets_than_segments(spark, tmp_path):
 
 def test_volume_forecast_covers_the_later_bars_of_known_markets(spark, data_dir):
     later = f"""
-        WITH traded AS (SELECT exchange, market, agg_timestamp, ln(volume_quot) AS actual FROM {BARS} WHERE volume_quot > 0)
+        WITH traded AS (
+            SELECT exchange, market, agg_timestamp, ln(volume_quot) AS actual FROM {BARS} WHERE volume_quot > 0
+        )
         FROM traded JOIN (
-            SELECT exchange, market, avg(actual) AS baseline FROM traded WHERE agg_timestamp < {TRAIN_UNTIL} GROUP BY 1, 2
+            SELECT exchange, market, avg(actual) AS baseline
+            FROM traded WHERE agg_timestamp < {TRAIN_UNTIL} GROUP BY 1, 2
         ) USING (exchange, market)
         WHERE agg_timestamp >= {TRAIN_UNTIL}
     """
@@ -155,7 +160,8 @@ def test_volume_forecast_beats_the_baseline_without_looking_ahead(spark, sample_
 
 _SHARES = f"""(
     SELECT exchange, market, agg_timestamp, volume_quot_buy_taker / volume_quot AS reported,
-        IF(reported BETWEEN 0 AND 1, 'test', 'imputed') AS row_role, IF(row_role = 'test', reported, NULL) AS actual_share,
+        IF(reported BETWEEN 0 AND 1, 'test', 'imputed') AS row_role,
+        IF(row_role = 'test', reported, NULL) AS actual_share,
         row_role = 'test' AND agg_timestamp < {TRAIN_UNTIL} AS is_training
     FROM {BARS} WHERE price_open > 0 AND price_close > 0 AND volume_quot > 0
 )"""
@@ -200,4 +206,5 @@ def test_planted_faults_are_flagged_and_few_other_bars(spark, sample_dir, tmp_pa
     flagged = set(values(found.where("is_anomaly"), *KEY))
     assert planted <= flagged
     assert len(flagged - planted) <= 0.02 * len(bars)
-    assert_same_rows(anomalies.AnomalyModel.load(work).score(read_bars(spark, data_dir, *anomalies.MEASURES_USED)), found)
+    saved = anomalies.AnomalyModel.load(work)
+    assert_same_rows(saved.score(read_bars(spark, data_dir, *anomalies.MEASURES_USED)), found)

@@ -46,7 +46,8 @@ def test_valid_number_text(spark):
 
 
 def test_invalid_number_text(spark):
-    texts = ["", "n/a", "null", "-", ".", "1e400", "1.5d", "1.5f", "1,5", " 1", "1 ", "1\n", "１２", "0x10", "-nan", "1_0"]
+    texts = ["", "n/a", "null", "-", ".", "1e400", "1.5d", "1.5f", "1,5", " 1", "1 ", "1\n", "１２"]
+    texts += ["0x10", "-nan", "1_0"]
     assert set(evaluate(spark, texts, parse_number("x")).values()) == {None}
     assert set(evaluate(spark, ["nan", "inf", "Infinity"], parse_finite("x")).values()) == {None}
 
@@ -58,16 +59,17 @@ def test_random_text_parses_as_the_grammar_says(spark):
     for _ in range(40_000):
         valid = random.choice(["-12.5", ".5e-7", "+3.E308", "0x1.8p3", "-0X.aP+1023", "Infinity", "-inf", "nan"])
         cut = random.randrange(len(valid) + 1)
-        texts.add(valid[:cut] + "".join(random.choices(pieces, k=random.randrange(3))) + valid[cut + random.randrange(2) :])
+        inserted = "".join(random.choices(pieces, k=random.randrange(3)))
+        texts.add(valid[:cut] + inserted + valid[cut + random.randrange(2) :])
     parsed = evaluate(spark, texts, parse_number("x"))
     assert sum(value is not None for value in parsed.values()) > 500
-    assert {text: repr(value) for text, value in parsed.items()} == {text: repr(number_by_grammar(text)) for text in texts}
+    assert [text for text in texts if repr(parsed[text]) != repr(number_by_grammar(text))] == []
 
 
 def test_integer_text(spark):
     expected = {"17": 17, "+17": 17, "-007": -7, str(2**63 - 1): 2**63 - 1}
     expected |= dict.fromkeys(["", "+", " 17", "17\n", "1.0", "1e3", "１７", str(2**63)])
-    assert evaluate(spark, expected, parse_integer("x")) == expected
+    assert evaluate(spark, expected, F.expr(parse_integer("x"))) == expected
 
 
 def test_symbols_split_by_characters(spark):
@@ -118,8 +120,8 @@ OF_WRONG_TYPE = [
     {"items": [None]},
     {"items": [{"text": "a"}, {"text": 1.5}]},
 ]
-MALFORMED = ["", " ", "null", "3", '"{}"', "[]", "[{}]", "{", "{} x", "{}{}", "{},{}", "{}]}", "{},null", "{'text':'a'}"]
-MALFORMED += ['{"count":1,}', '{"count":01}', '{"other":NaN}', '{"text":"a\nb"}']
+MALFORMED = ["", " ", "null", "3", '"{}"', "[]", "[{}]", "{", "{} x", "{}{}", "{},{}", "{}]}", "{},null"]
+MALFORMED += ["{'text':'a'}", '{"count":1,}', '{"count":01}', '{"other":NaN}', '{"text":"a\nb"}']
 
 
 @pytest.mark.parametrize(
@@ -132,5 +134,5 @@ MALFORMED += ['{"count":1,}', '{"count":01}', '{"other":NaN}', '{"text":"a\nb"}'
     ids=["fitting", "wrong_type", "malformed"],
 )
 def test_json_is_accepted_whole_or_not_at_all(spark, texts, expected):
-    verdict = F.struct(is_object("x"), parse_object("x", SCHEMA).isNotNull())
+    verdict = F.struct(F.expr(is_object("x")), F.expr(parse_object("x", SCHEMA)).isNotNull())
     assert evaluate(spark, texts, verdict) == dict.fromkeys(texts, expected)

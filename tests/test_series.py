@@ -110,7 +110,8 @@ def test_tiles_and_halves_of_every_small_length(spark):
 
 def test_covered_length_counts_overlaps_once(spark):
     random, day = Random(7), 24 * HOUR
-    days = [(key, start, start + random.randrange(12)) for key in range(20) for start in random.choices(range(90), k=key + 1)]
+    starts = [(key, start) for key in range(20) for start in random.choices(range(90), k=key + 1)]
+    days = [(key, start, start + random.randrange(12)) for key, start in starts]
     intervals = intervals_frame(spark, [(key, start * day, (end + 1) * day - 1) for key, start, end in days])
     covered = {(key, point) for key, start, end in days for point in range(start, end + 1)}
     assert values(covered_length(intervals, "key")) == [

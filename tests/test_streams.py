@@ -1,12 +1,9 @@
 """The streaming jobs between batches and across restarts. The messages are made up for the tests."""
 
-import json
-from itertools import count
-
 import pytest
 
-from tests.helpers import HOUR, MINUTE, T0, arrow_table, assert_same_rows, run_sql, values
-from tests.test_batch_jobs import candle, page
+from tests.helpers import HOUR, MINUTE, T0, assert_same_rows, run_sql, values
+from tests.rows import add, candle, page, price
 from wickline import schemas
 from wickline.plans import ingest_sql
 from wickline.schemas import AGGREGATES, EVENT_QUEUE, EVENTS, FETCH_PAGES, RAW_BINANCE_KLINE, REJECTED_DELIVERIES
@@ -14,17 +11,10 @@ from wickline.sources.replay import replay
 from wickline.sources.tables import Warehouse
 from wickline.streaming import alerts, collector, hourly, landing, streams_sql
 
-MESSAGE_IDS = count()
-
-
-def price(published, close=1.0, hour=T0, exchange="bybit", market="abc-usd"):
-    body = {"event_timestamp": hour, "exchange": exchange, "market": market, "price": {"price_close": close}}
-    return {"message_id": next(MESSAGE_IDS), "publish_timestamp": published, "body": json.dumps(body)}
-
 
 def deliver(work, start, *rows, source=EVENT_QUEUE):
     """Land ``rows`` and restart the job, so that they are a batch of their own."""
-    work.table(source).append(work.spark.createDataFrame(arrow_table(source, rows)).coalesce(1))
+    add(work, source, *rows)
     start(work.table(source).read_stream(), work).awaitTermination()
 
 
@@ -66,7 +56,8 @@ def test_a_stream_stopped_within_a_batch_resumes_to_the_same_result(spark, hosti
 
     def drain():
         order = ["publish_timestamp"] if start in (hourly.start_closed_hours, alerts.start_silence_alerts) else []
-        start(replay(Warehouse(spark, hostile_dir).table(source), work, order_by=order, batches=4), work).awaitTermination()
+        stream = replay(Warehouse(spark, hostile_dir).table(source), work, order_by=order, batches=4)
+        start(stream, work).awaitTermination()
 
     with stop_before_commit(f"{stopped.name}.parquet", after=1):
         drain()
@@ -75,12 +66,11 @@ def test_a_stream_stopped_within_a_batch_resumes_to_the_same_result(spark, hosti
 
 
 def test_a_resident_collector_picks_up_new_messages_and_keeps_bad_ones_aside(work):
-    queue = work.table(EVENT_QUEUE)
-    queue.append(work.spark.createDataFrame(arrow_table(EVENT_QUEUE, [price(1)])))
-    query = collector.start_collector(queue.read_stream(), work, resident=True)
+    add(work, EVENT_QUEUE, price(1))
+    query = collector.start_collector(work.table(EVENT_QUEUE).read_stream(), work, resident=True)
     try:
         query.processAllAvailable()
-        queue.append(work.spark.createDataFrame(arrow_table(EVENT_QUEUE, [price(2), price(3, close="n/a")])))
+        add(work, EVENT_QUEUE, price(2), price(3, close="n/a"))
         query.processAllAvailable()
         assert query.isActive
     finally:

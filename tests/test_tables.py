@@ -20,12 +20,16 @@ NOTES = TableSpec("notes", fields(name=TEXT, time=LONG, note=TEXT), "time", key=
 
 @pytest.fixture
 def notes(spark):
-    return lambda *rows: spark.createDataFrame(arrow_table(NOTES, (dict(zip(NOTES.columns, row, strict=True)) for row in rows)))
+    def frame(*rows):
+        return spark.createDataFrame(arrow_table(NOTES, (dict(zip(NOTES.columns, row, strict=True)) for row in rows)))
+
+    return frame
 
 
 def batches_of(stream, work):
     batches = []
-    start_stream(stream, lambda batch, _: batches.append(values(batch)), work.checkpoint("test"), False).awaitTermination()
+    query = start_stream(stream, lambda batch, _: batches.append(values(batch)), work.checkpoint("test"), False)
+    query.awaitTermination()
     return batches
 
 
@@ -69,14 +73,16 @@ def test_an_empty_write_reads_as_an_empty_table(work, notes):
 
 
 def test_range_reads_include_both_ends_and_skip_other_months(work, notes):
-    table = work.store(NOTES, notes(*(("a", time, "") for time in (-1, T0 - 1, T0, T0 + HOUR, T0 + HOUR + 1, 2**63 - 1))))
+    times = (-1, T0 - 1, T0, T0 + HOUR, T0 + HOUR + 1, 2**63 - 1)
+    table = work.store(NOTES, notes(*(("a", time, "") for time in times)))
     for file in Path(table.path).glob("*/utc_month=202402/*.parquet"):
         file.write_bytes(b"made unreadable by the test")
     assert values(table.read(TimeRange(T0, T0 + HOUR)), "time") == [(T0,), (T0 + HOUR,)]
 
 
 def test_files_of_others_are_read_but_only_changed_through_a_working_copy(spark, tmp_path, notes):
-    source = Warehouse(spark, write_table(tmp_path, NOTES, [{"name": name, "time": T0, "note": "theirs"} for name in "ab"]))
+    theirs = [{"name": name, "time": T0, "note": "theirs"} for name in "ab"]
+    source = Warehouse(spark, write_table(tmp_path, NOTES, theirs))
     with pytest.raises(ValueError, match="written by something else"):
         source.table(NOTES).append(notes())
 

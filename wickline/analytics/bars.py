@@ -28,8 +28,9 @@ def read_bars(spark: SparkSession, data_dir: str, *measures: str, span: TimeRang
 
 
 def add_log_return(bars: DataFrame, window: WindowSpec) -> DataFrame:
-    """Add ``log_return`` against the close exactly one hour earlier. Null after a gap or a close that is not positive."""
-    return bars.withColumn("log_return", F.ln(positive("price_close") / value_at(positive("price_close"), window, -HOUR_MS)))
+    """Add ``log_return`` against the close exactly one hour earlier, where both closes are positive."""
+    close = positive("price_close")
+    return bars.withColumn("log_return", F.ln(close / value_at(close, window, -HOUR_MS)))
 
 
 def with_returns(bars: DataFrame) -> DataFrame:

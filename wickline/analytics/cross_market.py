@@ -46,7 +46,8 @@ def exchange_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 def funding_carry_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funding settled per market and day on each exchange, their difference, and its running total."""
     rate = F.col("funding_rate")
-    settlements = read_bars(spark, data_dir, "funding_rate").where(F.col("exchange").isin(*EXCHANGES) & rate.isNotNull())
+    bars = read_bars(spark, data_dir, "funding_rate")
+    settlements = bars.where(F.col("exchange").isin(*EXCHANGES) & rate.isNotNull())
     days = settlements.groupBy("market", floor_to("agg_timestamp", DAY_MS).alias("day")).agg(
         *(F.count(_on(exchange, rate)).alias(f"{exchange}_settlements") for exchange in EXCHANGES),
         *(F.sum(_on(exchange, rate)).alias(f"{exchange}_rate") for exchange in EXCHANGES),

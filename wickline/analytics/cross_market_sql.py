@@ -30,7 +30,8 @@ FUNDING_CARRY_DAILY = f"""
     FROM (
         SELECT market, utc_date, count(*) FILTER (exchange = 'binance') AS binance_settlements,
             count(*) FILTER (exchange = 'bybit') AS bybit_settlements,
-            sum(funding_rate) FILTER (exchange = 'binance') AS binance, sum(funding_rate) FILTER (exchange = 'bybit') AS bybit
+            sum(funding_rate) FILTER (exchange = 'binance') AS binance,
+            sum(funding_rate) FILTER (exchange = 'bybit') AS bybit
         FROM {BARS} WHERE exchange IN ('binance', 'bybit') AND funding_rate IS NOT NULL GROUP BY 1, 2
     )
 """
@@ -40,11 +41,14 @@ TOP_MARKETS_DAILY = f"""
         SELECT exchange, utc_date,
             (row_number() OVER (PARTITION BY exchange, utc_date ORDER BY volume DESC, market))::INTEGER AS volume_rank,
             market, volume AS volume_quot, volume / sum(volume) OVER (PARTITION BY exchange, utc_date) AS volume_share
-        FROM (SELECT exchange, utc_date, market, sum(volume_quot) AS volume FROM {BARS} WHERE volume_quot > 0 GROUP BY ALL)
+        FROM (
+            SELECT exchange, utc_date, market, sum(volume_quot) AS volume FROM {BARS} WHERE volume_quot > 0 GROUP BY ALL
+        )
     )
     SELECT today.*, yesterday.volume_rank AS previous_rank
     FROM ranked AS today LEFT JOIN ranked AS yesterday
-        ON yesterday.exchange = today.exchange AND yesterday.market = today.market AND yesterday.utc_date = today.utc_date - 1
+        ON yesterday.exchange = today.exchange AND yesterday.market = today.market
+        AND yesterday.utc_date = today.utc_date - 1
     WHERE today.volume_rank <= 10
 """
 
@@ -64,7 +68,8 @@ LEADER_CORRELATIONS = f"""
     SELECT exchange, market, leader, count(*) AS hour_count,
         IF(min(x) < max(x) AND min(log_return) < max(log_return), corr(log_return, x), NULL) AS correlation
     FROM moves JOIN (
-        SELECT exchange, agg_timestamp, market AS leader, log_return AS x FROM moves JOIN leaders USING (exchange, market)
+        SELECT exchange, agg_timestamp, market AS leader, log_return AS x
+        FROM moves JOIN leaders USING (exchange, market)
     ) USING (exchange, agg_timestamp)
     WHERE market <> leader GROUP BY 1, 2, 3 HAVING count(*) >= 24
 """

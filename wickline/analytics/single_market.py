@@ -37,7 +37,9 @@ VARIANCE_DECAY = 0.94
 _QUANTILE_ACCURACY = 2000
 
 
-def daily_candles(spark: SparkSession, data_dir: str, span: TimeRange = ALL_TIME, target: str | None = None) -> DataFrame:
+def daily_candles(
+    spark: SparkSession, data_dir: str, span: TimeRange = ALL_TIME, target: str | None = None
+) -> DataFrame:
     """Roll the bars of every day that ``span`` touches up to daily candles, which replace those days in ``target``."""
     bars = read_bars(spark, data_dir, *DAILY_CANDLES.columns[4:], span=span.whole_days())
     known_at = {name: F.when(F.col(name).isNotNull(), F.col("agg_timestamp")) for name in bars.columns}

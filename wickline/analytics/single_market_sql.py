@@ -12,7 +12,8 @@ DAILY_CANDLES = f"""
 
 DENSE_HOURLY_SERIES = f"""
     WITH bars AS (FROM {BARS} WHERE agg_timestamp % {HOUR} = 0), hours AS (
-        SELECT exchange, market, unnest(generate_series(min(agg_timestamp), max(agg_timestamp), {HOUR})) AS agg_timestamp
+        SELECT exchange, market,
+            unnest(generate_series(min(agg_timestamp), max(agg_timestamp), {HOUR})) AS agg_timestamp
         FROM bars GROUP BY 1, 2
     )
     SELECT exchange, market, agg_timestamp, utc_date IS NULL AS is_filled,
@@ -34,7 +35,8 @@ ROLLING_MARKET_STATS = f"""
 """
 
 EWMA_VOLATILITY = f"""
-    SELECT *, log_return / nullif(lag(volatility) OVER (PARTITION BY exchange, market ORDER BY agg_timestamp), 0) AS shock
+    SELECT *,
+        log_return / nullif(lag(volatility) OVER (PARTITION BY exchange, market ORDER BY agg_timestamp), 0) AS shock
     FROM (
         SELECT *, sqrt(list_reduce(
             list(log_return * log_return) OVER (PARTITION BY exchange, market ORDER BY agg_timestamp),
@@ -47,7 +49,8 @@ EWMA_VOLATILITY = f"""
 TAKER_FLOW = f"""
     SELECT exchange, market, agg_timestamp, round(buy - sell, 2) AS net_flow,
         (buy - sell) / nullif(buy + sell, 0) AS imbalance,
-        round(sum(round(buy - sell, 2)) OVER (PARTITION BY exchange, market ORDER BY agg_timestamp), 2) AS cumulative_flow
+        round(sum(round(buy - sell, 2)) OVER (PARTITION BY exchange, market ORDER BY agg_timestamp), 2)
+            AS cumulative_flow
     FROM (SELECT *, volume_quot_buy_taker AS buy, volume_quot_sell_taker AS sell FROM {BARS})
     WHERE buy >= 0 AND sell >= 0
 """

@@ -122,7 +122,8 @@ def _aggregate(warehouse: Warehouse, args: Namespace) -> None:
     if args.upsert:
         aggregate.upsert_lookback(events, target, run_time, args.start, args.end)
     else:
-        aggregate.aggregate_events(events, target, TimeRange.lookback(run_time).override(args.start, args.end), run_time)
+        span = TimeRange.lookback(run_time).override(args.start, args.end)
+        aggregate.aggregate_events(events, target, span, run_time)
 
 
 def _catch_up(warehouse: Warehouse, args: Namespace) -> None:

@@ -79,11 +79,6 @@ def floor_hour(time: Column | str) -> Column:
     return floor_to(time, HOUR_MS)
 
 
-def floorable(time: Column) -> Column:
-    """The time, or null if it is so close to the least bigint that the start of its hour would overflow."""
-    return F.try_subtract(time, F.lit(HOUR_MS)) + HOUR_MS
-
-
 def floor_div(value: Column | str, divisor: Column | int) -> Column:
     """Exact integer division, rounded down."""
     return F.call_function("div", floor_to(value, divisor), F.lit(divisor))

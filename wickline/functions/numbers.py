@@ -30,10 +30,9 @@ def parse_number(column: str) -> Column:
     return F.coalesce(parse_finite(column), F.expr(f"IF(`{column}` RLIKE r'{_NON_FINITE}', double(`{column}`), NULL)"))
 
 
-def parse_integer(text: Column | str) -> Column:
-    """ASCII digits with an optional sign as a bigint. Null if invalid or too large."""
-    text = as_column(text)
-    return F.when(text.rlike(_INTEGER), text).try_cast("bigint")
+def parse_integer(text: str) -> str:
+    """SQL for ASCII digits with an optional sign as a bigint. Null for anything else, and for what is too large."""
+    return f"try_cast(regexp_substr({text}, r'{_INTEGER}') AS BIGINT)"
 
 
 def finite(value: Column | str) -> Column:

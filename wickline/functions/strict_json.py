@@ -1,4 +1,4 @@
-"""All-or-nothing JSON parsing on top of ``from_json``.
+"""All-or-nothing JSON parsing on top of ``from_json``, as Spark SQL expressions.
 
 On its own ``from_json`` ignores whatever follows the first value and turns any value into text for a string field.
 Both gaps are closed without leaving the JVM: the text is parsed inside an envelope, as the first of exactly two list
@@ -8,64 +8,61 @@ a caller pays for casting only the ones that it uses.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from wickline.functions.columns import all_of
+_OPTIONS = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
+)
 
-_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
-
-def parse_object(text: Column | str, schema: StructType) -> Column:
+def parse_object(text: str, schema: StructType) -> str:
     """``text`` as a struct, or null unless it is exactly one JSON object that fits ``schema``.
 
     A declared field may be absent or null, but not of another type. A list may not hold nulls.
     Fields that are not declared are ignored.
     """
     # Handing the envelope to a lambda parses once, however often the checks refer to it.
-    return F.get(F.transform(F.array(parse_envelope(text, schema)), lambda parsed: open_envelope(parsed, schema)), 0)
+    return f"transform(array({parse_envelope(text, schema)}), envelope -> {open_envelope('envelope', schema)})[0]"
 
 
-def is_object(text: Column | str) -> Column:
+def is_object(text: str) -> str:
     """Whether ``text`` is exactly one JSON object, whatever it holds."""
-    return parse_object(text, StructType()).isNotNull()
+    return f"{parse_object(text, StructType())} IS NOT NULL"
 
 
-def parse_envelope(text: Column | str, schema: StructType) -> Column:
+def parse_envelope(text: str, schema: StructType) -> str:
     """The costly half of :func:`parse_object`.
 
-    Spark does not compile lambdas. For many small texts it is twice as fast to keep this in a column of its own, and
-    to apply :func:`open_envelope` to that.
+    Spark does not compile lambdas. For many small texts it is faster to keep this in a column of its own, and to apply
+    :func:`open_envelope` to that.
     """
-    envelope = StructType().add("items", ArrayType(_with_variants(schema))).add("corrupt", StringType())
-    return F.from_json(F.concat(F.lit('{"items":['), text, F.lit(",null]}")), envelope, _OPTIONS)
+    wrapped = f"""concat('{{"items":[', {text}, ',null]}}')"""
+    return f"from_json({wrapped}, 'items array<{_with_variants(schema)}>, corrupt string', {_OPTIONS})"
 
 
-def open_envelope(envelope: Column, schema: StructType) -> Column:
+def open_envelope(envelope: str, schema: StructType) -> str:
     """The cheap half of :func:`parse_object`: the object if it passes all checks, else null."""
-    items = envelope["items"]
-    value = F.get(items, 0)
-    is_whole = [envelope["corrupt"].isNull(), F.size(items) == 2, F.get(items, 1).isNull()]
-    return F.when(all_of(is_whole + _type_checks(value, schema)), value)
+    items = f"{envelope}.items"
+    value = f"get({items}, 0)"
+    is_whole = [f"{envelope}.corrupt IS NULL", f"size({items}) = 2", f"get({items}, 1) IS NULL"]
+    return f"IF({' AND '.join(is_whole + _type_checks(value, schema))}, {value}, NULL)"
 
 
-def _with_variants(data_type: DataType) -> DataType:
+def _with_variants(data_type: DataType) -> str:
     if isinstance(data_type, StructType):
-        return StructType([StructField(field.name, _with_variants(field.dataType)) for field in data_type])
+        members = ", ".join(f"`{field.name}`: {_with_variants(field.dataType)}" for field in data_type)
+        return f"struct<{members}>"
     if isinstance(data_type, ArrayType):
-        return ArrayType(_with_variants(data_type.elementType))
-    return VariantType() if isinstance(data_type, StringType) else data_type
+        return f"array<{_with_variants(data_type.elementType)}>"
+    return "variant" if isinstance(data_type, StringType) else data_type.simpleString()
 
 
-def _type_checks(value: Column, data_type: DataType) -> list[Column]:
+def _type_checks(value: str, data_type: DataType) -> list[str]:
     if isinstance(data_type, StructType):
-        nested = [field for field in data_type if isinstance(field.dataType, StructType | ArrayType | StringType)]
-        return [check for field in nested for check in _type_checks(value[field.name], field.dataType)]
+        return [check for field in data_type for check in _type_checks(f"{value}.`{field.name}`", field.dataType)]
     if isinstance(data_type, ArrayType):
-        element = data_type.elementType
-        fits = F.forall(value, lambda item: all_of([item.isNotNull(), *_type_checks(item, element)]))
-        return [value.isNull() | fits]
+        fits = " AND ".join(["item IS NOT NULL", *_type_checks("item", data_type.elementType)])
+        return [f"({value} IS NULL OR forall({value}, item -> {fits}))"]
     if isinstance(data_type, StringType):
-        return [value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")]
+        return [f"({value} IS NULL OR schema_of_variant({value}) IN ('STRING', 'VOID'))"]
     return []

@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType
 
 from wickline.analytics.bars import HOURLY, MARKET, read_bars
 from wickline.functions.clock import HOUR_MS
-from wickline.functions.numbers import clamp, finite
+from wickline.functions.numbers import finite
 from wickline.operators.series import value_at
 from wickline.schemas import DOUBLE, EVENT_MEASURES, TEXT, TableSpec, fields
 from wickline.session import cached, scratch_folder
@@ -44,10 +44,8 @@ _QUARTILE_RANGE_IN_SIGMAS = 1.349
 _NORMAL_WITHIN_SIGMAS = 6.0
 _COVARIANCE_RIDGE = 0.25
 
-PROFILES = TableSpec(
-    "profiles",
-    fields(exchange=TEXT, market=TEXT, **{f"{name}_{of}": DOUBLE for name in _MIN_SPREADS for of in ("median", "spread")}),
-)
+_PROFILE = {f"{name}_{statistic}": DOUBLE for name in _MIN_SPREADS for statistic in ("median", "spread")}
+PROFILES = TableSpec("profiles", fields(exchange=TEXT, market=TEXT, **_PROFILE))
 COVARIANCE = TableSpec("covariance", fields(matrix=ArrayType(ArrayType(DOUBLE))))
 
 
@@ -63,7 +61,8 @@ class AnomalyModel:
         """Fit on ``bars``, bad ones included, and save the model in ``folder``."""
         with cached(_signs(bars)) as signs:
             profiles = folder.store(PROFILES, _profiles(signs)).read()
-            normal = _standardised(signs, profiles).where(F.greatest(*map(F.abs, _MIN_SPREADS)) <= _NORMAL_WITHIN_SIGMAS)
+            is_normal = F.greatest(*map(F.abs, _MIN_SPREADS)) <= _NORMAL_WITHIN_SIGMAS
+            normal = _standardised(signs, profiles).where(is_normal)
             pairs = combinations_with_replacement(_MIN_SPREADS, 2)
             moments = normal.selectExpr(*(f"coalesce(avg({left} * {right}), 0)" for left, right in pairs)).first()
         upper = np.zeros((len(_MIN_SPREADS), len(_MIN_SPREADS)))
@@ -86,7 +85,8 @@ class AnomalyModel:
             sum(weight * F.col(name) for weight, name in zip(line, _MIN_SPREADS, strict=True) if weight)
             for line in np.tril(whitening).tolist()
         ]
-        strongest = F.greatest(*(F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in _MIN_SPREADS))
+        sizes = [F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in _MIN_SPREADS]
+        strongest = F.greatest(*sizes)
         scored = _standardised(_signs(bars), self.profiles).select(
             *MARKET,
             "agg_timestamp",
@@ -109,7 +109,8 @@ def _log(name: str) -> Column:
 
 def _signs(bars: DataFrame) -> DataFrame:
     def add_hour_before(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumns({f"{name}_before": value_at(name, window, -HOUR_MS) for name in ("price_close", "oi_open")})
+        before = {f"{name}_before": value_at(name, window, -HOUR_MS) for name in ("price_close", "oi_open")}
+        return rows.withColumns(before)
 
     opened, closed, high, low = map(_log, EVENT_MEASURES["price"])
     # An hour without trades is quiet rather than wrong, and a bad value in the hour before is not this bar's fault.

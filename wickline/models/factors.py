@@ -77,7 +77,7 @@ def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def _best_clustering(points: DataFrame, clusters: int, total_variance: float) -> KMeansModel:
     models = []
     for seed in range(_MAX_STARTS):
-        models.append(KMeans(k=clusters, seed=seed, maxIter=100).fit(points))
+        models.append(KMeans(k=clusters, seed=seed, maxIter=100, solver="row").fit(points))
         if models[-1].summary.trainingCost <= _GOOD_RESIDUAL_SHARE * total_variance:
             break
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -69,8 +69,11 @@ def _log_volumes(bars: DataFrame) -> DataFrame:
 
 def _examples(bars: DataFrame, baselines: DataFrame) -> DataFrame:
     def add_history(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        frames = {name: window.rangeBetween(-far * HOUR_MS, -near * HOUR_MS) for name, (far, near) in _LOOKBACKS.items()}
-        return rows.withColumns({name: F.avg("actual").over(frame) for name, frame in frames.items()})
+        means = {
+            name: F.avg("actual").over(window.rangeBetween(-far * HOUR_MS, -near * HOUR_MS))
+            for name, (far, near) in _LOOKBACKS.items()
+        }
+        return rows.withColumns(means)
 
     return HOURLY.look_around(_log_volumes(bars), add_history, before=DAY_MS).join(baselines, list(MARKET))
 

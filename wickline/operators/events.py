@@ -143,4 +143,4 @@ def _with_market(readings: DataFrame) -> DataFrame:
 
 def _measures(known: Mapping[str, str]) -> list[str]:
     """SQL for all measure columns, from SQL for those that are not null."""
-    return [f"CAST({known.get(name, 'NULL')} AS {kind.simpleString()}) AS {name}" for name, kind in MEASURE_TYPES.items()]
+    return [f"CAST({known.get(name, 'NULL')} AS {MEASURE_TYPES[name].simpleString()}) AS {name}" for name in MEASURES]

@@ -11,7 +11,6 @@ from collections.abc import Iterable
 from wickline.schemas import EVENT_MEASURES, MEASURES
 
 HOUR = "3600000::BIGINT"
-DAY = "86400000::BIGINT"
 
 RAW_TIMES = {"kline": "kline_timestamp", "funding": "funding_timestamp", "open_interest": "oi_timestamp"}
 

@@ -25,9 +25,8 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an aggregate is
     normally joined where it was computed. One more key, implied by the others, has its few rows shuffled again.
     """
-    implied = F.xxhash64(*keys)
-    joined = rows.withColumn("_implied", implied).join(summary.withColumn("_implied", implied), ["_implied", *keys], how)
-    return joined.drop("_implied")
+    left, right = (side.withColumn("_implied", F.xxhash64(*keys)) for side in (rows, summary))
+    return left.join(right, ["_implied", *keys], how).drop("_implied")
 
 
 def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:

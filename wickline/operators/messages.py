@@ -18,6 +18,7 @@ from wickline.schemas import (
     DOUBLE,
     EVENT_HEADER,
     EVENT_MEASURES,
+    EVENT_QUEUE,
     LONG,
     MEASURE_TYPES,
     MEASURES,
@@ -70,15 +71,12 @@ def decode_deliveries(deliveries: DataFrame) -> DataFrame:
     Absent header fields are ``''`` or 0. Every payload fills its own measures; the last one names the event, and a
     message without any counts as a price. ``has_price`` tells whether there really was a price payload.
     """
-    message = F.col("message")
-    parsed = (
-        evaluate_once(deliveries, "message", parse_envelope("body", MESSAGE_SCHEMA))
-        .withColumn("message", open_envelope(message, MESSAGE_SCHEMA))
-        .withColumn("reason", F.when(message.isNull(), F.when(is_object("body"), "wrong_type").otherwise("malformed")))
-    )
+    envelopes = evaluate_once(deliveries, "envelope", F.expr(parse_envelope("body", MESSAGE_SCHEMA)))
+    parsed = envelopes.withColumn("message", F.expr(open_envelope("envelope", MESSAGE_SCHEMA)))
     kinds = " ".join(f"WHEN message.{event} IS NOT NULL THEN '{event}'" for event in reversed(EVENT_MEASURES))
     return parsed.selectExpr(
-        *REJECTED_DELIVERIES.columns,
+        *EVENT_QUEUE.columns,
+        f"IF(message IS NULL, IF({is_object('body')}, 'wrong_type', 'malformed'), NULL) AS reason",
         f"CASE {kinds} ELSE 'price' END AS event",
         "coalesce(message.event_timestamp, 0) AS event_timestamp",
         *(f"coalesce(string(message.{name}), '') AS {name}" for name, kind in EVENT_HEADER.items() if kind == TEXT),

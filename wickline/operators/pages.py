@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from wickline.feeds import FEEDS, Feed, Reply
-from wickline.functions.clock import floor_hour, floorable
+from wickline.functions.clock import HOUR_MS, floor_hour
 from wickline.functions.columns import first_true
 from wickline.functions.numbers import parse_integer
 from wickline.functions.strict_json import parse_object
@@ -23,7 +23,7 @@ WHOLE_PAGE = -1
 
 def is_reply(*replies: Reply) -> Column:
     """Whether a page is one of ``replies``."""
-    return F.expr(" OR ".join(f"exchange = '{reply.exchange}' AND kind = '{reply.kind}'" for reply in replies))
+    return F.expr(" OR ".join(map(_matches, replies)))
 
 
 def replies_of(feeds: Iterable[Feed]) -> list[Reply]:
@@ -40,16 +40,14 @@ def decode_pages(pages: DataFrame, replies: Sequence[Reply], times_only: bool =
     columns: dict[str, DataType] = {}
     for reply in () if times_only else replies:
         columns |= dict.fromkeys(reply.text, TEXT) | dict.fromkeys(reply.integers, LONG)
-    return _with_records(pages.where(is_reply(*replies)), _records_by_reply(replies, columns))
+    return _with_records(pages.where(is_reply(*replies)), replies, columns)
 
 
 def decode_page_times(pages: DataFrame) -> DataFrame:
     """All but the ratio pages, with only the times of their records. Records of an unknown feed have no time."""
-    known = [feed.reply for feed in FEEDS]
-    any_records = parse_object("body", fields(rows=ArrayType(fields())))["rows"]
-    untimed = F.transform(any_records, lambda _: F.struct(F.lit(None).cast(LONG).alias("time")))
-    records = F.when(is_reply(*known), _records_by_reply(known, {})).otherwise(untimed)
-    return _with_records(pages.where("kind <> 'ratio'"), records)
+    any_records = parse_object("body", fields(rows=ArrayType(fields()))) + ".rows"
+    untimed = f"transform({any_records}, record -> named_struct('time', bigint(NULL)))"
+    return _with_records(pages.where("kind <> 'ratio'"), [feed.reply for feed in FEEDS], {}, otherwise=untimed)
 
 
 def raw_rows(feed: Feed, decoded: DataFrame) -> DataFrame:
@@ -95,12 +93,16 @@ def skipped_records(decoded: DataFrame) -> DataFrame:
     ).select(*PAGE_REJECTS.columns)
 
 
-def _with_records(pages: DataFrame, records: Column) -> DataFrame:
-    return evaluate_once(pages.withColumn("failed", F.isnull("body")), "records", records).drop("body", "failure")
+def _matches(reply: Reply) -> str:
+    return f"exchange = '{reply.exchange}' AND kind = '{reply.kind}'"
 
 
-def _records_by_reply(replies: Sequence[Reply], columns: Mapping[str, DataType]) -> Column:
-    return F.coalesce(*(F.when(is_reply(reply), _records(reply, columns)) for reply in replies))
+def _with_records(
+    pages: DataFrame, replies: Sequence[Reply], columns: Mapping[str, DataType], otherwise: str = "NULL"
+) -> DataFrame:
+    cases = " ".join(f"WHEN {_matches(reply)} THEN {_records(reply, columns)}" for reply in replies)
+    decoded = evaluate_once(pages, "records", F.expr(f"CASE {cases} ELSE {otherwise} END"))
+    return decoded.withColumn("failed", F.isnull("body")).drop("body", "failure")
 
 
 def _counted(records: Column) -> Column:
@@ -120,18 +122,16 @@ def _body_schema(reply: Reply) -> StructType:
     return reduce(lambda inner, name: fields(**{name: inner}), reversed(reply.list_path), records)
 
 
-def _records(reply: Reply, columns: Mapping[str, DataType]) -> Column:
+def _records(reply: Reply, columns: Mapping[str, DataType]) -> str:
+    time = f"record.`{reply.time_field}`"
+    if reply.time_type == TEXT:
+        time = parse_integer(f"string({time})")
+    # A time so close to the least bigint that the start of its hour would overflow is a bad one, not a failed job.
+    values = [f"'time', try_subtract({time}, {HOUR_MS}) + {HOUR_MS}"]
     sources = {**reply.text, **reply.integers}
-    blanks = {TEXT: F.lit(""), LONG: F.lit(0).cast(LONG)}
-
-    def normalise(record: Column) -> Column:
-        time = record[reply.time_field]
-        values = {"time": floorable(parse_integer(time.cast("string")) if reply.time_type == TEXT else time)}
-        for name, data_type in columns.items():
-            values[name] = blanks[data_type]
-            if name in sources:
-                values[name] = F.coalesce(record[sources[name]].cast(data_type.simpleString()), values[name])
-        return F.struct(*(value.alias(name) for name, value in values.items()))
-
-    body = parse_object("body", _body_schema(reply))
-    return F.transform(reduce(lambda value, name: value[name], reply.list_path, body), normalise)
+    for name, data_type in columns.items():
+        value = f"record.`{sources[name]}`" if name in sources else "NULL"
+        filled = f"coalesce(string({value}), '')" if data_type == TEXT else f"coalesce({value}, 0L)"
+        values.append(f"'{name}', {filled}")
+    records = ".".join([parse_object("body", _body_schema(reply)), *reply.list_path])
+    return f"transform({records}, record -> named_struct({', '.join(values)}))"

@@ -8,7 +8,7 @@ row per slice, or through a copy of its neighbours' edge rows. The results equal
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -88,7 +88,8 @@ class Series:
         """Add the result of each scan as a column of its name."""
         if self.slice_size is None:
             whole = self._window(order=self.time)
-            return rows.withColumns({name: scan.over(scan.value, whole, _THROUGH_THIS_ROW) for name, scan in scans.items()})
+            results = {name: scan.over(scan.value, whole, _THROUGH_THIS_ROW) for name, scan in scans.items()}
+            return rows.withColumns(results)
 
         within, across = self._window(_SLICE, order=self.time), self._window(order=_SLICE)
         summaries, from_others, results = [], {}, {}

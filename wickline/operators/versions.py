@@ -49,7 +49,7 @@ def latest_value(column: str, where: str = "true") -> Column:
 
 
 def current_raw(feed: Feed, raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """The newest version of each raw row: exchange, lower-cased symbol, ``source_timestamp``, ``columns``, write time."""
+    """Each raw row's newest version: exchange, lower-cased symbol, ``source_timestamp``, ``columns``, write time."""
     time = feed.table.time
     newest = newest_rows(raw, [time, F.lower("symbol")], needed=[time, *columns])
     key = [f"'{feed.exchange}' AS exchange", "lower(symbol) AS symbol", f"{time} AS source_timestamp"]

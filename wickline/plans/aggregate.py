@@ -28,7 +28,7 @@ def upsert_lookback(
     start: Instant | None = None,
     end: Instant | None = None,
 ) -> None:
-    """The scheduled run: recompute the look-back, or ``start`` to ``end``, and replace just those rows of ``target``."""
+    """The scheduled run: recompute the look-back, or ``start`` to ``end``, and replace those rows of ``target``."""
     run_time = millis_or_now(run_time)
     span = TimeRange.lookback(run_time).override(start, end)
     recomputed = stamped(wide_rows(events.read(span)), run_time)

@@ -25,7 +25,8 @@ TILE_FETCH_TASKS = f"""
 
 SPLIT_FETCH_TASKS = f"""
     WITH RECURSIVE pieces AS (
-        SELECT task_id, exchange, kind, symbol, start_timestamp AS piece_start, end_timestamp AS piece_end, 0 AS depth, step
+        SELECT task_id, exchange, kind, symbol, start_timestamp AS piece_start, end_timestamp AS piece_end,
+            0 AS depth, step
         FROM {_TASKS}
         UNION ALL
         SELECT task_id, exchange, kind, symbol, unnest([piece_start, middle + 1]), unnest([middle, piece_end]),
@@ -66,7 +67,9 @@ FETCH_PROGRESS = f"""
     ), covered AS (
         SELECT task_id, sum(greatest(e - greatest(s - 1, reached), 0)) AS ms
         FROM (
-            SELECT *, max(e) OVER (PARTITION BY task_id ORDER BY s, e ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW) AS reached
+            SELECT *, max(e) OVER (
+                PARTITION BY task_id ORDER BY s, e ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW
+            ) AS reached
             FROM clipped
         )
         GROUP BY task_id

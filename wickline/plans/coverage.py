@@ -56,9 +56,11 @@ def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     lower_case = F.lower("symbol").alias("symbol")
     listed = feed_symbols(source.table(INSTRUMENTS), KLINE_FEEDS).select("exchange", "kind", lower_case).distinct()
     first_hour = floor_hour(F.min("fetched_timestamp")).alias("first_hour")
-    spans = listed.join(source.read(INSTRUMENTS).groupBy("exchange", lower_case).agg(first_hour), ["exchange", "symbol"])
+    first_listed = source.read(INSTRUMENTS).groupBy("exchange", lower_case).agg(first_hour)
+    spans = listed.join(first_listed, ["exchange", "symbol"])
     spans = _with_table_end(spans, source, KLINE_FEEDS).where(F.col("first_hour") <= F.col("table_end"))
-    weeks = spans.withColumn("week", F.explode(F.sequence(floor_to("first_hour", WEEK_MS), "table_end", F.lit(WEEK_MS))))
+    week_starts = F.sequence(floor_to("first_hour", WEEK_MS), "table_end", F.lit(WEEK_MS))
+    weeks = spans.withColumn("week", F.explode(week_starts))
 
     by_week = raw_times(source, KLINE_FEEDS).groupBy(*_SERIES, floor_to("time", WEEK_MS).alias("week"))
     present = by_week.agg(F.collect_set(floor_hour("time")).alias("present"))
@@ -145,5 +147,6 @@ def _present_hours(source: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def _with_table_end(rows: DataFrame, source: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
-    one_per_feed = raw_times(source, feeds).groupBy("exchange", "kind").agg(floor_hour(F.max("time")).alias("table_end"))
+    table_end = floor_hour(F.max("time")).alias("table_end")
+    one_per_feed = raw_times(source, feeds).groupBy("exchange", "kind").agg(table_end)
     return rows.join(F.broadcast(one_per_feed), ["exchange", "kind"])

@@ -43,7 +43,9 @@ MISSING_HOURS = f"""
 MISSING_RUNS = f"""
     SELECT exchange, kind, symbol, min(h) AS gap_start, max(h) AS gap_end, count(*) AS gap_hours,
         bool_or(h = table_end) AS is_open
-    FROM (SELECT *, h - {HOUR} * row_number() OVER (PARTITION BY exchange, kind, symbol ORDER BY h) AS run FROM {_MISSING})
+    FROM (
+        SELECT *, h - {HOUR} * row_number() OVER (PARTITION BY exchange, kind, symbol ORDER BY h) AS run FROM {_MISSING}
+    )
     GROUP BY exchange, kind, symbol, run
 """
 
@@ -63,13 +65,15 @@ GAP_REFETCH_PLAN = f"""
 
 FEED_FRESHNESS = f"""
     WITH series AS (
-        SELECT exchange, kind, symbol, max(moment) AS last_data_timestamp, max(updated_timestamp) AS last_write_timestamp,
+        SELECT exchange, kind, symbol, max(moment) AS last_data_timestamp,
+            max(updated_timestamp) AS last_write_timestamp,
             max(max(updated_timestamp)) OVER () - max(moment) AS lag_ms
         FROM {_RAW_ROWS} GROUP BY 1, 2, 3
     )
     SELECT *, lag_ms > IF(kind = 'funding', 10, 2) * {HOUR} AS is_stale,
         EXISTS (
-            FROM {NEWEST_LISTINGS} AS listed WHERE listed.exchange = series.exchange AND lower(listed.symbol) = series.symbol
+            FROM {NEWEST_LISTINGS} AS listed
+            WHERE listed.exchange = series.exchange AND lower(listed.symbol) = series.symbol
         ) AS is_listed
     FROM series
 """

@@ -36,7 +36,7 @@ def _attempts(exchange: str, kind: str, event: str, prefix: str) -> str:
     values["volume_quot_sell_taker"] = "volume_quot - volume_quot_buy_taker"
     if event == "trades":
         values["trades_count"] = "trade_num"
-    faults = "".join(f"""IF({measure} IS NULL, ['{column}', "{column}"], NULL), """ for column, measure in sources.items())
+    faults = "".join(f"""IF({name} IS NULL, ['{column}', "{column}"], NULL), """ for column, name in sources.items())
     return f"""
         SELECT '{event}' AS event, {hour_of(time) if event == "oi" else time} AS event_timestamp,
             '{exchange}' AS exchange, lower(base) || '-usd' AS market, lower(base) AS base, 'usd' AS quot,

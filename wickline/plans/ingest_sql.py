@@ -27,14 +27,18 @@ def pages_of(exchange: str, kind: str) -> str:
     path = "$.result.list" if (exchange, kind) == ("bybit", "ratio") else "$.rows"
     time = f"(r ->> '$.{(integers + texts)[0]}')"
     return f"""(
-        SELECT *, [IF(regexp_full_match({time}, '[+-]?[0-9]+'), TRY_CAST({time} AS BIGINT), NULL) FOR r IN records] AS times
+        SELECT *,
+            [IF(regexp_full_match({time}, '[+-]?[0-9]+'), TRY_CAST({time} AS BIGINT), NULL) FOR r IN records] AS times
         FROM (
             SELECT * EXCLUDE (doc), CASE
                 WHEN json_type(doc, '{path}') = 'ARRAY' AND len([
                     r FOR r IN json_extract(doc, '{path}[*]')
                     IF NOT coalesce(json_type(r) = 'OBJECT' AND {" AND ".join(checks)}, false)
                 ]) = 0 THEN json_extract(doc, '{path}[*]') END AS records
-            FROM (SELECT *, TRY_CAST(body AS JSON) AS doc FROM fetch_pages WHERE exchange = '{exchange}' AND kind = '{kind}')
+            FROM (
+                SELECT *, TRY_CAST(body AS JSON) AS doc FROM fetch_pages
+                WHERE exchange = '{exchange}' AND kind = '{kind}'
+            )
         )
     )"""
 
@@ -48,7 +52,8 @@ def _loaded(exchange: str, kind: str, columns: str) -> str:
     return f"""
         SELECT symbol, symbol[:-5] AS base, symbol[-4:] AS quot, {columns}, fetched_timestamp AS updated_timestamp
         FROM (
-            SELECT task_id, symbol, fetched_timestamp, unnest(records{counted}) AS record, unnest(times{counted}) AS moment
+            SELECT task_id, symbol, fetched_timestamp,
+                unnest(records{counted}) AS record, unnest(times{counted}) AS moment
             FROM {pages_of(exchange, kind)}
         )
         LEFT JOIN (
@@ -86,7 +91,8 @@ INGEST_BINANCE_OPEN_INTEREST = _loaded(
     "open_interest",
     f"""moment AS oi_timestamp, {text_field("open_interest")} AS open_interest,
         {text_field("long_short_ratio", "ratio")} AS long_short_ratio,
-        {text_field("long_account", "ratio")} AS long_account, {text_field("short_account", "ratio")} AS short_account""",
+        {text_field("long_account", "ratio")} AS long_account,
+        {text_field("short_account", "ratio")} AS short_account""",
 )
 INGEST_BYBIT_KLINE = _loaded(
     "bybit",
@@ -109,7 +115,8 @@ UPSERT_RAW_KLINES = f"""
         merged AS {current_raw(f"(SELECT * FROM raw_bybit_kline UNION ALL {INGEST_BYBIT_KLINE})", "kline_timestamp")}
     SELECT merged.* REPLACE (lower(merged.symbol) AS symbol, lower(merged.base) AS base, lower(merged.quot) AS quot),
         CASE WHEN old.symbol IS NULL THEN 'inserted' WHEN old = merged THEN 'kept' ELSE 'updated' END AS action
-    FROM merged LEFT JOIN old ON lower(old.symbol) = lower(merged.symbol) AND old.kline_timestamp = merged.kline_timestamp
+    FROM merged LEFT JOIN old
+        ON lower(old.symbol) = lower(merged.symbol) AND old.kline_timestamp = merged.kline_timestamp
 """
 
 PAGE_REJECTS = f"""

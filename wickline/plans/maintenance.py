@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wickline.functions.clock import ALL_TIME, MINUTE_MS, Instant
+from wickline.functions.clock import ALL_TIME, MINUTE_MS, Instant, TimeRange
 from wickline.operators.series import Series, following, previous, running_sum
 from wickline.operators.versions import lower_case_names, newest_row
 from wickline.operators.wide import latest_values
-from wickline.schemas import EVENTS, LONG, MEASURES, RAW_BINANCE_KLINE, WRITE_TIME, TableSpec, fields
+from wickline.schemas import EVENTS, LONG, MEASURES, RAW_BINANCE_KLINE, WRITE_TIME, fields
 from wickline.sources.tables import Table, Warehouse, stored
 
 EVENT_EXPORT = replace(EVENTS, name="event_export", period="utc_date", order=("market",))
@@ -35,7 +35,7 @@ def compact_raw_klines(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def latest_events_per_kind(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """The event table compacted to one row per kind, hour and market, written to ``target``. The source is untouched."""
+    """The events compacted to one row per kind, hour and market, written to ``target``. The source is untouched."""
     by_kind = Warehouse(spark, data_dir).read(EVENTS).groupBy(*_EVENT_KEY, "event")
     return stored(by_kind.agg(*latest_values(), F.max(WRITE_TIME).alias(WRITE_TIME)), EVENTS, target)
 
@@ -61,7 +61,7 @@ def export_event_range(
 
 
 def event_version_history(
-    spark: SparkSession, data_dir: str, many_versions: int = 100_000, max_flooded: int = 50_000
+    spark: SparkSession, data_dir: str, many_versions: int = 1_000_000, max_flooded: int = 50_000
 ) -> DataFrame:
     """Every value that each hourly measure has had, and from when to when it was the current one.
 
@@ -83,8 +83,9 @@ def event_version_history(
 
 def _value_history(events: DataFrame, slice_size: int | None) -> DataFrame:
     writes = events.groupBy(*_EVENT_KEY, F.col(WRITE_TIME).alias("valid_from"))
-    greatest = writes.agg(*(F.max(name).cast("double").alias(name) for name in MEASURES))
-    values = greatest.unpivot([*_EVENT_KEY, "valid_from"], list(MEASURES), "measure", "measure_value")
+    greatest = writes.agg(F.expr(f"array({', '.join(f'double(max({name}))' for name in MEASURES)}) AS greatest"))
+    # A measure goes through the shuffle and the sort as its position, and gets its name at the end.
+    values = greatest.selectExpr(*_EVENT_KEY, "valid_from", "posexplode_outer(greatest) AS (measure, measure_value)")
 
     value = F.col("measure_value")
     series = Series((*_EVENT_KEY, "measure"), "valid_from", slice_size)
@@ -92,4 +93,5 @@ def _value_history(events: DataFrame, slice_size: int | None) -> DataFrame:
     changes = compared.where(~value.eqNullSafe(F.col("before")))
     versions = series.scan(changes, number=running_sum(F.lit(1)), valid_to=following("valid_from"))
     number = F.col("number").cast("int").alias("version_number")
-    return versions.select(*_EVENT_KEY, "measure", number, value, "valid_from", "valid_to")
+    name = F.lit(list(MEASURES))[F.col("measure")].alias("measure")
+    return versions.select(*_EVENT_KEY, name, number, value, "valid_from", "valid_to")

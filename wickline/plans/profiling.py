@@ -67,5 +67,5 @@ def heavy_markets(spark: SparkSession, data_dir: str, min_percent: float = 2) ->
 
 
 def _estimate(sketch: str) -> Column:
-    """A sketch that was never merged estimates from the order of its input. Merged with itself, from its content alone."""
+    """A sketch's estimate depends on the order of its input until it has been merged, if only with itself."""
     return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -14,7 +14,8 @@ SORTED_WRITE_LAGS = """
 
 EXACT_DISTINCT_KEYS = f"""
     WITH dated AS (SELECT *, {date_of("event_timestamp")} AS utc_date FROM exchange_events_1h)
-    SELECT utc_date, exchange, count(*) AS row_count, count(DISTINCT (event, event_timestamp, market)) AS distinct_events,
+    SELECT utc_date, exchange, count(*) AS row_count,
+        count(DISTINCT (event, event_timestamp, market)) AS distinct_events,
         count(DISTINCT market) AS distinct_markets, (
             SELECT count(DISTINCT market) FROM dated AS past
             WHERE past.exchange = dated.exchange AND past.utc_date <= dated.utc_date

@@ -47,18 +47,20 @@ def unfinished_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candle_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, how often and by how much close and volume changed after a candle's hour had ended."""
-    versions = _candle_versions(Warehouse(spark, data_dir)).where(F.col(WRITE_TIME) - HOUR_MS >= F.col("kline_timestamp"))
-    numbers = versions.withColumns({name: parse_finite(name) for name in ("close", "volume")})
+    versions = _candle_versions(Warehouse(spark, data_dir))
+    after_close = versions.where(F.col(WRITE_TIME) - HOUR_MS >= F.col("kline_timestamp"))
+    numbers = after_close.withColumns({name: parse_finite(name) for name in ("close", "volume")})
     version = F.when(_known("close", "volume"), F.struct(WRITE_TIME, "close", "volume"))
     candles = numbers.groupBy(*_CANDLE).agg(F.min(version).alias("first"), F.max(version).alias("last"))
 
     first, last = F.col("first"), F.col("last")
+    is_revised = (first["close"] != last["close"]) | (first["volume"] != last["volume"])
     return (
         candles.where(first.isNotNull())
         .groupBy("exchange", "symbol")
         .agg(
             F.count("*").alias("candle_count"),
-            F.count_if((first["close"] != last["close"]) | (first["volume"] != last["volume"])).alias("revised_candles"),
+            F.count_if(is_revised).alias("revised_candles"),
             F.max(F.abs(relative_change(first["close"], last["close"]))).alias("max_close_change"),
             F.max(F.abs(relative_change(first["volume"], last["volume"]))).alias("max_volume_change"),
         )
@@ -82,7 +84,9 @@ def aggregate_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("bars"), *(F.count_if(condition).alias(name) for name, condition in holds.items()))
     )
     return markets.groupBy("utc_date", "exchange").agg(
-        F.sum("bars").alias("bar_count"), F.count("*").alias("market_count"), *(F.sum(name).alias(name) for name in holds)
+        F.sum("bars").alias("bar_count"),
+        F.count("*").alias("market_count"),
+        *(F.sum(name).alias(name) for name in holds),
     )
 
 

@@ -5,7 +5,7 @@ from wickline.schemas import EVENT_MEASURES
 
 
 def candles(binance: str, bybit: str) -> str:
-    """The rows of two candle tables with their finite numbers: ``o``, ``h``, ``l``, ``c``, ``v``, ``q`` and ``taker``."""
+    """Two candle tables with their finite numbers: ``o``, ``h``, ``l``, ``c``, ``v``, ``q`` and ``taker``."""
     letters = {"o": "open", "h": "high", "l": "low", "c": "close", "v": "volume"}
     shared = "lower(symbol) AS symbol, base, kline_timestamp, updated_timestamp, " + ", ".join(
         f"{finite_number(f'candle.{column}')} AS {letter}" for letter, column in letters.items()

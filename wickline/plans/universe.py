@@ -68,7 +68,8 @@ def plan_fetch(
             "end_timestamp": lookup(feed_name, {name: span.end for name, span in spans.items()}).cast("bigint"),
         }
     )
-    tasks.append(planned.withColumn("task_id", F.xxhash64(*planned.columns)), run_label("plan", run_time, spans, symbols))
+    label = run_label("plan", run_time, spans, symbols)
+    tasks.append(planned.withColumn("task_id", F.xxhash64(*planned.columns)), label)
 
 
 def market_universe(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None) -> DataFrame:
@@ -87,7 +88,7 @@ def plan_scheduled_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which each symbol was listed. A symbol that drops out of a listing and returns starts a new one."""
+    """The periods in which each symbol was listed. Dropping out of a listing and returning starts a new one."""
     instruments = Warehouse(spark, data_dir).read(INSTRUMENTS)
     time = F.col("fetched_timestamp")
     listings = instruments.select("exchange", time).distinct()

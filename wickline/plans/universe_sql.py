@@ -11,7 +11,8 @@ FEED_SYMBOLS = f"""(
     FROM (SELECT *, unnest(['kline', 'funding', 'open_interest']) AS kind FROM {NEWEST_LISTINGS})
     WHERE NOT contains(symbol, '_') AND (
         exchange = 'binance'
-        OR exchange = 'bybit' AND NOT contains(symbol, '-') AND NOT (kind = 'open_interest' AND ends_with(symbol, 'PERP'))
+        OR exchange = 'bybit' AND NOT contains(symbol, '-')
+            AND NOT (kind = 'open_interest' AND ends_with(symbol, 'PERP'))
     )
 )"""
 
@@ -45,11 +46,13 @@ LISTING_HISTORY = """
     FROM periods
 """
 
+_SYMBOLS = each_raw_table("SELECT '{exchange}' AS exchange, '{kind}' AS kind, lower(symbol) AS symbol FROM {table}")
+
 SYMBOL_MARKET_MAP = f"""
     WITH symbols AS (
         SELECT exchange, symbol, symbol[:-5] AS base, symbol[-4:] AS real_quot, symbol[:-5] || '-usd' AS market,
             count(DISTINCT kind)::INTEGER AS feed_count, count(*) AS row_count
-        FROM ({each_raw_table("SELECT '{exchange}' AS exchange, '{kind}' AS kind, lower(symbol) AS symbol FROM {table}")})
+        FROM ({_SYMBOLS})
         WHERE length(symbol) >= 4 GROUP BY exchange, symbol
     )
     SELECT *, count(*) OVER (PARTITION BY exchange, market) AS symbols_in_market,

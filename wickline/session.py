@@ -29,6 +29,11 @@ def build_session(app_name: str) -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process on this machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the folder that ``spark.checkpoint.dir`` names, which every executor can reach."""
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
@@ -75,11 +80,10 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
     return _temporary_folder().name
 

@@ -20,7 +20,9 @@ def publish(
     queue.append(messages, label, rows_per_file=messages_per_file)
 
 
-def subscribe(queue: Table, max_in_flight: int = MAX_IN_FLIGHT, messages_per_file: int = MESSAGES_PER_FILE) -> DataFrame:
+def subscribe(
+    queue: Table, max_in_flight: int = MAX_IN_FLIGHT, messages_per_file: int = MESSAGES_PER_FILE
+) -> DataFrame:
     """The queue as a stream with at most ``max_in_flight`` deliveries to a micro-batch.
 
     A file is never split between batches, so ``messages_per_file`` must be what the publishers keep to.

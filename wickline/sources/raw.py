@@ -13,7 +13,7 @@ from wickline.sources.tables import Warehouse
 
 
 def raw_times(source: Warehouse, feeds: Sequence[Feed] = FEEDS, columns: Sequence[str] = ()) -> DataFrame:
-    """Every stored version's exchange, kind, lower-cased symbol, raw ``time`` and write time, and any shared columns."""
+    """Every stored version's exchange, kind, lower-cased symbol, raw ``time``, write time and ``columns``."""
     return union_all(
         source.read(feed.table).selectExpr(
             f"'{feed.exchange}' AS exchange",

@@ -63,7 +63,7 @@ class _Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Table:
-    """A table at ``path``. Many jobs may append to it at once; upserts and replacements need a single writer.
+    """A table at ``path``. Jobs may write to it at once, unless they replace it or upsert the same keys.
 
     With a ``base`` it is a working copy: it starts with that table's rows, and only its own changes lie at ``path``.
     """
@@ -102,6 +102,7 @@ class Table:
         return reader.parquet(literal_path(self.path))
 
     def append(self, rows: DataFrame, label: str | None = None, rows_per_file: int | None = None) -> None:
+        """Add ``rows``. As in all writes, columns are taken by name and any others are left out."""
         self._commit(rows.selectExpr(*self.spec.columns), _APPEND, label, rows_per_file)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
@@ -167,8 +168,7 @@ class Table:
             reader = self.spark.read.schema(StructType([*self.spec.schema, *layout])).option("basePath", self.path)
             rows = reader.parquet(*(f"{literal_path(self.path)}/{batch.folder}" for batch in batches))
         else:
-            plain = self.spark.read.schema(self.spec.schema).parquet(literal_path(self.path))
-            rows = plain.selectExpr("*", f"string(NULL) AS {ACTION}", "'' AS batch")
+            rows = _before_all_batches(self.spark.read.schema(self.spec.schema).parquet(literal_path(self.path)))
         if self.spec.time and ALL_TIME not in spans:
             rows = rows.where(any_of(span.contains(self.spec.time) for span in spans))
             if batches:
@@ -180,8 +180,9 @@ class Table:
         if self.base is None or (live and live[0].mode == _REPLACE):
             rows, overlays = self._scan(live, spans), live[1:]
         else:
-            inherited = self.base.read_spans(spans).selectExpr("*", f"string(NULL) AS {ACTION}", "'' AS batch")
-            rows, overlays = inherited.unionByName(self._scan(live, spans)) if live else inherited, live
+            rows, overlays = _before_all_batches(self.base.read_spans(spans)), live
+            if live:
+                rows = rows.unionByName(self._scan(live, spans))
         if upserts := [batch for batch in overlays if batch.mode == _UPSERT]:
             rows = self._without_superseded(rows, self._scan(upserts, spans))
         if any(batch.mode == _UPSERT for batch in live):
@@ -200,7 +201,7 @@ class Table:
             raise ValueError(f"A label may hold only letters, digits and underscores: {label!r}")
         if label is not None and self.batch_path(label):
             return
-        if self._folder.last_name("batch=*") is None and self._folder.holds_data():
+        if self._folder.holds_data() and self._folder.last_name("batch=*") is None:
             raise ValueError(f"{self.path} was written by something else. Copy it into a new table to write to it.")
 
         staging = f"_staging-{uuid4().hex}"
@@ -269,6 +270,10 @@ def stored(rows: DataFrame, spec: TableSpec, path: str | None = None) -> DataFra
     return table.read()
 
 
+def _before_all_batches(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", f"string(NULL) AS {ACTION}", "'' AS batch")
+
+
 def _periods_of(span: TimeRange, period: str) -> Column:
     bounds = []
     if span.start is not None:

@@ -157,7 +157,7 @@ def stream_kline_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _changed_pairs(replies: DataFrame) -> DataFrame:
-    """The snapshots that are new or have a new partner. Replies are reduced to one row per instant, never multiplied."""
+    """The snapshots that are new or have a new partner. Ratios are reduced to one per instant before any pairing."""
     instant = ["exchange", "task_id", "fetched_timestamp"]
     is_ratio, partner = F.col("kind") == "ratio", F.col("partner")
     ratio = F.when(is_ratio, F.struct("page_id", "fetched_timestamp", "long_share", "short_share", "is_new"))

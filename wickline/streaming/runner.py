@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.session import cached, session_settings
+from wickline.session import cached, is_local, session_settings
 
 WRITE_INTERVAL = "3 seconds"
 
@@ -50,5 +50,7 @@ def start_stream(
 
     trigger = {"processingTime": WRITE_INTERVAL} if resident else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**trigger)
-    with session_settings(spark, _SETTINGS):
+    # State partitions are never coalesced, and on one machine Spark's default of 200 is all overhead.
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+    with session_settings(spark, _SETTINGS | per_core):
         return writer.option("checkpointLocation", checkpoint).start()

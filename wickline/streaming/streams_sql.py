@@ -34,7 +34,8 @@ STREAM_INGEST_PAGES = f"""
 
 STREAM_OPEN_INTEREST_RATIOS = f"""
     WITH ratios AS (
-        SELECT *, {text_field("long_account", "records[1]")} AS longs, {text_field("short_account", "records[1]")} AS shorts
+        SELECT *, {text_field("long_account", "records[1]")} AS longs,
+            {text_field("short_account", "records[1]")} AS shorts
         FROM {pages_of("binance", "ratio")}
         UNION ALL
         SELECT *, {text_field("buyRatio", "records[1]")}, {text_field("sellRatio", "records[1]")}
