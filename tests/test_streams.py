@@ -12,6 +12,10 @@ from wickline.sources.tables import Warehouse
 from wickline.streaming import alerts, collector, hourly, landing, streams_sql
 
 
+def start_closed_hours(deliveries, target):
+    return hourly.start_closed_hours(deliveries, target, disorder="0 seconds")
+
+
 def deliver(work, start, *rows, source=EVENT_QUEUE):
     """Land ``rows`` and restart the job, so that they are a batch of their own."""
     add(work, source, *rows)
@@ -29,7 +33,7 @@ RESTARTS = [
         AGGREGATES,
         streams_sql.STREAM_HOURLY_AGGREGATES,
     ),
-    (hourly.start_closed_hours, EVENT_QUEUE, *[hourly.CLOSED_HOURS] * 2, streams_sql.STREAM_CLOSED_HOURS),
+    (start_closed_hours, EVENT_QUEUE, *[hourly.CLOSED_HOURS] * 2, streams_sql.STREAM_CLOSED_HOURS),
     (alerts.start_silence_alerts, EVENT_QUEUE, alerts.LAST_PRICES, alerts.SILENCES, streams_sql.STREAM_SILENT_MARKETS),
     (alerts.start_divergence_alerts, EVENT_QUEUE, *[alerts.DIVERGENCES] * 2, streams_sql.STREAM_PRICE_DIVERGENCE),
     (
@@ -55,7 +59,7 @@ def test_a_stream_stopped_within_a_batch_resumes_to_the_same_result(spark, hosti
     start, source, stopped, checked, statement = case
 
     def drain():
-        order = ["publish_timestamp"] if start in (hourly.start_closed_hours, alerts.start_silence_alerts) else []
+        order = ["publish_timestamp"] if start in (start_closed_hours, alerts.start_silence_alerts) else []
         stream = replay(Warehouse(spark, hostile_dir).table(source), work, order_by=order, batches=4)
         start(stream, work).awaitTermination()
 
@@ -81,20 +85,27 @@ def test_a_resident_collector_picks_up_new_messages_and_keeps_bad_ones_aside(wor
 
 def test_an_hour_is_emitted_once_when_the_publish_time_reaches_its_close(work):
     close = T0 + 3 * HOUR
-    deliver(work, hourly.start_closed_hours, price(T0, 1.0), price(close - 1, 2.0), price(close + HOUR, close="n/a"))
+    deliver(work, start_closed_hours, price(T0, 1.0), price(close - 1, 2.0), price(close + HOUR, close="n/a"))
     assert values(work.read(hourly.CLOSED_HOURS)) == []
     absurd = [price(close, hour=2**63 - 1), price(close, hour=-(2**63))]
-    deliver(work, hourly.start_closed_hours, price(close, 3.0), *absurd)
+    deliver(work, start_closed_hours, price(close, 3.0), *absurd)
     assert values(work.read(hourly.CLOSED_HOURS), "agg_timestamp", "price_close") == [(T0, 2.0)]
     assert values(work.read(hourly.CLOSED_HOURS_REJECTS), "reason") == [("late",), ("late",), ("wrong_type",)]
 
 
 def test_a_late_message_alone_closes_an_hour(work):
-    deliver(work, hourly.start_closed_hours, price(T0, 1.0))
-    deliver(work, hourly.start_closed_hours, price(T0 + 3 * HOUR, 3.0))
+    deliver(work, start_closed_hours, price(T0, 1.0))
+    deliver(work, start_closed_hours, price(T0 + 3 * HOUR, 3.0))
     assert values(work.read(hourly.CLOSED_HOURS), "price_close") == [(1.0,)]
 
 
+def test_an_hour_waits_for_messages_that_are_delivered_out_of_order(work):
+    close = T0 + 3 * HOUR
+    deliver(work, hourly.start_closed_hours, price(T0, 1.0), price(close + 9 * MINUTE, hour=close))
+    deliver(work, hourly.start_closed_hours, price(close - 1, 2.0), price(close + 10 * MINUTE, hour=close))
+    assert values(work.read(hourly.CLOSED_HOURS), "price_close") == [(2.0,)]
+
+
 def test_a_silence_alert_opens_while_silent_and_closes_on_the_next_price(work):
     def silences():
         return values(work.read(alerts.SILENCES).where("market = 'abc-usd'"), "silent_from", "resumed_at", "silent_ms")

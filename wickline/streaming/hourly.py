@@ -43,12 +43,12 @@ def start_live_aggregates(deliveries: DataFrame, target: Warehouse, resident: bo
 
 
 def start_closed_hours(
-    deliveries: DataFrame, target: Warehouse, resident: bool = False, disorder: str = "0 seconds"
+    deliveries: DataFrame, target: Warehouse, resident: bool = False, disorder: str = "10 minutes"
 ) -> StreamingQuery:
     """Append each wide row once, when the publish time has passed its hour's close, and then forget it.
 
-    Messages published at or after the close are set aside as ``late``. If deliveries can come out of publish order,
-    ``disorder`` must cover by how much; rows are held back for that long.
+    Messages published at or after the close are set aside as ``late``. Rows are held back for ``disorder``, which must
+    cover how far deliveries can be out of publish order: Spark drops a message whose row it has already emitted.
     """
     table, rejects = target.table(CLOSED_HOURS), target.table(CLOSED_HOURS_REJECTS)
     hour = F.col("event_timestamp")
@@ -90,5 +90,5 @@ def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide rows whose hours close while the stored queue is replayed in publish order."""
     work = Warehouse.scratch(spark, "closed")
     deliveries = replay(Warehouse(spark, data_dir).table(EVENT_QUEUE), work, order_by=["publish_timestamp"])
-    start_closed_hours(deliveries, work).awaitTermination()
+    start_closed_hours(deliveries, work, disorder="0 seconds").awaitTermination()
     return work.read(CLOSED_HOURS)
