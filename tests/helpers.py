@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -24,10 +24,12 @@ def arrow_table(spec: TableSpec, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(spec.schema))
 
 
-def write_table(folder: Path, spec: TableSpec, rows: Iterable[Mapping]) -> str:
-    """Store rows as the single Parquet file of a table in ``folder``, and return the folder."""
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(spec, rows), folder / f"{spec.name}.parquet")
+def write_table(folder: Path, spec: TableSpec, rows: Sequence[Mapping], files: int = 1) -> str:
+    """Deal rows out to the Parquet files of a table in ``folder``, and return the folder."""
+    table = folder / f"{spec.name}.parquet"
+    table.mkdir(parents=True)
+    for number in range(files):
+        pq.write_table(arrow_table(spec, rows[number::files]), table / f"{number}.parquet")
     return str(folder)
 
 
@@ -35,7 +37,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over views of the tables in ``data_dir``."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return pa.table(connection.sql(statement))
 
 

@@ -1,7 +1,8 @@
 """Small tables full of odd rows, all made up for the tests from a seed.
 
-Values come from short lists, so ties and repeats are frequent. One symbol holds about a third of the rows, histories
-span several weeks with gaps, and a good part of the JSON is deliberately corrupted.
+Values come from short lists, so ties and repeats are frequent, and rows are shuffled over several files, so that they
+meet across tasks. One symbol holds about a third of the rows, histories span several weeks with gaps, and a good part
+of the JSON is deliberately corrupted.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from wickline.feeds import FEEDS, PAGE_LIMITS, Reply
 from wickline.operators.pages import replies_of
 from wickline.schemas import EVENT_MEASURES, MEASURES, TEXT
 
+FILES = 3
 SYMBOLS = ["HOTUSDT"] * 5 + ["hotusdt", "HOTUSDC", "HOTPERP", "ÖLUSDT", "ölUSDT", "USDT", "AB", "币安😀USDT", " PADUSDT "]
 MARKETS = ["hot-usd"] * 2 + ["HOT-usd", "öl-usd", "😀-usd", ""]
 GOOD_NUMBERS = ["1", "1.0", "2.5", "+2", ".5", "5.", "1.2E+03", "0x1p-2", "0", "-3", "10", "9", "0." + "3" * 400]
@@ -29,7 +31,7 @@ def write_hostile_tables(folder: Path, seed: int) -> str:
     random = Random(seed)
     tasks = _tasks(random)
     write_table(folder, schemas.FETCH_TASKS, tasks)
-    write_table(folder, schemas.FETCH_PAGES, _pages(random, tasks))
+    write_table(folder, schemas.FETCH_PAGES, _pages(random, tasks), FILES)
     repeating = {feed.table: _raw_rows(random, feed.table) for feed in FEEDS} | {
         schemas.INSTRUMENTS: _instruments(random),
         schemas.EVENT_QUEUE: _deliveries(random),
@@ -39,7 +41,7 @@ def write_hostile_tables(folder: Path, seed: int) -> str:
     for spec, rows in repeating.items():
         rows += random.sample(rows, len(rows) // 10)
         random.shuffle(rows)
-        write_table(folder, spec, rows)
+        write_table(folder, spec, rows, FILES)
     return str(folder)
 
 

@@ -192,6 +192,11 @@ def test_the_whole_chain_resumes_after_a_stop_in_each_stage(spark, hostile_dir,
     assert {len(work.table(spec).labels()) for spec in (*stages, BINANCE_KLINE.table, EXTRACTION_REJECTS)} == {1}
 
 
+def test_compacting_the_events_first_gives_the_same_wide_rows(spark, sample_dir):
+    in_two_steps = wide_rows(maintenance.latest_events_per_kind(spark, sample_dir))
+    assert_same_rows(in_two_steps, wide_rows(Warehouse(spark, sample_dir).read(EVENTS)))
+
+
 def test_compacting_twice_changes_nothing(spark, hostile_dir, work):
     candles = maintenance.compact_raw_klines(spark, hostile_dir, work.table(BINANCE_KLINE.table).path)
     again = maintenance.compact_raw_klines(spark, work.root)

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
+from threading import RLock
 from uuid import uuid4
 
 from pyspark import StorageLevel, inheritable_thread_target
@@ -17,6 +18,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # Otherwise a small cached result keeps every shuffle partition, and is written as that many tiny files.
 _SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+_SETTINGS_LOCK = RLock()
+
 
 def build_session(app_name: str) -> SparkSession:
     """A session for the command line. The master and all sizing come from ``spark-submit``."""
@@ -30,8 +33,8 @@ def build_session(app_name: str) -> SparkSession:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all of Spark runs in one process on this machine."""
-    return spark.sparkContext.master.split("[")[0] == "local"
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -50,14 +53,15 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings that the user has not chosen, for as long as it takes a cache or a stream to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 @contextmanager

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wickline.functions.clock import ALL_TIME, TimeRange, utc_date, utc_month
+from wickline.functions.clock import ALL_TIME, TimeRange, plausible, utc_date, utc_month
 from wickline.functions.columns import all_of, any_of
 from wickline.schemas import DATE, INT, TEXT, TableSpec, fields
 from wickline.session import scratch_folder
@@ -196,6 +196,13 @@ class Table:
         same_key = " AND ".join(f"{part} = {name}" for name, part in key.items())
         return rows.join(newest, F.expr(f"{same_key} AND _newest > batch"), "left_anti")
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        time, period = self.spec.time, self.spec.period
+        # Each task leaves a file in every period that it has rows of. With few tasks that is cheaper than a shuffle.
+        if int(self.spark.conf.get("spark.sql.shuffle.partitions")) > _FEW_TASKS:
+            rows = rows.withColumn("_day", utc_date(plausible(time))).hint("rebalance", "_day").drop("_day")
+        return rows.withColumn(period, _PERIODS[period](time)).sortWithinPartitions(period, time, *self.spec.order)
+
     def _commit(self, rows: DataFrame, mode: str, label: str | None, rows_per_file: int | None = None) -> None:
         if label is not None and not label.replace("_", "").isalnum():
             raise ValueError(f"A label may hold only letters, digits and underscores: {label!r}")
@@ -205,15 +212,7 @@ class Table:
             raise ValueError(f"{self.path} was written by something else. Copy it into a new table to write to it.")
 
         staging = f"_staging-{uuid4().hex}"
-        if self.spec.time:
-            period = self.spec.period
-            placed = rows.withColumn(period, _PERIODS[period](self.spec.time))
-            # Each task leaves a file in each period. With few tasks that is cheaper than one more shuffle.
-            if int(self.spark.conf.get("spark.sql.shuffle.partitions")) > _FEW_TASKS:
-                placed = placed.hint("rebalance", period)
-            writer = placed.sortWithinPartitions(period, self.spec.time, *self.spec.order).write.partitionBy(period)
-        else:
-            writer = rows.write
+        writer = self._laid_out(rows).write.partitionBy(self.spec.period) if self.spec.time else rows.write
         if rows_per_file is not None:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(f"{self.path}/{staging}")
