@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 from tests.helpers import HOUR, T0
 from wickline.functions.clock import TimeRange, floor_hour, to_millis, utc_date, utc_month
 from wickline.functions.numbers import parse_finite, parse_integer, parse_number
-from wickline.functions.strict_json import is_object, parse_object
+from wickline.functions.strict_json import is_object, open_envelope, parse_envelope, parse_object
 from wickline.functions.symbols import market_name, symbol_base, symbol_quote
 from wickline.schemas import DOUBLE, LONG, TEXT, fields
 
@@ -106,10 +106,9 @@ def test_instants_and_ranges():
 SCHEMA = fields(text=TEXT, count=LONG, inner=fields(number=DOUBLE), items=ArrayType(fields(text=TEXT)))
 
 FITTING = [{}, {"text": None, "inner": None}, {"text": "1", "other": [1]}, {"inner": {"number": 1}}, {"items": [{}]}]
+FITTING += [{"text": text} for text in ("name", "true", "[1]", "-1e5", '"', " ", "")]
 OF_WRONG_TYPE = [
-    {"text": 1},
-    {"text": {}},
-    {"text": True},
+    *({"text": value} for value in (1, -1.5e-30, 10**40, {}, ["name"], True, False)),
     {"count": 1.0},
     {"count": "1"},
     {"count": 2**63},
@@ -128,7 +127,7 @@ MALFORMED += ["{'text':'a'}", '{"count":1,}', '{"count":01}', '{"other":NaN}', '
     ("texts", "expected"),
     [
         ([*map(json.dumps, FITTING), ' {\n"count" : 1 }\n'], (True, True)),
-        ([*map(json.dumps, OF_WRONG_TYPE), '{"\\u0074ext":1}'], (True, False)),
+        ([*map(json.dumps, OF_WRONG_TYPE), '{"\\u0074ext":1}', '{"text":1e999}', '{"text":-1e999}'], (True, False)),
         (MALFORMED, (False, False)),
     ],
     ids=["fitting", "wrong_type", "malformed"],
@@ -136,3 +135,5 @@ MALFORMED += ["{'text':'a'}", '{"count":1,}', '{"count":01}', '{"other":NaN}', '
 def test_json_is_accepted_whole_or_not_at_all(spark, texts, expected):
     verdict = F.struct(F.expr(is_object("x")), F.expr(parse_object("x", SCHEMA)).isNotNull())
     assert evaluate(spark, texts, verdict) == dict.fromkeys(texts, expected)
+    the_fast_way = F.expr(open_envelope(parse_envelope("x", SCHEMA), "x", SCHEMA)).isNotNull()
+    assert evaluate(spark, texts, the_fast_way) == dict.fromkeys(texts, expected[1])

@@ -61,7 +61,7 @@ def test_old_versions_are_dropped_before_the_shuffle_and_unused_columns_are_not_
 
 
 def test_bodies_are_read_once_and_parsed_once(source, final_plan):
-    assert final_plan(accepted(decode_deliveries(source.read(EVENT_QUEUE)))).count("StructField(oi_open") == 1
+    assert final_plan(accepted(decode_deliveries(source.read(EVENT_QUEUE)))).count("StructField(market,String") == 1
     plan = final_plan(skipped_records(decode_pages(source.read(FETCH_PAGES), [feed.reply for feed in FEEDS])))
     assert (plan.count("FileScan"), plan.count("from_json")) == (1, len(FEEDS))
 

@@ -1,9 +1,11 @@
 """All-or-nothing JSON parsing on top of ``from_json``, as Spark SQL expressions.
 
-On its own ``from_json`` ignores whatever follows the first value and turns any value into text for a string field.
+A text is accepted if it is exactly one JSON object that fits a schema: a declared field may be absent or null but not
+of another type, a list may not hold nulls, and fields that are not declared are ignored.
+
+On its own ``from_json`` ignores whatever follows the first value, and turns any value into text for a string field.
 Both gaps are closed without leaving the JVM: the text is parsed inside an envelope, as the first of exactly two list
-elements, and string fields are read as variants, whose type can be inspected. They stay variants in the result, so that
-a caller pays for casting only the ones that it uses.
+elements, and string fields are read as variants, whose type can be inspected.
 """
 
 from __future__ import annotations
@@ -14,15 +16,17 @@ _OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 )
 
+_IS_STRING = "schema_of_variant(%s) IN ('STRING', 'VOID')"
+_CAN_ONLY_BE_STRING = r"""%s NOT RLIKE r'\A(?:[\[{"\s]|(?:true|false|[-+.eE0-9]+)\s*\z)'"""
 
-def parse_object(text: str, schema: StructType) -> str:
-    """``text`` as a struct, or null unless it is exactly one JSON object that fits ``schema``.
 
-    A declared field may be absent or null, but not of another type. A list may not hold nulls.
-    Fields that are not declared are ignored.
-    """
+def parse_object(text: str, schema: StructType) -> str:
+    """``text`` as a struct if it is accepted, else null. Strings stay variants, so only those in use need a cast."""
     # Handing the envelope to a lambda parses once, however often the checks refer to it.
-    return f"transform(array({parse_envelope(text, schema)}), envelope -> {open_envelope('envelope', schema)})[0]"
+    value = "get(parsed.items, 0)"
+    checks = [_is_whole("parsed"), *_field_checks(value, schema, _IS_STRING)]
+    envelope = parse_envelope(text, schema, strings_as="variant")
+    return f"transform(array({envelope}), parsed -> IF({' AND '.join(checks)}, {value}, NULL))[0]"
 
 
 def is_object(text: str) -> str:
@@ -30,39 +34,43 @@ def is_object(text: str) -> str:
     return f"{parse_object(text, StructType())} IS NOT NULL"
 
 
-def parse_envelope(text: str, schema: StructType) -> str:
-    """The costly half of :func:`parse_object`.
+def parse_envelope(text: str, schema: StructType, strings_as: str = "string") -> str:
+    """``text`` parsed but not yet checked. Keep this in a column of its own, for :func:`open_envelope`."""
+    wrapped = f"""concat('{{"items":[', {text}, ',null]}}')"""
+    return f"from_json({wrapped}, 'items array<{_declaration(schema, strings_as)}>, corrupt string', {_OPTIONS})"
+
 
-    Spark does not compile lambdas. For many small texts it is faster to keep this in a column of its own, and to apply
-    :func:`open_envelope` to that.
+def open_envelope(envelope: str, text: str, schema: StructType) -> str:
+    """The struct in ``envelope`` if ``text`` is accepted, else null: the faster way where strings hold names.
+
+    A string that reads like no other JSON value must have been a string. So this needs no lambda, which Spark would
+    not compile, and no variants, except to settle a text in which some string does read like a number or a list.
     """
-    wrapped = f"""concat('{{"items":[', {text}, ',null]}}')"""
-    return f"from_json({wrapped}, 'items array<{_with_variants(schema)}>, corrupt string', {_OPTIONS})"
+    value = f"get({envelope}.items, 0)"
+    is_evident = " AND ".join(_field_checks(value, schema, _CAN_ONLY_BE_STRING)) or "true"
+    return f"IF({_is_whole(envelope)} AND ({is_evident} OR {parse_object(text, schema)} IS NOT NULL), {value}, NULL)"
 
 
-def open_envelope(envelope: str, schema: StructType) -> str:
-    """The cheap half of :func:`parse_object`: the object if it passes all checks, else null."""
-    items = f"{envelope}.items"
-    value = f"get({items}, 0)"
-    is_whole = [f"{envelope}.corrupt IS NULL", f"size({items}) = 2", f"get({items}, 1) IS NULL"]
-    return f"IF({' AND '.join(is_whole + _type_checks(value, schema))}, {value}, NULL)"
+def _is_whole(envelope: str) -> str:
+    return f"{envelope}.corrupt IS NULL AND size({envelope}.items) = 2 AND get({envelope}.items, 1) IS NULL"
 
 
-def _with_variants(data_type: DataType) -> str:
+def _declaration(data_type: DataType, strings_as: str) -> str:
     if isinstance(data_type, StructType):
-        members = ", ".join(f"`{field.name}`: {_with_variants(field.dataType)}" for field in data_type)
+        members = ", ".join(f"`{field.name}`: {_declaration(field.dataType, strings_as)}" for field in data_type)
         return f"struct<{members}>"
     if isinstance(data_type, ArrayType):
-        return f"array<{_with_variants(data_type.elementType)}>"
-    return "variant" if isinstance(data_type, StringType) else data_type.simpleString()
+        return f"array<{_declaration(data_type.elementType, strings_as)}>"
+    return strings_as if isinstance(data_type, StringType) else data_type.simpleString()
 
 
-def _type_checks(value: str, data_type: DataType) -> list[str]:
+def _field_checks(value: str, data_type: DataType, string_check: str) -> list[str]:
     if isinstance(data_type, StructType):
-        return [check for field in data_type for check in _type_checks(f"{value}.`{field.name}`", field.dataType)]
+        members = [(f"{value}.`{field.name}`", field.dataType) for field in data_type]
+        return [check for member in members for check in _field_checks(*member, string_check)]
     if isinstance(data_type, ArrayType):
-        fits = " AND ".join(["item IS NOT NULL", *_type_checks("item", data_type.elementType)])
+        fits = " AND ".join(["item IS NOT NULL", *_field_checks("item", data_type.elementType, string_check)])
         return [f"({value} IS NULL OR forall({value}, item -> {fits}))"]
     if isinstance(data_type, StringType):
-        return [f"({value} IS NULL OR schema_of_variant({value}) IN ('STRING', 'VOID'))"]
+        return [f"({value} IS NULL OR {string_check % value})"]
     return []

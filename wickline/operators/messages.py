@@ -72,7 +72,7 @@ def decode_deliveries(deliveries: DataFrame) -> DataFrame:
     message without any counts as a price. ``has_price`` tells whether there really was a price payload.
     """
     envelopes = evaluate_once(deliveries, "envelope", F.expr(parse_envelope("body", MESSAGE_SCHEMA)))
-    parsed = envelopes.withColumn("message", F.expr(open_envelope("envelope", MESSAGE_SCHEMA)))
+    parsed = envelopes.withColumn("message", F.expr(open_envelope("envelope", "body", MESSAGE_SCHEMA)))
     kinds = " ".join(f"WHEN message.{event} IS NOT NULL THEN '{event}'" for event in reversed(EVENT_MEASURES))
     return parsed.selectExpr(
         *EVENT_QUEUE.columns,

@@ -15,8 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Otherwise a small cached result keeps every shuffle partition, and is written as that many tiny files.
-_SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_CACHE_SETTINGS = {
+    # Otherwise a small cached result keeps every shuffle partition, and is written as that many tiny files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Rows that are read twice and dropped do not repay the time to compress them.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 _SETTINGS_LOCK = RLock()
 
@@ -67,7 +71,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` while several outputs are made from them. Lost blocks are recomputed from the lineage."""
-    with session_settings(rows.sparkSession, _SIZE_CACHED_PARTITIONS):
+    with session_settings(rows.sparkSession, _CACHE_SETTINGS):
         rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield rows
