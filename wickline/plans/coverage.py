@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.feeds import FUNDING_FEEDS, KLINE_FEEDS, OPEN_INTEREST_FEEDS, Feed
-from wickline.functions.clock import HOUR_MS, WEEK_MS, floor_hour, floor_to, hours_spanned
+from wickline.functions.clock import HOUR_MS, WEEK_MS, floor_div, floor_hour, floor_to, hours_spanned
 from wickline.functions.columns import lookup
 from wickline.operators.intervals import cover_gaps
 from wickline.operators.series import Series, following, previous
@@ -32,6 +32,7 @@ HOURLY_FEEDS = KLINE_FEEDS + OPEN_INTEREST_FEEDS
 STALE_AFTER_MS = {"kline": 2 * HOUR_MS, "funding": 10 * HOUR_MS, "open_interest": 2 * HOUR_MS}
 
 _SERIES = ("exchange", "kind", "symbol")
+_BLOCK_MS = 64 * HOUR_MS
 
 
 def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,11 @@ def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     series = (
         _present_hours(source, HOURLY_FEEDS)
         .groupBy(*_SERIES)
-        .agg(F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"), F.count("*").alias("present_hours"))
+        .agg(
+            F.min(F.array_min("present")).alias("first_hour"),
+            F.max(F.array_max("present")).alias("last_hour"),
+            F.sum(F.size("present")).alias("present_hours"),
+        )
     )
     expected = hours_spanned("first_hour", "table_end")
     shares = {"expected_hours": expected, "coverage_percent": 100 * F.col("present_hours") / expected}
@@ -50,7 +55,7 @@ def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candle hour that a listed symbol lacks, from when it was first listed to its table's last hour.
 
-    Hours are compared week by week as sets, so the expected hours are never shuffled.
+    Hours are compared block by block as sets, so the expected hours are never shuffled.
     """
     source = Warehouse(spark, data_dir)
     lower_case = F.lower("symbol").alias("symbol")
@@ -59,17 +64,14 @@ def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     first_listed = source.read(INSTRUMENTS).groupBy("exchange", lower_case).agg(first_hour)
     spans = listed.join(first_listed, ["exchange", "symbol"])
     spans = _with_table_end(spans, source, KLINE_FEEDS).where(F.col("first_hour") <= F.col("table_end"))
-    week_starts = F.sequence(floor_to("first_hour", WEEK_MS), "table_end", F.lit(WEEK_MS))
-    weeks = spans.withColumn("week", F.explode(week_starts))
+    starts = F.sequence(floor_to("first_hour", _BLOCK_MS), "table_end", F.lit(_BLOCK_MS))
+    blocks = spans.withColumn("block", F.explode(starts))
+    blocks = blocks.join(_present_hours(source, KLINE_FEEDS), [*_SERIES, "block"], "left")
 
-    by_week = raw_times(source, KLINE_FEEDS).groupBy(*_SERIES, floor_to("time", WEEK_MS).alias("week"))
-    present = by_week.agg(F.collect_set(floor_hour("time")).alias("present"))
-    week_end = F.least(F.col("week") + WEEK_MS - HOUR_MS, "table_end")
-    expected = F.sequence(F.greatest("week", "first_hour"), week_end, F.lit(HOUR_MS))
+    block_end = F.least(F.col("block") + _BLOCK_MS - HOUR_MS, "table_end")
+    expected = F.sequence(F.greatest("block", "first_hour"), block_end, F.lit(HOUR_MS))
     missing = F.array_except(expected, F.coalesce("present", F.array()))
-    return weeks.join(present, [*_SERIES, "week"], "left").select(
-        "exchange", "symbol", F.explode(missing).alias("hour_timestamp")
-    )
+    return blocks.select("exchange", "symbol", F.explode(missing).alias("hour_timestamp"))
 
 
 def missing_runs(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = HOURLY_FEEDS) -> DataFrame:
@@ -78,7 +80,17 @@ def missing_runs(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = HOU
     Outages are found between neighbouring present hours, so a long one costs no more than a short one.
     """
     source = Warehouse(spark, data_dir)
-    hours = Series(_SERIES, "hour").scan(_present_hours(source, feeds), next_hour=following("hour"))
+    neighbours = F.transform(
+        "present", lambda hour, index: F.struct(hour.alias("hour"), F.get("present", index + 1).alias("next_hour"))
+    )
+    breaks = F.filter(neighbours, lambda pair: ~pair["next_hour"].eqNullSafe(pair["hour"] + HOUR_MS))
+    blocks = _present_hours(source, feeds).select(
+        *_SERIES, "block", F.array_min("present").alias("first_hour"), breaks.alias("breaks")
+    )
+    linked = Series(_SERIES, "block", 128 * _BLOCK_MS).scan(blocks, after_block=following("first_hour"))
+    hours = linked.select(*_SERIES, "after_block", F.inline_outer("breaks"))
+    hours = hours.withColumn("next_hour", F.coalesce("next_hour", "after_block"))
+
     start, end = F.col("hour") + HOUR_MS, F.coalesce(F.col("next_hour") - HOUR_MS, "table_end")
     gaps = _with_table_end(hours, source, feeds).where(start <= end)
     return gaps.select(
@@ -143,7 +155,13 @@ def funding_schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _present_hours(source: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
-    return raw_times(source, feeds).select(*_SERIES, floor_hour("time").alias("hour")).distinct()
+    """Per series and ``block`` of 64 hours, the sorted list of ``present`` hours. They are shuffled as one bit each."""
+    position = floor_div(F.pmod("time", F.lit(_BLOCK_MS)), HOUR_MS).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), position)).alias("bits")
+    blocks = raw_times(source, feeds).groupBy(*_SERIES, floor_to("time", _BLOCK_MS).alias("block")).agg(bits)
+    hours = F.sequence("block", F.col("block") + _BLOCK_MS - HOUR_MS, F.lit(HOUR_MS))
+    present = F.filter(hours, lambda _, index: F.getbit("bits", index) == 1)
+    return blocks.select(*_SERIES, "block", present.alias("present"))
 
 
 def _with_table_end(rows: DataFrame, source: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
