@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.hostile_tables import write_hostile_tables
+from wickline.session import SESSION_SETTINGS
 from wickline.sources.folders import Folder
 from wickline.sources.tables import Warehouse
 
@@ -19,13 +20,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
-        # Hundreds of short jobs gain nothing from the optimising compiler, and much from reusing generated code.
+        # Hundreds of short jobs gain nothing from the JVM's optimising compiler.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # Half an hour off the full hour, so that any use of the session's zone shows.
         .config("spark.sql.session.timeZone", "America/St_Johns")

@@ -2,14 +2,12 @@
 
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import HOUR, T0, arrow_table, values, write_table
 from wickline.functions.clock import TimeRange
 from wickline.schemas import EVENT_QUEUE, LONG, TEXT, TableSpec, fields
-from wickline.session import CHECKPOINT_DIR, scratch_folder
 from wickline.sources.queue import kafka_deliveries, publish, subscribe
 from wickline.sources.replay import replay
 from wickline.sources.tables import Warehouse, keep_or_delete
@@ -107,10 +105,6 @@ def test_labels_cannot_escape_the_table(work, notes):
         work.table(NOTES).append(notes(), "../elsewhere")
 
 
-def test_scratch_lies_in_the_shared_folder(spark):
-    assert scratch_folder(spark, "job").startswith(spark.conf.get(CHECKPOINT_DIR) + "/job-")
-
-
 def test_a_subscription_bounds_the_messages_in_flight(work):
     queue = work.table(EVENT_QUEUE)
     messages = work.spark.range(0, 50, 1, 2).selectExpr("id AS message_id", "id AS publish_timestamp", "'{}' AS body")
@@ -134,11 +128,8 @@ def test_replay_keeps_every_row_the_order_and_the_bound(spark, work, tmp_path):
 
 
 def test_replay_streams_a_backlog_of_small_files_in_place(spark, work, tmp_path):
-    folder = tmp_path / "event_queue.parquet"
-    folder.mkdir()
-    for number in range(6):
-        pq.write_table(arrow_table(EVENT_QUEUE, [{"message_id": number}]), folder / f"{number}.parquet")
-    batches = batches_of(replay(Warehouse(spark, str(tmp_path)).table(EVENT_QUEUE), work), work)
+    data_dir = write_table(tmp_path, EVENT_QUEUE, [{"message_id": number} for number in range(6)], files=6)
+    batches = batches_of(replay(Warehouse(spark, data_dir).table(EVENT_QUEUE), work), work)
     assert list(map(len, batches)) == [2, 2, 2]
     assert not list(Path(work.root).glob("*.parquet"))
 

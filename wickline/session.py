@@ -15,6 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A page's body can be 300 KB, so the usual 4096 rows could take over a gigabyte in every task of a backfill.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A small hourly run would spend longer on recording Python call sites and compiling code again than on its rows.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 _CACHE_SETTINGS = {
     # Otherwise a small cached result keeps every shuffle partition, and is written as that many tiny files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
@@ -27,13 +37,7 @@ _SETTINGS_LOCK = RLock()
 
 def build_session(app_name: str) -> SparkSession:
     """A session for the command line. The master and all sizing come from ``spark-submit``."""
-    settings = {
-        "spark.ui.enabled": "false",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        # Recording the Python call site of every expression would take longer than a small hourly run's own work.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
