@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.llm.corpus import same_columns, unused_name, utf8, with_results
+from wickline.llm.corpus import same_columns, shuffle_partitions, unused_name, utf8, with_results
 from wickline.llm.sorted_runs import Entry, decode_run, encode_run, merge_runs, sort_suffixes
 from wickline.llm.suffix_windows import (
     SLICE_WINDOWS,
@@ -128,10 +128,9 @@ def _choose_splitters(texts: DataFrame, window: int, sizes: SortSizes) -> tuple[
     total = texts.agg(F.sum(F.length("text"))).first()[0]
     if not total:
         return [], frozenset()
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def ranges_for(text_bytes: float) -> float:
-        return min(max(partitions, text_bytes / sizes.range_bytes), sizes.max_ranges)
+        return min(max(shuffle_partitions(texts), text_bytes / sizes.range_bytes), sizes.max_ranges)
 
     head, stretch = head_length(window), 8 * window
     bytes_per_anchor = (window - head + 2) / 2
