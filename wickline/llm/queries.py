@@ -1,21 +1,109 @@
-"""Each operator with production parameters over a whole table of a folder, reporting digests in place of texts."""
+"""The operators with production parameters over whole tables of a folder, with digests in place of bulky outputs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.llm.corpus import read_table, utf8
+from wickline.llm.corpus import read_table, stored, utf8, word_count
+from wickline.llm.licences import built_in_catalogue, scan_licences
+from wickline.llm.main_text import built_in_labelled_blocks, extract_main_text, train_block_classifier
+from wickline.llm.mixing import mix_sources, repeating_weights
+from wickline.llm.packing import place_pieces
+from wickline.llm.prefix_forest import build_index, search
+from wickline.llm.simhash import near_duplicate_groups
 from wickline.llm.suffix_dedup import mark_repeats
+from wickline.llm.tokens import token_pieces, tokenizer_file
+from wickline.llm.toxicity import is_held_out, score_toxicity, train_toxicity
+
+SHINGLE_WORDS = 4
+MAX_DIFFERING_BITS = 4
+REPEAT_BYTES = 200
+SOURCE_WEIGHTS = (3, 1, 2)
+MIX_SHARE = 1.5
+MAX_EPOCHS = 2
+TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 0
+SEQUENCE_TOKENS = 2048
+NEIGHBOURS = 20
+QUERY_EVERY = 20
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its words, its source's words and target, and how many of its words the mix takes."""
+    docs = read_table(spark, sf_dir, "documents")
+    sized = stored(docs.select("doc_id", "source", word_count("text").alias("size")), "word-counts")
+    mix = mix_sources(sized, repeating_weights(sized, SOURCE_WEIGHTS), MIX_SHARE, MAX_EPOCHS, F.col("size"))
+    key = F.struct(*sized.columns)
+    uses = mix.rows.groupBy(key.alias("key")).agg((F.max("epoch") + 1).alias("uses"))
+    sources = mix.sources.withColumnRenamed("source", "name")
+    return (
+        sized.withColumn("key", key)
+        .join(uses, "key", "left")
+        .join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
+        .selectExpr("doc_id", "size", "source_size", "target", "size * coalesce(uses, 0) AS taken", "source")
+    )
+
+
+def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its SimHash in hexadecimal, and the least id among the near duplicates that it is linked to."""
+    groups = near_duplicate_groups(read_table(spark, sf_dir, "documents"), SHINGLE_WORDS, MAX_DIFFERING_BITS)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def licence_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: the digest of its canonical text, the licence that it is, and all licences that it states."""
+    return scan_licences(read_table(spark, sf_dir, "documents"), built_in_catalogue(spark))
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its bytes, those in repeated 200-byte strings, their stretches, and a digest of the rest."""
     n_bytes = F.length(utf8("text")).cast("long")
-    return mark_repeats(read_table(spark, sf_dir, "documents"), window=200).select(
+    return mark_repeats(read_table(spark, sf_dir, "documents"), REPEAT_BYTES).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: whether it was held out of training, its toxicity score, and 1 if that is at least one half."""
+    docs = read_table(spark, sf_dir, "documents")
+    return score_toxicity(docs, train_toxicity(docs, training_labels(spark, sf_dir))).select(
+        "doc_id",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per piece of a tokenized document: its place in the document and in its training sequence."""
+    return packing_plan(read_table(spark, sf_dir, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20: the 20 others with the greatest inner product that are found."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    index = stored(build_index(vectors), "prefix-forest")
+    return search(index, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per web page: its main text and the number of code points in it."""
+    classifier = train_block_classifier(built_in_labelled_blocks(spark))
+    texts = extract_main_text(read_table(spark, sf_dir, "pages"), classifier)
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The labels that may be learned from."""
+    return read_table(spark, sf_dir, "labels").where(~is_held_out(F.col("doc_id")))
+
+
+def packing_plan(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """Where each piece of the documents goes, with a checksum of its token ids by which a loader can verify them."""
+    pieces = token_pieces(docs, tokenizer_file(TOKENIZER, tokenizer_folder), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
