@@ -44,8 +44,8 @@ def build_index(vectors: DataFrame, trees: int = 64, shard_rows: int = 16_384, s
         return rows.select(["dimensions", "shard"]).slice(0, 1).append_column("forest", [[packed.getvalue()]])
 
     shards = max(1, math.ceil(vectors.count() / shard_rows))
-    dealt = _usable(vectors).groupBy("dimensions", F.pmod(F.hash("vec_id"), F.lit(shards)).alias("shard"))
-    return dealt.applyInArrow(build_shard, "dimensions int, shard int, forest binary")
+    dealt = _usable(vectors).withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(shards)))
+    return dealt.groupBy("dimensions", "shard").applyInArrow(build_shard, "dimensions int, shard int, forest binary")
 
 
 def search(index: DataFrame, queries: DataFrame, count: int, recall: float = 0.95, block_rows: int = 4096) -> DataFrame:
