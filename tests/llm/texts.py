@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import random
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,3 +27,9 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 def identified(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     return spark.createDataFrame(list(rows), "doc_id long, text string")
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
