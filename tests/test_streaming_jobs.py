@@ -9,7 +9,7 @@ from wickline.plans import ingest_sql
 from wickline.schemas import AGGREGATES, EVENT_QUEUE, EVENTS, FETCH_PAGES, RAW_BINANCE_KLINE, REJECTED_DELIVERIES
 from wickline.sources.replay import replay
 from wickline.sources.tables import Warehouse
-from wickline.streaming import alerts, collector, hourly, landing, streams_sql
+from wickline.streaming import alerts, collector, drained_sql, hourly, landing
 
 
 def start_closed_hours(deliveries, target):
@@ -24,18 +24,18 @@ def deliver(work, start, *rows, source=EVENT_QUEUE):
 
 # The job, its source, the table whose second write is stopped, the table that is checked, and what that must hold.
 RESTARTS = [
-    (collector.start_collector, EVENT_QUEUE, REJECTED_DELIVERIES, EVENTS, streams_sql.COLLECT_EVENTS),
-    (collector.start_delivery_stats, EVENT_QUEUE, *[collector.DELIVERY_STATS] * 2, streams_sql.STREAM_DELIVERY_STATS),
+    (collector.start_collector, EVENT_QUEUE, REJECTED_DELIVERIES, EVENTS, drained_sql.COLLECT_EVENTS),
+    (collector.start_delivery_stats, EVENT_QUEUE, *[collector.DELIVERY_STATS] * 2, drained_sql.STREAM_DELIVERY_STATS),
     (
         hourly.start_live_aggregates,
         EVENT_QUEUE,
         hourly.LIVE_AGGREGATES_REJECTS,
         AGGREGATES,
-        streams_sql.STREAM_HOURLY_AGGREGATES,
+        drained_sql.STREAM_HOURLY_AGGREGATES,
     ),
-    (start_closed_hours, EVENT_QUEUE, *[hourly.CLOSED_HOURS] * 2, streams_sql.STREAM_CLOSED_HOURS),
-    (alerts.start_silence_alerts, EVENT_QUEUE, alerts.LAST_PRICES, alerts.SILENCES, streams_sql.STREAM_SILENT_MARKETS),
-    (alerts.start_divergence_alerts, EVENT_QUEUE, *[alerts.DIVERGENCES] * 2, streams_sql.STREAM_PRICE_DIVERGENCE),
+    (start_closed_hours, EVENT_QUEUE, *[hourly.CLOSED_HOURS] * 2, drained_sql.STREAM_CLOSED_HOURS),
+    (alerts.start_silence_alerts, EVENT_QUEUE, alerts.LAST_PRICES, alerts.SILENCES, drained_sql.STREAM_SILENT_MARKETS),
+    (alerts.start_divergence_alerts, EVENT_QUEUE, *[alerts.DIVERGENCES] * 2, drained_sql.STREAM_PRICE_DIVERGENCE),
     (
         landing.start_page_loader,
         FETCH_PAGES,
@@ -48,9 +48,9 @@ RESTARTS = [
         FETCH_PAGES,
         landing.SEEN_REPLIES,
         landing.PAIRED_SNAPSHOTS,
-        streams_sql.STREAM_OPEN_INTEREST_RATIOS,
+        drained_sql.STREAM_OPEN_INTEREST_RATIOS,
     ),
-    (landing.start_candle_events, RAW_BINANCE_KLINE, *[landing.CANDLE_EVENTS] * 2, streams_sql.STREAM_KLINE_EVENTS),
+    (landing.start_candle_events, RAW_BINANCE_KLINE, *[landing.CANDLE_EVENTS] * 2, drained_sql.STREAM_KLINE_EVENTS),
 ]
 
 

@@ -127,7 +127,7 @@ def test_replay_keeps_every_row_the_order_and_the_bound(spark, work, tmp_path):
     assert batches_of(replay(backlog, work, order_by=["publish_timestamp"], max_rows=2500), work) == []
 
 
-def test_replay_streams_a_backlog_of_small_files_in_place(spark, work, tmp_path):
+def test_replay_reads_a_backlog_of_small_files_in_place(spark, work, tmp_path):
     data_dir = write_table(tmp_path, EVENT_QUEUE, [{"message_id": number} for number in range(6)], files=6)
     batches = batches_of(replay(Warehouse(spark, data_dir).table(EVENT_QUEUE), work), work)
     assert list(map(len, batches)) == [2, 2, 2]

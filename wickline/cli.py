@@ -20,7 +20,7 @@ from wickline.streaming import alerts, collector, hourly, landing
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 
-_STREAMS = {
+_STREAMING_JOBS = {
     "collector": (collector.start_collector, EVENT_QUEUE),
     "delivery-stats": (collector.start_delivery_stats, EVENT_QUEUE),
     "live-aggregates": (hourly.start_live_aggregates, EVENT_QUEUE),
@@ -64,7 +64,7 @@ _OPTIONS = {
     "--max-in-flight": {"type": int, "default": MAX_IN_FLIGHT, "help": "queue messages per micro-batch"},
     "--max-files": {"type": int, "default": 1000, "help": "files per micro-batch, for sources other than the queue"},
     "--output": {"help": "write the result to this table instead of printing its first rows"},
-    "job": {"choices": list(_STREAMS)},
+    "job": {"choices": list(_STREAMING_JOBS)},
     "report": {"choices": list(REPORTS), "metavar": "report", "help": ", ".join(REPORTS)},
     "name": {"choices": list(_COMPACTABLE), "metavar": "name", "help": ", ".join(_COMPACTABLE)},
     "folder": {"help": "where the export goes"},
@@ -150,7 +150,7 @@ def _run_all(warehouse: Warehouse, args: Namespace) -> None:
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Run a streaming job until its source is drained, or for good."""
-    start, source = _STREAMS[args.job]
+    start, source = _STREAMING_JOBS[args.job]
     table = warehouse.table(source)
     rows = subscribe(table, args.max_in_flight) if source is EVENT_QUEUE else table.read_stream(args.max_files)
     start(rows, warehouse, args.resident).awaitTermination()

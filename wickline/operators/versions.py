@@ -36,7 +36,7 @@ def newest_rows(rows: DataFrame, keys: Sequence[Column | str], needed: Sequence[
 
 
 def newest_row(columns: Sequence[str]) -> Column:
-    """The rule of :func:`newest_rows` as an aggregate giving a struct, for streams and beside other aggregates."""
+    """The rule of :func:`newest_rows` as an aggregate giving a struct, for streaming and beside other aggregates."""
     return F.expr(f"max(struct({', '.join(dict.fromkeys([WRITE_TIME, *columns]))}))")
 
 

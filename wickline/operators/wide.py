@@ -22,7 +22,7 @@ def latest_values() -> list[Column]:
 
 
 def wide_rows(events: DataFrame) -> DataFrame:
-    """One row per hour, exchange and market, stamped with its events' last write. Works on streams too.
+    """One row per hour, exchange and market, stamped with its events' last write. Works on a stream too.
 
     Resolving versions and merging the kinds of event is a single aggregation, and so a single shuffle.
     """
