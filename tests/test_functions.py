@@ -120,6 +120,7 @@ OF_WRONG_TYPE = [
     {"items": [{"text": "a"}, {"text": 1.5}]},
 ]
 MALFORMED = ["", " ", "null", "3", '"{}"', "[]", "[{}]", "{", "{} x", "{}{}", "{},{}", "{}]}", "{},null"]
+MALFORMED += ["{},null]}<html>", '{},null],"x":[1', '{}],"items":[{}', '{},{"x":[1']
 MALFORMED += ["{'text':'a'}", '{"count":1,}', '{"count":01}', '{"other":NaN}', '{"text":"a\nb"}']
 
 
@@ -137,3 +138,19 @@ def test_json_is_accepted_whole_or_not_at_all(spark, texts, expected):
     assert evaluate(spark, texts, verdict) == dict.fromkeys(texts, expected)
     the_fast_way = F.expr(open_envelope(parse_envelope("x", SCHEMA), "x", SCHEMA)).isNotNull()
     assert evaluate(spark, texts, the_fast_way) == dict.fromkeys(texts, expected[1])
+
+
+def test_what_counts_as_one_json_object_agrees_with_the_standard_library(spark):
+    def is_one_object(text):
+        try:
+            return isinstance(json.loads(text, parse_constant=int), dict)
+        except ValueError:
+            return False
+
+    random, texts = Random(2), set()
+    scraps = [*'{}[]",: \n\\1', "null", ",null]}", "],", '"x":[', '"items":[', "{}", "true", "NaN", "/**/", "-", "\0"]
+    for _ in range(6000):
+        valid = json.dumps(random.choice(FITTING + OF_WRONG_TYPE))
+        cut = random.choice([0, len(valid), random.randrange(len(valid))])
+        texts.add(valid[:cut] + "".join(random.choices(scraps, k=random.randrange(5))) + valid[cut:])
+    assert [text for text, found in evaluate(spark, texts, F.expr(is_object("x"))).items() if found != is_one_object(text)] == []

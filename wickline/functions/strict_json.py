@@ -5,12 +5,17 @@ of another type, a list may not hold nulls, and fields that are not declared are
 
 On its own ``from_json`` ignores whatever follows the first value, and turns any value into text for a string field.
 Both gaps are closed without leaving the JVM: the text is parsed inside an envelope, as the first of exactly two list
-elements, and string fields are read as variants, whose type can be inspected.
+elements, and string fields are read as variants, whose type can be inspected. The list and its closing element are
+named by a secret, so that no text can end the list itself or open another.
 """
 
 from __future__ import annotations
 
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+import secrets
+
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
+
+_SEAL = f"seal_{secrets.token_hex(12)}"
 
 _OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
@@ -23,7 +28,7 @@ _CAN_ONLY_BE_STRING = r"""%s NOT RLIKE r'\A(?:[\[{"\s]|(?:true|false|[-+.eE0-9]+
 def parse_object(text: str, schema: StructType) -> str:
     """``text`` as a struct if it is accepted, else null. Strings stay variants, so only those in use need a cast."""
     # Handing the envelope to a lambda parses once, however often the checks refer to it.
-    value = "get(parsed.items, 0)"
+    value = f"get(parsed.{_SEAL}, 0)"
     checks = [_is_whole("parsed"), *_field_checks(value, schema, _IS_STRING)]
     envelope = parse_envelope(text, schema, strings_as="variant")
     return f"transform(array({envelope}), parsed -> IF({' AND '.join(checks)}, {value}, NULL))[0]"
@@ -36,8 +41,9 @@ def is_object(text: str) -> str:
 
 def parse_envelope(text: str, schema: StructType, strings_as: str = "string") -> str:
     """``text`` parsed but not yet checked. Keep this in a column of its own, for :func:`open_envelope`."""
-    wrapped = f"""concat('{{"items":[', {text}, ',null]}}')"""
-    return f"from_json({wrapped}, 'items array<{_declaration(schema, strings_as)}>, corrupt string', {_OPTIONS})"
+    wrapped = f"""concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":true}}]}}')"""
+    item = _declaration(StructType([*schema, StructField(_SEAL, BooleanType())]), strings_as)
+    return f"from_json({wrapped}, '{_SEAL} array<{item}>, corrupt string', {_OPTIONS})"
 
 
 def open_envelope(envelope: str, text: str, schema: StructType) -> str:
@@ -46,13 +52,14 @@ def open_envelope(envelope: str, text: str, schema: StructType) -> str:
     A string that reads like no other JSON value must have been a string. So this needs no lambda, which Spark would
     not compile, and no variants, except to settle a text in which some string does read like a number or a list.
     """
-    value = f"get({envelope}.items, 0)"
+    value = f"get({envelope}.{_SEAL}, 0)"
     is_evident = " AND ".join(_field_checks(value, schema, _CAN_ONLY_BE_STRING)) or "true"
     return f"IF({_is_whole(envelope)} AND ({is_evident} OR {parse_object(text, schema)} IS NOT NULL), {value}, NULL)"
 
 
 def _is_whole(envelope: str) -> str:
-    return f"{envelope}.corrupt IS NULL AND size({envelope}.items) = 2 AND get({envelope}.items, 1) IS NULL"
+    items = f"{envelope}.{_SEAL}"
+    return f"{envelope}.corrupt IS NULL AND size({items}) = 2 AND get({items}, 1).{_SEAL}"
 
 
 def _declaration(data_type: DataType, strings_as: str) -> str:
