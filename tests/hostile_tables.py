@@ -42,6 +42,7 @@ def write_hostile_tables(folder: Path, seed: int) -> str:
         rows += random.sample(rows, len(rows) // 10)
         random.shuffle(rows)
         write_table(folder, spec, rows, FILES)
+    write_table(folder, schemas.MESSAGE_REPAIRS, _repairs(random, repeating[schemas.EVENT_QUEUE]), FILES)
     return str(folder)
 
 
@@ -190,6 +191,18 @@ def _deliveries(random: Random) -> list[dict]:
     return rows
 
 
+def _repairs(random: Random, deliveries: list[dict]) -> list[dict]:
+    return [
+        {
+            "repair_id": repair_id,
+            "message_id": random.randrange(-10, 900),
+            "submitted_timestamp": T0 + random.randrange(2),
+            "body": random.choice([body := random.choice(deliveries)["body"], _corrupted(random, body)]),
+        }
+        for repair_id in random.sample(range(10**6), 2500)
+    ]
+
+
 def _aggregates(random: Random) -> list[dict]:
     rows = []
     common = [random.gauss(0, 0.01) for _ in range(420)]

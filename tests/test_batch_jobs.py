@@ -1,6 +1,7 @@
 """The batch jobs as they are operated: on a schedule, with arguments, twice, and after a stop."""
 
 import math
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,10 +11,20 @@ from tests.helpers import HOUR, MINUTE, T0, arrow_table, assert_same_rows, run_s
 from tests.rows import add, candle, event, funding_page, page
 from wickline import schemas
 from wickline.analytics.single_market import daily_candles
-from wickline.feeds import BINANCE_KLINE, BYBIT_FUNDING, BYBIT_KLINE, BYBIT_OPEN_INTEREST, FEEDS
+from wickline.feeds import BINANCE_KLINE, BINANCE_OPEN_INTEREST, BYBIT_FUNDING, BYBIT_KLINE, BYBIT_OPEN_INTEREST, FEEDS
 from wickline.functions.clock import TimeRange
 from wickline.operators.wide import wide_rows
-from wickline.plans import aggregate, chain, chain_sql, generate, generate_sql, ingest, maintenance, universe
+from wickline.plans import (
+    aggregate,
+    chain,
+    chain_sql,
+    generate,
+    generate_sql,
+    ingest,
+    ingest_sql,
+    maintenance,
+    universe,
+)
 from wickline.schemas import AGGREGATES, EVENT_QUEUE, EVENTS, EXTRACTION_REJECTS, FETCH_PAGES, PAGE_REJECTS, WRITE_TIME
 from wickline.sources.queue import subscribe
 from wickline.sources.tables import Table, Warehouse
@@ -60,6 +71,38 @@ def test_a_snapshot_finds_a_ratio_that_landed_before_an_earlier_run(work):
     assert values(work.read(BYBIT_OPEN_INTEREST.table), "buy_ratio", "sell_ratio") == [("", ""), ("0.6", "0.4")]
 
 
+def test_any_split_of_the_pages_over_runs_gives_the_same_raw_tables(spark, hostile_dir, work):
+    statements = {
+        BINANCE_OPEN_INTEREST: ingest_sql.INGEST_BINANCE_OPEN_INTEREST,
+        BYBIT_OPEN_INTEREST: ingest_sql.INGEST_BYBIT_OPEN_INTEREST,
+        BYBIT_FUNDING: ingest_sql.INGEST_BYBIT_FUNDING,
+    }
+    for part in range(3):
+        work.table(FETCH_PAGES).append(Warehouse(spark, hostile_dir).read(FETCH_PAGES).where(f"page_id % 3 = {part}"))
+        load(work, *statements)
+    for feed, statement in statements.items():
+        assert_same_rows(work.read(feed.table), run_sql(hostile_dir, statement))
+
+
+@pytest.mark.parametrize("merging", [False, True])
+def test_files_that_a_run_has_finished_are_not_opened_again(work, merging):
+    def run():
+        if merging:
+            ingest.merge_new_pages(BYBIT_FUNDING, work.table(FETCH_PAGES), work.table(BYBIT_FUNDING.table))
+        else:
+            load(work, BYBIT_FUNDING)
+
+    add(work, FETCH_PAGES, funding_page(1, "first"))
+    run()
+    for file in Path(work.table(FETCH_PAGES).path).rglob("*.parquet"):
+        file.write_bytes(b"made unreadable by the test")
+        os.utime(file, (1, 1))
+    run()
+    add(work, FETCH_PAGES, funding_page(2, "second", symbol="XYZUSDT"))
+    run()
+    assert values(work.read(BYBIT_FUNDING.table), "rate") == [("first",), ("second",)]
+
+
 def test_merging_pages_is_independent_of_order_and_repeats(work):
     pages = [funding_page(1, "9"), funding_page(2, "1", symbol="abcUSDT"), funding_page(3, "5", fetched=0)]
     for name, order in {"forward": pages, "backward": pages[::-1] + pages[:1]}.items():
@@ -177,6 +220,18 @@ def test_rebuilt_events_aggregate_to_the_rebuilt_wide_rows(spark, hostile_dir, w
     expected = run_sql(hostile_dir, chain_sql.REBUILD_AGGREGATES_FROM_RAW)
     assert_same_rows(aggregate.current_aggregates(spark, work.root).drop(WRITE_TIME), expected)
     assert_same_rows(wide_rows(work.read(EVENTS)).drop(WRITE_TIME), expected)
+    assert work.read(EVENTS).count() == 2 * run_sql(hostile_dir, chain_sql.COLLECT_PUBLISHED_EVENTS).num_rows
+
+
+def test_the_hourly_run_takes_each_kind_from_one_symbol_in_bounded_batches(work):
+    first = candle("ABCUSDC", 1, volume="100", taker_buy_base_asset_volume="10", open="9", close="1")
+    second = candle("ABCUSDT", 1, volume="80", taker_buy_base_asset_volume="70", open="2", close="3")
+    add(work, BINANCE_KLINE.table, first, second)
+    add(work, FETCH_PAGES)
+    chain.run_hourly_cycle(work.table(FETCH_PAGES), work, T0 + HOUR, max_in_flight=4)
+    columns = ("volume_base", "volume_base_buy_taker", "volume_base_sell_taker", "price_open", "price_close")
+    assert values(work.read(AGGREGATES), *columns) == [(80, 70, 10, 2, 3)]
+    assert values(work.spark.read.parquet(work.table(EVENTS).path).groupBy("batch").count(), "count") == [(2,), (4,)]
 
 
 def test_the_whole_chain_resumes_after_a_stop_in_each_stage(spark, hostile_dir, stop_before_commit):
@@ -205,16 +260,21 @@ def test_compacting_twice_changes_nothing(spark, hostile_dir, work):
     assert_same_rows(maintenance.latest_events_per_kind(spark, work.root), events)
 
 
-@pytest.mark.parametrize("max_flooded", [1, 1000])
-def test_flooded_hours_have_the_same_version_history(spark, hostile_dir, max_flooded):
-    sliced = maintenance.event_version_history(spark, hostile_dir, many_versions=20, max_flooded=max_flooded)
-    assert_same_rows(sliced, maintenance.event_version_history(spark, hostile_dir))
+def test_a_version_history_skips_repeats_and_crosses_slices(spark, work):
+    versions = [(0, 1.0), (1, 1.0), (HOUR, None), (2 * HOUR, 2.0), (2 * HOUR, 3.0), (9 * HOUR, 3.0), (50 * HOUR, 1.0)]
+    add(work, EVENTS, *(event(T0, written, price_open=value) for written, value in versions))
+    history = maintenance.event_version_history(spark, work.root)
+    assert values(history, "version_number", "measure_value", "valid_from", "valid_to") == [
+        (1, 1.0, 0, 2 * HOUR),
+        (2, 3.0, 2 * HOUR, 50 * HOUR),
+        (3, 1.0, 50 * HOUR, None),
+    ]
 
 
 def test_an_export_is_ordered_in_daily_folders_and_replaces_the_last(spark, hostile_dir, tmp_path):
     events, target = Warehouse(spark, hostile_dir).table(EVENTS), str(tmp_path / "export")
     span = TimeRange(T0 + HOUR, T0 + 48 * HOUR)
-    maintenance.export_events(events, target, TimeRange(0, T0))
+    handed_over = maintenance.export_events(events, target, TimeRange(0, T0))
     folder = Path(maintenance.export_events(events, target, span))
 
     assert sorted(day.name for day in folder.glob("utc_date=*")) == ["utc_date=2024-03-01", "utc_date=2024-03-03"]
@@ -222,7 +282,7 @@ def test_an_export_is_ordered_in_daily_folders_and_replaces_the_last(spark, host
         rows = pq.ParquetFile(file).read()
         order = list(zip(rows["event_timestamp"].to_pylist(), rows["market"].to_pylist(), strict=True))
         assert (rows.column_names, order) == (EVENTS.columns, sorted(order))
-    assert_same_rows(Table(spark, maintenance.EVENT_EXPORT, target).read(), events.read(span))
+    assert_same_rows(spark.read.parquet(handed_over).drop("utc_date"), events.read(span))
 
 
 def test_daily_candles_replace_the_whole_days_that_a_rerun_covers(spark, work):

@@ -41,5 +41,5 @@ def test_reports_are_printed_or_written(spark, hostile_dir, tmp_path, capsys):
     assert "hot-usd" in capsys.readouterr().out
     statements = {"market_universe": universe_sql.MARKET_UNIVERSE, "page_rejects": ingest_sql.PAGE_REJECTS}
     for name, statement in statements.items():
-        main(["report", name, "--warehouse", hostile_dir, "--output", str(tmp_path / name)])
-        assert_same_rows(spark.read.parquet(str(tmp_path / name)).drop("batch"), run_sql(hostile_dir, statement))
+        main(["report", name, "--warehouse", hostile_dir, "--output", str(tmp_path / "out")])
+        assert_same_rows(spark.read.parquet(str(tmp_path / "out/current")), run_sql(hostile_dir, statement))

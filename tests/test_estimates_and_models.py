@@ -12,9 +12,11 @@ from wickline.analytics.bars import read_bars
 from wickline.analytics.single_market import return_quantiles
 from wickline.models import anomalies, factors, taker_share, volume
 from wickline.models.linear import LinearModel
+from wickline.operators import spectral
 from wickline.operators.fragments_sql import BARS, CURRENT_AGGREGATES, RETURNS
 from wickline.plans import profiling, profiling_sql
 from wickline.schemas import AGGREGATES, EVENT_MEASURES, EVENTS
+from wickline.session import session_settings
 
 TRAIN_UNTIL = T0 - 24 * HOUR
 KEY = ["exchange", "market", "agg_timestamp"]
@@ -99,12 +101,16 @@ def test_factor_loadings_equal_a_dense_decomposition(spark, data_dir):
     assert_leading_singular_vector(factors.return_factor_loadings(spark, data_dir), data_dir)
 
 
-def test_factor_loadings_without_any_broadcast(spark, tmp_path):
-    random = np.random.default_rng(0)
-    common = random.normal(0, 0.01, 40)
-    returns = {f"m{n}": sign * common + random.normal(0, 0.001, 40) for n, sign in enumerate([1, 1, -1, 2])}
-    data_dir = write_closes(tmp_path, returns)
-    assert_leading_singular_vector(factors.return_factor_loadings(spark, data_dir, max_broadcast_columns=3), data_dir)
+def test_two_close_leading_values_are_told_apart_across_restarts_without_any_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(spectral, "_MAX_BASIS", 8)
+    monkeypatch.setattr(spectral, "_MAX_PASSES", 20)
+    left, _, right = np.linalg.svd(np.random.default_rng(0).normal(size=(40, 30)), full_matrices=False)
+    matrix = left * [1, 0.999, *np.linspace(0.4, 0.1, 28)] @ right
+    entries = [(line, column, float(value)) for (line, column), value in np.ndenumerate(matrix)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        vector, value = spectral.leading_singular_vector(spark.createDataFrame(entries, "line int, column int, value double"))
+    assert value == pytest.approx(1)
+    assert [weight for _, weight in values(vector)] == pytest.approx(right[0] * np.sign(right[0].sum()), abs=1e-7)
 
 
 def test_segments_are_tight_and_numbered_by_volume(spark, data_dir):

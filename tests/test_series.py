@@ -12,7 +12,7 @@ from wickline.functions.clock import TimeRange
 from wickline.operators.intervals import cover_gaps, covered_length, spans_around, split_intervals, tile_intervals
 from wickline.operators.series import Series, carried_forward, following, previous, running_sum, value_at
 
-SLICE_SIZES = [1, 7, None]
+SLICE_SIZES = [1, 7, 10**15]
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +74,7 @@ def test_runs_are_joined_across_slices(rows, points, slice_size, step):
     assert values(found) == expected
 
 
-@pytest.mark.parametrize(("slice_size", "decay"), [(1, 0.5), (168, 0.94), (None, 0.94)])
+@pytest.mark.parametrize(("slice_size", "decay"), [(1, 0.5), (168, 0.94), (10**15, 0.94)])
 def test_exponential_mean_equals_the_recurrence_on_a_long_series(spark, slice_size, decay):
     random = Random(5)
     inputs = [0.0, 0.0, 3.0] + [0.0] * 600 + [random.random() ** 8 for _ in range(20_000 if decay > 0.9 else 1500)]

@@ -1,11 +1,16 @@
 """The streaming jobs between batches and across restarts. The messages are made up for the tests."""
 
+import os
+from functools import partial
+from pathlib import Path
+
 import pytest
 
 from tests.helpers import HOUR, MINUTE, T0, assert_same_rows, run_sql, values
 from tests.rows import add, candle, page, price
 from wickline import schemas
-from wickline.plans import ingest_sql
+from wickline.operators.wide import wide_rows
+from wickline.plans import ingest_sql, repairs
 from wickline.schemas import AGGREGATES, EVENT_QUEUE, EVENTS, FETCH_PAGES, RAW_BINANCE_KLINE, REJECTED_DELIVERIES
 from wickline.sources.replay import replay
 from wickline.sources.tables import Warehouse
@@ -13,7 +18,7 @@ from wickline.streaming import alerts, collector, drained_sql, hourly, landing
 
 
 def start_closed_hours(deliveries, target):
-    return hourly.start_closed_hours(deliveries, target, disorder="0 seconds")
+    return hourly.start_closed_hours(deliveries, target, disorder_ms=0)
 
 
 def deliver(work, start, *rows, source=EVENT_QUEUE):
@@ -34,7 +39,7 @@ RESTARTS = [
         drained_sql.STREAM_HOURLY_AGGREGATES,
     ),
     (start_closed_hours, EVENT_QUEUE, *[hourly.CLOSED_HOURS] * 2, drained_sql.STREAM_CLOSED_HOURS),
-    (alerts.start_silence_alerts, EVENT_QUEUE, alerts.LAST_PRICES, alerts.SILENCES, drained_sql.STREAM_SILENT_MARKETS),
+    (alerts.start_silence_alerts, EVENT_QUEUE, alerts.PRICE_TIMES, alerts.SILENCES, drained_sql.STREAM_SILENT_MARKETS),
     (alerts.start_divergence_alerts, EVENT_QUEUE, *[alerts.DIVERGENCES] * 2, drained_sql.STREAM_PRICE_DIVERGENCE),
     (
         landing.start_page_loader,
@@ -71,7 +76,7 @@ def test_a_stream_stopped_within_a_batch_resumes_to_the_same_result(spark, hosti
 
 def test_a_resident_collector_picks_up_new_messages_and_keeps_bad_ones_aside(work):
     add(work, EVENT_QUEUE, price(1))
-    query = collector.start_collector(work.table(EVENT_QUEUE).read_stream(), work, resident=True)
+    query = collector.start_collector(work.table(EVENT_QUEUE).read_stream(), work, write_interval="1 second")
     try:
         query.processAllAvailable()
         add(work, EVENT_QUEUE, price(2), price(3, close="n/a"))
@@ -115,9 +120,72 @@ def test_a_silence_alert_opens_while_silent_and_closes_on_the_next_price(work):
     assert silences() == []
     deliver(work, alerts.start_silence_alerts, price(T0 + 91 * MINUTE, market="busy-usd"))
     deliver(work, alerts.start_silence_alerts, price(T0 - 9 * HOUR))
-    assert silences() == [(T0, None, 91 * MINUTE)]
+    assert silences() == [(T0 - 9 * HOUR, T0, 9 * HOUR), (T0, None, 91 * MINUTE)]
     deliver(work, alerts.start_silence_alerts, price(T0 + 2 * HOUR))
-    assert silences() == [(T0, T0 + 2 * HOUR, 2 * HOUR)]
+    assert silences()[1:] == [(T0, T0 + 2 * HOUR, 2 * HOUR)]
+    deliver(work, alerts.start_silence_alerts, price(T0 + HOUR), price(T0 - 2 * HOUR))
+    assert silences() == [(T0 - 9 * HOUR, T0 - 2 * HOUR, 7 * HOUR), (T0 - 2 * HOUR, T0, 2 * HOUR)]
+
+
+def test_silence_alerts_do_not_depend_on_the_order_of_delivery(spark, hostile_dir, work):
+    shuffled = Warehouse(spark, hostile_dir).table(EVENT_QUEUE).read_stream(max_files=1)
+    alerts.start_silence_alerts(shuffled, work).awaitTermination()
+    assert_same_rows(work.read(alerts.SILENCES), run_sql(hostile_dir, drained_sql.STREAM_SILENT_MARKETS))
+
+
+def test_every_shuffled_delivery_counts_towards_its_hour_or_is_set_aside(spark, hostile_dir, work):
+    queue = Warehouse(spark, hostile_dir).table(EVENT_QUEUE)
+    start_closed_hours(queue.read_stream(max_files=1), work).awaitTermination()
+    counted, aside = work.read(hourly.ON_TIME_EVENTS), work.read(hourly.CLOSED_HOURS_REJECTS)
+    assert counted.count() + aside.count() == queue.read().count()
+    assert ("overtaken",) in values(aside, "reason")
+    closed = counted.where(f"event_timestamp <= {T0 + 48 * HOUR}")
+    assert_same_rows(work.read(hourly.CLOSED_HOURS), wide_rows(closed).drop(schemas.WRITE_TIME))
+
+
+def test_a_restored_file_is_collected_however_old_it_is(work):
+    queue = work.table(EVENT_QUEUE)
+    deliver(work, collector.start_collector, price(1))
+    collected = set(Path(queue.path).rglob("*.parquet"))
+    add(work, EVENT_QUEUE, price(2))
+    for restored in set(Path(queue.path).rglob("*.parquet")) - collected:
+        os.utime(restored, (1, 1))
+    collector.start_collector(queue.read_stream(), work).awaitTermination()
+    assert values(work.read(EVENTS), "updated_timestamp") == [(1,), (2,)]
+
+
+def test_unknown_fields_are_neither_data_nor_errors(work):
+    bodies = ['{"oi":{"oi_open":1},"non_finite":{"price_close":5}}', '{"non_finite":{"a":1,"a":2},"nan_measures":7}']
+    deliver(work, collector.start_collector, *({"publish_timestamp": 1, "body": body} for body in bodies))
+    assert values(work.read(EVENTS), "event", "oi_open", "price_close") == [("oi", 1.0, None), ("price", None, None)]
+
+
+@pytest.mark.parametrize("start", [hourly.start_live_aggregates, start_closed_hours], ids=lambda start: start.__name__)
+def test_hourly_jobs_read_each_delivery_once(work, start):
+    add(work, EVENT_QUEUE, price(T0), price(T0, close="n/a"))
+    query = start(work.table(EVENT_QUEUE).read_stream(), work)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2
+
+
+@pytest.mark.parametrize("stopped", [repairs.REPAIRED_QUEUE, EVENTS, REJECTED_DELIVERIES], ids=lambda spec: spec.name)
+def test_a_repaired_message_is_collected_once_across_a_stop_and_only_then_released(work, stop_before_commit, stopped):
+    good, broken, hopeless = price(1), price(2, close="n/a"), price(3, close="n/a")
+    deliver(work, collector.start_collector, good, broken, broken, hopeless)
+    attempts = [(broken, 0, "no"), (broken, 1, 5.0), (broken, 1, 6.0), (good, 0, 7.0), (hopeless, 0, "no"), (price(4), 0, 8.0)]
+    handed_in = [
+        message | {"repair_id": number, "submitted_timestamp": submitted, "body": price(0, close)["body"]}
+        for number, (message, submitted, close) in enumerate(attempts)
+    ]
+    add(work, schemas.MESSAGE_REPAIRS, *reversed(handed_in))
+    run = partial(repairs.replay_repairs, work.read(schemas.MESSAGE_REPAIRS), work, write_interval="100 milliseconds")
+
+    with stop_before_commit(f"{stopped.name}.parquet"):
+        run()
+    assert values(work.read(REJECTED_DELIVERIES), "publish_timestamp") == [(2,), (2,), (3,)]
+    run()
+    assert values(work.read(EVENTS), "updated_timestamp", "price_close") == [(1, 1.0), (2, 5.0)]
+    assert values(work.read(REJECTED_DELIVERIES), "publish_timestamp") == [(3,)]
 
 
 def test_a_correction_withdraws_a_divergence_and_an_old_message_does_not(work):

@@ -1,13 +1,18 @@
 """Tables, the queue and replay: what a write leaves behind, and what a read then sees."""
 
+from functools import partial
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import HOUR, T0, arrow_table, values, write_table
-from wickline.functions.clock import TimeRange
+from wickline.functions.clock import ALL_TIME, TimeRange
 from wickline.schemas import EVENT_QUEUE, LONG, TEXT, TableSpec, fields
+from wickline.session import run_together
+from wickline.sources import tables
+from wickline.sources.folders import Folder
 from wickline.sources.queue import kafka_deliveries, publish, subscribe
 from wickline.sources.replay import replay
 from wickline.sources.tables import Warehouse, keep_or_delete
@@ -25,8 +30,8 @@ def notes(spark):
 
 
 def batches_of(stream, work):
-    batches = []
-    query = start_stream(stream, lambda batch, _: batches.append(values(batch)), work.checkpoint("test"), False)
+    batches, stream = [], stream.drop("nan_measures")
+    query = start_stream(stream, lambda batch, _: batches.append(values(batch)), work.checkpoint("test"), None)
     query.awaitTermination()
     return batches
 
@@ -55,6 +60,33 @@ def test_upserts_replace_and_delete_only_their_keys(work, notes):
     assert [Path(path).is_dir() for path in table.obsolete_paths()] == [True] * 4
 
 
+def test_many_small_writes_are_folded_and_read_as_before(work, notes, monkeypatch):
+    monkeypatch.setattr(tables, "_FOLD_WIDTH", 3)
+    table, rng, expected = work.table(NOTES), Random(1), []
+    for number in range(22):
+        row, action = (rng.choice("ab"), T0 + number // 12 * HOUR, str(number)), rng.choice(["append", "keep", "delete"])
+        if action == "append":
+            table.append(notes(row), f"run_{number}")
+        else:
+            table.upsert(notes(row).select("*", keep_or_delete(F.lit(action == "keep"))), f"run_{number}")
+            expected = [old for old in expected if old[:2] != row[:2]]
+        expected += [row] * (action != "delete")
+    table.append(notes(("c", T0, "a repeated run")), "run_0")
+
+    monkeypatch.delattr(Folder, "names")
+    table.append(notes())
+    assert values(table.read()) == sorted(expected)
+    folders = [{Path(file).parents[1] for file in table.read(span).inputFiles()} for span in (ALL_TIME, TimeRange(0, 1))]
+    assert list(map(len, folders)) == [4, 1]
+
+
+def test_jobs_can_append_to_one_table_at_once(work, notes, monkeypatch):
+    monkeypatch.setattr(tables, "_FOLD_WIDTH", 3)
+    table, rows = work.table(NOTES), [("a", T0 + number, "") for number in range(8)]
+    run_together(work.spark, *(partial(table.append, notes(row)) for row in rows))
+    assert values(table.read()) == values(work.spark.read.parquet(table.path), *NOTES.columns) == rows
+
+
 def test_a_stopped_write_shows_nothing_and_can_be_repeated(work, notes, stop_before_commit):
     table = work.store(NOTES, notes(("a", T0, "stored")))
     with stop_before_commit("notes.parquet"):
@@ -134,9 +166,19 @@ def test_replay_reads_a_backlog_of_small_files_in_place(spark, work, tmp_path):
     assert not list(Path(work.root).glob("*.parquet"))
 
 
+def test_replay_cuts_only_the_files_that_are_too_large(spark, work):
+    backlog = work.table(EVENT_QUEUE)
+    for start, end in [(0, 500), (500, 510), (510, 520), (520, 530)]:
+        publish(spark.range(start, end, 1, 1).selectExpr("id AS message_id", "id AS publish_timestamp", "'' AS body"), backlog)
+    batches = batches_of(replay(backlog, work, max_rows=160), work)
+    assert sorted(row[0] for batch in batches for row in batch) == list(range(530))
+    assert max(map(len, batches)) <= 160
+    assert spark.read.parquet(f"{work.root}/event_queue_segments.parquet").count() == 500
+
+
 def test_kafka_records_become_deliveries(spark):
     records = spark.sql("""
         SELECT partition, offset, timestamp_millis(5) AS timestamp, CAST(value AS BINARY) AS value
         FROM VALUES (0, 7L, '{}'), (1, 7L, NULL) AS records(partition, offset, value)
     """)
-    assert values(kafka_deliveries(records)) == [(7, 5, "{}"), (2**47 + 7, 5, "")]
+    assert values(kafka_deliveries(records).drop("nan_measures")) == [(7, 5, "{}"), (2**47 + 7, 5, "")]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -10,13 +9,15 @@ from collections.abc import Callable, Sequence
 from wickline import schemas
 from wickline.feeds import FEEDS, Feed
 from wickline.functions.clock import ALL_TIME, TimeRange, millis_or_now, to_millis
-from wickline.plans import aggregate, chain, generate, ingest, maintenance, universe
+from wickline.plans import aggregate, chain, generate, ingest, maintenance, repairs, universe
 from wickline.reports import REPORTS
 from wickline.schemas import AGGREGATES, EVENT_QUEUE, EVENTS, FETCH_PAGES, TableSpec
 from wickline.session import build_session
 from wickline.sources.queue import MAX_IN_FLIGHT, subscribe
-from wickline.sources.tables import Warehouse, stored
+from wickline.sources.snapshots import write_snapshot
+from wickline.sources.tables import Warehouse
 from wickline.streaming import alerts, collector, hourly, landing
+from wickline.streaming.runner import WRITE_INTERVAL
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 
@@ -41,7 +42,6 @@ _COMPACTABLE = {
         schemas.PAGE_REJECTS,
         schemas.EXTRACTION_REJECTS,
         schemas.REJECTED_DELIVERIES,
-        collector.DELIVERY_LOG,
         collector.DELIVERY_STATS,
         hourly.CLOSED_HOURS,
         alerts.SILENCES,
@@ -60,10 +60,12 @@ _OPTIONS = {
     "--end": {"type": to_millis, "help": "last time of the range, included"},
     "--sink": {"choices": ["table", "queue"], "default": "table", "help": "where the events go"},
     "--upsert": {"action": "store_true", "help": "replace stored rows instead of appending new versions"},
-    "--resident": {"action": "store_true", "help": "keep running and write every 3 seconds, instead of draining"},
+    "--resident": {"action": "store_true", "help": "keep running instead of draining"},
+    "--write-interval": {"default": WRITE_INTERVAL, "help": f"time between writes; default: {WRITE_INTERVAL}"},
+    "--disorder-ms": {"type": int, "default": hourly.DISORDER_MS, "help": "how long closed-hours waits for stragglers"},
     "--max-in-flight": {"type": int, "default": MAX_IN_FLIGHT, "help": "queue messages per micro-batch"},
     "--max-files": {"type": int, "default": 1000, "help": "files per micro-batch, for sources other than the queue"},
-    "--output": {"help": "write the result to this table instead of printing its first rows"},
+    "--output": {"help": "write the result to OUTPUT/current instead of printing its first rows"},
     "job": {"choices": list(_STREAMING_JOBS)},
     "report": {"choices": list(REPORTS), "metavar": "report", "help": ", ".join(REPORTS)},
     "name": {"choices": list(_COMPACTABLE), "metavar": "name", "help": ", ".join(_COMPACTABLE)},
@@ -98,9 +100,9 @@ def _ingest(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _merge(warehouse: Warehouse, args: Namespace) -> None:
-    """Upsert the landed pages into raw tables that keep one row per symbol and time."""
+    """Upsert the newly landed pages into raw tables that keep one row per symbol and time."""
     for feed in _feeds(args):
-        ingest.merge_pages(feed, warehouse.read(FETCH_PAGES), warehouse.table(feed.table))
+        ingest.merge_new_pages(feed, warehouse.table(FETCH_PAGES), warehouse.table(feed.table))
 
 
 def _generate(warehouse: Warehouse, args: Namespace) -> None:
@@ -138,14 +140,14 @@ def _rebuild(warehouse: Warehouse, args: Namespace) -> None:
 
 def _hourly(warehouse: Warehouse, args: Namespace) -> None:
     """Run every stage from landed pages to wide rows over the two-hour look-back."""
-    chain.run_hourly_cycle(warehouse.table(FETCH_PAGES), warehouse, millis_or_now(args.run_time))
+    chain.run_hourly_cycle(warehouse.table(FETCH_PAGES), warehouse, millis_or_now(args.run_time), args.max_in_flight)
 
 
 def _run_all(warehouse: Warehouse, args: Namespace) -> None:
     """Run every stage from landed pages to wide rows over the whole history."""
     run_time = millis_or_now(args.run_time)
     print(f"After a stop, resume with --run-time {run_time}", flush=True)
-    chain.run_all_stages(warehouse.table(FETCH_PAGES), warehouse, run_time)
+    chain.run_all_stages(warehouse.table(FETCH_PAGES), warehouse, run_time, args.max_in_flight)
 
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
@@ -153,7 +155,13 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
     start, source = _STREAMING_JOBS[args.job]
     table = warehouse.table(source)
     rows = subscribe(table, args.max_in_flight) if source is EVENT_QUEUE else table.read_stream(args.max_files)
-    start(rows, warehouse, args.resident).awaitTermination()
+    options = {"disorder_ms": args.disorder_ms} if start is hourly.start_closed_hours else {}
+    start(rows, warehouse, args.write_interval if args.resident else None, **options).awaitTermination()
+
+
+def _repair(warehouse: Warehouse, args: Namespace) -> None:
+    """Collect the quarantined messages for which a usable body has been handed in, and release them."""
+    repairs.replay_repairs(warehouse.read(schemas.MESSAGE_REPAIRS), warehouse, args.max_in_flight, args.write_interval)
 
 
 def _export(warehouse: Warehouse, args: Namespace) -> None:
@@ -170,14 +178,11 @@ def _compact(warehouse: Warehouse, args: Namespace) -> None:
 
 def _report(warehouse: Warehouse, args: Namespace) -> None:
     """Run a report, an analysis or a model over the tables in the warehouse folder."""
-    report = REPORTS[args.report]
+    rows = REPORTS[args.report](warehouse.spark, warehouse.root)
     if args.output is None:
-        report(warehouse.spark, warehouse.root).show(truncate=False)
-    elif "target" in inspect.signature(report).parameters:
-        report(warehouse.spark, warehouse.root, target=args.output)
+        rows.show(truncate=False)
     else:
-        rows = report(warehouse.spark, warehouse.root)
-        stored(rows, TableSpec(args.report, rows.schema), args.output)
+        print(write_snapshot(rows, TableSpec(args.report, rows.schema), args.output))
 
 
 def _feeds(args: Namespace) -> list[Feed]:
@@ -203,12 +208,13 @@ def _parser() -> ArgumentParser:
     add("ingest", _ingest, "--feeds", "--symbols")
     add("merge", _merge, "--feeds")
     add("generate", _generate, "--feeds", "--sink", "--run-time", "--start", "--end")
-    add("stream", _stream, "job", "--resident", "--max-in-flight", "--max-files")
+    add("stream", _stream, "job", "--resident", "--write-interval", "--max-in-flight", "--max-files", "--disorder-ms")
+    add("repair", _repair, "--max-in-flight", "--write-interval")
     add("aggregate", _aggregate, "--upsert", "--run-time", "--start", "--end")
     add("catch-up", _catch_up)
     add("rebuild", _rebuild, "--run-time")
-    add("hourly", _hourly, "--run-time")
-    add("run-all", _run_all, "--run-time")
+    add("hourly", _hourly, "--run-time", "--max-in-flight")
+    add("run-all", _run_all, "--run-time", "--max-in-flight")
     add("export", _export, "folder", "--start", "--end")
     add("compact", _compact, "name")
     add("report", _report, "report", "--output")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wickline.analytics.bars import MARKET, MIN_RETURNS, read_bars, read_returns, with_returns
 from wickline.functions.numbers import positive
-from wickline.operators.spectral import MAX_BROADCAST_COLUMNS, leading_singular_vector
+from wickline.operators.spectral import leading_singular_vector
 from wickline.session import cached, cut_lineage
 
 SEGMENTS = 3
@@ -19,9 +19,7 @@ _GOOD_RESIDUAL_SHARE = 0.5
 _MAX_STARTS = 8
 
 
-def return_factor_loadings(
-    spark: SparkSession, data_dir: str, max_broadcast_columns: int = MAX_BROADCAST_COLUMNS
-) -> DataFrame:
+def return_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's loading on the leading common factor of all hourly returns, and the share that the factor explains.
 
     The factor is the leading singular vector of the hours-by-markets matrix of returns, uncentred, with 0 for a missing
@@ -38,7 +36,7 @@ def return_factor_loadings(
         entries = returns.join(markets, list(MARKET)).select(
             F.col("agg_timestamp").alias("line"), "column", (log_return / F.col("length")).alias("value")
         )
-        loadings, explained = leading_singular_vector(entries, max_broadcast_columns)
+        loadings, explained = leading_singular_vector(entries)
     share = F.try_divide(F.lit(explained), F.lit(markets.count()))
     return markets.join(loadings, "column").select(
         *MARKET, "return_count", F.col("weight").alias("loading"), share.alias("explained_share")

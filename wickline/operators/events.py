@@ -15,12 +15,15 @@ from wickline.feeds import FEEDS, Feed
 from wickline.functions.clock import floor_hour
 from wickline.functions.numbers import parse_number
 from wickline.functions.symbols import MARKET_QUOTE, market_name
-from wickline.operators.versions import current_raw, stamped
+from wickline.operators.frames import join_summary
+from wickline.operators.versions import current_raw
 from wickline.schemas import EVENT_HEADER, EVENT_MEASURES, MEASURE_TYPES, MEASURES, TEXT, WRITE_TIME
 
 SOURCE_KEY = ("symbol", "source_timestamp")
 EVENT_IDENTITY = ("event", "event_timestamp", "exchange", "market", *SOURCE_KEY)
 
+_HOUR_OF_MARKET = ("event_timestamp", "exchange", "base")
+
 RAW_EVENTS = tuple(event for event in EVENT_MEASURES if any(event in feed.events for feed in FEEDS))
 RAW_MEASURES = tuple(name for event in RAW_EVENTS for name in EVENT_MEASURES[event])
 
@@ -83,15 +86,18 @@ def on_the_hour(readings: DataFrame) -> DataFrame:
     return readings.withColumn("event_timestamp", floor_hour("event_timestamp"))
 
 
-def sparse_events(readings: DataFrame, wanted: Mapping[str, str] = GIVES_EVENT) -> DataFrame:
-    """One event row per reading and kind whose ``wanted`` SQL condition holds, with the key of its raw row."""
+def sparse_events(readings: DataFrame, wanted: Mapping[str, str] = GIVES_EVENT, stamp: str = WRITE_TIME) -> DataFrame:
+    """One event row per reading and kind whose ``wanted`` SQL condition holds, with the key of its raw row.
+
+    ``stamp`` is the SQL for its write time.
+    """
     kinds = ", ".join(f"IF({condition}, '{event}', NULL)" for event, condition in wanted.items())
     own = {name: f"IF(event = '{event}', {name}, NULL)" for event in wanted for name in EVENT_MEASURES[event]}
     return (
         _with_market(readings)
         .withColumn("event", F.expr(f"explode(array({kinds}))"))
         .where("event IS NOT NULL")
-        .selectExpr("event", *EVENT_HEADER, *_measures(own), WRITE_TIME, *SOURCE_KEY)
+        .selectExpr("event", *EVENT_HEADER, *_measures(own), f"{stamp} AS {WRITE_TIME}", *SOURCE_KEY)
     )
 
 
@@ -104,20 +110,16 @@ def prevailing_readings(readings: DataFrame) -> DataFrame:
     """Merge the readings of each hour, exchange and market that give any event into one.
 
     Events of one kind meet where symbols share a base or snapshots share an hour. The latest raw time prevails, then
-    the greatest symbol. ``contested_<event>`` tells whether there was more than one.
+    the greatest symbol.
     """
     aggregates = []
     for event, is_given in GIVES_EVENT.items():
         candidate = f"struct(source_timestamp, symbol, {', '.join(EVENT_MEASURES[event])})"
         aggregates.append(F.expr(f"max(IF({is_given}, {candidate}, NULL)) AS best_{event}"))
-        aggregates.append(F.expr(f"count_if({is_given}) > 1 AS contested_{event}"))
-    merged = on_the_hour(readings).groupBy("event_timestamp", "exchange", "base").agg(*aggregates)
+    merged = on_the_hour(readings).groupBy(*_HOUR_OF_MARKET).agg(*aggregates)
     return merged.where(" OR ".join(f"best_{event} IS NOT NULL" for event in RAW_EVENTS)).selectExpr(
-        "event_timestamp",
-        "exchange",
-        "base",
+        *_HOUR_OF_MARKET,
         *_measures({name: f"best_{event}.{name}" for event in RAW_EVENTS for name in EVENT_MEASURES[event]}),
-        *(f"contested_{event}" for event in RAW_EVENTS),
     )
 
 
@@ -127,14 +129,18 @@ def prevailing_wide_rows(prevailing: DataFrame) -> DataFrame:
     return wide.withColumnRenamed("event_timestamp", "agg_timestamp")
 
 
-def ranked_events(readings: DataFrame, prevailing: DataFrame, write_time: int) -> DataFrame:
-    """Every event of ``readings``, plus a version one millisecond later of each event that prevailed over others.
+def ranked_events(readings: DataFrame, write_time: int) -> DataFrame:
+    """Every event of ``readings`` once, on the hour. Those that do not prevail are stamped a millisecond earlier.
 
-    Stored events name neither symbol nor raw time, so only a later write time can tell their readers which one won.
+    Stored events name neither symbol nor raw time, so only the write time can tell their readers which one won.
     """
-    sourceless = prevailing.selectExpr("*", *(f"NULL AS {name}" for name in SOURCE_KEY))
-    winners = sparse_events(stamped(sourceless, write_time + 1), {event: f"contested_{event}" for event in RAW_EVENTS})
-    return sparse_events(stamped(on_the_hour(readings), write_time)).unionByName(winners)
+    readings, source = on_the_hour(readings), "struct(source_timestamp, symbol)"
+    winners = readings.groupBy(*_HOUR_OF_MARKET).agg(
+        *(F.expr(f"max(IF({is_given}, {source}, NULL)) AS winner_{event}") for event, is_given in GIVES_EVENT.items())
+    )
+    winner = " ".join(f"WHEN '{event}' THEN winner_{event}" for event in RAW_EVENTS)
+    stamp = f"{write_time:d}L - IF({source} = CASE event {winner} END, 0, 1)"
+    return sparse_events(join_summary(readings, winners, _HOUR_OF_MARKET), stamp=stamp)
 
 
 def _with_market(readings: DataFrame) -> DataFrame:

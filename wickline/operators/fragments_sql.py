@@ -117,7 +117,8 @@ def json_fits(document: str, path: str, kind: str) -> str:
     return f"coalesce(json_type({document}, '$.{path}'), 'NULL') IN ('NULL', {_JSON_TYPES[kind]})"
 
 
-def _deliveries() -> str:
+def deliveries(queue: str) -> str:
+    """The messages of ``queue`` with their events, and with a ``reason`` if they are not decodable."""
     text_fields = ("exchange", "market", "base", "quot")
     checks = [json_fits("doc", name, "text") for name in text_fields]
     checks += [json_fits("doc", name, "integer") for name in ("event_timestamp", "processed_timestamp")]
@@ -139,12 +140,14 @@ def _deliveries() -> str:
             {", ".join(values)},
             publish_timestamp AS updated_timestamp,
             json_type(doc, '$.price') = 'OBJECT' AS has_price
-        FROM (SELECT *, TRY_CAST(body AS JSON) AS doc FROM event_queue)
+        FROM (SELECT *, TRY_CAST(body AS JSON) AS doc FROM {queue})
     )"""
 
 
-DELIVERIES = _deliveries()
+def collected_events(queue: str) -> str:
+    delivery = "message_id, publish_timestamp, body, reason, has_price"
+    return f"(SELECT * EXCLUDE ({delivery}) FROM {deliveries(queue)} WHERE reason IS NULL)"
 
-COLLECTED_EVENTS = f"""(
-    SELECT * EXCLUDE (message_id, publish_timestamp, body, reason, has_price) FROM {DELIVERIES} WHERE reason IS NULL
-)"""
+
+DELIVERIES = deliveries("event_queue")
+COLLECTED_EVENTS = collected_events("event_queue")

@@ -8,18 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_FEW_FILES = 8
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share the rows of a handful of files, which may not be splittable, among more tasks ahead of costly work."""
-    return rows.hint("rebalance") if len(rows.inputFiles()) < _FEW_FILES else rows
-
-
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to an aggregate by the same keys, such that Spark can split a hot key over many tasks.
 

@@ -1,24 +1,22 @@
 """Events as queue messages, and back.
 
-A body is a JSON object: the event's header, and a payload object named after its kind. JSON has no number for NaN or
-infinity, so such measures travel as text in an extra ``non_finite`` object, which readers that do not know it skip.
+A body is a JSON object: the event's header, and a payload object named after its kind. Infinity is written as a number
+too great for a double. JSON has no way to write NaN, so such measures are named beside the body, in ``nan_measures``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
-from wickline.functions.strict_json import is_object, open_envelope, parse_envelope
+from wickline.functions.strict_json import is_object, open_envelope, parse_envelope, parse_object
 from wickline.operators.frames import evaluate_once
 from wickline.schemas import (
     DOUBLE,
     EVENT_HEADER,
     EVENT_MEASURES,
-    EVENT_QUEUE,
     LONG,
     MEASURE_TYPES,
     MEASURES,
@@ -31,6 +29,7 @@ from wickline.schemas import (
 # Payload fields are named after their measures, but for the count of trades.
 _FIELDS = {name: "count" if name == "trades_count" else name for name in MEASURES}
 _DOUBLES = [name for name in MEASURES if MEASURE_TYPES[name] == DOUBLE]
+_QUOTED_INFINITY = f'("(?:{"|".join(_DOUBLES)})":)"(?<sign>-?)Infinity"'
 
 MESSAGE_SCHEMA = fields(
     **EVENT_HEADER,
@@ -39,7 +38,6 @@ MESSAGE_SCHEMA = fields(
         event: fields(**{_FIELDS[name]: MEASURE_TYPES[name] for name in names})
         for event, names in EVENT_MEASURES.items()
     },
-    non_finite=VariantType(),
 )
 
 
@@ -48,19 +46,19 @@ def encode_events(events: DataFrame, identity: Sequence[str]) -> DataFrame:
 
     The id is a hash of the ``identity`` columns and that time, so a retried task publishes the very same messages.
     """
-    is_non_finite = {name: f"abs({name}) >= double('inf')" for name in _DOUBLES}
-    numbers = {name: f"IF({is_non_finite.get(name, 'false')}, NULL, {name}) AS {_FIELDS[name]}" for name in MEASURES}
+    numbers = {name: f"{f'nanvl({name}, NULL)' if name in _DOUBLES else name} AS {_FIELDS[name]}" for name in MEASURES}
     payloads = [
         F.expr(f"IF(event = '{event}', struct({', '.join(numbers[name] for name in names)}), NULL) AS {event}")
         for event, names in EVENT_MEASURES.items()
     ]
-    texts = ", ".join(f"IF({condition}, string({name}), NULL) AS {name}" for name, condition in is_non_finite.items())
-    non_finite = F.expr(f"IF({' OR '.join(is_non_finite.values())}, struct({texts}), NULL) AS non_finite")
-    body = F.struct(*EVENT_HEADER, F.col(WRITE_TIME).alias("processed_timestamp"), *payloads, non_finite)
+    message = F.struct(*EVENT_HEADER, F.col(WRITE_TIME).alias("processed_timestamp"), *payloads)
+    body = F.regexp_replace(F.to_json(message, {"ignoreNullFields": "true"}), _QUOTED_INFINITY, "$1${sign}1e999")
+    nan_measures = ", ".join(f"IF(isnan({name}), '{name}', '')" for name in _DOUBLES)
     return events.select(
         F.xxhash64(*identity, WRITE_TIME).alias("message_id"),
         F.col(WRITE_TIME).alias("publish_timestamp"),
-        F.to_json(body, {"ignoreNullFields": "true"}).alias("body"),
+        body.alias("body"),
+        F.expr(f"array_remove(array({nan_measures}), '') AS nan_measures"),
     )
 
 
@@ -75,7 +73,9 @@ def decode_deliveries(deliveries: DataFrame) -> DataFrame:
     parsed = envelopes.withColumn("message", F.expr(open_envelope("envelope", "body", MESSAGE_SCHEMA)))
     kinds = " ".join(f"WHEN message.{event} IS NOT NULL THEN '{event}'" for event in reversed(EVENT_MEASURES))
     return parsed.selectExpr(
-        *EVENT_QUEUE.columns,
+        "message_id",
+        "publish_timestamp",
+        "body",
         f"IF(message IS NULL, IF({is_object('body')}, 'wrong_type', 'malformed'), NULL) AS reason",
         f"CASE {kinds} ELSE 'price' END AS event",
         "coalesce(message.event_timestamp, 0) AS event_timestamp",
@@ -86,6 +86,11 @@ def decode_deliveries(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def is_decodable(body: str) -> Column:
+    """Whether :func:`decode_deliveries` would accept the text in the column ``body``."""
+    return F.expr(parse_object(body, MESSAGE_SCHEMA)).isNotNull()
+
+
 def accepted(decoded: DataFrame) -> DataFrame:
     """The rows that have no reason against them."""
     return decoded.where("reason IS NULL").drop("reason", "body")
@@ -100,4 +105,4 @@ def _decoded(event: str, measure: str) -> str:
     number = f"message.{event}.{_FIELDS[measure]}"
     if measure not in _DOUBLES:
         return number
-    return f"coalesce({number}, try_variant_get(message.non_finite, '$.{measure}', 'double'))"
+    return f"IF(array_contains(nan_measures, '{measure}'), double('nan'), {number})"

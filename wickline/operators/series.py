@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -57,6 +57,14 @@ def carried_forward(value: Column | str) -> Scan:
     )
 
 
+def latest_before(value: Column | str) -> Scan:
+    """The latest non-null value strictly before this row, however old."""
+    return replace(
+        carried_forward(value),
+        over=lambda values, window, _: F.last(values, ignorenulls=True).over(window.rowsBetween(*_BEFORE_THIS_ROW)),
+    )
+
+
 def previous(value: Column | str) -> Scan:
     """The value in the row before. It must not be null in any row."""
     return Scan(as_column(value), over=lambda values, window, _: F.lag(values).over(window), summarise=F.max_by)
@@ -76,21 +84,15 @@ def value_at(value: Column | str, window: WindowSpec, offset: int) -> Column:
 class Series:
     """Rows that share ``keys``, ordered by the integer column ``time``, which is unique within a series.
 
-    Keys and time must not be null. ``slice_size`` is in the unit of ``time``; ``None`` is for series that are known
-    to be short, and gives plain windows.
+    Keys and time must not be null. ``slice_size`` is in the unit of ``time``.
     """
 
     keys: tuple[str, ...]
     time: str
-    slice_size: int | None = WEEK_MS
+    slice_size: int = WEEK_MS
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add the result of each scan as a column of its name."""
-        if self.slice_size is None:
-            whole = self._window(order=self.time)
-            results = {name: scan.over(scan.value, whole, _THROUGH_THIS_ROW) for name, scan in scans.items()}
-            return rows.withColumns(results)
-
         within, across = self._window(_SLICE, order=self.time), self._window(order=_SLICE)
         summaries, from_others, results = [], {}, {}
         for name, scan in scans.items():
@@ -110,8 +112,6 @@ class Series:
         Rows near the edge of a slice are copied into the neighbouring slice, and the copies are dropped afterwards.
         """
         time = F.col(self.time)
-        if self.slice_size is None:
-            return compute(rows, self._window(order=self.time))
         seen_from = F.sequence(self._slice_of(time - after), self._slice_of(time + before))
         computed = compute(rows.withColumn(_SLICE, F.explode(seen_from)), self._window(_SLICE, order=self.time))
         return computed.where(F.col(_SLICE) == self._slice_of(time)).drop(_SLICE)
@@ -187,7 +187,7 @@ class Series:
 
     def _slice_of(self, time: Column) -> Column:
         # Were it nullable, a join would push a null check down one side only, and the sides could not share a scan.
-        return F.lit(0) if self.slice_size is None else F.coalesce(floor_div(time, self.slice_size), F.lit(0))
+        return F.coalesce(floor_div(time, self.slice_size), F.lit(0))
 
     def _window(self, *within: str, order: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *within).orderBy(order)

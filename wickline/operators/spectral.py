@@ -1,8 +1,8 @@
 """The leading singular vector of a sparse matrix that is given as ``(line, column, value)`` rows.
 
-The matrix stays distributed, and its Gram matrix, which would pair all columns, is never formed: Spark only multiplies
-by it. A vector of checked size is broadcast, which allows the Lanczos method and its few passes. A longer one stays a
-DataFrame and is found by power iteration.
+The Gram matrix, which would pair all columns, is never formed: Spark only multiplies by it. The Lanczos method needs
+few such passes even where the two leading values are close. Its vectors are the columns of a table with one row per
+matrix column, and only their inner products are collected.
 """
 
 from __future__ import annotations
@@ -10,71 +10,73 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.session import cached, cut_lineage
-
-MAX_BROADCAST_COLUMNS = 200_000
+from wickline.session import cached, scratch_table
 
 _TOLERANCE = 1e-10
 _MAX_PASSES = 1000
-_MAX_BASIS = 40
+#: When the basis has this many vectors, it is cut back to the best few combinations of them.
+_MAX_BASIS, _KEPT_AT_RESTART = 24, 6
 
 
-def leading_singular_vector(
-    entries: DataFrame, max_broadcast_columns: int = MAX_BROADCAST_COLUMNS
-) -> tuple[DataFrame, float]:
+def leading_singular_vector(entries: DataFrame) -> tuple[DataFrame, float]:
     """The right singular vector as ``(column, weight)``, of length 1 with a positive sum, and its value squared."""
     with cached(entries.select("line", "column", "value").repartition("line").sortWithinPartitions("line")) as matrix:
-        columns = matrix.select("column").distinct()
-        known = columns.limit(max_broadcast_columns + 1).toArrow()["column"].to_numpy()
-        if len(known) == 0:
-            return columns.withColumn("weight", F.lit(0.0)), 0.0
-        if len(known) <= max_broadcast_columns:
-            return _lanczos(matrix, np.sort(known))
-        return _power_iteration(matrix, columns)
+        # Uneven, so that it is not at a right angle to a factor on which markets load in opposite directions.
+        start = 1 + F.pmod(F.xxhash64("column"), 1000) / 1000
+        nothing = F.array().cast("array<double>")
+        vectors = matrix.select("column").distinct().withColumns({"weight": start, "basis": nothing, "images": nothing})
+        overlaps = projected = np.empty((0, 0))
+        for _ in range(_MAX_PASSES):
+            vectors = scratch_table(_with_new_direction(matrix, vectors), "lanczos")
+            size = len(overlaps) + 1
+            sums = [f"sum(basis[{at}] * {other})" for other in ("weight", "image", 1) for at in range(size)]
+            new_overlaps, new_projected, totals = np.array(vectors.selectExpr(*sums).first(), float).reshape(3, size)
+            if not new_overlaps[0] > 0 and size == 1:
+                return vectors.select("column", "weight"), 0.0
+            if size > 1:
+                values, mixes = _best_combinations(overlaps, projected)
+                # The new direction is what the best combination so far misses an eigenvector by.
+                if math.sqrt(new_overlaps[-1]) <= _TOLERANCE * values[0]:
+                    best = mixes[0] * math.copysign(1, mixes[0] @ totals[:-1])
+                    return vectors.select("column", _combined("basis", best).alias("weight")), float(values[0])
+
+            overlaps, projected = _bordered(overlaps, new_overlaps), _bordered(projected, new_projected)
+            values, mixes = _best_combinations(overlaps, projected)
+            changes = {"weight": _combined("images", mixes[0]) - _combined("basis", values[0] * mixes[0])}
+            if size == _MAX_BASIS:
+                kept = mixes[:_KEPT_AT_RESTART]
+                changes |= {name: F.array(*(_combined(name, mix) for mix in kept)) for name in ("basis", "images")}
+                overlaps, projected = kept @ overlaps @ kept.T, kept @ projected @ kept.T
+            vectors = vectors.withColumns(changes)
+    raise ArithmeticError(f"No leading singular vector stood out within {_MAX_PASSES} passes.")
 
 
-def _gram_times(matrix: DataFrame, vector: DataFrame) -> DataFrame:
-    lines = matrix.join(vector, "column").groupBy("line").agg(F.sum(F.col("value") * F.col("weight")).alias("score"))
+def _with_new_direction(matrix: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Append ``weight`` to the basis, and its ``image`` under the Gram matrix to the images."""
+    weighted = matrix.join(vectors.select("column", "weight"), "column")
+    lines = weighted.groupBy("line").agg(F.sum(F.col("value") * F.col("weight")).alias("score"))
     products = matrix.join(lines.hint("merge"), "line").groupBy("column")
-    return products.agg(F.sum(F.col("value") * F.col("score")).alias("weight"))
-
-
-def _lanczos(matrix: DataFrame, columns: np.ndarray) -> tuple[DataFrame, float]:
-    def as_frame(weights: np.ndarray) -> DataFrame:
-        return matrix.sparkSession.createDataFrame(pa.table({"column": columns, "weight": weights}))
-
-    # Uneven, so that it is not at a right angle to a factor on which markets load in opposite directions.
-    direction = 1 + np.random.default_rng(0).random(len(columns))
-    basis = images = np.empty((0, len(columns)))
-    for _ in range(_MAX_PASSES):
-        direction -= basis.T @ (basis @ direction)
-        direction /= np.linalg.norm(direction)
-        image = _gram_times(matrix, F.broadcast(as_frame(direction))).toArrow().sort_by("column")["weight"].to_numpy()
-        basis, images = np.vstack([basis, direction]), np.vstack([images, image])
-
-        values, mixes = np.linalg.eigh(basis @ images.T)
-        value, vector, image = values[-1], mixes[:, -1] @ basis, mixes[:, -1] @ images
-        direction = image - value * vector
-        if np.linalg.norm(direction) <= _TOLERANCE * value:
-            return as_frame(vector * math.copysign(1, vector.sum())), float(value)
-        if len(basis) == _MAX_BASIS:
-            basis, images = vector[np.newaxis], image[np.newaxis]
-    raise ArithmeticError(f"No leading singular vector stood out within {_MAX_PASSES} passes.")
+    images = products.agg(F.sum(F.col("value") * F.col("score")).alias("image"))
+    extended = {"basis": F.array_append("basis", F.col("weight")), "images": F.array_append("images", F.col("image"))}
+    return vectors.drop("image").join(images, "column").withColumns(extended)
 
 
-def _power_iteration(matrix: DataFrame, columns: DataFrame) -> tuple[DataFrame, float]:
-    weight = F.col("weight")
-    vector = columns.withColumn("weight", 1 + F.pmod(F.xxhash64("column"), 1000) / 1000)
-    for _ in range(_MAX_PASSES):
-        image = cut_lineage(_gram_times(matrix, vector))
-        value, total = image.agg(F.sqrt(F.sum(weight * weight)), F.sum(weight)).first()
-        before = vector.withColumnRenamed("weight", "before")
-        vector = image.withColumn("weight", weight / math.copysign(value, total))
-        moved = vector.join(before, "column").agg(F.sqrt(F.sum((weight - F.col("before")) ** 2))).first()[0]
-        if moved <= _TOLERANCE:
-            return vector, value
-    raise ArithmeticError(f"No leading singular vector stood out within {_MAX_PASSES} passes.")
+def _best_combinations(overlaps: np.ndarray, projected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eigenvalues within the basis, greatest first, and per value the mix of the basis that has length 1."""
+    lengths = np.sqrt(overlaps.diagonal())
+    orthonormal = np.linalg.inv(np.linalg.cholesky(overlaps / np.outer(lengths, lengths))) / lengths
+    values, mixes = np.linalg.eigh(orthonormal @ projected @ orthonormal.T)
+    return values[::-1], mixes.T[::-1] @ orthonormal
+
+
+def _bordered(square: np.ndarray, border: np.ndarray) -> np.ndarray:
+    grown = np.pad(square, (0, 1))
+    grown[-1] = grown[:, -1] = border
+    return grown
+
+
+def _combined(vectors: str, mix: np.ndarray) -> Column:
+    return F.expr(" + ".join(f"{vectors}[{at}] * {share!r}D" for at, share in enumerate(mix.tolist())))

@@ -12,8 +12,8 @@ from wickline.schemas import DOUBLE, MEASURE_TYPES, MEASURES, WIDE_KEY, WRITE_TI
 WIDE_VALUES = ("base", "quot", *MEASURES)
 
 
-def by_hour_and_market(events: DataFrame) -> GroupedData:
-    return events.groupBy(F.col("event_timestamp").alias("agg_timestamp"), "exchange", "market")
+def by_hour_and_market(events: DataFrame, *more_keys: Column) -> GroupedData:
+    return events.groupBy(F.col("event_timestamp").alias("agg_timestamp"), "exchange", "market", *more_keys)
 
 
 def latest_values() -> list[Column]:

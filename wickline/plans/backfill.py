@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wickline.feeds import HISTORY_FEEDS, PAGE_LIMITS
 from wickline.functions.clock import HOUR_MS, floor_div, floor_hour
 from wickline.functions.columns import lookup
-from wickline.operators.frames import spread
 from wickline.operators.intervals import covered_length, halves_if_longer, interval, split_intervals, tile_intervals
 from wickline.operators.pages import decode_page_times, decode_pages
 from wickline.schemas import FETCH_PAGES, FETCH_TASKS, LONG, TEXT, TableSpec, fields
@@ -62,7 +61,7 @@ def split_fetch_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours that each readable history page spans, and whether it was the last of its interval."""
-    pages = spread(Warehouse(spark, data_dir).read(FETCH_PAGES))
+    pages = Warehouse(spark, data_dir).read(FETCH_PAGES)
     measured = measure_pages(decode_pages(pages, [feed.reply for feed in HISTORY_FEEDS], times_only=True))
     readable = measured.where(F.col("records").isNotNull())
     return readable.select("page_id", *_TASK, "record_count", "page_start", "page_end", "is_last")
@@ -126,4 +125,4 @@ def _valid(tasks: DataFrame) -> DataFrame:
 
 
 def _measured_pages(source: Warehouse) -> DataFrame:
-    return measure_pages(decode_page_times(spread(source.read(FETCH_PAGES))))
+    return measure_pages(decode_page_times(source.read(FETCH_PAGES)))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.feeds import FEEDS
-from wickline.functions.clock import Instant, TimeRange, millis_or_now, to_millis
+from wickline.functions.clock import ALL_TIME, Instant, TimeRange, millis_or_now, to_millis
 from wickline.operators.events import (
     EVENT_IDENTITY,
     dropped_events,
@@ -20,59 +21,55 @@ from wickline.operators.events import (
 from wickline.operators.messages import encode_events
 from wickline.operators.versions import stamped
 from wickline.plans.aggregate import aggregate_events
-from wickline.plans.generate import generate_events, generate_lookback, read_readings
+from wickline.plans.generate import generate_events, read_readings
 from wickline.plans.ingest import load_pages
 from wickline.schemas import AGGREGATES, EVENT_QUEUE, EVENTS, EXTRACTION_REJECTS, FETCH_PAGES, PAGE_REJECTS, WRITE_TIME
-from wickline.session import cached
-from wickline.sources.queue import publish, subscribe
+from wickline.session import cached, run_together
+from wickline.sources.queue import MAX_IN_FLIGHT, MESSAGES_PER_FILE, publish, subscribe
 from wickline.sources.tables import Table, Warehouse, run_label
-from wickline.streaming.collector import start_collector
-
-# A whole history goes through the queue in far larger files and batches than an hourly run does.
-BULK_MESSAGES_PER_FILE = 2_000_000
-BULK_FILES_PER_BATCH = 4000
+from wickline.streaming.collector import queue_backlog, start_collector
 
 
 def rebuild(source: Warehouse, target: Warehouse, write_time: Instant | None = None) -> None:
     """Append to the event table and the wide table of ``target`` all that the raw tables of ``source`` give."""
     write_time = millis_or_now(write_time)
     label = run_label("rebuild", source.root, write_time)
-    with _readings_of_history(source, target, label) as readings, cached(prevailing_readings(readings)) as prevailing:
-        target.table(EVENTS).append(ranked_events(readings, prevailing, write_time), label)
-        target.table(AGGREGATES).append(stamped(prevailing_wide_rows(prevailing), write_time), label)
-
+    with _readings(source, target, ALL_TIME, label) as readings:
+        wide = stamped(prevailing_wide_rows(prevailing_readings(readings)), write_time)
+        run_together(
+            target.spark,
+            partial(target.table(EVENTS).append, ranked_events(readings, write_time), label),
+            partial(target.table(AGGREGATES).append, wide, label),
+        )
 
-def drain_and_aggregate(queue: Table, warehouse: Warehouse, write_time: Instant | None = None) -> None:
-    """Collect all that is in ``queue`` into the event table, and only then write the wide rows of that whole table."""
-    start_collector(queue.read_stream(BULK_FILES_PER_BATCH), warehouse).awaitTermination()
-    aggregate_events(warehouse.table(EVENTS), warehouse.table(AGGREGATES), write_time=write_time)
 
+def drain_and_aggregate(
+    deliveries: DataFrame, warehouse: Warehouse, span: TimeRange = ALL_TIME, write_time: Instant | None = None
+) -> None:
+    """Collect all ``deliveries`` into the event table, and only then write the wide rows of its hours in ``span``."""
+    start_collector(deliveries, warehouse).awaitTermination()
+    aggregate_events(warehouse.table(EVENTS), warehouse.table(AGGREGATES), span, write_time)
 
-def run_hourly_cycle(pages: Table, warehouse: Warehouse, run_time: Instant) -> None:
-    """What the schedule does every hour: load new pages, then publish, collect and aggregate the look-back.
 
-    ``run_time`` identifies the run: give the same one to resume after a stop.
-    """
-    queue = warehouse.table(EVENT_QUEUE)
-    _load_all_feeds(pages, warehouse)
-    generate_lookback(warehouse, queue, warehouse.table(EXTRACTION_REJECTS), run_time)
-    start_collector(subscribe(queue), warehouse).awaitTermination()
-    aggregate_events(warehouse.table(EVENTS), warehouse.table(AGGREGATES), TimeRange.lookback(run_time), run_time)
+def run_hourly_cycle(pages: Table, warehouse: Warehouse, run_time: Instant, max_in_flight: int = MAX_IN_FLIGHT) -> None:
+    """What the schedule does every hour: all stages, over the look-back."""
+    run_all_stages(pages, warehouse, run_time, max_in_flight, TimeRange.lookback(run_time))
 
 
-def run_all_stages(pages: Table, warehouse: Warehouse, run_time: Instant) -> None:
-    """Take landed pages through the raw tables, the queue and the event table of ``warehouse`` to its wide table.
+def run_all_stages(
+    pages: Table, warehouse: Warehouse, run_time: Instant, max_in_flight: int = MAX_IN_FLIGHT, span: TimeRange = ALL_TIME
+) -> None:
+    """Take new pages through the raw tables, the queue and the event table of ``warehouse`` to its wide table.
 
-    The whole raw history is published. ``run_time`` identifies the run: give the same one to resume after a stop.
+    The raw rows in ``span`` are published. ``run_time`` identifies the run: give the same one to resume after a stop.
     """
-    run_time = to_millis(run_time)
-    queue, label = warehouse.table(EVENT_QUEUE), run_label("publish", run_time)
+    run_time, per_file = to_millis(run_time), min(MESSAGES_PER_FILE, max_in_flight)
+    queue, label = warehouse.table(EVENT_QUEUE), run_label("publish", run_time, span)
     if not queue.batch_path(label):
-        _load_all_feeds(pages, warehouse)
-        with _readings_of_history(warehouse, warehouse, label) as readings:
-            events = ranked_events(readings, prevailing_readings(readings), run_time)
-            publish(encode_events(events, EVENT_IDENTITY), queue, label, BULK_MESSAGES_PER_FILE)
-    drain_and_aggregate(queue, warehouse, run_time)
+        load_pages(pages, {feed: warehouse.table(feed.table) for feed in FEEDS}, warehouse.table(PAGE_REJECTS))
+        with _readings(warehouse, warehouse, span, label) as readings:
+            publish(encode_events(ranked_events(readings, run_time), EVENT_IDENTITY), queue, label, per_file)
+    drain_and_aggregate(subscribe(queue, max_in_flight, per_file), warehouse, span, run_time)
 
 
 def rebuild_aggregates_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,45 +79,40 @@ def rebuild_aggregates_from_raw(spark: SparkSession, data_dir: str) -> DataFrame
     return work.read(AGGREGATES).drop(WRITE_TIME)
 
 
-def collect_and_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+def collect_and_aggregate(spark: SparkSession, data_dir: str, max_in_flight: int = MAX_IN_FLIGHT) -> DataFrame:
     """The wide rows of a working copy of the event table, after the queue's backlog has been drained into it."""
-    source = Warehouse(spark, data_dir)
-    work = source.working_copy(EVENTS)
-    drain_and_aggregate(source.table(EVENT_QUEUE), work)
+    work = Warehouse(spark, data_dir).working_copy(EVENTS)
+    drain_and_aggregate(queue_backlog(data_dir, work, max_in_flight), work)
     return work.read(AGGREGATES).drop(WRITE_TIME)
 
 
-def pages_to_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+def pages_to_aggregates(spark: SparkSession, data_dir: str, max_in_flight: int = MAX_IN_FLIGHT) -> DataFrame:
     """The wide rows after all stages have run on the landed pages and working copies of the raw tables."""
     source = Warehouse(spark, data_dir)
     work = source.working_copy(*(feed.table for feed in FEEDS))
-    run_all_stages(source.table(FETCH_PAGES), work, millis_or_now(None))
+    run_all_stages(source.table(FETCH_PAGES), work, millis_or_now(None), max_in_flight)
     return work.read(AGGREGATES).drop(WRITE_TIME)
 
 
-def hourly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_cycle(spark: SparkSession, data_dir: str, max_in_flight: int = MAX_IN_FLIGHT) -> DataFrame:
     """The wide rows that the hourly run writes when the last page has landed, on working copies of the raw tables."""
     source = Warehouse(spark, data_dir)
     work = source.working_copy(*(feed.table for feed in FEEDS))
     last_landing = source.read(FETCH_PAGES).agg(F.max("fetched_timestamp")).first()[0]
-    run_hourly_cycle(source.table(FETCH_PAGES), work, millis_or_now(last_landing))
+    run_hourly_cycle(source.table(FETCH_PAGES), work, millis_or_now(last_landing), max_in_flight)
     return work.read(AGGREGATES)
 
 
-def collect_published_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def collect_published_events(spark: SparkSession, data_dir: str, max_in_flight: int = MAX_IN_FLIGHT) -> DataFrame:
     """The events of all six raw tables after a trip through the queue, which must leave every value as it was."""
     work = Warehouse.scratch(spark, "publish")
     generate_events(Warehouse(spark, data_dir), work.table(EVENT_QUEUE), work.table(EXTRACTION_REJECTS))
-    start_collector(work.table(EVENT_QUEUE).read_stream(BULK_FILES_PER_BATCH), work).awaitTermination()
+    start_collector(subscribe(work.table(EVENT_QUEUE), max_in_flight), work).awaitTermination()
     return work.read(EVENTS).drop(WRITE_TIME)
 
 
-def _load_all_feeds(pages: Table, warehouse: Warehouse) -> None:
-    load_pages(pages, {feed: warehouse.table(feed.table) for feed in FEEDS}, warehouse.table(PAGE_REJECTS))
-
-
 @contextmanager
-def _readings_of_history(source: Warehouse, target: Warehouse, label: str) -> Iterator[DataFrame]:
-    with cached(read_readings(source)) as readings:
+def _readings(source: Warehouse, target: Warehouse, span: TimeRange, label: str) -> Iterator[DataFrame]:
+    with cached(read_readings(source, span=span)) as readings:
         target.table(EXTRACTION_REJECTS).upsert(dropped_events(readings), label)
         yield readings

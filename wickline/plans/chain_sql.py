@@ -2,15 +2,15 @@
 
 from wickline.operators.fragments_sql import COLLECTED_EVENTS, each, hour_of, wide
 from wickline.plans import ingest_sql
-from wickline.plans.generate_sql import EVENT_COLUMNS, attempted_events, lookback_events
+from wickline.plans.generate_sql import EVENT_COLUMNS, attempted_events, in_lookback
 
 
-def _rebuilt(prefix: str) -> str:
+def _rebuilt(prefix: str, condition: str = "true") -> str:
     return f"""
         SELECT agg_timestamp, exchange, market, base, quot, {each("max({0}) AS {0}")}
         FROM (
             SELECT *, {hour_of("event_timestamp")} AS agg_timestamp
-            FROM {attempted_events(prefix=prefix)} WHERE fault IS NULL
+            FROM {attempted_events(prefix=prefix)} WHERE fault IS NULL AND {condition}
             QUALIFY row_number() OVER (
                 PARTITION BY event, agg_timestamp, exchange, market ORDER BY source_timestamp DESC, symbol DESC
             ) = 1
@@ -32,9 +32,12 @@ _WITH_LOADED_PAGES = f"""
 
 PAGES_TO_AGGREGATES = _WITH_LOADED_PAGES + _rebuilt("all")
 
-_CYCLE_EVENTS = lookback_events("SELECT max(fetched_timestamp) FROM fetch_pages", prefix="all")
+_LAST_LANDING = "(SELECT max(fetched_timestamp) FROM fetch_pages)"
 
-HOURLY_CYCLE = f"{_WITH_LOADED_PAGES} SELECT * FROM {wide(f'({_CYCLE_EVENTS})')}"
+HOURLY_CYCLE = f"""
+    {_WITH_LOADED_PAGES}
+    SELECT *, {_LAST_LANDING} AS updated_timestamp FROM ({_rebuilt("all", in_lookback(_LAST_LANDING))})
+"""
 
 COLLECT_PUBLISHED_EVENTS = f"SELECT {EVENT_COLUMNS} FROM {attempted_events()} WHERE fault IS NULL"
 

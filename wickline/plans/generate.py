@@ -18,7 +18,7 @@ from wickline.feeds import (
     Feed,
 )
 from wickline.functions.clock import ALL_TIME, LOOKBACK_HOURS, Instant, TimeRange, millis_or_now
-from wickline.operators.events import EVENT_IDENTITY, current_readings, dropped_events, on_the_hour, sparse_events
+from wickline.operators.events import EVENT_IDENTITY, current_readings, dropped_events, sparse_events
 from wickline.operators.frames import union_all
 from wickline.operators.messages import encode_events
 from wickline.operators.versions import stamped
@@ -58,7 +58,7 @@ def generate_lookback(
 ) -> None:
     """The scheduled run of all six feeds. Going over the last hours again is what corrects unfinished candles."""
     run_time = millis_or_now(run_time)
-    readings = on_the_hour(read_readings(source, span=TimeRange.lookback(run_time, hours)))
+    readings = read_readings(source, span=TimeRange.lookback(run_time, hours))
     _write_events(readings, sink, rejects, run_time, run_label("lookback", run_time, hours))
 
 

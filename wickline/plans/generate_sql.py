@@ -53,15 +53,9 @@ def attempted_events(*feed: str, prefix: str = "raw") -> str:
     return "({})".format(" UNION ALL ".join(_attempts(*source, prefix) for source in chosen))
 
 
-def lookback_events(run_time: str, prefix: str = "raw") -> str:
-    """The events of a scheduled run at the time that the query ``run_time`` gives."""
-    this_hour = hour_of("(FROM run)")
-    return f"""
-        WITH run AS ({run_time})
-        SELECT {EVENT_COLUMNS}, (FROM run) AS updated_timestamp
-        FROM (SELECT * REPLACE ({hour_of("event_timestamp")} AS event_timestamp) FROM {attempted_events(prefix=prefix)})
-        WHERE fault IS NULL AND source_timestamp BETWEEN {this_hour} - 2 * {HOUR} AND {this_hour}
-    """
+def in_lookback(run_time: str) -> str:
+    """Whether a raw row lies in the range of a scheduled run at ``run_time``."""
+    return f"source_timestamp BETWEEN {hour_of(run_time)} - 2 * {HOUR} AND {hour_of(run_time)}"
 
 
 def _events(exchange: str, kind: str) -> str:
@@ -75,9 +69,11 @@ GENERATE_BYBIT_KLINE_EVENTS = _events("bybit", "kline")
 GENERATE_BYBIT_FUNDING_EVENTS = _events("bybit", "funding")
 GENERATE_BYBIT_OPEN_INTEREST_EVENTS = _events("bybit", "open_interest")
 
-GENERATE_EVENTS_LOOKBACK = lookback_events(
-    f"SELECT max(updated_timestamp) FROM ({each_raw_table('SELECT updated_timestamp FROM {table}')})"
-)
+GENERATE_EVENTS_LOOKBACK = f"""
+    WITH run AS (SELECT max(updated_timestamp) FROM ({each_raw_table("SELECT updated_timestamp FROM {table}")}))
+    SELECT {EVENT_COLUMNS}, (FROM run) AS updated_timestamp
+    FROM {attempted_events()} WHERE fault IS NULL AND {in_lookback("(FROM run)")}
+"""
 
 EXTRACTION_REJECTS = f"""
     SELECT exchange, symbol, source_timestamp, event, fault[1] AS bad_column, fault[2] AS bad_text

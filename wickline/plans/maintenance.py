@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wickline.functions.clock import ALL_TIME, MINUTE_MS, Instant, TimeRange
+from wickline.functions.clock import ALL_TIME, HOUR_MS, Instant, TimeRange
 from wickline.operators.series import Series, following, previous, running_sum
 from wickline.operators.versions import lower_case_names, newest_row
 from wickline.operators.wide import latest_values
 from wickline.schemas import EVENTS, LONG, MEASURES, RAW_BINANCE_KLINE, WRITE_TIME, fields
+from wickline.session import scratch_folder
+from wickline.sources.snapshots import write_snapshot
 from wickline.sources.tables import Table, Warehouse, stored
 
 EVENT_EXPORT = replace(EVENTS, name="event_export", period="utc_date", order=("market",))
@@ -41,54 +42,35 @@ def latest_events_per_kind(spark: SparkSession, data_dir: str, target: str | Non
 
 
 def export_events(events: Table, target: str, span: TimeRange) -> str:
-    """Export every version of the events in ``span`` to ``target``, and return the folder to hand over.
+    """Export every version of the events in ``span`` to ``<target>/current``, in the place of any earlier export.
 
-    That folder holds one folder per UTC date, with files ordered by time and market. It appears only when it is
-    complete, and takes the place of any earlier export to ``target``.
+    That path, which is returned, holds one folder per UTC date, with files ordered by time and market.
     """
-    export, label = Table(events.spark, EVENT_EXPORT, target), uuid4().hex
-    export.replace(events.read(span), label)
-    return export.batch_path(label)
+    return write_snapshot(events.read(span), EVENT_EXPORT, target)
 
 
 def export_event_range(
     spark: SparkSession, data_dir: str, start: Instant = "2024-03-01T02:00", end: Instant = "2024-03-03T00:00"
 ) -> DataFrame:
     """The events from ``start`` to ``end``, both UTC and included, as read back from an export of them."""
-    export = Warehouse.scratch(spark, "export").table(EVENT_EXPORT)
-    export_events(Warehouse(spark, data_dir).table(EVENTS), export.path, ALL_TIME.override(start, end))
-    return export.read()
+    events = Warehouse(spark, data_dir).table(EVENTS)
+    folder = export_events(events, scratch_folder(spark, "export"), ALL_TIME.override(start, end))
+    return Table(spark, EVENT_EXPORT, folder).read()
 
 
-def event_version_history(
-    spark: SparkSession, data_dir: str, many_versions: int = 1_000_000, max_flooded: int = 50_000
-) -> DataFrame:
+def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that each hourly measure has had, and from when to when it was the current one.
 
-    Nearly all hours have a handful of versions, which a plain window orders in one shuffle. An hour of a market with
-    more than ``many_versions`` rows is cut into slices of write time instead. If there are more than ``max_flooded``
-    such hours, too many to broadcast, all hours are.
+    Versions are reduced to one per millisecond and ordered in slices of an hour, which bounds a task's share of a flood.
     """
-    events, key = Warehouse(spark, data_dir).read(EVENTS), list(_EVENT_KEY)
-    counts = events.groupBy(*key).count()
-    flooded = counts.where(F.col("count") > many_versions).select(*key).limit(max_flooded + 1).toArrow()
-    if flooded.num_rows == 0:
-        return _value_history(events, slice_size=None)
-    if flooded.num_rows > max_flooded:
-        return _value_history(events, slice_size=MINUTE_MS)
-    listed = F.broadcast(spark.createDataFrame(flooded))
-    usual = _value_history(events.join(listed, key, "left_anti"), slice_size=None)
-    return usual.unionByName(_value_history(events.join(listed, key, "left_semi"), slice_size=MINUTE_MS))
-
-
-def _value_history(events: DataFrame, slice_size: int | None) -> DataFrame:
+    events = Warehouse(spark, data_dir).read(EVENTS)
     writes = events.groupBy(*_EVENT_KEY, F.col(WRITE_TIME).alias("valid_from"))
     greatest = writes.agg(F.expr(f"array({', '.join(f'double(max({name}))' for name in MEASURES)}) AS greatest"))
     # A measure goes through the shuffle and the sort as its position, and gets its name at the end.
     values = greatest.selectExpr(*_EVENT_KEY, "valid_from", "posexplode_outer(greatest) AS (measure, measure_value)")
 
     value = F.col("measure_value")
-    series = Series((*_EVENT_KEY, "measure"), "valid_from", slice_size)
+    series = Series((*_EVENT_KEY, "measure"), "valid_from", HOUR_MS)
     compared = series.scan(values.where(value.isNotNull()), before=previous(value))
     changes = compared.where(~value.eqNullSafe(F.col("before")))
     versions = series.scan(changes, number=running_sum(F.lit(1)), valid_to=following("valid_from"))

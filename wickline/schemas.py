@@ -153,7 +153,13 @@ FETCH_PAGES = TableSpec(
     ),
     "fetched_timestamp",
 )
-EVENT_QUEUE = TableSpec("event_queue", fields(message_id=LONG, publish_timestamp=LONG, body=TEXT))
+# Publishers that never send NaN can leave ``nan_measures`` out.
+EVENT_QUEUE = TableSpec(
+    "event_queue", fields(message_id=LONG, publish_timestamp=LONG, body=TEXT, nan_measures=types.ArrayType(TEXT))
+)
+MESSAGE_REPAIRS = TableSpec(
+    "message_repairs", fields(repair_id=LONG, message_id=LONG, submitted_timestamp=LONG, body=TEXT)
+)
 EVENTS = TableSpec(
     "exchange_events_1h", fields(event=TEXT, **EVENT_HEADER, **MEASURE_TYPES, updated_timestamp=LONG), "event_timestamp"
 )
@@ -175,5 +181,5 @@ EXTRACTION_REJECTS = TableSpec(
     key=("exchange", "symbol", "source_timestamp", "event"),
 )
 REJECTED_DELIVERIES = TableSpec(
-    "rejected_deliveries", fields(message_id=LONG, publish_timestamp=LONG, reason=TEXT, body=TEXT)
+    "rejected_deliveries", fields(message_id=LONG, publish_timestamp=LONG, reason=TEXT, body=TEXT), key=("message_id",)
 )

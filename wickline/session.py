@@ -13,6 +13,8 @@ from uuid import uuid4
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.sources.folders import literal_path
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
@@ -28,8 +30,6 @@ SESSION_SETTINGS = {
 _CACHE_SETTINGS = {
     # Otherwise a small cached result keeps every shuffle partition, and is written as that many tiny files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Rows that are read twice and dropped do not repay the time to compress them.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 _SETTINGS_LOCK = RLock()
@@ -40,11 +40,6 @@ def build_session(app_name: str) -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all executors run on this machine."""
-    return spark.sparkContext.master.startswith("local")
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the folder that ``spark.checkpoint.dir`` names, which every executor can reach."""
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
@@ -58,6 +53,13 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder. Unlike a checkpoint, it tells Spark its true size."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings that the user has not chosen, for as long as it takes a cache or a stream to copy them."""
@@ -95,7 +97,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not is_local(spark):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
     return _temporary_folder().name
 

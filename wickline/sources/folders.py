@@ -4,9 +4,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from contextlib import closing
+from threading import Lock
+from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename a file onto another. A local disk does not, so the threads of one job take turns.
+_CREATING = Lock()
+
 
 def literal_path(path: str) -> str:
     """``path`` escaped for readers, which would take brackets and braces in it for a pattern."""
@@ -14,7 +21,7 @@ def literal_path(path: str) -> str:
 
 
 class Folder:
-    """One folder. It can list and rename what it holds, but never deletes."""
+    """One folder. It can list, add and rename what it holds, but never deletes."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
@@ -23,23 +30,45 @@ class Folder:
 
     def holds_data(self) -> bool:
         """Whether the path is a file, or a folder with anything in it that Spark would read."""
-        return self._fs.isFile(self._hadoop_path(self.path)) or self.last_name("[^_.]*") is not None
+        return self._fs.isFile(self._hadoop_path(self.path)) or any(self.names("[^_.]*"))
 
     def names(self, pattern: str) -> Iterator[str]:
-        """The names in the folder that match a glob pattern, in descending order."""
+        """The names in the folder that match a glob pattern."""
         matches = self._fs.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}")) or []
-        return (status.getPath().getName() for status in reversed(matches))
+        return (status.getPath().getName() for status in matches)
+
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
 
-    def last_name(self, pattern: str) -> str | None:
-        return next(self.names(pattern), None)
+    def read(self, name: str) -> str:
+        with closing(self._fs.open(self._child(name))) as file:
+            return file.readAllBytes().decode()
+
+    def create(self, name: str, text: str) -> bool:
+        """Add a small file, which shows only when it is whole. False if the name is taken."""
+        draft = self._child(f"_draft-{uuid4().hex}")
+        with closing(self._fs.create(draft)) as file:
+            file.write(text.encode())
+        with _CREATING:
+            if self.has(name):
+                return False
+            if not self._fs.rename(draft, self._child(name)) and not self.has(name):
+                raise OSError(f"Could not create {name} in {self.path}.")
+            return not self._fs.exists(draft)
 
     def rename(self, old_name: str, new_name: str) -> None:
-        old, new = (self._hadoop_path(f"{self.path}/{name}") for name in (old_name, new_name))
-        if not self._fs.rename(old, new):
+        if not self._fs.rename(self._child(old_name), self._child(new_name)):
             raise OSError(f"Could not rename {old_name} to {new_name} in {self.path}.")
 
     def date_in_order(self, files: Sequence[str]) -> None:
         """Give files ascending modification times, which is the order in which a file stream takes them."""
         last = self._fs.getFileStatus(self._hadoop_path(self.path)).getModificationTime()
         for seconds, name in enumerate(reversed(files)):
-            self._fs.setTimes(self._hadoop_path(f"{self.path}/{name}"), last - 1000 * seconds, -1)
+            self._fs.setTimes(self._child(name), last - 1000 * seconds, -1)
+
+    def _child(self, name: str) -> JavaObject:
+        return self._hadoop_path(f"{self.path}/{name}")

@@ -13,11 +13,16 @@ MESSAGES_PER_FILE = 12_500
 _OFFSET_BITS = 47
 
 
+def as_messages(rows: DataFrame) -> DataFrame:
+    """Rows with an id, a publish time and a body, completed to the layout of the queue."""
+    return rows if "nan_measures" in rows.columns else rows.withColumn("nan_measures", F.lit(None).cast("array<string>"))
+
+
 def publish(
     messages: DataFrame, queue: Table, label: str | None = None, messages_per_file: int = MESSAGES_PER_FILE
 ) -> None:
     """Add messages to the queue, all at once. Publishing again under the same label adds nothing."""
-    queue.append(messages, label, rows_per_file=messages_per_file)
+    queue.append(as_messages(messages), label, rows_per_file=messages_per_file)
 
 
 def subscribe(
@@ -37,8 +42,9 @@ def kafka_deliveries(records: DataFrame) -> DataFrame:
 
     Bound the messages in flight with that source's ``maxOffsetsPerTrigger``.
     """
-    return records.select(
+    deliveries = records.select(
         (F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")).alias("message_id"),
         F.unix_millis("timestamp").alias("publish_timestamp"),
         F.coalesce(F.col("value").cast("string"), F.lit("")).alias("body"),
     )
+    return as_messages(deliveries)

@@ -1,7 +1,8 @@
-"""Replay a stored backlog as a stream.
+"""Replay a stored backlog as a stream of bounded micro-batches.
 
-A file stream cannot split a file between micro-batches and knows no order but that of the files. A backlog that lies
-in a few huge files, or whose order matters, is therefore first cut into segments. No row is added, changed or lost.
+A file stream cannot split a file between micro-batches and knows no order but that of the files. Files that are too
+large for a batch, or whose order matters, are therefore first cut into segments. All others are read where they lie.
+No row is added, changed or lost.
 """
 
 from __future__ import annotations
@@ -12,13 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.operators.frames import union_all
 from wickline.schemas import TableSpec
 from wickline.sources.folders import Folder
+from wickline.sources.queue import MAX_IN_FLIGHT
 from wickline.sources.tables import Table, Warehouse
 
 BATCHES = 3
 
-_MIN_SEGMENT_ROWS = 1000
+#: Spark splits large files among its tasks by itself, so a batch needs no more segments on a larger cluster.
+_SEGMENTS_PER_BATCH = 8
 
 
 def replay(
@@ -27,36 +31,43 @@ def replay(
     *,
     order_by: Sequence[str] = (),
     batches: int = BATCHES,
-    max_rows: int | None = None,
+    max_rows: int = MAX_IN_FLIGHT,
 ) -> DataFrame:
-    """``backlog`` as a stream of about ``batches`` micro-batches, or more if that keeps each within ``max_rows``.
+    """``backlog`` as a stream of micro-batches of at most ``max_rows``, and of about ``batches`` if it is small.
 
     With ``order_by``, no batch holds a row that sorts before a row of an earlier batch. Segments are written to
-    ``work`` once, so a stream that is restarted on the same ``work`` goes on where it stopped.
+    ``work`` once, so a stream that is restarted on the same ``work`` and backlog goes on where it stopped.
     """
-    rows = backlog.read()
-    sizes = rows.groupBy(F.input_file_name()).count()
-    files, total, largest = sizes.agg(F.count("*"), F.sum("count"), F.max("count")).first()
-    if not files:
-        return backlog.read_stream()
+    rows, file_size = backlog.read_files(), F.col("_metadata.file_size")
+    files = rows.groupBy("_metadata.file_path", file_size.alias("size")).count()
+    # Files are judged in classes by the power of two of their row count, which bounds what is collected.
+    classes = files.groupBy(F.ceil(F.log2("count"))).agg(
+        F.sum("count").alias("rows"), F.max("count").alias("most_rows"), F.min("size").alias("least_size")
+    )
+    classes = classes.collect()
+    batch_rows = min(max_rows, math.ceil(sum(each.rows for each in classes) / batches))
+    fitting = [each for each in classes if not order_by and 2 * each.most_rows <= batch_rows]
+    in_place_rows = max((each.most_rows for each in fitting), default=1)
+    if len(fitting) == len(classes):
+        return backlog.read_stream(max(1, batch_rows // in_place_rows))
+
+    is_cut = file_size >= min(each.least_size for each in classes if each not in fitting)
+    in_place = [backlog.read_stream(batch_rows // 2 // in_place_rows).where(~is_cut)] if fitting else []
+    sources = len(in_place) + 1
+    segment_rows = math.ceil(batch_rows // sources / _SEGMENTS_PER_BATCH)
+    segments = work.table(TableSpec(f"{backlog.spec.name}_segments", backlog.spec.schema))
+    _cut(rows.where(is_cut), segments, order_by, segment_rows)
+    return union_all([segments.read_stream(min(_SEGMENTS_PER_BATCH, max_rows // sources // segment_rows)), *in_place])
 
-    row_limit = max_rows or total
-    if not order_by and files >= batches and largest <= row_limit:
-        return backlog.read_stream(min(math.ceil(files / batches), row_limit // largest))
 
-    batch_rows = min(math.ceil(total / batches), row_limit)
-    files_per_batch = min(backlog.spark.sparkContext.defaultParallelism, math.ceil(batch_rows / _MIN_SEGMENT_ROWS))
-    segment_rows = math.ceil(batch_rows / files_per_batch)
+def _cut(rows: DataFrame, segments: Table, order_by: Sequence[str], segment_rows: int) -> None:
     if order_by:
         # The input partition breaks ties, so that countless equal rows are still sorted by many tasks.
         rows = rows.withColumn("_part", F.spark_partition_id()).orderBy(*order_by, "_part")
-
-    segments = work.table(TableSpec(f"{backlog.spec.name}_segments", backlog.spec.schema))
     segments.append(rows, "replay", rows_per_file=segment_rows)
-    folder = Folder(backlog.spark, segments.batch_path("replay"))
-    names = sorted(folder.names("part-*"), key=_write_order)
-    folder.date_in_order(names)
-    return segments.read_stream(min(math.ceil(len(names) / batches), row_limit // segment_rows))
+    if order_by:
+        folder = Folder(segments.spark, segments.batch_path("replay"))
+        folder.date_in_order(sorted(folder.names("part-*"), key=_write_order))
 
 
 def _write_order(name: str) -> tuple[int, int]:

@@ -1,9 +1,12 @@
 """Parquet tables whose writes are all-or-nothing and safe to repeat.
 
-A write goes to a hidden folder and becomes visible by one rename, as ``batch=<number>-<mode>-<label>``. The label
-names the run, and a run whose label is already there writes nothing. Stored files are never changed or deleted: an
-upsert or a replacement is one more batch, which readers lay over the earlier ones. So a stop at any moment loses no
-stored row, and an upsert costs what it changes rather than what the table holds.
+A write goes to a hidden folder, is announced in the table's log and becomes visible by one rename, as
+``batch=<label>``. The label names the run, and a run whose label is already there writes nothing. Stored files are
+never changed or deleted: an upsert or a replacement is one more batch, which readers lay over the earlier ones. So a
+stop at any moment loses no stored row, and an upsert costs what it changes rather than what the table holds.
+
+Every eight small batches are folded into one hidden copy that is read in their place, and so are every eight of those.
+A read thus opens few folders however many writes there have been, and skips those outside its range of time.
 
 Parquet files written by anything else can be read as a table too.
 """
@@ -11,27 +14,30 @@ Parquet files written by anything else can be read as a table too.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickline.functions.clock import ALL_TIME, TimeRange, plausible, utc_date, utc_month
 from wickline.functions.columns import all_of, any_of
+from wickline.operators.frames import union_all
 from wickline.schemas import DATE, INT, TEXT, TableSpec, fields
 from wickline.session import scratch_folder
+from wickline.sources.batch_log import APPEND, REPLACE, UPSERT, Batch, BatchLog
 from wickline.sources.folders import Folder, literal_path
 
 ACTION = "action"
 INSERTED, UPDATED, UPSERTED, DELETED, KEPT = "inserted", "updated", "upserted", "deleted", "kept"
 
-_APPEND, _UPSERT, _REPLACE = "append", "upsert", "replace"
-_FEW_TASKS = 200
+_FOLDED = "_folded/"
+_FOLD_WIDTH = 8
+#: A batch of this size is worth a folder of its own, and is not copied again.
+_FULL_BATCH_BYTES = 1 << 30
 _PERIODS = {"utc_month": utc_month, "utc_date": utc_date}
 _PERIOD_TYPES = {"utc_month": INT, "utc_date": DATE}
 
@@ -46,19 +52,13 @@ def keep_or_delete(keep: Column) -> Column:
     return F.when(keep, UPSERTED).otherwise(DELETED).alias(ACTION)
 
 
-class _Batch(NamedTuple):
-    number: int
-    mode: str
-    label: str
-
-    @classmethod
-    def of_folder(cls, name: str) -> _Batch:
-        number, mode, label = name.removeprefix("batch=").split("-", 2)
-        return cls(int(number), mode, label)
-
-    @property
-    def folder(self) -> str:
-        return f"batch={self.number:010d}-{self.mode}-{self.label}"
+def writer_in_layout(rows: DataFrame, spec: TableSpec) -> DataFrameWriter:
+    """Writes rows that have a time into a folder per period, in sorted files whose size adaptive execution chooses."""
+    if not spec.time:
+        return rows.write
+    by_day = rows.withColumn("_day", utc_date(plausible(spec.time))).hint("rebalance", "_day").drop("_day")
+    in_periods = by_day.withColumn(spec.period, _PERIODS[spec.period](spec.time))
+    return in_periods.sortWithinPartitions(spec.period, spec.time, *spec.order).write.partitionBy(spec.period)
 
 
 @dataclass(frozen=True)
@@ -90,20 +90,27 @@ class Table:
         """All rows, each with the ``action`` of the upsert that wrote it, or ``kept`` if none did."""
         return self._current([ALL_TIME]).fillna(KEPT, ACTION)
 
-    def read_batches(self, labels: Collection[str]) -> DataFrame:
-        """The rows as the runs with these labels wrote them."""
-        return self._scan([batch for batch in self._batches() if batch.label in labels]).drop(ACTION, "batch")
+    def read_files(self) -> DataFrame:
+        """The rows of an append-only table in the files that they landed in, which ``_metadata`` describes."""
+        reader = self.spark.read.schema(self.spec.schema).option("recursiveFileLookup", True)
+        return reader.parquet(literal_path(self.path))
+
+    def list_files(self) -> DataFrame:
+        """The ``path`` and ``modificationTime`` of those files, none of which is opened."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(self.path))
+        return files.select("path", "modificationTime")
 
     def read_stream(self, max_files: int | None = None) -> DataFrame:
         """The rows of an append-only table as they land, at most ``max_files`` files to a micro-batch."""
-        reader = self.spark.readStream.schema(self.spec.schema).option("recursiveFileLookup", True)
+        # By default Spark skips files that are a week older than the newest, such as a restored backlog.
+        reader = self.spark.readStream.schema(self.spec.schema).options(recursiveFileLookup=True, maxFileAge="1000000d")
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
         return reader.parquet(literal_path(self.path))
 
     def append(self, rows: DataFrame, label: str | None = None, rows_per_file: int | None = None) -> None:
         """Add ``rows``. As in all writes, columns are taken by name and any others are left out."""
-        self._commit(rows.selectExpr(*self.spec.columns), _APPEND, label, rows_per_file)
+        self._commit(rows.selectExpr(*self.spec.columns), APPEND, label, rows_per_file)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Put ``rows`` in the place of all stored rows with the same keys.
@@ -113,11 +120,11 @@ class Table:
         if not self.spec.key:
             raise ValueError(f"{self.spec.name} has no key to upsert by.")
         action = ACTION if ACTION in rows.columns else f"'{UPSERTED}' AS {ACTION}"
-        self._commit(rows.selectExpr(*self.spec.columns, action), _UPSERT, label)
+        self._commit(rows.selectExpr(*self.spec.columns, action), UPSERT, label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole content. They may be derived from this very table."""
-        self._commit(rows.selectExpr(*self.spec.columns), _REPLACE, label)
+        self._commit(rows.selectExpr(*self.spec.columns), REPLACE, label)
 
     def compact(self) -> None:
         """Rewrite the table as one batch of large files in time order, so that reads have no upserts to apply."""
@@ -131,95 +138,122 @@ class Table:
         return self._folder.holds_data() or (self.base is not None and self.base.is_written())
 
     def labels(self) -> set[str]:
-        return {batch.label for batch in self._batches()}
+        """The labels of all finished writes."""
+        return {name.removeprefix("batch=") for name in self._folder.names("batch=*")}
 
     def batch_path(self, label: str) -> str | None:
         """The folder that the run with this label wrote, if it has finished."""
-        name = self._folder.last_name(f"batch=*-{{{_APPEND},{_UPSERT},{_REPLACE}}}-{label}")
-        return name and f"{self.path}/{name}"
+        return f"{self.path}/batch={label}" if self._folder.has(f"batch={label}") else None
 
     def obsolete_paths(self) -> list[str]:
-        """Batches that a replacement has superseded. Their files may be cleared out; keep the folders' names."""
-        live = set(self._live_batches())
-        return sorted(f"{self.path}/{batch.folder}" for batch in self._batches() if batch not in live)
+        """Batches that were replaced or folded. Their files may be cleared out; keep the folders' names."""
+        folders = {*self._folder.names("batch=*"), *(_FOLDED + name for name in self._folder.names(f"{_FOLDED}*"))}
+        live = {batch.folder for batch in self._since_replacement(self._log.read())}
+        return sorted(f"{self.path}/{folder}" for folder in folders - live)
 
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _batches(self) -> Iterator[_Batch]:
-        """Newest first."""
-        return map(_Batch.of_folder, self._folder.names("batch=*"))
-
-    def _live_batches(self) -> list[_Batch]:
-        """Oldest first, from the last replacement on."""
-        live = []
-        for batch in self._batches():
-            live.append(batch)
-            if batch.mode == _REPLACE:
-                break
-        return live[::-1]
-
-    def _scan(self, batches: Sequence[_Batch], spans: Sequence[TimeRange] = (ALL_TIME,)) -> DataFrame:
-        """The rows of ``batches``, or without any those of plain Parquet files, each with its action and batch."""
-        period = self.spec.period
-        if batches:
-            layout = fields(action=TEXT, batch=TEXT, **({period: _PERIOD_TYPES[period]} if self.spec.time else {}))
-            reader = self.spark.read.schema(StructType([*self.spec.schema, *layout])).option("basePath", self.path)
-            rows = reader.parquet(*(f"{literal_path(self.path)}/{batch.folder}" for batch in batches))
-        else:
-            rows = _before_all_batches(self.spark.read.schema(self.spec.schema).parquet(literal_path(self.path)))
-        if self.spec.time and ALL_TIME not in spans:
-            rows = rows.where(any_of(span.contains(self.spec.time) for span in spans))
-            if batches:
-                rows = rows.where(any_of(_periods_of(span, period) for span in spans))
-        return rows.selectExpr(*self.spec.columns, ACTION, "batch")
+    @cached_property
+    def _log(self) -> BatchLog:
+        return BatchLog(Folder(self.spark, f"{self.path}/_log"))
+
+    def _since_replacement(self, batches: list[Batch]) -> list[Batch]:
+        replaced = (at for at, batch in enumerate(batches) if batch.mode == REPLACE and self._folder.has(batch.folder))
+        return batches[max(replaced, default=0) :]
+
+    def _within(self, rows: DataFrame, spans: Sequence[TimeRange]) -> DataFrame:
+        if not self.spec.time or ALL_TIME in spans:
+            return rows
+        if self.spec.period in rows.columns:
+            rows = rows.where(any_of(_periods_of(span, self.spec.period) for span in spans))
+        return rows.where(any_of(span.contains(self.spec.time) for span in spans))
+
+    def _scan(self, batches: Sequence[Batch], spans: Sequence[TimeRange]) -> DataFrame:
+        """The rows of one or more batches as they were written, each with its action and its batch's label."""
+        period = {self.spec.period: _PERIOD_TYPES[self.spec.period]} if self.spec.time else {}
+        schema, scans = StructType([*self.spec.schema, *fields(action=TEXT, batch=TEXT, **period)]), []
+        for is_folded in {batch.tier > 0 for batch in batches}:
+            folders = [literal_path(f"{self.path}/{batch.folder}") for batch in batches if (batch.tier > 0) == is_folded]
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{_FOLDED * is_folded}")
+            scans.append(self._within(reader.parquet(*folders), spans))
+        return union_all(scans).selectExpr(*self.spec.columns, ACTION, "batch")
 
     def _current(self, spans: Sequence[TimeRange]) -> DataFrame:
-        live = self._live_batches()
-        if self.base is None or (live and live[0].mode == _REPLACE):
-            rows, overlays = self._scan(live, spans), live[1:]
+        live = [batch for batch in self._since_replacement(self._log.read()) if self._folder.has(batch.folder)]
+        if self.base is not None and not (live and live[0].mode == REPLACE):
+            earlier = [_before_all_batches(self.base.read_spans(spans))]
+        elif not live:
+            plain = self.spark.read.schema(self.spec.schema).parquet(literal_path(self.path))
+            earlier = [_before_all_batches(self._within(plain.select(*self.spec.columns), spans))]
         else:
-            rows, overlays = _before_all_batches(self.base.read_spans(spans)), live
-            if live:
-                rows = rows.unionByName(self._scan(live, spans))
-        if upserts := [batch for batch in overlays if batch.mode == _UPSERT]:
-            rows = self._without_superseded(rows, self._scan(upserts, spans))
-        if any(batch.mode == _UPSERT for batch in live):
-            rows = rows.where(f"{ACTION} IS DISTINCT FROM '{DELETED}'")
-        return rows.drop("batch")
-
-    def _without_superseded(self, rows: DataFrame, upserted: DataFrame) -> DataFrame:
-        key = {f"_key{position}": part for position, part in enumerate(self.spec.key)}
+            earlier = []
+        reached = [batch for batch in live if any(map(batch.may_reach, spans))] or live[-1:]
+        rows = self._overlaid(earlier, reached, spans)
+        has_upserts = any(batch.mode == UPSERT for batch in reached)
+        return rows.where(f"{ACTION} IS DISTINCT FROM '{DELETED}'") if has_upserts else rows
+
+    def _overlaid(self, earlier: list[DataFrame], batches: list[Batch], spans: Sequence[TimeRange]) -> DataFrame:
+        """The rows, less those whose key a later batch upserts. The rows that mark deletions are still there."""
+        rows = union_all([*earlier, self._scan(batches, spans)] if batches else earlier)
+        upserts = [batch for batch in batches[0 if earlier else 1 :] if batch.mode == UPSERT]
+        if not upserts:
+            return rows.drop("batch")
+        position = f"array_position(array({', '.join(repr(batch.label) for batch in batches)}), batch)"
+        key = {f"_key{number}": part for number, part in enumerate(self.spec.key)}
+        upserted = self._scan(upserts, spans).where(f"{ACTION} IS NOT NULL")
         keys = upserted.selectExpr("batch", *(f"{part} AS {name}" for name, part in key.items()))
-        newest = keys.groupBy(*key).agg(F.max("batch").alias("_newest"))
+        newest = keys.groupBy(*key).agg(F.expr(f"max({position}) AS _newest"))
         same_key = " AND ".join(f"{part} = {name}" for name, part in key.items())
-        return rows.join(newest, F.expr(f"{same_key} AND _newest > batch"), "left_anti")
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        time, period = self.spec.time, self.spec.period
-        # Each task leaves a file in every period that it has rows of. With few tasks that is cheaper than a shuffle.
-        if int(self.spark.conf.get("spark.sql.shuffle.partitions")) > _FEW_TASKS:
-            rows = rows.withColumn("_day", utc_date(plausible(time))).hint("rebalance", "_day").drop("_day")
-        return rows.withColumn(period, _PERIODS[period](time)).sortWithinPartitions(period, time, *self.spec.order)
+        return rows.join(newest, F.expr(f"{same_key} AND _newest > {position}"), "left_anti").drop("batch")
 
     def _commit(self, rows: DataFrame, mode: str, label: str | None, rows_per_file: int | None = None) -> None:
-        if label is not None and not label.replace("_", "").isalnum():
+        label = uuid4().hex if label is None else label
+        if not label.replace("_", "").isalnum():
             raise ValueError(f"A label may hold only letters, digits and underscores: {label!r}")
-        if label is not None and self.batch_path(label):
+        if self.batch_path(label):
             return
-        if self._folder.holds_data() and self._folder.last_name("batch=*") is None:
+        if not self._folder.has("_log") and self._folder.holds_data():
             raise ValueError(f"{self.path} was written by something else. Copy it into a new table to write to it.")
 
-        staging = f"_staging-{uuid4().hex}"
-        writer = self._laid_out(rows).write.partitionBy(self.spec.period) if self.spec.time else rows.write
+        staging, writer = f"_staging-{uuid4().hex}", writer_in_layout(rows, self.spec)
         if rows_per_file is not None:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(f"{self.path}/{staging}")
+        new = Batch(f"batch={label}", mode, self._folder.size(staging))
+        # A stopped attempt may have announced the same folder.
+        batches = self._log.update(lambda old: [*(b for b in self._since_replacement(old) if b.label != label), new])
+        self._folder.rename(staging, new.folder)
 
-        last = self._folder.last_name("batch=*")
-        number = _Batch.of_folder(last).number + 1 if last else 1
-        self._folder.rename(staging, _Batch(number, mode, label or uuid4().hex).folder)
+        if new.size >= _FULL_BATCH_BYTES:
+            self._exchange([new], new)
+        else:
+            self._fold(batches)
+
+    def _fold(self, batches: list[Batch]) -> None:
+        """Copy the newest batches into one, for as long as there are enough that are small and equally often folded."""
+        while len(run := batches[-_FOLD_WIDTH:]) == _FOLD_WIDTH and len({batch.tier for batch in run}) == 1:
+            if not all(b.size < _FULL_BATCH_BYTES and b.mode != REPLACE and self._folder.has(b.folder) for b in run):
+                return
+            folder, rows = f"{_FOLDED}batch={uuid4().hex}", self._overlaid([], run, [ALL_TIME])
+            writer = writer_in_layout(rows, self.spec) if self.spec.time else rows.hint("rebalance").write
+            writer.parquet(f"{self.path}/{folder}")
+            mode = UPSERT if any(batch.mode == UPSERT for batch in run) else APPEND
+            batches = self._exchange(run, Batch(folder, mode, self._folder.size(folder), run[0].tier + 1))
+
+    def _exchange(self, run: list[Batch], batch: Batch) -> list[Batch]:
+        """Measure the times in ``batch`` and log it in the place of ``run``, unless another job has changed that."""
+        if time := self.spec.time:
+            first, last = self._scan([batch], [ALL_TIME]).agg(F.min(time), F.max(time)).first()
+            batch = batch._replace(first=first, last=last)
+
+        def exchanged(batches: list[Batch]) -> list[Batch]:
+            start = batches.index(run[0]) if run[0] in batches else 0
+            end = start + len(run)
+            return [*batches[:start], batch, *batches[end:]] if batches[start:end] == run else batches
+
+        return self._log.update(exchanged)
 
 
 @dataclass(frozen=True)

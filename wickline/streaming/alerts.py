@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,22 +12,24 @@ from wickline.functions.clock import MINUTE_MS, floor_div
 from wickline.functions.numbers import all_positive
 from wickline.operators.messages import accepted, decode_deliveries
 from wickline.operators.versions import latest_value
-from wickline.schemas import DOUBLE, EVENT_QUEUE, LONG, TEXT, TableSpec, fields
-from wickline.session import cached
-from wickline.sources.replay import replay
+from wickline.schemas import DOUBLE, LONG, TEXT, TableSpec, fields
+from wickline.sources.queue import MAX_IN_FLIGHT
 from wickline.sources.tables import Warehouse, keep_or_delete
+from wickline.streaming.collector import queue_backlog
 from wickline.streaming.runner import start_stream
 
 # Prices are published hourly, and a run may take a while.
 MAX_SILENCE_MS = 90 * MINUTE_MS
 MAX_SPREAD_BPS = 50
 
+_MARKET = ["exchange", "market"]
+
 SILENCES = TableSpec(
     "silence_alerts",
     fields(exchange=TEXT, market=TEXT, silent_from=LONG, resumed_at=LONG, silent_ms=LONG),
     key=("exchange", "market", "silent_from"),
 )
-LAST_PRICES = TableSpec("last_price_times", fields(exchange=TEXT, market=TEXT, silent_from=LONG, silent_ms=LONG))
+PRICE_TIMES = TableSpec("price_times", fields(exchange=TEXT, market=TEXT, first=LONG, last=LONG, heard=LONG))
 DIVERGENCES = TableSpec(
     "divergence_alerts",
     fields(market=TEXT, event_timestamp=LONG, binance_close=DOUBLE, bybit_close=DOUBLE, spread_bps=DOUBLE),
@@ -35,42 +39,39 @@ DIVERGENCES = TableSpec(
 
 
 def start_silence_alerts(
-    deliveries: DataFrame, target: Warehouse, resident: bool = False, max_silence_ms: int = MAX_SILENCE_MS
+    deliveries: DataFrame, target: Warehouse, write_interval: str | None = None, max_silence_ms: int = MAX_SILENCE_MS
 ) -> StreamingQuery:
     """Open an alert when a market has published no price for ``max_silence_ms``, and close it when prices resume.
 
-    The clock is the greatest publish time so far. Messages should come in that order: a price older than its market's
-    last one is ignored. A table with one row per market holds when that last one came.
+    The clock is the greatest publish time so far. Messages may come in any order: a price that falls into a stored
+    silence shortens, splits or withdraws its alert. Beside the alerts, one row per market is all that is kept.
     """
-    alerts, last_prices = target.table(SILENCES), target.table(LAST_PRICES)
+    alerts, price_times = target.table(SILENCES), target.table(PRICE_TIMES)
+    priced = F.when(F.col("has_price"), F.col("publish_timestamp"))
 
     def write(messages: DataFrame, label: str) -> None:
         # A silence cannot fit between two prices of one slot, so each slot's first and last price are enough.
-        slot = floor_div("publish_timestamp", max_silence_ms).alias("slot")
-        bursts = (
-            messages.where("has_price")
-            .groupBy("exchange", "market", slot)
-            .agg(F.min("publish_timestamp").alias("first"), F.max("publish_timestamp").alias("silent_from"))
-            .withColumn("was_alert", F.lit(None).cast("boolean"))
+        bursts = messages.groupBy(*_MARKET, floor_div("publish_timestamp", max_silence_ms)).agg(
+            F.min(priced).alias("first"), F.max(priced).alias("last"), F.max("publish_timestamp").alias("heard")
         )
-        times = messages.selectExpr("publish_timestamp AS time")
-        if last_prices.is_written():
-            known = last_prices.read()
-            times = times.union(known.selectExpr("silent_from + silent_ms"))
-            was_alert = F.col("silent_ms") > max_silence_ms
-            bursts = bursts.unionByName(known.withColumn("was_alert", was_alert), allowMissingColumns=True)
-        with cached(_pauses(bursts, times.agg(F.max("time")).first()[0], max_silence_ms)) as pauses:
-            changed = pauses.where(F.col("is_alert") | F.col("was_alert"))
-            # In this order, a repeated batch can see its own last prices only after its alerts are stored.
-            alerts.upsert(changed.select("*", keep_or_delete(F.col("is_alert"))), label)
-            last_prices.replace(pauses.where(F.col("resumed_at").isNull()), label)
+        active = bursts = bursts.select(*PRICE_TIMES.columns)
+        reopened = messages.limit(0).to(SILENCES.schema)
+        if price_times.is_written():
+            active = bursts.union(price_times.read())
+            earliest = bursts.groupBy(*_MARKET).agg(F.min("first").alias("first"))
+            reopened = alerts.read().join(earliest, _MARKET).where("resumed_at IS NULL OR resumed_at > first")
+        now = active.agg(F.max("heard")).first()[0]
+        # In this order, a repeated batch can see its own price times only after its alerts are stored.
+        alerts.upsert(_alert_changes(active, reopened, now, max_silence_ms), label)
+        markets = active.groupBy(*_MARKET).agg(F.min("first"), F.max("last"), F.max("heard"))
+        price_times.replace(markets.toDF(*PRICE_TIMES.columns), label)
 
     messages = accepted(decode_deliveries(deliveries)).select("exchange", "market", "publish_timestamp", "has_price")
-    return start_stream(messages, write, target.checkpoint("silence_alerts"), resident)
+    return start_stream(messages, write, target.checkpoint("silence_alerts"), write_interval)
 
 
 def start_divergence_alerts(
-    deliveries: DataFrame, target: Warehouse, resident: bool = False, max_spread_bps: float = MAX_SPREAD_BPS
+    deliveries: DataFrame, target: Warehouse, write_interval: str | None = None, max_spread_bps: float = MAX_SPREAD_BPS
 ) -> StreamingQuery:
     """Keep a list of the hours in which the two exchanges' closes are more than ``max_spread_bps`` apart.
 
@@ -85,31 +86,41 @@ def start_divergence_alerts(
     spread = F.when(all_positive(binance, bybit), F.round(10_000 * (bybit - binance) / binance, 6))
     compared = closes.where(binance.isNotNull() & bybit.isNotNull()).withColumn("spread_bps", spread)
     changes = compared.select("*", keep_or_delete(F.abs("spread_bps") > max_spread_bps))
-    return start_stream(changes, target.table(DIVERGENCES).upsert, target.checkpoint("divergence"), resident, "update")
+    return start_stream(changes, target.table(DIVERGENCES).upsert, target.checkpoint("divergence"), write_interval, "update")
 
 
-def stream_silent_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silent_markets(spark: SparkSession, data_dir: str, max_in_flight: int = MAX_IN_FLIGHT) -> DataFrame:
     """The silence alerts, closed and still open, after the stored queue has been replayed in publish order."""
     work = Warehouse.scratch(spark, "silence")
-    deliveries = replay(Warehouse(spark, data_dir).table(EVENT_QUEUE), work, order_by=["publish_timestamp"])
+    deliveries = queue_backlog(data_dir, work, max_in_flight, in_order=True)
     start_silence_alerts(deliveries, work).awaitTermination()
     return work.read(SILENCES)
 
 
-def stream_price_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_divergence(spark: SparkSession, data_dir: str, max_in_flight: int = MAX_IN_FLIGHT) -> DataFrame:
     """The hours with diverging closes, after the stored queue has been drained."""
     work = Warehouse.scratch(spark, "divergence")
-    start_divergence_alerts(replay(Warehouse(spark, data_dir).table(EVENT_QUEUE), work), work).awaitTermination()
+    start_divergence_alerts(queue_backlog(data_dir, work, max_in_flight), work).awaitTermination()
     return work.read(DIVERGENCES)
 
 
-def _pauses(bursts: DataFrame, now: int | None, max_silence_ms: int) -> DataFrame:
-    """The pause after each burst of prices. A market has one burst per slot of the batch, however busy it is."""
-    in_order = Window.partitionBy("exchange", "market").orderBy("silent_from", F.asc_nulls_last("was_alert"))
-    whole_market = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    silent_from = F.col("silent_from")
-    known_until = F.max(F.when(F.col("was_alert").isNotNull(), silent_from)).over(whole_market)
-    pauses = bursts.withColumns({"resumed_at": F.lead("first").over(in_order), "known_until": known_until})
-    current = pauses.where(silent_from >= F.coalesce("known_until", silent_from))
-    silent_ms = F.coalesce("resumed_at", F.lit(now)) - silent_from
-    return current.withColumns({"silent_ms": silent_ms, "is_alert": silent_ms > max_silence_ms})
+def _alert_changes(active: DataFrame, reopened: DataFrame, now: int | None, max_silence_ms: int) -> DataFrame:
+    """Sweep over each market's stretches of prices, less its ``reopened`` silences. Where none is open, it is silent."""
+    is_closed = F.col("resumed_at").isNotNull().cast("int")
+    edges = [
+        active.selectExpr(*_MARKET, "first AS time", "1 AS opens", "false AS was_alert"),
+        active.selectExpr(*_MARKET, "last", "-1", "false"),
+        reopened.select(*_MARKET, "silent_from", -is_closed, F.lit(True)),
+        reopened.selectExpr(*_MARKET, "resumed_at", "1", "false"),
+    ]
+    instants = reduce(DataFrame.union, edges).where("time IS NOT NULL").groupBy(*_MARKET, "time")
+    in_order = Window.partitionBy(*_MARKET).orderBy("time")
+    resumed_at = F.lead("time").over(in_order)
+    silent_ms = F.coalesce(resumed_at, F.lit(now)) - F.col("time")
+    is_alert = (F.sum("opens").over(in_order) == 0) & (silent_ms > max_silence_ms)
+    return (
+        instants.agg(F.sum("opens").alias("opens"), F.bool_or("was_alert").alias("was_alert"))
+        .withColumns({"silent_from": F.col("time"), "resumed_at": resumed_at, "silent_ms": silent_ms, "is_alert": is_alert})
+        .where("is_alert OR was_alert")
+        .select("*", keep_or_delete(F.col("is_alert")))
+    )

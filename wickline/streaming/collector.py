@@ -9,18 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.functions.clock import floor_hour
-from wickline.operators.intervals import spans_around
 from wickline.operators.messages import accepted, decode_deliveries, rejected
-from wickline.schemas import EVENT_QUEUE, EVENTS, INT, LONG, REJECTED_DELIVERIES, TableSpec, fields
+from wickline.schemas import EVENT_QUEUE, EVENTS, LONG, REJECTED_DELIVERIES, TableSpec, fields
 from wickline.session import run_together
 from wickline.sources.queue import MAX_IN_FLIGHT
 from wickline.sources.replay import replay
 from wickline.sources.tables import Warehouse
 from wickline.streaming.runner import start_stream
 
-DELIVERY_LOG = TableSpec(
-    "delivery_log", fields(publish_hour=LONG, message_id=LONG, undecodable=INT, bytes=INT), "publish_hour"
-)
 DELIVERY_STATS = TableSpec(
     "delivery_stats",
     fields(
@@ -35,10 +31,13 @@ DELIVERY_STATS = TableSpec(
 )
 
 
-def start_collector(deliveries: DataFrame, target: Warehouse, resident: bool = False) -> StreamingQuery:
+def start_collector(
+    deliveries: DataFrame, target: Warehouse, write_interval: str | None = None, job: str = "collector"
+) -> StreamingQuery:
     """Append each delivery to the event table of ``target``, or if it cannot be decoded to its rejected deliveries.
 
     No message is too late, and a redelivery is simply one more copy of a version, which readers resolve.
+    Each queue needs its own ``job``, under which its progress is kept.
     """
     events, rejects = target.table(EVENTS), target.table(REJECTED_DELIVERIES)
 
@@ -50,48 +49,46 @@ def start_collector(deliveries: DataFrame, target: Warehouse, resident: bool = F
         )
 
     outcomes = decode_deliveries(deliveries).withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
-    return start_stream(outcomes, write, target.checkpoint("collector"), resident)
+    return start_stream(outcomes, write, target.checkpoint(job), write_interval)
 
 
-def start_delivery_stats(deliveries: DataFrame, target: Warehouse, resident: bool = False) -> StreamingQuery:
+def start_delivery_stats(deliveries: DataFrame, target: Warehouse, write_interval: str | None = None) -> StreamingQuery:
     """Keep a table of deliveries, distinct messages, redeliveries and undecodable messages per publish hour.
 
-    A redelivery repeats its publish time. So the hours that a batch touches are recounted from a narrow log of message
-    ids, which recognises a redelivery after any time without holding every id ever seen as stream state.
+    The state holds every message id, so a redelivery is recognised after any time. A batch adds only its own counts.
     """
-    log, stats = target.table(DELIVERY_LOG), target.table(DELIVERY_STATS)
-    entries = decode_deliveries(deliveries).select(
-        floor_hour("publish_timestamp").alias("publish_hour"),
-        "message_id",
-        F.col("reason").isNotNull().cast("int").alias("undecodable"),
-        F.octet_length("body").alias("bytes"),
+    stats, counts = target.table(DELIVERY_STATS), DELIVERY_STATS.columns[1:]
+    hour = floor_hour("publish_timestamp").alias("publish_hour")
+    decoded = decode_deliveries(deliveries).select(
+        "message_id", hour, F.col("reason").isNotNull().alias("is_bad"), F.octet_length("body").alias("bytes")
     )
+    # Every delivery counts as a redelivery, and the first of each message takes that back.
+    firsts = decoded.dropDuplicates(["message_id"]).selectExpr("publish_hour", "0", "1", "-1", "int(is_bad)", "bytes")
+    changes = deliveries.select(hour, *map(F.lit, (1, 0, 1, 0, 0))).toDF(*DELIVERY_STATS.columns).union(firsts)
 
     def write(batch: DataFrame, label: str) -> None:
-        log.append(batch, label)
-        messages = log.read_spans(spans_around(batch, "publish_hour")).groupBy(*DELIVERY_LOG.columns).count()
-        hours = messages.groupBy("publish_hour").agg(
-            F.sum("count").alias("deliveries"),
-            F.count("*").alias("messages"),
-            (F.sum("count") - F.count("*")).alias("redeliveries"),
-            F.sum("undecodable").alias("undecodable_messages"),
-            F.sum("bytes").alias("message_bytes"),
-        )
-        stats.upsert(hours, label)
+        if stats.is_written():
+            batch = batch.union(stats.read().join(batch.select("publish_hour").distinct(), "publish_hour", "left_semi"))
+        stats.upsert(batch.groupBy("publish_hour").agg(*(F.sum(name).alias(name) for name in counts)), label)
+
+    return start_stream(changes, write, target.checkpoint("delivery_stats"), write_interval)
+
 
-    return start_stream(entries, write, target.checkpoint("delivery_stats"), resident)
+def queue_backlog(data_dir: str, work: Warehouse, max_in_flight: int, in_order: bool = False) -> DataFrame:
+    """The queue that is stored in ``data_dir`` as a stream, in publish order if ``in_order``."""
+    queue = Warehouse(work.spark, data_dir).table(EVENT_QUEUE)
+    return replay(queue, work, order_by=["publish_timestamp"] if in_order else (), max_rows=max_in_flight)
 
 
 def collect_events(spark: SparkSession, data_dir: str, max_in_flight: int = MAX_IN_FLIGHT) -> DataFrame:
     """Drain the stored queue into a new event table, at most ``max_in_flight`` messages at a time, and return it."""
     work = Warehouse.scratch(spark, "collect")
-    deliveries = replay(Warehouse(spark, data_dir).table(EVENT_QUEUE), work, max_rows=max_in_flight)
-    start_collector(deliveries, work).awaitTermination()
+    start_collector(queue_backlog(data_dir, work, max_in_flight), work).awaitTermination()
     return work.read(EVENTS)
 
 
-def stream_delivery_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delivery_stats(spark: SparkSession, data_dir: str, max_in_flight: int = MAX_IN_FLIGHT) -> DataFrame:
     """The hourly delivery counts after the stored queue has been drained."""
     work = Warehouse.scratch(spark, "deliveries")
-    start_delivery_stats(replay(Warehouse(spark, data_dir).table(EVENT_QUEUE), work), work).awaitTermination()
+    start_delivery_stats(queue_backlog(data_dir, work, max_in_flight), work).awaitTermination()
     return work.read(DELIVERY_STATS)

@@ -1,6 +1,15 @@
 """DuckDB statements of the tables that the streaming jobs leave behind, whatever the batches were."""
 
-from wickline.operators.fragments_sql import COLLECTED_EVENTS, DELIVERIES, HOUR, each, hour_of, wide
+from wickline.operators.fragments_sql import (
+    COLLECTED_EVENTS,
+    DELIVERIES,
+    HOUR,
+    collected_events,
+    deliveries,
+    each,
+    hour_of,
+    wide,
+)
 from wickline.plans.generate_sql import attempted_events
 from wickline.plans.ingest_sql import DATA_PAGES, pages_of, text_field
 from wickline.schemas import EVENT_MEASURES
@@ -9,6 +18,18 @@ _NOW = f"(SELECT max(updated_timestamp) FROM {COLLECTED_EVENTS})"
 
 COLLECT_EVENTS = f"SELECT * FROM {COLLECTED_EVENTS}"
 
+_ATTEMPTS = deliveries("(SELECT repair_id AS message_id, 0 AS publish_timestamp, body FROM message_repairs)")
+
+_REPAIRED = f"""(
+    SELECT message_id, publish_timestamp, first(body ORDER BY submitted_timestamp, repair_id) AS body
+    FROM message_repairs
+    JOIN (SELECT message_id, publish_timestamp FROM {DELIVERIES} WHERE reason IS NOT NULL) USING (message_id)
+    WHERE repair_id IN (SELECT message_id FROM {_ATTEMPTS} WHERE reason IS NULL)
+    GROUP BY 1, 2
+)"""
+
+REPLAY_DEAD_LETTERS = f"FROM {COLLECTED_EVENTS} UNION ALL FROM {collected_events(_REPAIRED)}"
+
 STREAM_DELIVERY_STATS = f"""
     SELECT {hour_of("publish_timestamp")} AS publish_hour, sum(copies)::BIGINT AS deliveries, count(*) AS messages,
         sum(copies - 1)::BIGINT AS redeliveries, count(reason) AS undecodable_messages,

@@ -8,87 +8,91 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.functions.clock import HOUR_MS, LOOKBACK_HOURS, SECOND_MS, plausible
+from wickline.functions.clock import HOUR_MS, LOOKBACK_HOURS, MINUTE_MS, TimeRange
+from wickline.functions.columns import first_true
 from wickline.operators.messages import accepted, decode_deliveries, rejected
-from wickline.operators.wide import latest_values, wide_rows
-from wickline.schemas import AGGREGATES, EVENT_QUEUE, REJECTED_DELIVERIES, TableSpec
+from wickline.operators.wide import by_hour_and_market, latest_values, wide_rows
+from wickline.schemas import AGGREGATES, EVENTS, LONG, REJECTED_DELIVERIES, WRITE_TIME, TableSpec, fields
 from wickline.session import run_together
-from wickline.sources.replay import replay
+from wickline.sources.queue import MAX_IN_FLIGHT
 from wickline.sources.tables import Warehouse
+from wickline.streaming.collector import queue_backlog
 from wickline.streaming.runner import start_stream
 
 CLOSED_HOURS = TableSpec("closed_hours", AGGREGATES.schema[:-1], "agg_timestamp")
 CLOSED_HOURS_REJECTS = TableSpec("closed_hours_rejects", REJECTED_DELIVERIES.schema)
+CLOSED_THROUGH = TableSpec("closed_through", fields(event_timestamp=LONG))
+ON_TIME_EVENTS = TableSpec("on_time_events", EVENTS.schema, EVENTS.time)
 LIVE_AGGREGATES_REJECTS = TableSpec("live_aggregates_rejects", REJECTED_DELIVERIES.schema)
 
 CLOSES_AFTER_MS = (LOOKBACK_HOURS + 1) * HOUR_MS
+DISORDER_MS = 10 * MINUTE_MS
 
 
-def start_live_aggregates(deliveries: DataFrame, target: Warehouse, resident: bool = False) -> StreamingQuery:
+def start_live_aggregates(deliveries: DataFrame, target: Warehouse, write_interval: str | None = None) -> StreamingQuery:
     """Upsert every wide row that a batch changes into the wide table of ``target``.
 
     There is no watermark: the state keeps each measure's value with its publish time, so a correction applies however
     late it comes and an older message never replaces a newer value.
     """
     table, rejects = target.table(AGGREGATES), target.table(LIVE_AGGREGATES_REJECTS)
-    decoded = decode_deliveries(deliveries)
-    outcomes = wide_rows(accepted(decoded)).unionByName(rejected(decoded), allowMissingColumns=True)
+    # An undecodable message goes through the aggregation as a group of its own, so that no body is parsed twice.
+    aside = F.when(F.col("reason").isNotNull(), F.struct(*REJECTED_DELIVERIES.columns)).alias("aside")
+    groups = by_hour_and_market(decode_deliveries(deliveries), aside)
+    outcomes = groups.agg(*latest_values(), F.max(WRITE_TIME).alias(WRITE_TIME)).select(*AGGREGATES.columns, "aside.*")
 
     def write(batch: DataFrame, label: str) -> None:
         run_together(
             target.spark, partial(table.upsert, accepted(batch), label), partial(rejects.append, rejected(batch), label)
         )
 
-    return start_stream(outcomes, write, target.checkpoint("live_aggregates"), resident, "update")
+    return start_stream(outcomes, write, target.checkpoint("live_aggregates"), write_interval, "update")
 
 
 def start_closed_hours(
-    deliveries: DataFrame, target: Warehouse, resident: bool = False, disorder: str = "10 minutes"
+    deliveries: DataFrame, target: Warehouse, write_interval: str | None = None, disorder_ms: int = DISORDER_MS
 ) -> StreamingQuery:
-    """Append each wide row once, when the publish time has passed its hour's close, and then forget it.
+    """Append each wide row once, when the greatest publish time is ``disorder_ms`` past its hour's close.
 
-    Messages published at or after the close are set aside as ``late``. Rows are held back for ``disorder``, which must
-    cover how far deliveries can be out of publish order: Spark drops a message whose row it has already emitted.
+    Every message either counts or is set aside: as ``late`` if it was published at or after the close, and as
+    ``overtaken`` if it was on time but delivered after its hour was emitted. Those that count wait in a table, of which
+    only the closing hours are read. A watermark would drop overtaken messages without a trace.
     """
     table, rejects = target.table(CLOSED_HOURS), target.table(CLOSED_HOURS_REJECTS)
-    hour = F.col("event_timestamp")
-    is_late = F.col("publish_timestamp") - CLOSES_AFTER_MS >= hour
-    decoded = decode_deliveries(deliveries)
-
-    # Each message opens a session from its publish time to its hour's close. An hour's sessions therefore merge into
-    # one, which ends when the publish time reaches the close. A late message opens none, but still moves the clock.
-    ms_left = F.when(is_late, 0).otherwise(plausible(hour) + CLOSES_AFTER_MS - F.col("publish_timestamp"))
-    until_close = F.session_window("published", F.make_interval(secs=ms_left.cast("decimal(18,0)") / SECOND_MS))
-    closed = (
-        accepted(decoded)
-        .withColumn("published", F.timestamp_millis("publish_timestamp"))
-        .withWatermark("published", disorder)
-        .groupBy(hour, "exchange", "market", until_close)
-        .agg(*latest_values())
-        .withColumnRenamed("event_timestamp", "agg_timestamp")
-        .select(*CLOSED_HOURS.columns)
-    )
-    aside = rejected(decoded.withColumn("reason", F.coalesce("reason", F.when(is_late, "late"))))
-
-    def write(batch: DataFrame, label: str) -> None:
+    waiting, progress = target.table(ON_TIME_EVENTS), target.table(CLOSED_THROUGH)
+    hour, published = F.col("event_timestamp"), F.col("publish_timestamp")
+
+    def write(decoded: DataFrame, label: str) -> None:
+        emitted = progress.read().first()[0] if progress.is_written() else None
+        reached = F.try_subtract(F.max(published), F.lit(CLOSES_AFTER_MS + disorder_ms))
+        closed = accepted(decoded).agg(F.greatest(reached, F.lit(emitted))).first()[0]
+        timing = {"late": F.try_subtract(published, F.lit(CLOSES_AFTER_MS)) >= hour, "overtaken": hour <= F.lit(emitted)}
+        judged = decoded.withColumn("reason", F.coalesce("reason", first_true(timing)))
         run_together(
-            target.spark, partial(table.append, accepted(batch), label), partial(rejects.append, rejected(batch), label)
+            target.spark,
+            partial(waiting.append, accepted(judged), label),
+            partial(rejects.append, rejected(judged), label),
         )
+        if closed != emitted or not table.is_written():
+            closing = [TimeRange(None if emitted is None else emitted + 1, closed)] if closed != emitted else []
+            table.append(wide_rows(waiting.read_spans(closing)), label)
+        # The mark moves last, so a repeated batch that sees the new one finds all its other writes done.
+        if closed != emitted:
+            progress.replace(target.spark.sql(f"SELECT {closed:d}L AS event_timestamp"), label)
 
-    outcomes = closed.unionByName(aside, allowMissingColumns=True)
-    return start_stream(outcomes, write, target.checkpoint("closed_hours"), resident)
+    return start_stream(decode_deliveries(deliveries), write, target.checkpoint("closed_hours"), write_interval)
 
 
-def stream_hourly_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_aggregates(spark: SparkSession, data_dir: str, max_in_flight: int = MAX_IN_FLIGHT) -> DataFrame:
     """The live wide table after the stored queue has been drained."""
     work = Warehouse.scratch(spark, "live")
-    start_live_aggregates(replay(Warehouse(spark, data_dir).table(EVENT_QUEUE), work), work).awaitTermination()
+    start_live_aggregates(queue_backlog(data_dir, work, max_in_flight), work).awaitTermination()
     return work.read(AGGREGATES)
 
 
-def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_closed_hours(spark: SparkSession, data_dir: str, max_in_flight: int = MAX_IN_FLIGHT) -> DataFrame:
     """The wide rows whose hours close while the stored queue is replayed in publish order."""
     work = Warehouse.scratch(spark, "closed")
-    deliveries = replay(Warehouse(spark, data_dir).table(EVENT_QUEUE), work, order_by=["publish_timestamp"])
-    start_closed_hours(deliveries, work, disorder="0 seconds").awaitTermination()
+    deliveries = queue_backlog(data_dir, work, max_in_flight, in_order=True)
+    start_closed_hours(deliveries, work, disorder_ms=0).awaitTermination()
     return work.read(CLOSED_HOURS)

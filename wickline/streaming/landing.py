@@ -29,6 +29,7 @@ from wickline.schemas import (
     fields,
 )
 from wickline.session import run_together
+from wickline.sources.queue import MAX_IN_FLIGHT
 from wickline.sources.raw import raw_times
 from wickline.sources.replay import replay
 from wickline.sources.tables import Warehouse, keep_or_delete
@@ -37,6 +38,7 @@ from wickline.streaming.runner import start_stream
 RATIO_WITHIN_MS = 10 * SECOND_MS
 
 _PAGES_PER_TASK = 500
+_PAGES_PER_BATCH = 20_000
 _SNAPSHOT = {"page_id": LONG, "exchange": TEXT, "symbol": TEXT, "oi_timestamp": LONG, "open_interest": TEXT}
 SEEN_REPLIES = TableSpec(
     "open_interest_replies",
@@ -61,7 +63,7 @@ CANDLE_EVENTS = TableSpec(
 )
 
 
-def start_page_loader(pages: DataFrame, target: Warehouse, resident: bool = False) -> StreamingQuery:
+def start_page_loader(pages: DataFrame, target: Warehouse, write_interval: str | None = None) -> StreamingQuery:
     """Route one stream of landed pages into the four raw candle and funding tables, and what is skipped aside.
 
     Its checkpoint, not the batch loader's ledger, records what is loaded. Feed a table by one or the other.
@@ -72,10 +74,11 @@ def start_page_loader(pages: DataFrame, target: Warehouse, resident: bool = Fals
         run_together(target.spark, *appends, partial(target.table(PAGE_REJECTS).append, skipped_records(batch), label))
 
     decoded = decode_pages(pages, replies_of(HISTORY_FEEDS))
-    return start_stream(decoded, write, target.checkpoint("page_loader"), resident, rows_per_task=_PAGES_PER_TASK)
+    checkpoint = target.checkpoint("page_loader")
+    return start_stream(decoded, write, checkpoint, write_interval, rows_per_task=_PAGES_PER_TASK)
 
 
-def start_ratio_pairing(pages: DataFrame, target: Warehouse, resident: bool = False) -> StreamingQuery:
+def start_ratio_pairing(pages: DataFrame, target: Warehouse, write_interval: str | None = None) -> StreamingQuery:
     """Keep a table of open-interest snapshots, each with its task's first ratio reply within ten seconds.
 
     A snapshot is written at once and again when a better partner lands, in whichever order the two come. Earlier
@@ -104,10 +107,10 @@ def start_ratio_pairing(pages: DataFrame, target: Warehouse, resident: bool = Fa
         seen.append(batch, label)
 
     replies = usable.withColumns(values).select(*SEEN_REPLIES.columns)
-    return start_stream(replies, write, target.checkpoint("ratio_pairing"), resident)
+    return start_stream(replies, write, target.checkpoint("ratio_pairing"), write_interval)
 
 
-def start_candle_events(raw: DataFrame, target: Warehouse, resident: bool = False) -> StreamingQuery:
+def start_candle_events(raw: DataFrame, target: Warehouse, write_interval: str | None = None) -> StreamingQuery:
     """Keep a table of the events that the newest version of each Binance candle gives.
 
     The state holds that version, so a newer invalid one withdraws an event and an older one changes nothing.
@@ -127,13 +130,14 @@ def start_candle_events(raw: DataFrame, target: Warehouse, resident: bool = Fals
         target.table(CANDLE_EVENTS).upsert(events.select("*", keep_or_delete(is_given)), label)
 
     readings = parse_readings(feed, current).drop("dropped")
-    return start_stream(readings, write, target.checkpoint("candle_events"), resident, "update")
+    return start_stream(readings, write, target.checkpoint("candle_events"), write_interval, "update")
 
 
-def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_pages(spark: SparkSession, data_dir: str, max_pages: int = _PAGES_PER_BATCH) -> DataFrame:
     """Stream the landed pages into four new raw tables, and count the versions of each symbol and hour in them."""
     work = Warehouse.scratch(spark, "landing")
-    start_page_loader(replay(Warehouse(spark, data_dir).table(FETCH_PAGES), work), work).awaitTermination()
+    pages = replay(Warehouse(spark, data_dir).table(FETCH_PAGES), work, max_rows=max_pages)
+    start_page_loader(pages, work).awaitTermination()
     versions = raw_times(work, HISTORY_FEEDS).withColumnRenamed("time", "hour_timestamp")
     return versions.groupBy("exchange", "kind", "symbol", "hour_timestamp").agg(
         F.count("*").alias("version_count"),
@@ -142,17 +146,19 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_open_interest_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_open_interest_ratios(spark: SparkSession, data_dir: str, max_pages: int = _PAGES_PER_BATCH) -> DataFrame:
     """The open-interest snapshots with their ratio replies, after the landed pages have been streamed."""
     work = Warehouse.scratch(spark, "pairing")
-    start_ratio_pairing(replay(Warehouse(spark, data_dir).table(FETCH_PAGES), work), work).awaitTermination()
+    pages = replay(Warehouse(spark, data_dir).table(FETCH_PAGES), work, max_rows=max_pages)
+    start_ratio_pairing(pages, work).awaitTermination()
     return work.read(PAIRED_SNAPSHOTS)
 
 
-def stream_kline_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_kline_events(spark: SparkSession, data_dir: str, max_rows: int = MAX_IN_FLIGHT) -> DataFrame:
     """The current events of every Binance candle, after the raw table has been streamed."""
     work = Warehouse.scratch(spark, "candles")
-    start_candle_events(replay(Warehouse(spark, data_dir).table(BINANCE_KLINE.table), work), work).awaitTermination()
+    raw = replay(Warehouse(spark, data_dir).table(BINANCE_KLINE.table), work, max_rows=max_rows)
+    start_candle_events(raw, work).awaitTermination()
     return work.read(CANDLE_EVENTS)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.session import cached, is_local, session_settings
+from wickline.session import cached, session_settings
 
 WRITE_INTERVAL = "3 seconds"
 
@@ -19,8 +19,6 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Merge the messages of a busy market within each task, before they are shuffled.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -28,11 +26,11 @@ def start_stream(
     rows: DataFrame,
     write: Callable[[DataFrame, str], None],
     checkpoint: str,
-    resident: bool,
+    write_interval: str | None,
     output_mode: str = "append",
     rows_per_task: int = 12_500,
 ) -> StreamingQuery:
-    """Call ``write(batch, label)`` for each micro-batch, until the source is drained or, if ``resident``, for good.
+    """Call ``write(batch, label)`` for each micro-batch, until the source is drained, or every ``write_interval``.
 
     Spark counts a batch as done only after ``write`` returns, and repeats it with the same label after a stop. Tables
     skip a label that they already have, so a stop between two of them loses nothing and doubles nothing.
@@ -48,9 +46,7 @@ def start_stream(
             tasks = batch.count() // rows_per_task + 1
             write(batch.coalesce(tasks), f"{query_id}_{batch_id}")
 
-    trigger = {"processingTime": WRITE_INTERVAL} if resident else {"availableNow": True}
+    trigger = {"processingTime": write_interval} if write_interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**trigger)
-    # State partitions are never coalesced, and on one machine Spark's default of 200 is all overhead.
-    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
-    with session_settings(spark, _SETTINGS | per_core):
+    with session_settings(spark, _SETTINGS):
         return writer.option("checkpointLocation", checkpoint).start()
