@@ -55,8 +55,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     """The same columns and types, and the same rows as often, with floats equal but for rounding."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
-    assert actual.num_rows == expected.num_rows
-    for found, wanted in zip(values(actual), values(expected), strict=True):
+    assert_same_values(values(actual), values(expected))
+
+
+def assert_same_values(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
+    """The same rows in the same order, with floats equal but for rounding."""
+    assert len(actual) == len(expected)
+    for found, wanted in zip(actual, expected, strict=True):
         assert found == wanted or all(map(_is_close, found, wanted)), f"{found} != {wanted}"
 
 

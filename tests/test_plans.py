@@ -17,11 +17,17 @@ from wickline.operators.messages import accepted, decode_deliveries
 from wickline.operators.pages import decode_pages, skipped_records
 from wickline.operators.wide import wide_rows
 from wickline.plans.generate import read_readings
-from wickline.schemas import EVENT_QUEUE, EVENTS, FETCH_PAGES
+from wickline.schemas import AGGREGATES, EVENT_QUEUE, EVENTS, FETCH_PAGES
 from wickline.session import session_settings
 from wickline.sources.tables import Warehouse
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+EAGER_SPLITTING = NO_BROADCAST | {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.fixture
@@ -91,17 +97,23 @@ def test_analytics_scan_once_and_need_no_broadcast_single_task_or_python(spark,
 def test_a_hot_key_is_split_when_joined_to_its_summary(spark, final_plan):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, -1, id % 500) AS key")
     joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
-    small_thresholds = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    assert "skew=true" in final_plan(joined.agg(F.sum(F.col("id") * F.col("count"))), NO_BROADCAST | small_thresholds)
+    assert "skew=true" in final_plan(joined.agg(F.sum(F.col("id") * F.col("count"))), EAGER_SPLITTING)
+
+
+def test_a_day_with_very_many_markets_is_split_when_ranks_are_counted(spark, work, final_plan):
+    bars = spark.range(0, 30_000, 1, 8).selectExpr(
+        f"{T0} + IF(id % 2 = 0, 0, id % 200) * {24 * HOUR} AS agg_timestamp",
+        "'bybit' AS exchange",
+        "string(id div 2) AS market",
+        "double(id + 1) AS volume_quot",
+    )
+    work.store(AGGREGATES, bars.to(AGGREGATES.schema))
+    with session_settings(spark, EAGER_SPLITTING):
+        ranks = cross_market.top_markets_daily(spark, work.root)
+    assert re.search(r"skew=true\) \[exchange, utc_date\].*rival", final_plan(ranks, EAGER_SPLITTING))
 
 
 def test_a_job_with_many_tasks_does_not_leave_a_file_per_task_and_month(spark, tmp_path):
-    large = spark.newSession()
-    large.conf.set("spark.sql.shuffle.partitions", "1000")
-    events = large.range(0, 4000, 1, 20).selectExpr(f"{T0} + id % 90 * {24 * HOUR} AS event_timestamp")
-    table = Warehouse(large, str(tmp_path)).store(EVENTS, events.to(EVENTS.schema))
+    events = spark.range(0, 4000, 1, 20).selectExpr(f"{T0} + id % 90 * {24 * HOUR} AS event_timestamp")
+    table = Warehouse(spark, str(tmp_path)).store(EVENTS, events.to(EVENTS.schema))
     assert (len(list(Path(table.path).glob("*/*/*.parquet"))), table.read().count()) == (3, 4000)

@@ -1,6 +1,6 @@
 """The reports that the command line can run, by name. Each takes a session and a warehouse folder."""
 
-from wickline.analytics import cross_market, per_symbol, single_market
+from wickline.analytics import backtest, cross_market, per_symbol, single_market
 from wickline.models import anomalies, factors, taker_share, volume
 from wickline.plans import (
     aggregate,
@@ -10,6 +10,7 @@ from wickline.plans import (
     ingest,
     maintenance,
     profiling,
+    provenance,
     quality,
     reconcile,
     universe,
@@ -43,6 +44,8 @@ REPORTS = {
         reconcile.late_event_report,
         reconcile.reconcile_raw_to_events,
         reconcile.reconcile_events_to_aggregates,
+        provenance.wide_row_lineage,
+        provenance.fetch_call_audit,
         quality.candle_rule_violations,
         quality.unfinished_candles,
         quality.candle_revisions,
@@ -64,6 +67,7 @@ REPORTS = {
         cross_market.top_markets_daily,
         cross_market.market_beta,
         cross_market.leader_correlations,
+        backtest.funding_carry_backtest,
         per_symbol.combined_quote_volume,
         per_symbol.latest_open_interest_with_ratio,
         per_symbol.long_short_positioning,
