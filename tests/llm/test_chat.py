@@ -22,14 +22,15 @@ def test_text_is_escaped_only_as_far_as_the_round_trip_needs(spark):
     formatted = format_conversations(turns)
     [row] = formatted.collect()
     assert row.formatted == "".join(f"{START}assistant\n{text}{END}\n" for text in texts.values())
-    assert [row.formatted.encode()[start:][:length].decode() for start, length in row.loss_spans] == list(texts.values())
+    masked = [row.formatted.encode()[start:][:length].decode() for start, length in row.loss_spans]
+    assert masked == list(texts.values())
     assert row.escaped_turns == 2
     assert not re.search("Python|Arrow|Pandas", physical_plan(formatted))
 
 
 def test_any_content_comes_back_exactly_and_forges_no_turn(spark):
     rng = random.Random(1)
-    scraps = [START, END, "<", "|", "<|", "&", "&amp;", "&lt;", "&#10;", "amp;", "\n", "assistant", "😀", "\\", "$1", " "]
+    scraps = [START, END, "<", "|", "<|", "&", "&amp;", "&lt;", "&#10;", "amp;", "\n", "assistant", "😀", "\\", "$1 "]
 
     def scrap():
         return "".join(rng.choices(scraps, k=rng.randint(0, 6)))

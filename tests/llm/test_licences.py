@@ -60,7 +60,8 @@ def test_nulls_repeated_rows_clashing_columns_and_an_empty_table(spark):
 
 def test_every_notice_in_the_sample_is_found(spark, sample_dir):
     stating = read_table(spark, sample_dir, "documents").where(
-        r"text RLIKE '(?m)^((This work is l|L)icensed under .*[03]|Released under the MIT License|All rights reserved)\\.$'"
+        r"text RLIKE '(?m)^((This work is l|L)icensed under .*[03]"
+        r"|Released under the MIT License|All rights reserved)\\.$'"
     )
     found = licence_findings(spark, sample_dir).collect()
     assert len(found) == read_table(spark, sample_dir, "documents").count()

@@ -21,6 +21,7 @@ from wickline.llm.queries import page_texts
 TITLE, FIRST, SECOND, CHATTER = (prose(random.Random(count), count) for count in (6, 60, 45, 70))
 ARTICLE = f"<h1>{TITLE}</h1><p>{FIRST}<p>Short one.<p>{SECOND}</p>"
 MENU = "<ul>" + "<li><a href='/a?x=1>2'>Menu item</a>" * 6 + "</ul>"
+SCRAPS = [" ", *"< > </ /> <!-- --> <![ \" ' = & &# ; p a li td script svg 99999999999 é".split()]
 LAYOUTS = [
     f"<header><h1>Site</h1>{MENU}</header><main><article>{ARTICLE}</article><section id=comments><article><div "
     f"class=content>{CHATTER}</div></article></section></main><aside><p>{CHATTER}</aside><footer>{CHATTER}</footer>",
@@ -45,11 +46,14 @@ def extracted(spark, classifier, pages):
 
 def test_blocks_with_their_own_and_their_neighbours_features():
     blocks = text_blocks("<title>t</title><p>A&amp;B <i>c</i>d<br>e\n &#x66; &lt;p&gt; 1 < 2<div><a href=x>gh</a> ij")
-    assert [block[:7] for block in blocks] == [("A&B cd e f <p> 1 < 2", 8, 0, 0, 0, 2, 0.5), ("gh ij", 2, 0.5, 8, 0, 0, 0)]
+    assert [block[:7] for block in blocks] == [
+        ("A&B cd e f <p> 1 < 2", 8, 0, 0, 0, 2, 0.5),
+        ("gh ij", 2, 0.5, 8, 0, 0, 0),
+    ]
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ /> <!-- --> <![ \" ' = & &# ; p a li td script svg 99999999999 é".split() + [" "])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_blocks(scraps):
     for text, *features in text_blocks("".join(scraps)):
         assert text == " ".join(text.split()) != ""
@@ -81,7 +85,8 @@ def test_null_empty_repeated_and_very_long_pages(spark, classifier):
 
 
 def test_a_tree_from_own_labels_takes_effect(spark):
-    blocks = spark.createDataFrame([(page,) for page in LAYOUTS], "html string").select(page_blocks("html").alias("all"))
+    pages = spark.createDataFrame([(page,) for page in LAYOUTS], "html string")
+    blocks = pages.select(page_blocks("html").alias("all"))
     labelled = blocks.select(F.inline("all")).withColumn("is_main", F.col("text") == FIRST)
     assert extracted(spark, train_block_classifier(labelled, min_leaf=1), LAYOUTS[:1]) == [FIRST]
     assert train_block_classifier(labelled.limit(0)) is False

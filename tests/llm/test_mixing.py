@@ -14,7 +14,8 @@ COLUMNS = "doc_id long, source string, text string"
 
 def test_the_excess_is_reshared_until_no_source_is_above_its_cap():
     sizes = {"a": 10, "b": 150, "c": 840, "empty": 0}
-    assert capped_targets(sizes, dict.fromkeys(sizes, 1), 0.9, 2) == {"a": 20, "b": 300, "c": pytest.approx(580), "empty": 0}
+    targets = capped_targets(sizes, dict.fromkeys(sizes, 1), 0.9, 2)
+    assert targets == {"a": 20, "b": 300, "c": pytest.approx(580), "empty": 0}
     assert capped_targets(sizes, {"a": 1}, 1, 2) == {"a": 20, "b": 0, "c": 0, "empty": 0}
 
 
@@ -45,7 +46,8 @@ def test_sources_meet_their_targets_in_mixed_shards_however_the_rows_lie(spark):
     for _, source, text in rows:
         sizes[source or "null"] += text.count("w")
     rest = (sizes.total() + 1 - 2 * sizes["b"]) / 2
-    assert dict(taken.groupby("source")["size"].sum()) == pytest.approx({"b": 2 * sizes["b"], "hot": rest, "null": rest}, abs=1)
+    targets = {"b": 2 * sizes["b"], "hot": rest, "null": rest}
+    assert dict(taken.groupby("source")["size"].sum()) == pytest.approx(targets, abs=1)
     uses = taken.groupby(["source", "doc_id"]).size()
     assert {source: set(uses[source]) for source in sizes} == {"hot": {1}, "b": {2}, "null": {1, 2}}
 

@@ -68,7 +68,8 @@ def test_billions_of_pieces_give_few_patterns():
 def test_pieces_equal_the_tokenizer_and_survive_assembly(spark, name):
     # The control string in the text is made up for the test.
     odd = "İ ΣΑΣ é ́a b\x1cc\x00 d\x0b\x0ce <|endoftext|>'s  it 's 😀 123\r\n"
-    rows = [(1, odd), (1, odd), (2, None), (3, ""), (4, " \n"), (None, "x " * 15), (5, "x " * 16), (6, prose(random.Random(2), 3000))]
+    rows = [(1, odd), (1, odd), (2, None), (3, ""), (4, " \n"), (None, "x " * 15), (5, "x " * 16)]
+    rows.append((6, prose(random.Random(2), 3000)))
     pieces = token_pieces(identified(spark, rows).withColumn("length", F.lit("own")), tokenizer_file(name), 16, 0)
     placed = place_pieces(pieces.withColumns({"rank": F.lit("own"), "offset": F.lit("own")}), 16)
     found = placed.collect()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.texts import prose
-from wickline.llm.corpus import stored
+from wickline.session import scratch_table
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -25,14 +25,17 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, fo
     texts = clean | {number: f"{prose(rng, 40)} zorbglim {prose(rng, 40)}" for number in [*range(60), 310]}
     texts |= {301: long, 302: f"{long} end", 307: "", 305: passage}
     texts |= {number: f"{prose(rng, 200)}{number}{passage}{number % 10}" for number in (303, 304)}
-    rows = [(number, text, None, ["a", "b", None][number % 3], text and len(text) or None) for number, text in texts.items()]
+    rows = [
+        (number, text, None, ["a", "b", None][number % 3], None if text is None else len(text))
+        for number, text in texts.items()
+    ]
     docs = spark.createDataFrame([*rows, rows[0]], COLUMNS)
     docs = docs.withColumns({name: F.lit("own") for name in ("score", "key", "kept", "shard", "length")})
 
     results, current = [], docs
     for name, stage in corpus_pipeline.STAGES:
         assert current.dtypes == docs.dtypes
-        current = stored(stage(spark, current, folder), name)
+        current = scratch_table(stage(spark, current, folder), name)
         results.append(current.collect())
     harmless, single, cut, mixed, pieces = results
 

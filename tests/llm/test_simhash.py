@@ -94,7 +94,8 @@ def test_components_of_a_long_chain_and_a_star(spark):
 def test_one_row_of_each_group_stays_whatever_its_ids_and_columns(spark):
     rng = random.Random(4)
     long, other, third = prose(rng, 4000), prose(rng, 50), prose(rng, 50)
-    rows = [(5, long), (3, f"{long} end"), (None, long), (7, other), (7, other), (7, third), (9, None), (8, " "), (None, "x")]
+    rows = [(5, long), (3, f"{long} end"), (None, long), (7, other), (7, other), (7, third)]
+    rows += [(9, None), (8, " "), (None, "x")]
     docs = identified(spark, rows).withColumns({name: F.lit(1) for name in ("key", "rank", "fingerprint")})
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -51,7 +51,8 @@ def test_a_skip_gram_is_learned_in_few_weights_and_found_at_the_end_of_a_long_te
 
 
 def test_filtering_keeps_clean_rows_as_they_are(spark, model):
-    docs = identified(spark, [(1, "zorb x glim"), (2, "fine"), (2, "fine"), (None, None)]).withColumn("score", F.lit("own"))
+    docs = identified(spark, [(1, "zorb x glim"), (2, "fine"), (2, "fine"), (None, None)])
+    docs = docs.withColumn("score", F.lit("own"))
     assert [tuple(row) for row in drop_toxic(docs, model).collect()] == [(2, "fine", "own")] * 2 + [(None, None, "own")]
 
 

@@ -26,7 +26,9 @@ _ESCAPES = {_CONTROL: "&lt;|", "\n": "&#10;", "&": "&amp;"}
 _ATTEMPTS = ((), (_CONTROL, "\n"), ("&", _CONTROL, "\n"))
 
 
-def format_conversations(turns: DataFrame, trained_role: str = "assistant", turns_per_part: int | None = 4096) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, trained_role: str = "assistant", turns_per_part: int | None = 4096
+) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one row per part of a conversation.
 
     Returns ``conv_id``, ``part``, ``formatted``, ``escaped_turns``, and ``loss_spans``: the ``start`` and ``length``,

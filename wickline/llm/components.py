@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.corpus import stored
 from wickline.operators.frames import join_summary
+from wickline.session import scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         ends = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
         rank_a, rank_b = (F.xxhash64(F.lit(len(passes)), end) for end in "ab")
         lowest = F.min_by(F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b")), F.least(rank_a, rank_b))
-        passes.append(stored(ends.groupBy("node").agg(lowest.alias("component")), "contraction"))
+        passes.append(scratch_table(ends.groupBy("node").agg(lowest.alias("component")), "contraction"))
         links = _between_different_nodes(_follow(_follow(links, "a", passes[-1]), "b", passes[-1]))
 
     labels = passes.pop() if passes else links.toDF("node", "component")
@@ -46,7 +46,7 @@ def spanning_forest(links: np.ndarray) -> np.ndarray:
 
 def _between_different_nodes(links: DataFrame) -> DataFrame:
     ordered = links.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
-    return stored(ordered.distinct(), "links")
+    return scratch_table(ordered.distinct(), "links")
 
 
 def _follow(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.session import scratch_folder
 from wickline.sources.folders import literal_path
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -17,13 +16,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder. Unlike a checkpoint, it tells Spark its true size."""
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
-
-
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -33,7 +33,9 @@ _MAX_HOT_VALUES = 100_000
 _ROWS_PER_STEP = 500_000
 
 
-def hamming_links(fingerprints: DataFrame, max_distance: int, parts: int | None = None, block_size: int = 512) -> DataFrame:
+def hamming_links(
+    fingerprints: DataFrame, max_distance: int, parts: int | None = None, block_size: int = 512
+) -> DataFrame:
     """Links ``(a, b)`` that connect two of the distinct ``fingerprint`` values iff a chain of near pairs does.
 
     Every near pair is found, but tasks report only a spanning forest of theirs, so a dense cluster never yields all
@@ -143,10 +145,10 @@ def _co_occurrences(fingerprints: DataFrame) -> np.ndarray:
 def _distance_shares(fingerprints: DataFrame, groups: list[list[int]], max_distance: int) -> list[np.ndarray]:
     """Per slice of a part, value and distance: the share of all fingerprints that lie at just that distance there."""
     slices = [chosen for group in groups for chosen in _slices(group)]
-    cells = [
-        " + ".join([str(number << _SLICE_BITS), *(f"getbit(fingerprint, {bit}) * {1 << at}" for at, bit in enumerate(chosen))])
-        for number, chosen in enumerate(slices)
-    ]
+    cells = []
+    for number, chosen in enumerate(slices):
+        value = " + ".join(f"int(getbit(fingerprint, {bit})) * {1 << at}" for at, bit in enumerate(chosen))
+        cells.append(f"{number << _SLICE_BITS} + {value}")
     counted = fingerprints.selectExpr(f"explode(array({', '.join(cells)})) AS cell", "1 AS count")
     histograms = _summed(counted, len(slices) << _SLICE_BITS).reshape(len(slices), -1)
 
@@ -175,7 +177,7 @@ def _estimated_costs(bits: np.ndarray, groups: list[list[int]], shares: list[np.
     for part, group in enumerate(groups):
         at_distance, *others = (next(tables)[_slice_values(bits, chosen)] for chosen in _slices(group))
         for other in others:
-            sums = [(at_distance[:, : distance + 1] * other[:, distance::-1]).sum(axis=1) for distance in range(distances)]
+            sums = [(at_distance[:, : both + 1] * other[:, both::-1]).sum(axis=1) for both in range(distances)]
             at_distance = np.column_stack(sums)
         probes = np.array([_ball_size(len(group), threshold) for threshold in range(distances)], float)
         costs[:, part, 1:] = total * at_distance.cumsum(axis=1) + _PROBE_COST * probes
@@ -210,7 +212,8 @@ def _join_in_tiles(probes: DataFrame, index: DataFrame, block_size: int) -> Data
         .agg(F.collect_list("fingerprint").alias("candidates"))
         .select("value", "block", every_cut.alias("lane"), "candidates")
     )
-    probes = probes.join(hot, "value", "left").select("value", every_cut.alias("block"), own_cut.alias("lane"), "fingerprint")
+    probes = probes.join(hot, "value", "left")
+    probes = probes.select("value", every_cut.alias("block"), own_cut.alias("lane"), "fingerprint")
     return join_summary(probes, blocks, ["value", "block", "lane"]).select("fingerprint", "candidates")
 
 

@@ -31,13 +31,21 @@ _BLOCKS = _HEADINGS | _FURNITURE | frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 _NOT_PROSE = frozenset("audio button canvas datalist object select svg template video".split())
-_ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
+_ENDED_BY = {
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "li": {"li"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+    "tr": {"tr"},
+}
 
 # Words in a class, id or role that mark what surrounds an article, and those that mark the article.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe widget".split()
+    "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe "
+    "widget".split()
 )
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # A class that begins like this tells what an element has or is about, and not what it is.
@@ -140,11 +148,12 @@ def text_blocks(page: str) -> list[tuple]:
     furniture = [is_furniture(block.within) for block in blocks]
     best_rank = max((block.within.article_rank for block, aside in zip(blocks, furniture) if not aside), default=0)
     shapes = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
-    return [
-        (text, *own, *previous, *following, int(within.heading), int(0 < within.article_rank == best_rank), int(aside))
-        + (int(within.article_rank < best_rank),)
-        for (text, _, _, within), aside, previous, own, following in zip(blocks, furniture, shapes, shapes[1:], shapes[2:])
-    ]
+    described = []
+    for at, (text, _, _, within) in enumerate(blocks):
+        rank = within.article_rank
+        setting = (within.heading, 0 < rank == best_rank, furniture[at], rank < best_rank)
+        described.append((text, *shapes[at + 1], *shapes[at], *shapes[at + 2], *map(int, setting)))
+    return described
 
 
 def _flatten(page: str) -> list[_Block]:

@@ -10,10 +10,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.llm.corpus import or_empty, stored
+from wickline.llm.corpus import or_empty
 from wickline.llm.licence_texts import EQUIVALENT_SPELLINGS, known_texts
 from wickline.operators.frames import evaluate_once
 from wickline.sources.folders import literal_path
+from wickline.session import scratch_table
 
 # Indentation and comment markers.
 _LEAD = r"[^\p{L}\p{N}\n(©]*+"
@@ -50,17 +51,14 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """
     known = _with_lines(catalogue.select("licence", "text")).select("licence", _unwrapped(F.col("lines")).alias("text"))
     known = evaluate_once(known, "text", F.col("text")).where("text != '' AND licence IS NOT NULL")
-    known = stored(known.select(F.sha2("text", 256).alias("digest"), "licence").distinct(), "licences")
+    known = scratch_table(known.select(F.sha2("text", 256).alias("digest"), "licence").distinct(), "licences")
 
     lines = F.col("lines")
     paragraphs = F.filter(F.split(lines, r"\n +\n"), lambda paragraph: paragraph.contains("\n"))
     parts = F.concat(_trimmed(lines), F.transform(paragraphs, _unwrapped))
-    whole = F.sha2(_unwrapped(lines), 256)
-    digests = evaluate_once(_with_lines(docs.select("doc_id", "text")), "text_sha256", whole).select(
-        "doc_id",
-        "text_sha256",
-        F.explode(F.array_append(F.transform(parts, lambda part: F.sha2(part, 256)), F.col("text_sha256"))).alias("digest"),
-    )
+    part_digests = F.array_append(F.transform(parts, lambda part: F.sha2(part, 256)), F.col("text_sha256"))
+    wholes = evaluate_once(_with_lines(docs.select("doc_id", "text")), "text_sha256", F.sha2(_unwrapped(lines), 256))
+    digests = wholes.select("doc_id", "text_sha256", F.explode_outer(part_digests).alias("digest"))
     is_whole = F.col("digest") == F.col("text_sha256")
     return (
         digests.join(known, "digest", "left")

@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from wickline.llm.corpus import stored, with_results, word_count
+from wickline.llm.corpus import with_results, word_count
 from wickline.llm.offsets import with_offsets
+from wickline.session import scratch_table
 
 Source = str | None
 
@@ -87,8 +88,8 @@ def mix_sources(
     """
     size = word_count("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
     key = F.struct("doc_id", "source", size.alias("size"))
-    units = docs.groupBy(key.alias("key")).count()
-    units = stored(units.select("key", "key.source", (F.col("key.size") * F.col("count")).alias("size")), "sizes")
+    units = docs.select(key.alias("key")).groupBy("key").count()
+    units = scratch_table(units.selectExpr("key", "key.source", "key.size * count AS size"), "sizes")
 
     sizes = dict(_per_source(units.groupBy("source").agg(F.sum("size"))))
     targets = capped_targets(sizes, weights, share, max_epochs)
@@ -135,7 +136,9 @@ def shard_quotas(quotas: np.ndarray, shards: int, shard: int, seed: int) -> tupl
     return earlier, quotas
 
 
-def _draw_blocks(quotas: np.ndarray, shards: int, seed: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _draw_blocks(
+    quotas: np.ndarray, shards: int, seed: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The blocks of the given shards. A stride without a divisor in common with the quota permutes a tape."""
     rng = np.random.default_rng(seed)
     shifts, guesses = rng.integers(quotas + 1, size=(2, len(quotas)))
@@ -158,7 +161,7 @@ def _tape(units: DataFrame, seed: int) -> DataFrame:
 
     The last epoch takes the documents that fit, and then the one that best closes the gap, if any comes nearer.
     """
-    laid = stored(with_offsets(units, "number", [F.lit(seed), "key"], F.col("size"), "offset"), "tape")
+    laid = scratch_table(with_offsets(units, "number", [F.lit(seed), "key"], F.col("size"), "offset"), "tape")
     full_epochs = F.floor(F.col("target") / F.col("source_size"))
     rest = F.col("target") - full_epochs * F.col("source_size")
     fits = F.col("offset") + F.col("size") <= rest

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.corpus import stored
 from wickline.llm.offsets import with_offsets
+from wickline.session import scratch_table
 
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
@@ -52,7 +52,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Other columns are kept, apart from any with those two names. Repeated rows each get a place. A length that is null
     or outside 1 to ``capacity`` is an error. ``pieces`` is computed once, and reruns give the same places.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
+    pieces = scratch_table(pieces.drop("sequence_id", "offset"), "pieces")
     # All lengths that are too great fall together, so that there are never more rows than the capacity allows.
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
     slots = _slots(dict(pieces.groupBy(length).count().collect()), capacity)

@@ -33,8 +33,8 @@ _BODY_BLOCKS = {
 _LAYOUTS = (
     # Semantic elements throughout.
     f"<header><h1>{{-1-4}}</h1><nav>{_LINKS}</nav></header><main><article><header><h1>{{+2-14}}</h1><p>{{-2-8}}</p>"
-    f"</header>BODY<aside>{{-5-60}}</aside>BODY<footer>{{-3-20}}</footer></article><section>{_COMMENTS}</section></main>"
-    f"<aside><h2>{{-1-3}}</h2>{_TEASERS}<p>{{-10-90}}</p></aside><footer>{{-4-50}}</footer>",
+    f"</header>BODY<aside>{{-5-60}}</aside>BODY<footer>{{-3-20}}</footer></article><section>{_COMMENTS}</section>"
+    f"</main><aside><h2>{{-1-3}}</h2>{_TEASERS}<p>{{-10-90}}</p></aside><footer>{{-4-50}}</footer>",
     # An article among unmarked notices and adverts.
     f"<div>{{-8-60}}</div>{_LINKS}<div>{{-3-30}}</div><article><h1>{{+1-14}}</h1>BODY</article><div>{{-4-80}}</div>",
     # An article with adverts, links, a form and comments inside it.
@@ -49,7 +49,8 @@ _LAYOUTS = (
     # No marks at all, where only word counts and link densities tell.
     f"<div>{{-1-4}}</div>{_LINKS}<h1>{{+2-14}}</h1><p>{{+20-150}}</p>BODY<p>{{+20-150}}</p><h3>{{-1-3}}</h3>{_TEASERS}"
     "<div><a href=x>{-1-2}</a> <a href=x>{-1-3}</a> {-0-2}</div><div>{-3-12}</div>",
-    f"<table><tr><td>{_LINKS}{{-2-10}}{_LINKS}<td><h2>{{+2-10}}</h2>BODY<p>{{+20-90}}</p><td>{_TEASERS}</table>{{-3-12}}",
+    f"<table><tr><td>{_LINKS}{{-2-10}}{_LINKS}<td><h2>{{+2-10}}</h2>BODY<p>{{+20-90}}</p><td>{_TEASERS}</table>"
+    "{-3-12}",
     # Nothing but text.
     "BODY",
 )

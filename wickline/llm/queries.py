@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.llm.corpus import read_table, stored, utf8, word_count
+from wickline.llm.corpus import read_table, utf8, word_count
 from wickline.llm.licences import built_in_catalogue, scan_licences
 from wickline.llm.main_text import built_in_labelled_blocks, extract_main_text, train_block_classifier
 from wickline.llm.mixing import mix_sources, repeating_weights
@@ -15,6 +15,7 @@ from wickline.llm.simhash import near_duplicate_groups
 from wickline.llm.suffix_dedup import mark_repeats
 from wickline.llm.tokens import token_pieces, tokenizer_file
 from wickline.llm.toxicity import is_held_out, score_toxicity, train_toxicity
+from wickline.session import scratch_table
 
 SHINGLE_WORDS = 4
 MAX_DIFFERING_BITS = 4
@@ -32,7 +33,7 @@ QUERY_EVERY = 20
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its words, its source's words and target, and how many of its words the mix takes."""
     docs = read_table(spark, sf_dir, "documents")
-    sized = stored(docs.select("doc_id", "source", word_count("text").alias("size")), "word-counts")
+    sized = scratch_table(docs.select("doc_id", "source", word_count("text").alias("size")), "word-counts")
     mix = mix_sources(sized, repeating_weights(sized, SOURCE_WEIGHTS), MIX_SHARE, MAX_EPOCHS, F.col("size"))
     key = F.struct(*sized.columns)
     uses = mix.rows.groupBy(key.alias("key")).agg((F.max("epoch") + 1).alias("uses"))
@@ -87,7 +88,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every embedding whose id is divisible by 20: the 20 others with the greatest inner product that are found."""
     vectors = read_table(spark, sf_dir, "embeddings")
-    index = stored(build_index(vectors), "prefix-forest")
+    index = scratch_table(build_index(vectors), "prefix-forest")
     return search(index, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
 
 

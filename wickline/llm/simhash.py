@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.components import connected_components
-from wickline.llm.corpus import same_columns, stored, utf8
+from wickline.llm.corpus import same_columns, utf8
 from wickline.llm.hamming import BITS, hamming_links
 from wickline.operators.frames import join_summary, top_rows
+from wickline.session import scratch_table
 
 _SEED = 42
 #: Shingles are counted this many at a time, which fits 16-bit counters and bounds the memory for long texts.
@@ -73,14 +74,15 @@ def _key() -> Column:
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    return stored(docs.select(_key().alias("key"), simhash("text", shingle_words).alias("fingerprint")), "simhashes")
+    prints = docs.select(_key().alias("key"), simhash("text", shingle_words).alias("fingerprint"))
+    return scratch_table(prints, "simhashes")
 
 
 def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     """Per distinct fingerprint: the ``key`` of its first document, and ``leader``, the first of its whole group."""
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("key").alias("key")), "distinct-simhashes")
+    distinct = scratch_table(prints.groupBy("fingerprint").agg(F.min("key").alias("key")), "distinct-simhashes")
     components = connected_components(hamming_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    members = stored(distinct.join(components, "fingerprint"), "linked-simhashes")
+    members = scratch_table(distinct.join(components, "fingerprint"), "linked-simhashes")
     firsts = members.groupBy("component").agg(F.min("key").alias("leader"))
     linked = join_summary(members, firsts, ["component"]).select("fingerprint", "leader")
     return distinct.join(linked, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "key"))

@@ -214,7 +214,9 @@ def _merge(received: Iterable[pa.RecordBatch]) -> tuple[Iterator[Entry], list[Sp
     return merge_runs([decode_run(run) for run in sorted(runs)]), sorted(settled)
 
 
-def _cut_into_runs(entries: Iterable[Entry], settled: list[Span], splitters: list[bytes], stride: int) -> pa.RecordBatch:
+def _cut_into_runs(
+    entries: Iterable[Entry], settled: list[Span], splitters: list[bytes], stride: int
+) -> pa.RecordBatch:
     """One run per ``stride`` ranges, each addressed to one of its ranges' tasks."""
     borders = splitters[stride - 1 :: stride]
     targets, runs = [], []

@@ -50,7 +50,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: Path | str, capacity: int, end
 
 
 class _Encoder:
-    """Encodes texts. If the tokenizer drops white space and never looks across it, each distinct word is encoded once."""
+    """Encodes texts. If the tokenizer drops white space and never looks across it, each word is encoded only once."""
 
     def __init__(self, definition: str) -> None:
         # Spark already runs a task on every core.
@@ -91,7 +91,9 @@ class _Encoder:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
 
-def _cut(definition: Broadcast, capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(
+    definition: Broadcast, capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     encoder, end = None, np.array(end_id, ID_TYPE).tobytes()
     for rows in _in_steps(batches):
         encoder = encoder or _Encoder(definition.value)

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.corpus import or_empty, same_columns, stored
+from wickline.llm.corpus import or_empty, same_columns
 from wickline.llm.ftrl import Ftrl, sigmoid
+from wickline.session import scratch_table
 
 #: Features are hashed to this many bits, which bounds the model at 32 MB before L1 thins it out.
 FEATURE_BITS = 22
@@ -36,7 +37,7 @@ class ToxicityModel:
 
 
 def is_held_out(doc_id: Column, folds: int = 5) -> Column:
-    """Marks one document in ``folds``, always the same ones, to be kept from training so that accuracy can be measured."""
+    """Marks one document in ``folds``, always the same ones, to be kept from training for measuring accuracy."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds == 0
 
 
@@ -56,8 +57,8 @@ def train_toxicity(
 
     texts = docs.select("doc_id", F.xxhash64(or_empty("text")).alias("digest"), or_empty("text").alias("text"))
     sample = texts.join(F.broadcast(_choose_sample(texts, labels, max_rows, max_bytes)), ["doc_id", "digest"])
-    sample = sample.dropDuplicates(["digest", "toxic"]).select("digest", "toxic", distinct_features(_hashed_words("text")))
-    digests, toxic, features = sample.toArrow().columns
+    sample = sample.dropDuplicates(["digest", "toxic"]).withColumn("features", distinct_features(_hashed_words("text")))
+    digests, toxic, features = sample.select("digest", "toxic", "features").toArrow().columns
     rows = sorted(zip(digests.to_pylist(), toxic.to_pylist(), features), key=lambda row: row[:2])
     weights = learner.fit([(present.values.to_numpy(), label) for _, label, present in rows], 1 << FEATURE_BITS)
     return ToxicityModel(np.flatnonzero(weights).astype(np.int32), weights[weights != 0])
@@ -90,7 +91,8 @@ def _choose_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     labelled = texts.select("doc_id", "digest", F.octet_length("text").alias("bytes")).join(
         labels.select("doc_id", F.col("toxic").cast("int")), "doc_id"
     )
-    distinct = stored(labelled.groupBy("digest", "bytes", "toxic").agg(F.min("doc_id").alias("doc_id")), "labelled")
+    distinct = labelled.groupBy("digest", "bytes", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    distinct = scratch_table(distinct, "labelled")
     chosen = []
     for label in (0, 1):
         fitting = distinct.where((F.col("toxic") == label) & (F.col("bytes") <= max_bytes))
@@ -102,7 +104,8 @@ def _choose_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_bytes
 def _hashed_words(text: Column | str) -> Column:
     """The hash of each word, followed by that of its stem."""
     words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.flatten(F.transform(words, lambda word: F.array(F.xxhash64(word), F.xxhash64(word.substr(1, _STEM_LETTERS)))))
+    hashes = F.transform(words, lambda word: F.array(F.xxhash64(word), F.xxhash64(word.substr(1, _STEM_LETTERS))))
+    return F.flatten(hashes)
 
 
 def _features(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -111,4 +114,5 @@ def _features(texts: pa.Array) -> Iterator[np.ndarray]:
     for text in texts:
         words, stems = text.values.to_numpy().view(np.uint64).reshape(-1, 2).T
         pairs = (words[:-distance] * _MIXER + words[distance:] + np.uint64(distance) for distance in _PAIR_DISTANCES)
-        yield (np.concatenate([intercept, words, ~stems, *pairs]) * _MIXER >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
+        hashes = np.concatenate([intercept, words, ~stems, *pairs]) * _MIXER
+        yield (hashes >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
