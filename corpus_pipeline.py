@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.llm import queries as recipe
-from wickline.llm.corpus import read_table, same_columns, stored
+from wickline.llm.corpus import read_table, same_columns
 from wickline.llm.mixing import mix_sources, repeating_weights
 from wickline.llm.simhash import drop_near_duplicates
 from wickline.llm.suffix_dedup import remove_repeats
 from wickline.llm.toxicity import drop_toxic, train_toxicity
+from wickline.session import scratch_table
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,5 +63,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table. Each result is written to the shared folder and read back."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = scratch_table(stage(spark, docs, sf_dir), name)
     return docs
