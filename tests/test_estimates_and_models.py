@@ -107,8 +107,9 @@ def test_two_close_leading_values_are_told_apart_across_restarts_without_any_bro
     left, _, right = np.linalg.svd(np.random.default_rng(0).normal(size=(40, 30)), full_matrices=False)
     matrix = left * [1, 0.999, *np.linspace(0.4, 0.1, 28)] @ right
     entries = [(line, column, float(value)) for (line, column), value in np.ndenumerate(matrix)]
+    entries = spark.createDataFrame(entries, "line int, column int, value double")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        vector, value = spectral.leading_singular_vector(spark.createDataFrame(entries, "line int, column int, value double"))
+        vector, value = spectral.leading_singular_vector(entries)
     assert value == pytest.approx(1)
     assert [weight for _, weight in values(vector)] == pytest.approx(right[0] * np.sign(right[0].sum()), abs=1e-7)
 

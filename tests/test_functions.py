@@ -153,4 +153,5 @@ def test_what_counts_as_one_json_object_agrees_with_the_standard_library(spark):
         valid = json.dumps(random.choice(FITTING + OF_WRONG_TYPE))
         cut = random.choice([0, len(valid), random.randrange(len(valid))])
         texts.add(valid[:cut] + "".join(random.choices(scraps, k=random.randrange(5))) + valid[cut:])
-    assert [text for text, found in evaluate(spark, texts, F.expr(is_object("x"))).items() if found != is_one_object(text)] == []
+    found = evaluate(spark, texts, F.expr(is_object("x")))
+    assert [text for text in texts if found[text] != is_one_object(text)] == []

@@ -172,7 +172,8 @@ def test_hourly_jobs_read_each_delivery_once(work, start):
 def test_a_repaired_message_is_collected_once_across_a_stop_and_only_then_released(work, stop_before_commit, stopped):
     good, broken, hopeless = price(1), price(2, close="n/a"), price(3, close="n/a")
     deliver(work, collector.start_collector, good, broken, broken, hopeless)
-    attempts = [(broken, 0, "no"), (broken, 1, 5.0), (broken, 1, 6.0), (good, 0, 7.0), (hopeless, 0, "no"), (price(4), 0, 8.0)]
+    attempts = [(broken, 0, "no"), (broken, 1, 5.0), (broken, 1, 6.0)]
+    attempts += [(good, 0, 7.0), (hopeless, 0, "no"), (price(4), 0, 8.0)]
     handed_in = [
         message | {"repair_id": number, "submitted_timestamp": submitted, "body": price(0, close)["body"]}
         for number, (message, submitted, close) in enumerate(attempts)

@@ -64,7 +64,8 @@ def test_many_small_writes_are_folded_and_read_as_before(work, notes, monkeypatc
     monkeypatch.setattr(tables, "_FOLD_WIDTH", 3)
     table, rng, expected = work.table(NOTES), Random(1), []
     for number in range(22):
-        row, action = (rng.choice("ab"), T0 + number // 12 * HOUR, str(number)), rng.choice(["append", "keep", "delete"])
+        row = (rng.choice("ab"), T0 + number // 12 * HOUR, str(number))
+        action = rng.choice(["append", "keep", "delete"])
         if action == "append":
             table.append(notes(row), f"run_{number}")
         else:
@@ -76,8 +77,8 @@ def test_many_small_writes_are_folded_and_read_as_before(work, notes, monkeypatc
     monkeypatch.delattr(Folder, "names")
     table.append(notes())
     assert values(table.read()) == sorted(expected)
-    folders = [{Path(file).parents[1] for file in table.read(span).inputFiles()} for span in (ALL_TIME, TimeRange(0, 1))]
-    assert list(map(len, folders)) == [4, 1]
+    for span, folders in {ALL_TIME: 4, TimeRange(0, 1): 1}.items():
+        assert len({Path(file).parents[1] for file in table.read(span).inputFiles()}) == folders
 
 
 def test_jobs_can_append_to_one_table_at_once(work, notes, monkeypatch):
@@ -169,7 +170,8 @@ def test_replay_reads_a_backlog_of_small_files_in_place(spark, work, tmp_path):
 def test_replay_cuts_only_the_files_that_are_too_large(spark, work):
     backlog = work.table(EVENT_QUEUE)
     for start, end in [(0, 500), (500, 510), (510, 520), (520, 530)]:
-        publish(spark.range(start, end, 1, 1).selectExpr("id AS message_id", "id AS publish_timestamp", "'' AS body"), backlog)
+        numbers = spark.range(start, end, 1, 1)
+        publish(numbers.selectExpr("id AS message_id", "id AS publish_timestamp", "'' AS body"), backlog)
     batches = batches_of(replay(backlog, work, max_rows=160), work)
     assert sorted(row[0] for batch in batches for row in batch) == list(range(530))
     assert max(map(len, batches)) <= 160

@@ -421,8 +421,8 @@ example(
     (at(999), 2, 0, "ausdt", at(999), 1, True),
 )
 
-CALLS = [(1, None, T0 - 999)] * 2 + [(1, {"rows": []}, T0 - 999), (1, {"rows": []}, at(5)), (2, {"rows": []}, T0 - 1000)]
-CALLS += [(task_id, {"no": "rows"}, T0) for task_id in range(2, 8)]
+CALLS = [(1, None, T0 - 999)] * 2 + [(1, {"rows": []}, T0 - 999), (1, {"rows": []}, at(5))]
+CALLS += [(2, {"rows": []}, T0 - 1000)] + [(task_id, {"no": "rows"}, T0) for task_id in range(2, 8)]
 example(
     provenance.fetch_call_audit,
     {

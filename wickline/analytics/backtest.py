@@ -20,7 +20,7 @@ def funding_carry_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The candidates of a day are the markets with a close and funding on the day before. Each weighs the distance of that
     funding below their mean, scaled so that the absolute weights add up to 1. Profit is split into price moves and
-    funding paid, and a term that lacks a value is 0. Days without candidates, or beyond the exchange's last, have no row.
+    funding paid, and a term that lacks a value is 0. Days without candidates or after the last bar have no row.
     """
     day, funding, close = F.col("day"), F.col("funding"), positive("price_close")
     of_exchange = ["exchange", "day"]

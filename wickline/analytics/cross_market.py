@@ -82,7 +82,8 @@ def top_markets_daily(spark: SparkSession, data_dir: str, count: int = 10) -> Da
     top = top.join(day_before, [*day, "market"], "left")
     # Spark splits a busy day only in an inner join whose partitioning is not used again, which the struct rules out.
     beaten = top.join(rivals, day).where(was_beaten).groupBy(F.struct(*day, "market").alias("entry")).count()
-    ranked = top.join(beaten.selectExpr("entry.*", "count AS beaten_by"), [*day, "market"], "left").fillna(0, "beaten_by")
+    beaten = beaten.selectExpr("entry.*", "count AS beaten_by")
+    ranked = top.join(beaten, [*day, "market"], "left").fillna(0, "beaten_by")
     return ranked.join(volumes.groupBy(*day).agg(F.sum(volume).alias("total")), day).select(
         *day,
         "volume_rank",

@@ -57,7 +57,11 @@ def run_hourly_cycle(pages: Table, warehouse: Warehouse, run_time: Instant, max_
 
 
 def run_all_stages(
-    pages: Table, warehouse: Warehouse, run_time: Instant, max_in_flight: int = MAX_IN_FLIGHT, span: TimeRange = ALL_TIME
+    pages: Table,
+    warehouse: Warehouse,
+    run_time: Instant,
+    max_in_flight: int = MAX_IN_FLIGHT,
+    span: TimeRange = ALL_TIME,
 ) -> None:
     """Take new pages through the raw tables, the queue and the event table of ``warehouse`` to its wide table.
 

@@ -1,4 +1,4 @@
-"""What has been loaded into a raw table, so that a run costs as much as its new pages and not as much as all history."""
+"""What has been loaded into a raw table, so that the cost of a run follows its new pages and not all history."""
 
 from __future__ import annotations
 
@@ -12,7 +12,9 @@ from wickline.schemas import LONG, TEXT, TableSpec, fields
 from wickline.sources.tables import Table
 
 LOADED_FILES = TableSpec("_loaded_files", fields(run=TEXT, path=TEXT))
-LOADED_PAGES = TableSpec("_loaded_pages", fields(run=TEXT, page_id=LONG, task_id=LONG, kind=TEXT, fetched_timestamp=LONG))
+LOADED_PAGES = TableSpec(
+    "_loaded_pages", fields(run=TEXT, page_id=LONG, task_id=LONG, kind=TEXT, fetched_timestamp=LONG)
+)
 
 
 class Ledger:

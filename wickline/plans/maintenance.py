@@ -61,7 +61,7 @@ def export_event_range(
 def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that each hourly measure has had, and from when to when it was the current one.
 
-    Versions are reduced to one per millisecond and ordered in slices of an hour, which bounds a task's share of a flood.
+    Versions are reduced to one per millisecond and ordered in slices of an hour, which bounds any task's share.
     """
     events = Warehouse(spark, data_dir).read(EVENTS)
     writes = events.groupBy(*_EVENT_KEY, F.col(WRITE_TIME).alias("valid_from"))

@@ -27,7 +27,8 @@ FETCH_CALL_AUDIT = f"""
         max(rate) AS peak_rate, count(*) FILTER (rate > 7) AS over_limit_calls
     FROM (
         SELECT *, count(*) OVER (PARTITION BY exchange, kind ORDER BY fetched_timestamp RANGE 999 PRECEDING) AS rate,
-            IF(has_failed, min(fetched_timestamp) FILTER (NOT has_failed) OVER retries - fetched_timestamp, NULL) AS wait
+            IF(has_failed, min(fetched_timestamp) FILTER (NOT has_failed) OVER retries - fetched_timestamp, NULL)
+                AS wait
         FROM calls
         WINDOW retries AS (
             PARTITION BY exchange, kind, task_id, asked_start, asked_end

@@ -15,7 +15,9 @@ _OFFSET_BITS = 47
 
 def as_messages(rows: DataFrame) -> DataFrame:
     """Rows with an id, a publish time and a body, completed to the layout of the queue."""
-    return rows if "nan_measures" in rows.columns else rows.withColumn("nan_measures", F.lit(None).cast("array<string>"))
+    if "nan_measures" in rows.columns:
+        return rows
+    return rows.withColumn("nan_measures", F.lit(None).cast("array<string>"))
 
 
 def publish(

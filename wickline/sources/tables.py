@@ -174,9 +174,9 @@ class Table:
         """The rows of one or more batches as they were written, each with its action and its batch's label."""
         period = {self.spec.period: _PERIOD_TYPES[self.spec.period]} if self.spec.time else {}
         schema, scans = StructType([*self.spec.schema, *fields(action=TEXT, batch=TEXT, **period)]), []
-        for is_folded in {batch.tier > 0 for batch in batches}:
-            folders = [literal_path(f"{self.path}/{batch.folder}") for batch in batches if (batch.tier > 0) == is_folded]
-            reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{_FOLDED * is_folded}")
+        for parent in {batch.parent for batch in batches}:
+            folders = [literal_path(f"{self.path}/{batch.folder}") for batch in batches if batch.parent == parent]
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{parent}")
             scans.append(self._within(reader.parquet(*folders), spans))
         return union_all(scans).selectExpr(*self.spec.columns, ACTION, "batch")
 

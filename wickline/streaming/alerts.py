@@ -86,7 +86,8 @@ def start_divergence_alerts(
     spread = F.when(all_positive(binance, bybit), F.round(10_000 * (bybit - binance) / binance, 6))
     compared = closes.where(binance.isNotNull() & bybit.isNotNull()).withColumn("spread_bps", spread)
     changes = compared.select("*", keep_or_delete(F.abs("spread_bps") > max_spread_bps))
-    return start_stream(changes, target.table(DIVERGENCES).upsert, target.checkpoint("divergence"), write_interval, "update")
+    checkpoint = target.checkpoint("divergence")
+    return start_stream(changes, target.table(DIVERGENCES).upsert, checkpoint, write_interval, "update")
 
 
 def stream_silent_markets(spark: SparkSession, data_dir: str, max_in_flight: int = MAX_IN_FLIGHT) -> DataFrame:
@@ -105,7 +106,7 @@ def stream_price_divergence(spark: SparkSession, data_dir: str, max_in_flight: i
 
 
 def _alert_changes(active: DataFrame, reopened: DataFrame, now: int | None, max_silence_ms: int) -> DataFrame:
-    """Sweep over each market's stretches of prices, less its ``reopened`` silences. Where none is open, it is silent."""
+    """Sweep over each market's stretches of prices, less its ``reopened`` silences. Between them it is silent."""
     is_closed = F.col("resumed_at").isNotNull().cast("int")
     edges = [
         active.selectExpr(*_MARKET, "first AS time", "1 AS opens", "false AS was_alert"),
@@ -120,7 +121,7 @@ def _alert_changes(active: DataFrame, reopened: DataFrame, now: int | None, max_
     is_alert = (F.sum("opens").over(in_order) == 0) & (silent_ms > max_silence_ms)
     return (
         instants.agg(F.sum("opens").alias("opens"), F.bool_or("was_alert").alias("was_alert"))
-        .withColumns({"silent_from": F.col("time"), "resumed_at": resumed_at, "silent_ms": silent_ms, "is_alert": is_alert})
+        .withColumns({"resumed_at": resumed_at, "silent_ms": silent_ms, "is_alert": is_alert})
         .where("is_alert OR was_alert")
-        .select("*", keep_or_delete(F.col("is_alert")))
+        .select("*", F.col("time").alias("silent_from"), keep_or_delete(F.col("is_alert")))
     )

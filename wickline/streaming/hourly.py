@@ -29,7 +29,9 @@ CLOSES_AFTER_MS = (LOOKBACK_HOURS + 1) * HOUR_MS
 DISORDER_MS = 10 * MINUTE_MS
 
 
-def start_live_aggregates(deliveries: DataFrame, target: Warehouse, write_interval: str | None = None) -> StreamingQuery:
+def start_live_aggregates(
+    deliveries: DataFrame, target: Warehouse, write_interval: str | None = None
+) -> StreamingQuery:
     """Upsert every wide row that a batch changes into the wide table of ``target``.
 
     There is no watermark: the state keeps each measure's value with its publish time, so a correction applies however
@@ -61,12 +63,13 @@ def start_closed_hours(
     table, rejects = target.table(CLOSED_HOURS), target.table(CLOSED_HOURS_REJECTS)
     waiting, progress = target.table(ON_TIME_EVENTS), target.table(CLOSED_THROUGH)
     hour, published = F.col("event_timestamp"), F.col("publish_timestamp")
+    is_late = F.try_subtract(published, F.lit(CLOSES_AFTER_MS)) >= hour
 
     def write(decoded: DataFrame, label: str) -> None:
         emitted = progress.read().first()[0] if progress.is_written() else None
         reached = F.try_subtract(F.max(published), F.lit(CLOSES_AFTER_MS + disorder_ms))
         closed = accepted(decoded).agg(F.greatest(reached, F.lit(emitted))).first()[0]
-        timing = {"late": F.try_subtract(published, F.lit(CLOSES_AFTER_MS)) >= hour, "overtaken": hour <= F.lit(emitted)}
+        timing = {"late": is_late, "overtaken": hour <= F.lit(emitted)}
         judged = decoded.withColumn("reason", F.coalesce("reason", first_true(timing)))
         run_together(
             target.spark,
