@@ -18,13 +18,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours are only ever reduced or joined, never gathered.
     """
     passes = []
-    links = _between_different_nodes(links)
+    # Stored before any shuffle, so a retried task may connect its nodes by other links than its first attempt did.
+    links = scratch_table(_between_different_nodes(links), "links")
     while not links.isEmpty():
         ends = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
         rank_a, rank_b = (F.xxhash64(F.lit(len(passes)), end) for end in "ab")
         lowest = F.min_by(F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b")), F.least(rank_a, rank_b))
         passes.append(scratch_table(ends.groupBy("node").agg(lowest.alias("component")), "contraction"))
         links = _between_different_nodes(_follow(_follow(links, "a", passes[-1]), "b", passes[-1]))
+        links = scratch_table(links.distinct(), "links")
 
     labels = passes.pop() if passes else links.toDF("node", "component")
     for earlier in reversed(passes):
@@ -45,8 +47,7 @@ def spanning_forest(links: np.ndarray) -> np.ndarray:
 
 
 def _between_different_nodes(links: DataFrame) -> DataFrame:
-    ordered = links.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
-    return scratch_table(ordered.distinct(), "links")
+    return links.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
 
 
 def _follow(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
