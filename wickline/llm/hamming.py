@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.components import spanning_forest
+from wickline.llm.corpus import shuffle_partitions
 from wickline.operators.frames import join_summary
 
 BITS = 64
@@ -49,7 +50,8 @@ def hamming_links(
     groups = group_bits(together, parts or _number_of_parts(total, max_distance))
     shares = fingerprints.sparkSession.sparkContext.broadcast(_distance_shares(fingerprints, groups, max_distance))
 
-    probes = fingerprints.select("fingerprint").hint("rebalance")
+    # Each fingerprint grows into dozens of probes, so partitions must not be sized by the fingerprints' own bytes.
+    probes = fingerprints.select("fingerprint").repartition(shuffle_partitions(fingerprints), "fingerprint")
     probes = probes.mapInArrow(partial(_probe, groups, shares, total, max_distance), "value long, fingerprint long")
     masks = [int(_mask(group).view(np.int64)) for group in groups]
     values = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks))
