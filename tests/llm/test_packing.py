@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.texts import documents, identified, prose
+from wickline.llm import tokens
 from wickline.llm.corpus import read_table
 from wickline.llm.packing import assemble_sequences, best_two_fit, place_pieces
 from wickline.llm.queries import TOKENIZER, packed_pieces, packing_plan
@@ -80,6 +82,15 @@ def test_pieces_equal_the_tokenizer_and_survive_assembly(spark, name):
     assert all(sequences[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)] == row.ids for row in found)
 
 
+def test_the_word_cache_changes_no_id_as_it_fills_and_is_emptied(monkeypatch):
+    monkeypatch.setattr(tokens, "_MAX_CACHED_WORDS", 500)
+    encoder, rng = tokens._Encoder(tokenizer_file(TOKENIZER).read_text("utf-8")), random.Random(3)
+    scraps = [*" \t\n\r\x0b\x0c\x1c\x85\xa0\u2028aAJΣé\u030c\u0301.,'1<|漢", "'s", "<|endoftext|>"]
+    texts = pa.array("".join(rng.choices(scraps, k=rng.randrange(30))) for _ in range(3000))
+    found = [ids for start in range(0, 3000, 50) for ids in encoder.encode(texts.slice(start, 50)).to_pylist()]
+    assert found == [piece[4][:-4] for piece in plain_pieces(enumerate(texts.to_pylist()), TOKENIZER, 2048)]
+
+
 @pytest.mark.parametrize("length", [None, 0, 17])
 def test_a_piece_that_cannot_be_placed_is_an_error(spark, length):
     with pytest.raises(ValueError, match="between 1 and 16"):

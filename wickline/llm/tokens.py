@@ -79,7 +79,8 @@ class _Encoder:
         self._words = numbered.dictionary
         new = (self._words.slice(start, _WORDS_PER_CALL) for start in range(known, len(self._words), _WORDS_PER_CALL))
         self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, new)])
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, self._ids.take(numbered.indices)), b"")
+        ids_of_words = self._ids.take(numbered.indices.slice(known))
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids_of_words), b"")
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         encoded = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
