@@ -7,6 +7,9 @@ stage's operator says, and an empty table stays empty.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,8 @@ from wickline.llm.mixing import mix_sources, repeating_weights
 from wickline.llm.simhash import drop_near_duplicates
 from wickline.llm.suffix_dedup import remove_repeats
 from wickline.llm.toxicity import drop_toxic, train_toxicity
-from wickline.session import scratch_table
+from wickline.session import build_session, scratch_folder
+from wickline.sources.folders import Folder
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +63,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` table and return the last result.
+
+    Each result is written as a table named after its stage, to ``output`` or else to the shared scratch folder, and
+    read back. A stage whose table is already there is not run again.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), Folder(spark, output or scratch_folder(spark, "corpus"))
     for name, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir), name)
+        if not folder.has(f"{name}.parquet"):
+            staging = f"_staging-{uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/{staging}")
+            folder.rename(staging, f"{name}.parquet")
+        docs = read_table(spark, folder.path, name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for each stage's result; give the same one to resume")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables, args.output)
+
+
+if __name__ == "__main__":
+    main()
