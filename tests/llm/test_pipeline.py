@@ -49,6 +49,8 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, fo
     assert Counter(row.doc_id for row in pieces if row.piece == 0) == Counter(row.doc_id for row in mixed)
 
 
-def test_an_empty_table_goes_through_all_stages(spark, folder):
+def test_an_empty_table_goes_through_all_stages_and_a_second_run_repeats_none(spark, folder, monkeypatch):
     spark.createDataFrame([], COLUMNS).write.parquet(f"{folder}/documents.parquet")
-    assert corpus_pipeline.run(spark, folder).count() == 0
+    assert corpus_pipeline.run(spark, folder, f"{folder}/out").count() == 0
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, pytest.fail) for name, _ in corpus_pipeline.STAGES])
+    assert "sequence_id" in corpus_pipeline.run(spark, folder, f"{folder}/out").columns
