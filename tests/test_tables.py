@@ -76,6 +76,7 @@ def test_many_small_writes_are_folded_and_read_as_before(work, notes, monkeypatc
 
     monkeypatch.delattr(Folder, "names")
     table.append(notes())
+    assert table.is_written()
     assert values(table.read()) == sorted(expected)
     for span, folders in {ALL_TIME: 4, TimeRange(0, 1): 1}.items():
         assert len({Path(file).parents[1] for file in table.read(span).inputFiles()}) == folders

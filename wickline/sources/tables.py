@@ -14,7 +14,7 @@ Parquet files written by anything else can be read as a table too.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from uuid import uuid4
@@ -34,6 +34,8 @@ from wickline.sources.folders import Folder, literal_path
 ACTION = "action"
 INSERTED, UPDATED, UPSERTED, DELETED, KEPT = "inserted", "updated", "upserted", "deleted", "kept"
 
+# The rename already tells that a batch is whole.
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _FOLDED = "_folded/"
 _FOLD_WIDTH = 8
 #: A batch of this size is worth a folder of its own, and is not copied again.
@@ -135,7 +137,8 @@ class Table:
             self.replace(rows.hint("rebalance"))
 
     def is_written(self) -> bool:
-        return self._folder.holds_data() or (self.base is not None and self.base.is_written())
+        has_own_rows = any(self._finished(self._log.read())) or self._folder.holds_data()
+        return has_own_rows or (self.base is not None and self.base.is_written())
 
     def labels(self) -> set[str]:
         """The labels of all finished writes."""
@@ -159,6 +162,9 @@ class Table:
     def _log(self) -> BatchLog:
         return BatchLog(Folder(self.spark, f"{self.path}/_log"))
 
+    def _finished(self, batches: Iterable[Batch]) -> Iterator[Batch]:
+        return (batch for batch in batches if self._folder.has(batch.folder))
+
     def _since_replacement(self, batches: list[Batch]) -> list[Batch]:
         replaced = (at for at, batch in enumerate(batches) if batch.mode == REPLACE and self._folder.has(batch.folder))
         return batches[max(replaced, default=0) :]
@@ -181,16 +187,17 @@ class Table:
         return union_all(scans).selectExpr(*self.spec.columns, ACTION, "batch")
 
     def _current(self, spans: Sequence[TimeRange]) -> DataFrame:
-        live = [batch for batch in self._since_replacement(self._log.read()) if self._folder.has(batch.folder)]
-        if self.base is not None and not (live and live[0].mode == REPLACE):
-            earlier = [_before_all_batches(self.base.read_spans(spans))]
-        elif not live:
+        announced = self._since_replacement(self._log.read())
+        first = next(self._finished(announced), None)
+        reached = list(self._finished(batch for batch in announced if any(map(batch.may_reach, spans))))
+        if self.base is not None and not (first and first.mode == REPLACE):
+            earlier = [self.base.read_spans(spans)]
+        elif first is None:
             plain = self.spark.read.schema(self.spec.schema).parquet(literal_path(self.path))
-            earlier = [_before_all_batches(self._within(plain.select(*self.spec.columns), spans))]
+            earlier = [self._within(plain.select(*self.spec.columns), spans)]
         else:
-            earlier = []
-        reached = [batch for batch in live if any(map(batch.may_reach, spans))] or live[-1:]
-        rows = self._overlaid(earlier, reached, spans)
+            earlier = [] if reached else [self.spark.range(0).drop("id").to(self.spec.schema)]
+        rows = self._overlaid(list(map(_before_all_batches, earlier)), reached, spans)
         has_upserts = any(batch.mode == UPSERT for batch in reached)
         return rows.where(f"{ACTION} IS DISTINCT FROM '{DELETED}'") if has_upserts else rows
 
@@ -220,7 +227,7 @@ class Table:
         staging, writer = f"_staging-{uuid4().hex}", writer_in_layout(rows, self.spec)
         if rows_per_file is not None:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(f"{self.path}/{staging}")
+        writer.options(**_NO_SUCCESS_FILE).parquet(f"{self.path}/{staging}")
         new = Batch(f"batch={label}", mode, self._folder.size(staging))
         # A stopped attempt may have announced the same folder.
         batches = self._log.update(lambda old: [*(b for b in self._since_replacement(old) if b.label != label), new])
