@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.feeds import Feed
 from wickline.operators.frames import union_all
 from wickline.schemas import LONG, TEXT, TableSpec, fields
 from wickline.sources.tables import Table
@@ -46,8 +47,10 @@ class Ledger:
         return Table(self._raw.spark, spec, f"{self._raw.path}/{spec.name}")
 
 
-def landed_since(pages: Table, unread: Iterable[DataFrame]) -> DataFrame:
-    """The pages in the oldest of the ``unread`` files and in all newer ones. Older files are not opened."""
-    oldest = union_all(unread).agg(F.unix_micros(F.min("modificationTime"))).first()[0]
-    since = F.timestamp_micros(F.lit(oldest).cast("bigint"))
-    return pages.read_files().where(F.col("_metadata.file_modification_time") >= since)
+def unread_pages(pages: Table, unread: Mapping[Feed, DataFrame]) -> tuple[DataFrame, list[Feed]]:
+    """The pages from the oldest unread file on, and the feeds that have any such file. Older files are not opened."""
+    files = union_all(listed.withColumn("feed", F.lit(feed.name)) for feed, listed in unread.items())
+    oldest = dict(files.groupBy("feed").agg(F.unix_micros(F.min("modificationTime"))).collect())
+    since = F.timestamp_micros(F.lit(min(oldest.values(), default=None)).cast("bigint"))
+    landed = pages.read_files().where(F.col("_metadata.file_modification_time") >= since)
+    return landed, [feed for feed in unread if feed.name in oldest]
