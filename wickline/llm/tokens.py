@@ -44,9 +44,9 @@ def token_pieces(docs: DataFrame, tokenizer_json: Path | str, capacity: int, end
     """
     if capacity < 1:
         raise ValueError("The capacity must be at least one token.")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_json).read_text("utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_json).read_text("utf-8")})
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text"))
-    return texts.mapInArrow(partial(_cut, definition, capacity, end_id), _PIECES)
+    return texts.mapInArrow(partial(_cut, shared, capacity, end_id), _PIECES)
 
 
 class _Encoder:
@@ -92,12 +92,12 @@ class _Encoder:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
 
-def _cut(
-    definition: Broadcast, capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    encoder, end = None, np.array(end_id, ID_TYPE).tobytes()
+def _cut(shared: Broadcast, capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # A worker keeps a broadcast value from task to task, and with it the words that it has already encoded.
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = _Encoder(shared.value["definition"])
+    encoder, end = shared.value["encoder"], np.array(end_id, ID_TYPE).tobytes()
     for rows in _in_steps(batches):
-        encoder = encoder or _Encoder(definition.value)
         pieces = []
         for doc_id, encoded in zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"])):
             ids = np.frombuffer(encoded.as_py() + end, ID_TYPE)
