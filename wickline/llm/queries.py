@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.llm.corpus import read_table, utf8, word_count
+from wickline.llm.corpus import read_table, utf8, with_results, word_count
 from wickline.llm.licences import built_in_catalogue, scan_licences
 from wickline.llm.main_text import built_in_labelled_blocks, extract_main_text, train_block_classifier
 from wickline.llm.mixing import mix_sources, repeating_weights
-from wickline.llm.packing import place_pieces
+from wickline.llm.packing import assemble_sequences, place_pieces
 from wickline.llm.prefix_forest import build_index, search
 from wickline.llm.simhash import near_duplicate_groups
 from wickline.llm.suffix_dedup import mark_repeats
@@ -105,6 +105,17 @@ def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packing_plan(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Where each piece of the documents goes, with a checksum of its token ids by which a loader can verify them."""
+    """Where each piece of the documents goes, with a checksum that stands for its token ids."""
+    return place_pieces(_pieces(docs, tokenizer_folder).drop("ids"), SEQUENCE_TOKENS)
+
+
+def planned_sequences(docs: DataFrame, plan: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The token ids of every sequence of the documents' packing plan."""
+    key = F.struct("doc_id", "piece", "length", "ids_crc32")
+    ids = _pieces(docs, tokenizer_folder).select(key.alias("key"), "ids").dropDuplicates(["key"])
+    return assemble_sequences(with_results(plan, key, ids, "inner"))
+
+
+def _pieces(docs: DataFrame, tokenizer_folder: str | None) -> DataFrame:
     pieces = token_pieces(docs, tokenizer_file(TOKENIZER, tokenizer_folder), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
