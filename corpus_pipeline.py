@@ -8,6 +8,8 @@ stage's operator says, and an empty table stays empty.
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,22 +71,30 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     Each result is written as a table named after its stage, to ``output`` or else to the shared scratch folder, and
     read back. A stage whose table is already there is not run again.
     """
-    docs, folder = read_table(spark, sf_dir, "documents"), Folder(spark, output or scratch_folder(spark, "corpus"))
+    docs, folder = read_table(spark, sf_dir, "documents"), output or scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        if not folder.has(f"{name}.parquet"):
-            staging = f"_staging-{uuid4().hex}"
-            stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/{staging}")
-            folder.rename(staging, f"{name}.parquet")
-        docs = read_table(spark, folder.path, name)
+        docs = _written_once(spark, folder, name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
-def main() -> None:
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages, and then write the token ids that their plan describes as the table ``sequences``."""
     parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
     parser.add_argument("output", help="the folder for each stage's result; give the same one to resume")
-    args = parser.parse_args()
-    run(build_session("corpus pipeline"), args.tables, args.output)
+    args = parser.parse_args(argv)
+    spark = build_session("corpus pipeline")
+    plan = run(spark, args.tables, args.output)
+    mixed = read_table(spark, args.output, STAGES[-2][0])
+    _written_once(spark, args.output, "sequences", partial(recipe.planned_sequences, mixed, plan))
+
+
+def _written_once(spark: SparkSession, path: str, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    folder, staging = Folder(spark, path), f"_staging-{uuid4().hex}"
+    if not folder.has(f"{name}.parquet"):
+        compute().write.parquet(f"{path}/{staging}")
+        folder.rename(staging, f"{name}.parquet")
+    return read_table(spark, path, name)
 
 
 if __name__ == "__main__":
