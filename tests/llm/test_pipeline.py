@@ -1,4 +1,5 @@
 import random
+import zlib
 from collections import Counter
 
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.texts import prose
+from wickline.llm.queries import planned_sequences
 from wickline.session import scratch_table
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -32,12 +34,11 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, fo
     docs = spark.createDataFrame([*rows, rows[0]], COLUMNS)
     docs = docs.withColumns({name: F.lit("own") for name in ("score", "key", "kept", "shard", "length")})
 
-    results, current = [], docs
+    results = [docs]
     for name, stage in corpus_pipeline.STAGES:
-        assert current.dtypes == docs.dtypes
-        current = scratch_table(stage(spark, current, folder), name)
-        results.append(current.collect())
-    harmless, single, cut, mixed, pieces = results
+        assert results[-1].dtypes == docs.dtypes
+        results.append(scratch_table(stage(spark, results[-1], folder), name))
+    harmless, single, cut, mixed, pieces = (result.collect() for result in results[1:])
 
     assert {row.doc_id for row in harmless} == set(range(60, 308))
     assert sorted(row.doc_id for row in single) == sorted([*clean, 303, 304, 305])
@@ -47,10 +48,14 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, fo
     assert after == pytest.approx(1.5 * before, rel=0.05)
     assert {row[5:] for row in mixed} == {("own",) * 5}
     assert Counter(row.doc_id for row in pieces if row.piece == 0) == Counter(row.doc_id for row in mixed)
+    sequences = {row.sequence_id: row.ids for row in planned_sequences(*results[-2:]).collect()}
+    for piece in pieces:
+        assert zlib.crc32(sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
 
 
 def test_an_empty_table_goes_through_all_stages_and_a_second_run_repeats_none(spark, folder, monkeypatch):
     spark.createDataFrame([], COLUMNS).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder, f"{folder}/out").count() == 0
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, pytest.fail) for name, _ in corpus_pipeline.STAGES])
-    assert "sequence_id" in corpus_pipeline.run(spark, folder, f"{folder}/out").columns
+    corpus_pipeline.main([folder, f"{folder}/out"])
+    assert "ids" in spark.read.parquet(f"{folder}/out/sequences.parquet").columns
