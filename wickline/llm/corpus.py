@@ -10,12 +10,23 @@ from pyspark.sql import functions as F
 from wickline.sources.folders import literal_path
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
+def bound_python_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time from now on, unless the user has chosen a size.
+
+    Both sides hold a batch several times over and keep that memory, which at Spark's default of 64 MB crowds out a
+    small executor. The setting is read when a plan runs, so it cannot be limited to the call that builds the plan.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.llm.corpus import utf8
+from wickline.llm.corpus import bound_python_batches, utf8
 from wickline.llm.decision_tree import Tree, fit_tree, predict
 from wickline.llm.html_blocks import FEATURES, text_blocks
 from wickline.llm.page_layouts import labelled_layout_blocks
@@ -52,5 +52,6 @@ def extract_main_text(pages: DataFrame, classifier: Tree) -> DataFrame:
     It is empty for a null or empty page and for one without an article. Pages of any length are read whole, and broken
     markup as far as it goes. Every row is kept, repeated ones too, and nothing is shuffled.
     """
+    bound_python_batches(pages.sparkSession)
     main = F.filter(page_blocks("html"), lambda block: predict(classifier, block))
     return pages.withColumn("text", F.array_join(main["text"], "\n\n"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.components import connected_components
-from wickline.llm.corpus import same_columns, utf8
+from wickline.llm.corpus import bound_python_batches, same_columns, utf8
 from wickline.llm.hamming import BITS, hamming_links
 from wickline.operators.frames import join_summary, top_rows
 from wickline.session import scratch_table
@@ -52,7 +52,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     def keep_leaders(rows: DataFrame) -> DataFrame:
         leaders = _leaders(_fingerprints(rows, shingle_words), max_distance).where("key = leader").select("key")
         tie_break = F.to_json(F.struct(*(name for name in rows.columns if name != "text")))
-        return top_rows(rows.withColumn("key", _key()).join(leaders, "key", "left_semi"), ["key"], [tie_break], 1)
+        return top_rows(rows.withColumn("key", _key()).join(leaders, "key"), ["key"], [tie_break], 1)
 
     return same_columns(docs, ("doc_id", "text"), keep_leaders)
 
@@ -74,6 +74,7 @@ def _key() -> Column:
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    bound_python_batches(docs.sparkSession)
     prints = docs.select(_key().alias("key"), simhash("text", shingle_words).alias("fingerprint"))
     return scratch_table(prints, "simhashes")
 

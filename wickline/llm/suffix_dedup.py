@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.llm.corpus import same_columns, shuffle_partitions, unused_name, utf8, with_results
+from wickline.llm.corpus import bound_python_batches, same_columns, shuffle_partitions, unused_name, utf8, with_results
 from wickline.llm.sorted_runs import Entry, decode_run, encode_run, merge_runs, sort_suffixes
 from wickline.llm.suffix_windows import (
     SLICE_WINDOWS,
@@ -53,9 +53,9 @@ class SortSizes:
     """Bounds on the memory of the sort. None of them changes its result."""
 
     #: Bytes of text whose suffixes one task merges. They take about three times as much memory.
-    range_bytes: int = 16 << 20
+    range_bytes: int = 12 << 20
     #: Suffixes that a task sorts at a time.
-    batch_suffixes: int = 120_000
+    batch_suffixes: int = 90_000
     #: Pieces that a batch is cut into. More ranges are reached in several exchanges, so that runs stay long.
     fan_out: int = 4096
     #: Bounds the splitters that are collected and broadcast. Beyond it, ranges grow instead.
@@ -74,6 +74,7 @@ def mark_repeats(docs: DataFrame, window: int = 200, sizes: SortSizes = SortSize
     """
     if not 1 <= window <= SLICE_WINDOWS:
         raise ValueError(f"The window must be between 1 and {SLICE_WINDOWS} bytes.")
+    bound_python_batches(docs.sparkSession)
     key = F.struct(
         F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("id"),
         F.hash("text").cast("long").bitwiseAND(0xFFFFFFFF).alias("text_hash"),

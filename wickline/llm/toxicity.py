@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.corpus import or_empty, same_columns
+from wickline.llm.corpus import bound_python_batches, or_empty, same_columns
 from wickline.llm.ftrl import Ftrl, sigmoid
 from wickline.session import scratch_table
 
@@ -30,7 +30,7 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The features whose weights are not zero, and those weights. Every text has feature 0, the intercept."""
+    """The features whose weights are not zero, in order, and those weights. Every text has feature 0, the intercept."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -55,6 +55,7 @@ def train_toxicity(
     def distinct_features(texts: pa.Array) -> pa.Array:
         return pa.array([np.unique(features).astype(np.int32) for features in _features(texts)], pa.list_(pa.int32()))
 
+    bound_python_batches(docs.sparkSession)
     texts = docs.select("doc_id", F.xxhash64(or_empty("text")).alias("digest"), or_empty("text").alias("text"))
     sample = texts.join(F.broadcast(_choose_sample(texts, labels, max_rows, max_bytes)), ["doc_id", "digest"])
     sample = sample.dropDuplicates(["digest", "toxic"]).withColumn("features", distinct_features(_hashed_words("text")))
@@ -66,15 +67,16 @@ def train_toxicity(
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add or replace ``score``, from 0 to 1, for the whole ``text`` of every row. Null and empty texts score alike."""
+    bound_python_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((model.features, model.weights))
 
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
-        weights = np.zeros(1 << FEATURE_BITS, np.float32)
-        np.put(weights, *shared.value)
-        weighted = weights != 0
-        logits = (weights[np.unique(features[weighted[features]])].sum(dtype=float) for features in _features(texts))
-        return pa.array(map(sigmoid, logits), pa.float64())
+        known, weights = shared.value
+        is_known = np.zeros(1 << FEATURE_BITS, bool)
+        is_known[known] = True
+        present = (known.searchsorted(np.unique(features[is_known[features]])) for features in _features(texts))
+        return pa.array([sigmoid(weights[own].sum(dtype=float)) for own in present], pa.float64())
 
     return docs.withColumn("score", scores(_hashed_words("text")))
 
