@@ -12,6 +12,7 @@ from wickline.session import cached, session_settings
 WRITE_INTERVAL = "3 seconds"
 
 _QUERY_ID = "sql.streaming.queryId"
+_LEAST_STATE_PARTITIONS = 16
 
 _SETTINGS = {
     # Jobs that accept corrections however late keep every key, so their state belongs on disk and not on the heap.
@@ -48,5 +49,7 @@ def start_stream(
 
     trigger = {"processingTime": write_interval} if write_interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**trigger)
-    with session_settings(spark, _SETTINGS):
+    # State partitions are never coalesced, and each is a database of its own, so by default they follow the cores.
+    partitions = max(_LEAST_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    with session_settings(spark, _SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
         return writer.option("checkpointLocation", checkpoint).start()
