@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wickline.llm.corpus import or_empty
+from wickline.llm.corpus import bound_python_batches, or_empty
 
 #: How token ids are stored in the binary ``ids`` columns.
 ID_TYPE = np.dtype("<u4")
@@ -24,10 +24,10 @@ _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PIECES_ARROW = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
-_BYTES_PER_STEP = 4 << 20
+_CACHE = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _WORDS_PER_CALL = 256
 _MAX_CACHED_WORDS = 1_000_000
-_SPACING_PROBE = "It's 12  o'clock,\tÉva:\n two (2) ΣΑΣ words"
+_PROBE = "It's 12  o'clock,\tÉva:\n Two (2) ΣΑΣ words, e.g. THESE... And so on."
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -44,13 +44,17 @@ def token_pieces(docs: DataFrame, tokenizer_json: Path | str, capacity: int, end
     """
     if capacity < 1:
         raise ValueError("The capacity must be at least one token.")
+    bound_python_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_json).read_text("utf-8")})
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text"))
     return texts.mapInArrow(partial(_cut, shared, capacity, end_id), _PIECES)
 
 
 class _Encoder:
-    """Encodes texts. If the tokenizer drops white space and never looks across it, each word is encoded only once."""
+    """Encodes texts, and each distinct word only once if a probe shows that this changes no id.
+
+    That takes a tokenizer that drops white space, ignores case and never joins a letter to a full stop or comma.
+    """
 
     def __init__(self, definition: str) -> None:
         # Spark already runs a task on every core.
@@ -58,8 +62,9 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
-        probe = pa.array([_SPACING_PROBE])
+        self._cache = _CACHE.empty_table()
+        added = " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([_PROBE, added, added.upper()])
         self._word_by_word = self._by_word(probe).equals(self._whole(probe))
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -70,34 +75,40 @@ class _Encoder:
         return pa.array([np.array(text.ids, ID_TYPE).tobytes() for text in encoded], pa.binary())
 
     def _by_word(self, texts: pa.Array) -> pa.Array:
-        if len(self._words) > _MAX_CACHED_WORDS:
-            self._forget()
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        known = len(self._words)
-        # The known words keep their numbers, and new ones are numbered after them.
-        numbered = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        self._words = numbered.dictionary
-        new = (self._words.slice(start, _WORDS_PER_CALL) for start in range(known, len(self._words), _WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, new)])
-        ids_of_words = self._ids.take(numbered.indices.slice(known))
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids_of_words), b"")
+        spaced = pc.replace_substring_regex(texts.cast(pa.string()), r"([a-z])([.,])", r"\1 \2")
+        split = pc.ascii_split_whitespace(spaced)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary
+        ids = self._cached_ids(pc.if_else(pc.utf8_is_alpha(distinct), pc.ascii_lower(distinct), distinct))
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"")
+
+    def _cached_ids(self, words: pa.Array) -> pa.Array:
+        if len(self._cache) > _MAX_CACHED_WORDS:
+            # The words that were met first are the frequent ones, and stay.
+            self._cache = self._cache.slice(0, _MAX_CACHED_WORDS * 3 // 4)
+        # Only these words are put in a hash table, and the far longer cache is scanned against it.
+        known = self._cache.filter(pc.is_in(self._cache["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, known["word"]))).unique()
+        calls = (new.slice(start, _WORDS_PER_CALL) for start in range(0, len(new) + 1, _WORDS_PER_CALL))
+        learned = pa.table([new, pa.concat_arrays(map(self._encode_words, calls))], schema=_CACHE)
+        self._cache, needed = pa.concat_tables([self._cache, learned]), pa.concat_tables([known, learned])
+        return needed["ids"].combine_chunks().take(pc.index_in(words, needed["word"]))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        encoded = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)).astype(np.int32) * ID_TYPE.itemsize
+        encoded = self._tokenizer.encode(" ".join(words.to_pylist()), add_special_tokens=False)
+        word_starts = np.append(0, (pc.utf8_length(words).to_numpy() + 1).cumsum())
+        first_ids = np.searchsorted([start for start, _ in encoded.offsets], word_starts)
+        offsets = first_ids.astype(np.int32) * ID_TYPE.itemsize
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.array(encoded.ids, ID_TYPE))]
         return pa.Array.from_buffers(pa.binary(), len(words), buffers)
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
-
 
 def _cut(shared: Broadcast, capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # A worker keeps a broadcast value from task to task, and with it the words that it has already encoded.
     if "encoder" not in shared.value:
         shared.value["encoder"] = _Encoder(shared.value["definition"])
     encoder, end = shared.value["encoder"], np.array(end_id, ID_TYPE).tobytes()
-    for rows in _in_steps(batches):
+    for rows in filter(len, batches):
         pieces = []
         for doc_id, encoded in zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"])):
             ids = np.frombuffer(encoded.as_py() + end, ID_TYPE)
@@ -105,11 +116,4 @@ def _cut(shared: Broadcast, capacity: int, end_id: int, batches: Iterable[pa.Rec
                 piece = ids[start : start + capacity]
                 pieces.append((doc_id, number, start, len(piece), piece.tobytes()))
         yield pa.record_batch(list(zip(*pieces)), schema=_PIECES_ARROW)
-
-
-def _in_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of a few megabytes of text."""
-    for rows in batches:
-        steps = pc.binary_length(rows["text"]).to_numpy().cumsum() // _BYTES_PER_STEP
-        _, starts, counts = np.unique(steps, return_index=True, return_counts=True)
-        yield from map(rows.slice, starts, counts)
+    pa.default_memory_pool().release_unused()
