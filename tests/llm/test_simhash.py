@@ -7,12 +7,13 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tests.llm.texts import documents, identified, prose
+from tests.llm.texts import documents, identified, physical_plan, prose
 from wickline.llm.components import connected_components, spanning_forest
 from wickline.llm.corpus import read_table
 from wickline.llm.hamming import allocate_thresholds, group_bits, hamming_links
 from wickline.llm.queries import simhash_groups
 from wickline.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
+from wickline.session import session_settings
 
 
 def plain_simhash(text):
@@ -99,6 +100,8 @@ def test_one_row_of_each_group_stays_whatever_its_ids_and_columns(spark):
     docs = identified(spark, rows).withColumns({name: F.lit(1) for name in ("key", "rank", "fingerprint")})
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Exchange" not in physical_plan(kept).split("SortMergeJoin")[0]
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(
         [(*rows[number], 1, 1, 1) for number in (1, 3, 5, 7, 8)], key=str
     )

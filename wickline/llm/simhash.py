@@ -50,9 +50,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     """Exactly one row of each group, one with its least id, unchanged. Of repeated rows, too, only one stays."""
 
     def keep_leaders(rows: DataFrame) -> DataFrame:
-        leaders = _leaders(_fingerprints(rows, shingle_words), max_distance).where("key = leader").select("key")
+        leaders = _leaders(_fingerprints(rows, shingle_words), max_distance).where("key = leader")
         tie_break = F.to_json(F.struct(*(name for name in rows.columns if name != "text")))
-        return top_rows(rows.withColumn("key", _key()).join(leaders, "key"), ["key"], [tie_break], 1)
+        # With a plain column as the key, the ranking reuses the join's partitions and texts are shuffled once.
+        kept = rows.withColumn("key", F.to_json(_key())).join(leaders.select(F.to_json("key").alias("key")), "key")
+        return top_rows(kept, ["key"], [tie_break], 1)
 
     return same_columns(docs, ("doc_id", "text"), keep_leaders)
 
