@@ -59,10 +59,11 @@ def train_toxicity(
     texts = docs.select("doc_id", F.xxhash64(or_empty("text")).alias("digest"), or_empty("text").alias("text"))
     sample = texts.join(F.broadcast(_choose_sample(texts, labels, max_rows, max_bytes)), ["doc_id", "digest"])
     sample = sample.dropDuplicates(["digest", "toxic"]).withColumn("features", distinct_features(_hashed_words("text")))
-    digests, toxic, features = sample.select("digest", "toxic", "features").toArrow().columns
-    rows = sorted(zip(digests.to_pylist(), toxic.to_pylist(), features), key=lambda row: row[:2])
-    weights = learner.fit([(present.values.to_numpy(), label) for _, label, present in rows], 1 << FEATURE_BITS)
-    return ToxicityModel(np.flatnonzero(weights).astype(np.int32), weights[weights != 0])
+    model = _fit(learner, sample.select("digest", "toxic", "features").toArrow())
+    # Allocators would otherwise hold on to the sample's memory for the rest of the job.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -88,6 +89,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return same_columns(docs, ("text",), lambda rows: score_toxicity(rows, model).where(F.col("score") < threshold))
 
 
+def _fit(learner: Ftrl, sample: pa.Table) -> ToxicityModel:
+    digests, toxic, features = sample.columns
+    rows = sorted(zip(digests.to_pylist(), toxic.to_pylist(), features), key=lambda row: row[:2])
+    weights = learner.fit([(present.values.to_numpy(), label) for _, label, present in rows], 1 << FEATURE_BITS)
+    return ToxicityModel(np.flatnonzero(weights).astype(np.int32), weights[weights != 0])
+
+
 def _choose_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """The id, digest and label of at most twice ``max_rows`` documents. No text is shuffled to choose them."""
     labelled = texts.select("doc_id", "digest", F.octet_length("text").alias("bytes")).join(
