@@ -54,6 +54,25 @@ def test_close_neighbours_are_found_among_few_candidates():
     assert scored < 100
 
 
+def test_a_floor_from_other_shards_spares_a_shard_without_close_neighbours():
+    vectors = np.random.default_rng(3).normal(size=(8001, 32))
+    query, *others = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    forest = Forest.build(np.arange(8000), np.array(others), 64, 0)
+    _, _, scored_alone = forest.nearest(query, -1, 10, 0.95)
+    ids, _, scored = forest.nearest(query, -1, 10, 0.95, floor=0.9)
+    assert not len(ids)
+    assert scored < 100 and scored_alone > 2000
+
+
+def test_clusters_that_are_scattered_over_more_shards_than_neighbours_are_wanted(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(50, 32)).repeat(40, axis=0) + 0.2 * rng.normal(size=(2000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), COLUMNS)
+    found = search(build_index(rows, shard_rows=100), rows.where("vec_id % 20 = 0"), 10).collect()
+    assert recall(found, by_brute_force(vectors, 20, 10)) >= 0.95
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(0, [1.0, 0.0]), (1, [-2.0, 5.0]), (2, [3.0, 1.0]), (2, [3.0, 1.0]), (2, [1.0, 1.0]), (3, [3.0, 9.0])]
     others = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [9.0, 9.0, 9.0]]

@@ -6,13 +6,16 @@ new candidates are scored exactly. It stops once a vector as near as its worst r
 probability asked for (Aumüller et al., 2019). Close neighbours therefore cost few candidates, and distant ones cost
 more instead of being lost.
 
-Vectors are dealt by id to shards of a bounded size, each with its own forest. Queries visit them in blocks.
+Vectors are dealt by id to shards of a bounded size, each with its own forest. Queries visit them in blocks, twice. The
+first visit only descends, and its results from all shards set a floor for each query. The second ascends as far as that
+floor requires. Without it, a shard that holds no close neighbour would be searched through for its own distant ones.
 """
 
 from __future__ import annotations
 
 import io
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,11 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.frames import top_rows
+from wickline.session import scratch_table
 
 #: A 32-bit key holds the number of the tree and then the hash string, so that one sorted array holds a whole forest.
 HASH_BITS = 24
 MAX_TREES = 255
 
+#: Relative to the greatest possible score. The vector that set a floor reaches it on a machine that rounds otherwise.
+_ROUNDING = 1e-12
+_TILE = ("dimensions", "shard", "block")
 _FOUND = "query_id long, vec_id long, score double"
 _FOUND_ARROW = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -40,7 +47,7 @@ def build_index(vectors: DataFrame, trees: int = 64, shard_rows: int = 16_384, s
         raise ValueError(f"A forest has between 1 and {MAX_TREES} trees.")
 
     def build_shard(rows: pa.Table) -> pa.Table:
-        np.savez(packed := io.BytesIO(), **vars(Forest.build(*_ids_and_vectors(rows), trees, seed)))
+        np.savez(packed := io.BytesIO(), **vars(Forest.build(*_ids_and_vectors(rows.sort_by("vec_id")), trees, seed)))
         return rows.select(["dimensions", "shard"]).slice(0, 1).append_column("forest", [[packed.getvalue()]])
 
     shards = max(1, math.ceil(vectors.count() / shard_rows))
@@ -54,29 +61,25 @@ def search(index: DataFrame, queries: DataFrame, count: int, recall: float = 0.9
     Queries are rows like those of ``build_index``, under the same rules. Candidates are all indexed vectors of the
     query's length but the one with its id; if they are too few, all are returned. Each true neighbour is found with a
     probability of at least ``recall``, and 1 makes the search exact. Scores are exact, in double precision, and ties go
-    to the smaller id. The index is read twice, so store it first.
+    to the smaller id. The index is read several times, so store it first.
     """
-
-    def search_tile(forests: pa.Table, rows: pa.Table) -> pa.Table:
-        if not len(forests) or not len(rows):
-            return _FOUND_ARROW.empty_table()
-        forest, results = Forest(**np.load(io.BytesIO(forests["forest"][0].as_py()))), []
-        for query_id, query in zip(*_ids_and_vectors(rows)):
-            ids, scores, _ = forest.nearest(query.astype(float), query_id, count, recall)
-            results.append((np.full(len(ids), query_id), ids, scores))
-        return pa.table([np.concatenate(column) for column in zip(*results)], schema=_FOUND_ARROW)
-
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    blocks = max(1, math.ceil(queries.count() / block_rows))
-    asking = _usable(queries).withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
-    tile = ("dimensions", "shard", "block")
-    found = (
-        index.withColumn("block", _each_below(blocks))
-        .groupBy(*tile)
-        .cogroup(asking.withColumn("shard", _each_below(shards)).groupBy(*tile))
-        .applyInArrow(search_tile, _FOUND)
-    )
-    ranked = top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], count)
+    asking = scratch_table(_usable(queries), "queries")
+    blocks = max(1, math.ceil(asking.count() / block_rows))
+    asking = asking.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
+
+    def best_of_all_shards(rows: DataFrame, sureness: float) -> DataFrame:
+        found = (
+            index.withColumn("block", _each_below(blocks))
+            .groupBy(*_TILE)
+            .cogroup(rows.withColumn("shard", _each_below(shards)).groupBy(*_TILE))
+            .applyInArrow(lambda forests, block: _search_tile(forests, block, count, sureness), _FOUND)
+        )
+        return top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], count)
+
+    descended = best_of_all_shards(asking.withColumn("floor", F.lit(-math.inf)), 0)
+    floors = descended.where(F.col("rank") == count).selectExpr("query_id AS vec_id", "score AS floor")
+    ranked = best_of_all_shards(asking.join(scratch_table(floors, "floors"), "vec_id", "left"), recall)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
@@ -105,33 +108,56 @@ class Forest:
         order = np.argsort(keys, kind="stable")
         return cls(ids, vectors, radius, planes, keys[order], (order // trees).astype(np.min_scalar_type(len(ids))))
 
-    def nearest(self, query: np.ndarray, own_id: int, count: int, recall: float) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the best candidates, best first, and the number of candidates scored."""
+    def nearest(
+        self, query: np.ndarray, own_id: int, count: int, recall: float, floor: float = -math.inf
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """The ids and scores of the best candidates that reach ``floor``, best first, and the number scored.
+
+        The ascent never stops short of ``count`` candidates, so it meets all those that a lower ``recall`` would.
+        """
         length = math.hypot(*query)
         [hashes] = _hash_strings(np.append(query / length, 0)[None], self.planes)
-        # By tree and number of trailing bits given up: the stretch of keys with that prefix. Too deep, it is empty.
-        ignored = (1 << np.arange(HASH_BITS + 1, dtype=np.uint32)) - 1
-        lows = self.keys.searchsorted(hashes[:, None] & ~ignored)
-        highs = self.keys.searchsorted(hashes[:, None] | ignored, "right")
-
         unseen = self.ids != own_id
         best, scores, scored = np.empty(0, np.intp), np.empty(0), 0
-        low = high = lows[:, 0]
-        for given_up in np.flatnonzero((highs > lows).any(axis=0)).tolist():
-            met = np.zeros_like(unseen)
-            met[self.rows[_stretches(np.append(lows[:, given_up], high), np.append(low, highs[:, given_up]))]] = True
-            low, high = lows[:, given_up], highs[:, given_up]
+        for prefix_bits, rows in self._ascend(hashes):
+            met = np.zeros(len(unseen), bool)
+            met[rows] = True
             if len(new := np.flatnonzero(met & unseen)):
                 unseen[new] = False
                 scored += len(new)
                 # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
-                new_scores = np.einsum("ij,j->i", self.vectors[new].astype(float, copy=False), query)
-                best, scores = _top(np.append(best, new), np.append(scores, new_scores), count)
+                new_scores = np.einsum("ij,j->i", self.vectors.take(new, axis=0).astype(float, copy=False), query)
+                best, scores = _top(np.concatenate([best, new]), np.concatenate([scores, new_scores]), count)
             if len(best) == count and recall < 1:
-                same_bit = 1 - math.acos(min(1, max(-1, scores[-1] / self.radius / length))) / math.pi
-                if (1 - same_bit ** (HASH_BITS - given_up)) ** len(hashes) <= 1 - recall:
+                cosine = max(floor, scores[-1]) / self.radius / length
+                same_bit = 1 - math.acos(min(1, max(-1, cosine))) / math.pi
+                if (1 - same_bit**prefix_bits) ** len(hashes) <= 1 - recall:
                     break
-        return self.ids[best], scores, scored
+        too_low = scores < floor - _ROUNDING * self.radius * length
+        return self.ids[best[~too_low]], scores[~too_low], scored
+
+    def _ascend(self, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """From the longest match of any tree up to the roots: each prefix length, and the rows that it adds."""
+        low = high = self.keys.searchsorted(hashes)
+        # A tree's longest match is one of the two keys between which the query's would lie.
+        least_difference = int((self.keys.take([low - 1, low], mode="clip") ^ hashes).min())
+        for given_up in range(least_difference.bit_length(), HASH_BITS + 1):
+            ignored = np.uint32((1 << given_up) - 1)
+            start, end = self.keys.searchsorted(hashes & ~ignored), self.keys.searchsorted(hashes | ignored, "right")
+            added = _stretches(np.concatenate([start, high]), np.concatenate([low, end]))
+            yield HASH_BITS - given_up, self.rows.take(added).astype(np.intp)
+            low, high = start, end
+
+
+def _search_tile(forests: pa.Table, queries: pa.Table, count: int, recall: float) -> pa.Table:
+    """What one shard holds for one block of queries."""
+    if not len(forests) or not len(queries):
+        return _FOUND_ARROW.empty_table()
+    forest, results = Forest(**np.load(io.BytesIO(forests["forest"][0].as_py()))), []
+    for query_id, query, floor in zip(*_ids_and_vectors(queries), queries["floor"].fill_null(-math.inf).to_pylist()):
+        ids, scores, _ = forest.nearest(query.astype(float), query_id, count, recall, floor)
+        results.append((np.full(len(ids), query_id), ids, scores))
+    return pa.table([np.concatenate(column) for column in zip(*results)], schema=_FOUND_ARROW)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -146,7 +172,6 @@ def _each_below(limit: int) -> Column:
 
 
 def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_by("vec_id")
     return rows["vec_id"].to_numpy(), rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
