@@ -27,6 +27,11 @@ def recall(found, wanted):
     return len(hits) / len(scores)
 
 
+def nearest(forest, query, own_id, floor=-math.inf):
+    [rows], scored = forest.contenders(query[None], np.array([own_id]), np.array([floor]), 10, 0.95)
+    return forest.best_among(rows, query, 10)[0], scored
+
+
 def test_recall_on_the_large_sample(spark, sample_dir):
     folder = sample_dir.replace("sf0.01", "sf0.1")
     vectors = [row.embedding for row in read_table(spark, folder, "embeddings").orderBy("vec_id").collect()]
@@ -49,7 +54,7 @@ def test_close_neighbours_are_found_among_few_candidates():
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(200, 32)).repeat(40, axis=0) + 0.2 * rng.normal(size=(8000, 32))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    ids, _, scored = Forest.build(np.arange(8000), vectors, 64, 0).nearest(vectors[0], 0, 10, 0.95)
+    ids, scored = nearest(Forest.build(np.arange(8000), vectors, 64, 0), vectors[0], 0)
     assert list(ids) == [row[2] for row in by_brute_force(vectors, 8000, 10)]
     assert scored < 100
 
@@ -58,12 +63,27 @@ def test_a_floor_from_other_shards_spares_a_shard_without_close_neighbours():
     vectors = np.random.default_rng(3).normal(size=(8001, 32))
     query, *others = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     forest = Forest.build(np.arange(8000), np.array(others), 64, 0)
-    _, _, scored_alone = forest.nearest(query, -1, 10, 0.95)
-    ids, _, scored = forest.nearest(query, -1, 10, 0.95, floor=0.9)
+    _, scored_alone = nearest(forest, query, -1)
+    ids, scored = nearest(forest, query, -1, floor=0.9)
     assert not len(ids)
     assert scored < 100 and scored_alone > 2000
 
 
+def test_a_query_has_the_same_candidates_in_a_batch_as_alone():
+    vectors = np.random.default_rng(5).normal(size=(4000, 32))
+    forest, ids = Forest.build(np.arange(4000), vectors, 64, 0), np.arange(32)
+    together, _ = forest.contenders(vectors[ids], ids, np.full(32, -math.inf), 10, 0.95)
+    for own_id, rows in zip(ids, together):
+        alone, _ = nearest(forest, vectors[own_id], own_id)
+        assert list(forest.best_among(rows, vectors[own_id], 10)[0]) == list(alone)
+
+
+def test_scores_that_single_precision_cannot_tell_apart_are_ranked_exactly():
+    vectors = 1 + 1e-10 * np.random.default_rng(6).normal(size=(500, 8))
+    ids, _ = nearest(Forest.build(np.arange(500), vectors, 64, 0), np.ones(8), -1)
+    assert list(ids) == list(np.argsort(-vectors.sum(axis=1))[:10])
+
+
 def test_clusters_that_are_scattered_over_more_shards_than_neighbours_are_wanted(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(50, 32)).repeat(40, axis=0) + 0.2 * rng.normal(size=(2000, 32))

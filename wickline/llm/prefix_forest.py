@@ -1,10 +1,10 @@
 """Approximate maximum-inner-product search with a forest of hash prefixes (Bawa, Condie and Ganesan, 2005).
 
 A tree is the sorted array of all vectors' hash strings, one bit per random hyperplane, so the vectors under any prefix
-lie together. A query descends to its longest match in each tree. Then all trees ascend in step, one bit at a time, and
-new candidates are scored exactly. It stops once a vector as near as its worst result would have been met with the
-probability asked for (Aumüller et al., 2019). Close neighbours therefore cost few candidates, and distant ones cost
-more instead of being lost.
+lie together. A query descends to its longest match in each tree. Then all trees ascend in step, one bit at a time. It
+stops once a vector as near as its worst result would have been met with the probability asked for (Aumüller et al.,
+2019). Close neighbours therefore cost few candidates, and distant ones cost more instead of being lost. Candidates are
+screened in single precision, and those that can be among the best are scored exactly.
 
 Vectors are dealt by id to shards of a bounded size, each with its own forest. Queries visit them in blocks, twice. The
 first visit only descends, and its results from all shards set a floor for each query. The second ascends as far as that
@@ -17,6 +17,7 @@ import io
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,10 @@ from wickline.session import scratch_table
 HASH_BITS = 24
 MAX_TREES = 255
 
-#: Relative to the greatest possible score. The vector that set a floor reaches it on a machine that rounds otherwise.
-_ROUNDING = 1e-12
+#: This many queries ascend together and share matrix products. Each has its own candidates and stops by itself.
+_QUERIES_PER_BATCH = 128
+#: Bounds the memory where a prefix holds much of a shard, as that of a frequent vector does.
+_CANDIDATES_PER_STEP = 1 << 15
 _TILE = ("dimensions", "shard", "block")
 _FOUND = "query_id long, vec_id long, score double"
 _FOUND_ARROW = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -68,18 +71,21 @@ def search(index: DataFrame, queries: DataFrame, count: int, recall: float = 0.9
     blocks = max(1, math.ceil(asking.count() / block_rows))
     asking = asking.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
 
+    def best(found: DataFrame) -> DataFrame:
+        return top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], count)
+
     def best_of_all_shards(rows: DataFrame, sureness: float) -> DataFrame:
-        found = (
+        return best(
             index.withColumn("block", _each_below(blocks))
             .groupBy(*_TILE)
             .cogroup(rows.withColumn("shard", _each_below(shards)).groupBy(*_TILE))
             .applyInArrow(lambda forests, block: _search_tile(forests, block, count, sureness), _FOUND)
         )
-        return top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], count)
 
-    descended = best_of_all_shards(asking.withColumn("floor", F.lit(-math.inf)), 0)
+    descended = scratch_table(best_of_all_shards(asking.withColumn("floor", F.lit(-math.inf)), 0), "descended")
     floors = descended.where(F.col("rank") == count).selectExpr("query_id AS vec_id", "score AS floor")
-    ranked = best_of_all_shards(asking.join(scratch_table(floors, "floors"), "vec_id", "left"), recall)
+    ascended = best_of_all_shards(asking.join(floors, "vec_id", "left"), recall)
+    ranked = best(ascended.union(descended).groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
@@ -100,7 +106,7 @@ class Forest:
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray, trees: int, seed: int) -> Forest:
         planes = np.random.default_rng(seed).standard_normal((trees, vectors.shape[1] + 1, HASH_BITS), np.float32)
-        lengths = np.hypot.reduce(np.abs(vectors.astype(float)), axis=1)
+        lengths = _lengths(vectors)
         radius = lengths.max()
         # The added coordinate makes all vectors equally long, so that a greater inner product is a smaller angle.
         points = np.column_stack([vectors / radius, np.sqrt(1 - (lengths / radius) ** 2)])
@@ -108,55 +114,105 @@ class Forest:
         order = np.argsort(keys, kind="stable")
         return cls(ids, vectors, radius, planes, keys[order], (order // trees).astype(np.min_scalar_type(len(ids))))
 
-    def nearest(
-        self, query: np.ndarray, own_id: int, count: int, recall: float, floor: float = -math.inf
-    ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the best candidates that reach ``floor``, best first, and the number scored.
-
-        The ascent never stops short of ``count`` candidates, so it meets all those that a lower ``recall`` would.
-        """
-        length = math.hypot(*query)
-        [hashes] = _hash_strings(np.append(query / length, 0)[None], self.planes)
-        unseen = self.ids != own_id
-        best, scores, scored = np.empty(0, np.intp), np.empty(0), 0
-        for prefix_bits, rows in self._ascend(hashes):
-            met = np.zeros(len(unseen), bool)
-            met[rows] = True
-            if len(new := np.flatnonzero(met & unseen)):
-                unseen[new] = False
-                scored += len(new)
-                # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
-                new_scores = np.einsum("ij,j->i", self.vectors.take(new, axis=0).astype(float, copy=False), query)
-                best, scores = _top(np.concatenate([best, new]), np.concatenate([scores, new_scores]), count)
-            if len(best) == count and recall < 1:
-                cosine = max(floor, scores[-1]) / self.radius / length
-                same_bit = 1 - math.acos(min(1, max(-1, cosine))) / math.pi
-                if (1 - same_bit**prefix_bits) ** len(hashes) <= 1 - recall:
-                    break
-        too_low = scores < floor - _ROUNDING * self.radius * length
-        return self.ids[best[~too_low]], scores[~too_low], scored
-
-    def _ascend(self, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """From the longest match of any tree up to the roots: each prefix length, and the rows that it adds."""
-        low = high = self.keys.searchsorted(hashes)
+    def contenders(
+        self, queries: np.ndarray, own_ids: np.ndarray, floors: np.ndarray, count: int, recall: float
+    ) -> tuple[list[np.ndarray], int]:
+        """Per query, the rows met that may reach its floor and be among its best; and how many rows were read."""
+        batch, lengths = len(queries), _lengths(queries)
+        directions = (queries / lengths[:, None]).astype(np.float32)
+        ascent = _Ascent(self.keys, _hash_strings(np.pad(directions, [(0, 0), (0, 1)]), self.planes))
+        # More than single precision can move the difference of two cosines.
+        slack = (queries.shape[1] + 2) * 2.0**-22
+        # A pair is numbered ``row * batch + query``. A query's bar is the cosine that a result has to reach.
+        cosines, unread = np.empty((len(self.ids), batch), np.float32), np.ones(len(self.ids), bool)
+        held, unmet, bars = np.empty(0, np.intp), np.ones(cosines.size, bool), floors / self.radius / lengths
+        while len(ascent.queries):
+            least, found = (bars - slack).clip(-2, 2).astype(np.float32), [held]
+            for askers, places in ascent.step():
+                rows = self.rows.take(places).astype(np.intp)
+                if unread.any() and len(new := _distinct(rows.compress(unread.take(rows)))):
+                    cosines[new], unread[new] = self._scaled.take(new, axis=0) @ directions.T, False
+                pairs = rows * batch + askers
+                promising = pairs.compress(cosines.take(pairs) >= least.take(askers))
+                found.append(_distinct(promising[unmet[promising]]))
+                unmet[found[-1]] = False
+            held = np.concatenate(found)
+            held = held[self.ids[held // batch] != own_ids[held % batch]]
+            bars = np.maximum(bars, _nth_greatest(cosines.take(held), held % batch, batch, count))
+            held = held[cosines.take(held) >= bars[held % batch] - slack]
+            ascent.stop_where_sure(bars, recall)
+        rows, askers = np.divmod(held, batch)
+        return [rows[askers == query] for query in range(batch)], np.count_nonzero(~unread)
+
+    def best_among(self, rows: np.ndarray, query: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and exact scores of the best of ``rows``, best first."""
+        # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
+        scores = np.einsum("ij,j->i", self.vectors.take(rows, axis=0).astype(float), query.astype(float))
+        order = np.lexsort((rows, -scores))[:count]
+        return self.ids[rows[order]], scores[order]
+
+    @cached_property
+    def _scaled(self) -> np.ndarray:
+        return (self.vectors / self.radius).astype(np.float32)
+
+
+class _Ascent:
+    """The queries that still ascend, and per tree the stretch of sorted keys that shares a prefix with each."""
+
+    def __init__(self, keys: np.ndarray, hashes: np.ndarray) -> None:
+        self.queries = np.arange(len(hashes))
+        self._keys, self._hashes = keys, hashes
+        self._low = self._high = self._places(hashes.ravel(), "left").reshape(hashes.shape)
         # A tree's longest match is one of the two keys between which the query's would lie.
-        least_difference = int((self.keys.take([low - 1, low], mode="clip") ^ hashes).min())
-        for given_up in range(least_difference.bit_length(), HASH_BITS + 1):
-            ignored = np.uint32((1 << given_up) - 1)
-            start, end = self.keys.searchsorted(hashes & ~ignored), self.keys.searchsorted(hashes | ignored, "right")
-            added = _stretches(np.concatenate([start, high]), np.concatenate([low, end]))
-            yield HASH_BITS - given_up, self.rows.take(added).astype(np.intp)
-            low, high = start, end
-
-
-def _search_tile(forests: pa.Table, queries: pa.Table, count: int, recall: float) -> pa.Table:
+        closest = min(self._difference(self._low - 1).min(), self._difference(self._high).min())
+        self._prefix_bits = HASH_BITS - int(closest).bit_length() + 1
+
+    def step(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Shorten the prefix by one bit. Yields the keys that this adds, in portions of their queries and places."""
+        self._prefix_bits -= 1
+        ignored = np.uint32((1 << HASH_BITS - self._prefix_bits) - 1)
+        low, high = self._low.copy(), self._high.copy()
+        down, up = self._difference(low - 1) <= ignored, self._difference(high) <= ignored
+        low[down] = self._places(self._hashes[down] & ~ignored, "left")
+        high[up] = self._places(self._hashes[up] | ignored, "right")
+        starts, ends = np.concatenate([low[down], self._high[up]]), np.concatenate([self._low[down], high[up]])
+        askers = self.queries[np.concatenate([down.nonzero()[0], up.nonzero()[0]])]
+        self._low, self._high, sizes = low, high, ends - starts
+        cuts = np.flatnonzero(np.diff(sizes.cumsum() // _CANDIDATES_PER_STEP)) + 1
+        for some in map(slice, [0, *cuts], [*cuts, None]):
+            yield askers[some].repeat(sizes[some]), _stretches(starts[some], ends[some])
+
+    def stop_where_sure(self, bars: np.ndarray, recall: float) -> None:
+        """End the ascent at the roots, and of each query that has met any vector at its bar with that probability."""
+        own_bars, trees = bars[self.queries], self._hashes.shape[1]
+        same_bit = 1 - np.arccos(own_bars.clip(-1, 1)) / math.pi
+        sure = np.isfinite(own_bars) & (recall < 1) & ((1 - same_bit**self._prefix_bits) ** trees <= 1 - recall)
+        going = ~sure & (self._prefix_bits > 0)
+        self.queries, self._hashes = self.queries[going], self._hashes[going]
+        self._low, self._high = self._low[going], self._high[going]
+
+    def _places(self, wanted: np.ndarray, side: str) -> np.ndarray:
+        """Keys that are looked up in order take much the same path, which then stays in the processor's cache."""
+        order, places = wanted.argsort(), np.empty(len(wanted), np.intp)
+        places[order] = self._keys.searchsorted(wanted[order], side)
+        return places
+
+    def _difference(self, places: np.ndarray) -> np.ndarray:
+        return self._keys.take(places, mode="clip") ^ self._hashes
+
+
+def _search_tile(forests: pa.Table, block: pa.Table, count: int, recall: float) -> pa.Table:
     """What one shard holds for one block of queries."""
-    if not len(forests) or not len(queries):
+    if not len(forests) or not len(block):
         return _FOUND_ARROW.empty_table()
-    forest, results = Forest(**np.load(io.BytesIO(forests["forest"][0].as_py()))), []
-    for query_id, query, floor in zip(*_ids_and_vectors(queries), queries["floor"].fill_null(-math.inf).to_pylist()):
-        ids, scores, _ = forest.nearest(query.astype(float), query_id, count, recall, floor)
-        results.append((np.full(len(ids), query_id), ids, scores))
+    forest, block, results = Forest(**np.load(io.BytesIO(forests["forest"][0].as_py()))), block.sort_by("vec_id"), []
+    for start in range(0, len(block), _QUERIES_PER_BATCH):
+        batch = block.slice(start, _QUERIES_PER_BATCH)
+        (query_ids, queries), floors = _ids_and_vectors(batch), batch["floor"].fill_null(-math.inf).to_numpy()
+        contenders, _ = forest.contenders(queries, query_ids, floors, count, recall)
+        for query_id, query, rows in zip(query_ids, queries, contenders):
+            ids, scores = forest.best_among(rows, query, count)
+            results.append((np.full(len(ids), query_id), ids, scores))
     return pa.table([np.concatenate(column) for column in zip(*results)], schema=_FOUND_ARROW)
 
 
@@ -189,9 +245,20 @@ def _stretches(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + (ends - lengths.cumsum()).repeat(lengths)
 
 
-def _top(rows: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(rows) > count:
-        contending = scores >= np.partition(scores, -count)[-count]
-        rows, scores = rows[contending], scores[contending]
-    order = np.lexsort((rows, -scores))[:count]
-    return rows[order], scores[order]
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.hypot.reduce(np.abs(vectors.astype(float)), axis=1)
+
+
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    """Like ``np.unique``, whose hash table is several times slower than sorting."""
+    numbers = np.sort(numbers)
+    return np.concatenate([numbers[:1], numbers[1:][numbers[1:] != numbers[:-1]]])
+
+
+def _nth_greatest(cosines: np.ndarray, askers: np.ndarray, queries: int, count: int) -> np.ndarray:
+    """Per query, the last of its ``count`` greatest cosines, or minus infinity if it has fewer."""
+    sizes, nth = np.bincount(askers, minlength=queries), np.full(queries, -math.inf)
+    # Cosines differ by less than 4, so this sorts by query and then by falling cosine.
+    order = np.argsort(4.0 * askers - cosines)
+    nth[sizes >= count] = cosines[order[(sizes.cumsum() - sizes + count - 1)[sizes >= count]]]
+    return nth
