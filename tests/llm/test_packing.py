@@ -86,7 +86,7 @@ def test_the_word_cache_changes_no_id_as_it_fills_and_is_emptied(monkeypatch):
     monkeypatch.setattr(tokens, "_MAX_CACHED_WORDS", 500)
     encoder, rng = tokens._Encoder(tokenizer_file(TOKENIZER).read_text("utf-8")), random.Random(3)
     scraps = [*" \t\n\r\x0b\x0c\x1c\x85\xa0\u2028aAJΣé\u030c\u0301.,'1<|漢", "'s"]
-    scraps += ["<|endoftext|>", "<|ENDOFTEXT|>"]
+    scraps += ["<|endoftext|>", "<|ENDOFTEXT|>", "größe", "the", *'ÿÉ!"#$%&)*:;?']
     texts = pa.array("".join(rng.choices(scraps, k=rng.randrange(30))) for _ in range(3000))
     assert encoder._word_by_word
     found = [ids for start in range(0, 3000, 50) for ids in encoder.encode(texts.slice(start, 50)).to_pylist()]

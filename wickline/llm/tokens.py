@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from pathlib import Path
 
@@ -27,7 +27,10 @@ _PIECES_ARROW = pa.schema(
 _CACHE = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _WORDS_PER_CALL = 256
 _MAX_CACHED_WORDS = 1_000_000
-_PROBE = "It's 12  o'clock,\tÉva:\n Two (2) ΣΑΣ words, e.g. THESE... And so on."
+# The lower-case letters of Latin-1, and the marks that are parted from a letter before them.
+_PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_MARKS = '!"#$%&)*,.:;?'
+_PROBE = f"It's 12  o'clock,\tÉva:\n Two (2) ΣΑΣ words, e.g. THESE... And größer été {_PLAIN_LETTERS} so on."
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -53,7 +56,8 @@ def token_pieces(docs: DataFrame, tokenizer_json: Path | str, capacity: int, end
 class _Encoder:
     """Encodes texts, and each distinct word only once if a probe shows that this changes no id.
 
-    That takes a tokenizer that drops white space, ignores case and never joins a letter to a full stop or comma.
+    That takes a tokenizer that drops white space, ignores case, never joins a letter to a mark after it, and hands a
+    word of plain letters to its model in one piece.
     """
 
     def __init__(self, definition: str) -> None:
@@ -64,7 +68,8 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._cache = _CACHE.empty_table()
         added = " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        probe = pa.array([_PROBE, added, added.upper()])
+        self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _PLAIN_LETTERS}
+        probe = pa.array([_PROBE, added, added.upper(), *(f"so{mark} SO{mark}so é{3 * mark}" for mark in _MARKS)])
         self._word_by_word = self._by_word(probe).equals(self._whole(probe))
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -75,7 +80,7 @@ class _Encoder:
         return pa.array([np.array(text.ids, ID_TYPE).tobytes() for text in encoded], pa.binary())
 
     def _by_word(self, texts: pa.Array) -> pa.Array:
-        spaced = pc.replace_substring_regex(texts.cast(pa.string()), r"([a-z])([.,])", r"\1 \2")
+        spaced = pc.replace_substring_regex(texts.cast(pa.string()), f"([A-Z{_PLAIN_LETTERS}])([{_MARKS}])", r"\1 \2")
         split = pc.ascii_split_whitespace(spaced)
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary
@@ -89,18 +94,37 @@ class _Encoder:
         # Only these words are put in a hash table, and the far longer cache is scanned against it.
         known = self._cache.filter(pc.is_in(self._cache["word"], words))
         new = words.filter(pc.invert(pc.is_in(words, known["word"]))).unique()
-        calls = (new.slice(start, _WORDS_PER_CALL) for start in range(0, len(new) + 1, _WORDS_PER_CALL))
-        learned = pa.table([new, pa.concat_arrays(map(self._encode_words, calls))], schema=_CACHE)
+        is_plain = pc.match_substring_regex(new, f"^[{_PLAIN_LETTERS}]+$")
+        plain, others = new.filter(is_plain), new.filter(pc.invert(is_plain))
+        calls = (others.slice(start, _WORDS_PER_CALL) for start in range(0, len(others), _WORDS_PER_CALL))
+        ids = [self._encode_plain_words(plain), *map(self._encode_words, calls)]
+        learned = pa.table([pa.concat_arrays([plain, others]), pa.concat_arrays(ids)], schema=_CACHE)
         self._cache, needed = pa.concat_tables([self._cache, learned]), pa.concat_tables([known, learned])
         return needed["ids"].combine_chunks().take(pc.index_in(words, needed["word"]))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         encoded = self._tokenizer.encode(" ".join(words.to_pylist()), add_special_tokens=False)
         word_starts = np.append(0, (pc.utf8_length(words).to_numpy() + 1).cumsum())
-        first_ids = np.searchsorted([start for start, _ in encoded.offsets], word_starts)
-        offsets = first_ids.astype(np.int32) * ID_TYPE.itemsize
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.array(encoded.ids, ID_TYPE))]
-        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+        return _ids_per_word(encoded.ids, np.searchsorted([start for start, _ in encoded.offsets], word_starts))
+
+    def _encode_plain_words(self, words: pa.Array) -> pa.Array:
+        """Such words need no normalising or splitting, which would cost twice as much as the model itself."""
+        tokenize, ids, borders = self._tokenizer.model.tokenize, [], [0]
+        for word in words.to_pylist():
+            ids += [token.id for token in tokenize(word.translate(self._spelling))]
+            borders.append(len(ids))
+        return _ids_per_word(ids, borders)
+
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = letter if normalizer is None else normalizer.normalize_str(letter)
+        return normal if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(normal))
+
+
+def _ids_per_word(ids: Sequence[int], borders: Sequence[int]) -> pa.Array:
+    offsets = np.array(borders, np.int32) * ID_TYPE.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.array(ids, ID_TYPE))]
+    return pa.Array.from_buffers(pa.binary(), len(borders) - 1, buffers)
 
 
 def _cut(shared: Broadcast, capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
