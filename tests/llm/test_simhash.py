@@ -13,7 +13,9 @@ from wickline.llm.corpus import read_table
 from wickline.llm.hamming import allocate_thresholds, group_bits, hamming_links
 from wickline.llm.queries import simhash_groups
 from wickline.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
-from wickline.session import session_settings
+from wickline.session import scratch_table, session_settings
+
+EAGER_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "1g"}
 
 
 def plain_simhash(text):
@@ -107,6 +109,14 @@ def test_one_row_of_each_group_stays_whatever_its_ids_and_columns(spark):
     )
 
 
+def test_neither_probes_nor_index_pass_through_the_driver(spark):
+    prints = scratch_table(spark.range(300).select(F.xxhash64("id").alias("fingerprint")), "prints")
+    with session_settings(spark, EAGER_BROADCASTS):
+        links = hamming_links(prints, 4)
+        links.collect()
+        assert not re.search("BroadcastHashJoin.*Inner", physical_plan(links))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 

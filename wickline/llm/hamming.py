@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.components import spanning_forest
-from wickline.llm.corpus import shuffle_partitions
+from wickline.llm.corpus import never_broadcast, shuffle_partitions
 from wickline.operators.frames import join_summary
 
 BITS = 64
@@ -216,7 +216,7 @@ def _join_in_tiles(probes: DataFrame, index: DataFrame, block_size: int) -> Data
     )
     probes = probes.join(hot, "value", "left")
     probes = probes.select("value", every_cut.alias("block"), own_cut.alias("lane"), "fingerprint")
-    return join_summary(probes, blocks, ["value", "block", "lane"]).select("fingerprint", "candidates")
+    return join_summary(probes, never_broadcast(blocks), ["value", "block", "lane"]).select("fingerprint", "candidates")
 
 
 def _verify(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

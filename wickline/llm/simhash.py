@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.components import connected_components
-from wickline.llm.corpus import bound_python_batches, same_columns, utf8
+from wickline.llm.corpus import bound_python_batches, never_broadcast, same_columns, utf8
 from wickline.llm.hamming import BITS, hamming_links
 from wickline.operators.frames import join_summary, top_rows
 from wickline.session import scratch_table
@@ -53,7 +53,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
         leaders = _leaders(_fingerprints(rows, shingle_words), max_distance).where("key = leader")
         tie_break = F.to_json(F.struct(*(name for name in rows.columns if name != "text")))
         # With a plain column as the key, the ranking reuses the join's partitions and texts are shuffled once.
-        kept = rows.withColumn("key", F.to_json(_key())).join(leaders.select(F.to_json("key").alias("key")), "key")
+        keys = leaders.select(F.to_json("key").alias("key"))
+        kept = rows.withColumn("key", F.to_json(_key())).join(never_broadcast(keys), "key")
         return top_rows(kept, ["key"], [tie_break], 1)
 
     return same_columns(docs, ("doc_id", "text"), keep_leaders)
