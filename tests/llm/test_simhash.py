@@ -117,6 +117,21 @@ def test_neither_probes_nor_index_pass_through_the_driver(spark):
         assert not re.search("BroadcastHashJoin.*Inner", physical_plan(links))
 
 
+@pytest.mark.parametrize("operator", [near_duplicate_groups, drop_near_duplicates])
+def test_groups_reach_their_documents_without_a_broadcast(spark, operator):
+    with session_settings(spark, EAGER_BROADCASTS):
+        rows = operator(documents(spark, ["one", "one", "two"]))
+        rows.collect()
+        assert "Broadcast" not in physical_plan(rows)
+
+
+def test_components_are_labelled_without_a_broadcast(spark):
+    with session_settings(spark, EAGER_BROADCASTS):
+        labels = connected_components(spark.range(8).selectExpr("id AS a", "id + 1 AS b"))
+        assert len({row.component for row in labels.collect()}) == 1
+        assert "Broadcast" not in physical_plan(labels)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.llm.corpus import never_broadcast
 from wickline.operators.frames import join_summary
 from wickline.session import scratch_table
 
@@ -52,5 +53,6 @@ def _between_different_nodes(links: DataFrame) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their labels, where they have one."""
-    joined = join_summary(rows, labels.select("node", "component").toDF(column, "label"), [column], "left")
+    labels = labels.select("node", "component").toDF(column, "label")
+    joined = join_summary(rows, never_broadcast(labels), [column], "left")
     return joined.withColumn(column, F.coalesce("label", column)).select(*rows.columns)

@@ -42,7 +42,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     group are. Exact copies are searched for once, and no pairs of documents are formed.
     """
     prints = _fingerprints(docs, shingle_words)
-    grouped = join_summary(prints, _leaders(prints, max_distance).drop("key"), ["fingerprint"])
+    grouped = join_summary(prints, never_broadcast(_leaders(prints, max_distance).drop("key")), ["fingerprint"])
     return grouped.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
@@ -86,7 +86,8 @@ def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     """Per distinct fingerprint: the ``key`` of its first document, and ``leader``, the first of its whole group."""
     distinct = scratch_table(prints.groupBy("fingerprint").agg(F.min("key").alias("key")), "distinct-simhashes")
     components = connected_components(hamming_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    members = scratch_table(distinct.join(components, "fingerprint"), "linked-simhashes")
+    members = scratch_table(distinct.join(never_broadcast(components), "fingerprint"), "linked-simhashes")
     firsts = members.groupBy("component").agg(F.min("key").alias("leader"))
-    linked = join_summary(members, firsts, ["component"]).select("fingerprint", "leader")
-    return distinct.join(linked, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "key"))
+    linked = join_summary(members, never_broadcast(firsts), ["component"]).select("fingerprint", "leader")
+    led = distinct.join(never_broadcast(linked), "fingerprint", "left")
+    return led.withColumn("leader", F.coalesce("leader", "key"))
