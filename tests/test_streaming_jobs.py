@@ -9,6 +9,7 @@ import pytest
 from tests.helpers import HOUR, MINUTE, T0, assert_same_rows, run_sql, values
 from tests.rows import add, candle, page, price
 from wickline import schemas
+from wickline.functions.clock import TimeRange
 from wickline.operators.wide import wide_rows
 from wickline.plans import ingest_sql, repairs
 from wickline.schemas import AGGREGATES, EVENT_QUEUE, EVENTS, FETCH_PAGES, RAW_BINANCE_KLINE, REJECTED_DELIVERIES
@@ -27,6 +28,10 @@ def deliver(work, start, *rows, source=EVENT_QUEUE):
     start(work.table(source).read_stream(), work).awaitTermination()
 
 
+def stored_files(work, spec):
+    return list(Path(work.table(spec).path).rglob("*.parquet"))
+
+
 # The job, its source, the table whose second write is stopped, the table that is checked, and what that must hold.
 RESTARTS = [
     (collector.start_collector, EVENT_QUEUE, REJECTED_DELIVERIES, EVENTS, drained_sql.COLLECT_EVENTS),
@@ -88,6 +93,13 @@ def test_a_resident_collector_picks_up_new_messages_and_keeps_bad_ones_aside(wor
     assert values(work.read(REJECTED_DELIVERIES), "publish_timestamp", "reason") == [(3, "wrong_type")]
 
 
+def test_a_batch_of_many_months_is_collected_into_one_file_and_found_by_range(work):
+    hours = [T0 + month * 31 * 24 * HOUR for month in range(12)]
+    deliver(work, collector.start_collector, *(price(1, hour=hour) for hour in hours))
+    assert len(stored_files(work, EVENTS)) == 1
+    assert values(work.read(EVENTS, TimeRange(hours[3], hours[4])), "event_timestamp") == [(hours[3],), (hours[4],)]
+
+
 def test_an_hour_is_emitted_once_when_the_publish_time_reaches_its_close(work):
     close = T0 + 3 * HOUR
     deliver(work, start_closed_hours, price(T0, 1.0), price(close - 1, 2.0), price(close + HOUR, close="n/a"))

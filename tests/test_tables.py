@@ -1,5 +1,6 @@
 """Tables, the queue and replay: what a write leaves behind, and what a read then sees."""
 
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 from random import Random
@@ -134,6 +135,24 @@ def test_odd_folder_names(spark, tmp_path, notes, name):
     assert values(table.read()) == [("a", T0, "y")]
 
 
+def test_a_sink_sorts_its_batches_into_months_in_one_fold(work, notes):
+    sink, later = work.sink(NOTES), T0 + 31 * 24 * HOUR
+    rows = work.store(replace(NOTES, name="source"), notes(("a", T0, "x"), ("a", later, "y"))).read()
+    for _ in range(64):
+        sink.append(rows)
+    months = sorted(path.name for path in Path(sink.path).glob("_folded/*/utc_month=*"))
+    assert (months, len(sink.obsolete_paths())) == (["utc_month=202403", "utc_month=202404"], 64)
+    assert values(sink.read()) == [("a", T0, "x")] * 64 + [("a", later, "y")] * 64
+
+
+def test_another_writer_folds_all_that_a_sink_has_left(work, notes):
+    for number in range(9):
+        work.sink(NOTES).upsert(notes(("a", T0, str(number))))
+    table = work.table(NOTES)
+    table.upsert(notes(("b", T0, "x")))
+    assert (values(table.read()), len(table.obsolete_paths())) == ([("a", T0, "8"), ("b", T0, "x")], 10)
+
+
 def test_labels_cannot_escape_the_table(work, notes):
     with pytest.raises(ValueError, match="label"):
         work.table(NOTES).append(notes(), "../elsewhere")

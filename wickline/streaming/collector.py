@@ -39,7 +39,7 @@ def start_collector(
     No message is too late, and a redelivery is simply one more copy of a version, which readers resolve.
     Each queue needs its own ``job``, under which its progress is kept.
     """
-    events, rejects = target.table(EVENTS), target.table(REJECTED_DELIVERIES)
+    events, rejects = target.sink(EVENTS), target.sink(REJECTED_DELIVERIES)
 
     def write(decoded: DataFrame, label: str) -> None:
         run_together(
