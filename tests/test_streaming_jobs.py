@@ -14,7 +14,7 @@ from wickline.operators.wide import wide_rows
 from wickline.plans import ingest_sql, repairs
 from wickline.schemas import AGGREGATES, EVENT_QUEUE, EVENTS, FETCH_PAGES, RAW_BINANCE_KLINE, REJECTED_DELIVERIES
 from wickline.sources.replay import replay
-from wickline.sources.tables import Warehouse
+from wickline.sources.tables import Table, Warehouse
 from wickline.streaming import alerts, collector, drained_sql, hourly, landing
 
 
@@ -139,6 +139,16 @@ def test_a_silence_alert_opens_while_silent_and_closes_on_the_next_price(work):
     assert silences() == [(T0 - 9 * HOUR, T0 - 2 * HOUR, 7 * HOUR), (T0 - 2 * HOUR, T0, 2 * HOUR)]
 
 
+def test_prices_in_order_open_and_close_alerts_without_reading_the_stored_ones(work, monkeypatch):
+    read, tables_read = Table.read, []
+    monkeypatch.setattr(Table, "read", lambda table, *span: tables_read.append(table.spec) or read(table, *span))
+    busy = price(T0 + 2 * HOUR, market="busy-usd")
+    deliver(work, alerts.start_silence_alerts, price(T0), price(T0, market="slow-usd"), busy)
+    deliver(work, alerts.start_silence_alerts, price(T0 + 2 * HOUR), price(T0 + HOUR, market="slow-usd"))
+    assert alerts.SILENCES not in tables_read
+    assert values(work.read(alerts.SILENCES)) == [("bybit", "abc-usd", T0, T0 + 2 * HOUR, 2 * HOUR)]
+
+
 def test_silence_alerts_do_not_depend_on_the_order_of_delivery(spark, hostile_dir, work):
     shuffled = Warehouse(spark, hostile_dir).table(EVENT_QUEUE).read_stream(max_files=1)
     alerts.start_silence_alerts(shuffled, work).awaitTermination()

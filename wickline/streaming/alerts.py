@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,24 +10,27 @@ from wickline.functions.clock import MINUTE_MS, floor_div
 from wickline.functions.numbers import all_positive
 from wickline.operators.messages import accepted, decode_deliveries
 from wickline.operators.versions import latest_value
-from wickline.schemas import DOUBLE, LONG, TEXT, TableSpec, fields
+from wickline.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TableSpec, fields
 from wickline.sources.queue import MAX_IN_FLIGHT
 from wickline.sources.tables import Warehouse, keep_or_delete
 from wickline.streaming.collector import queue_backlog
-from wickline.streaming.runner import start_stream
+from wickline.streaming.runner import computed, start_stream
 
 # Prices are published hourly, and a run may take a while.
 MAX_SILENCE_MS = 90 * MINUTE_MS
 MAX_SPREAD_BPS = 50
 
 _MARKET = ["exchange", "market"]
+_STRETCHES_PER_TASK = 100_000
 
 SILENCES = TableSpec(
     "silence_alerts",
     fields(exchange=TEXT, market=TEXT, silent_from=LONG, resumed_at=LONG, silent_ms=LONG),
     key=("exchange", "market", "silent_from"),
 )
-PRICE_TIMES = TableSpec("price_times", fields(exchange=TEXT, market=TEXT, first=LONG, last=LONG, heard=LONG))
+PRICE_TIMES = TableSpec(
+    "price_times", fields(exchange=TEXT, market=TEXT, first=LONG, last=LONG, heard=LONG, is_silent=BOOLEAN)
+)
 DIVERGENCES = TableSpec(
     "divergence_alerts",
     fields(market=TEXT, event_timestamp=LONG, binance_close=DOUBLE, bybit_close=DOUBLE, spread_bps=DOUBLE),
@@ -45,26 +46,36 @@ def start_silence_alerts(
 
     The clock is the greatest publish time so far. Messages may come in any order: a price that falls into a stored
     silence shortens, splits or withdraws its alert. Beside the alerts, one row per market is all that is kept.
+    That row also tells whether an alert is open, so stored alerts are read only for a price that comes out of order.
     """
-    alerts, price_times = target.table(SILENCES), target.table(PRICE_TIMES)
+    alerts, price_times = target.sink(SILENCES), target.table(PRICE_TIMES)
     priced = F.when(F.col("has_price"), F.col("publish_timestamp"))
+    slot = floor_div("publish_timestamp", max_silence_ms)
+    burst = [F.min(priced).alias("first"), F.max(priced).alias("last"), F.max("publish_timestamp").alias("heard")]
 
     def write(messages: DataFrame, label: str) -> None:
         # A silence cannot fit between two prices of one slot, so each slot's first and last price are enough.
-        bursts = messages.groupBy(*_MARKET, floor_div("publish_timestamp", max_silence_ms)).agg(
-            F.min(priced).alias("first"), F.max(priced).alias("last"), F.max("publish_timestamp").alias("heard")
-        )
-        active = bursts = bursts.select(*PRICE_TIMES.columns)
-        reopened = messages.limit(0).to(SILENCES.schema)
+        bursts = messages.groupBy(*_MARKET, slot).agg(*burst)
+        stretches = bursts.selectExpr(*_MARKET, "first", "last", "heard", "false AS is_silent", "true AS is_new")
         if price_times.is_written():
-            active = bursts.union(price_times.read())
-            earliest = bursts.groupBy(*_MARKET).agg(F.min("first").alias("first"))
-            reopened = alerts.read().join(earliest, _MARKET).where("resumed_at IS NULL OR resumed_at > first")
-        now = active.agg(F.max("heard")).first()[0]
-        # In this order, a repeated batch can see its own price times only after its alerts are stored.
-        alerts.upsert(_alert_changes(active, reopened, now, max_silence_ms), label)
-        markets = active.groupBy(*_MARKET).agg(F.min("first"), F.max("last"), F.max("heard"))
-        price_times.replace(markets.toDF(*PRICE_TIMES.columns), label)
+            stretches = stretches.union(price_times.read().selectExpr("*", "false"))
+        with computed(stretches, _STRETCHES_PER_TASK) as active:
+            markets = active.groupBy(*_MARKET).agg(
+                F.expr("min(first) AS first"),
+                F.expr("max(last) AS last"),
+                F.expr("max(heard) AS heard"),
+                F.expr("min(IF(is_new, first, NULL)) AS first_new"),
+                F.expr("max(IF(is_new, NULL, last)) AS last_known"),
+            )
+            now, has_late_price = markets.selectExpr("max(heard)", "bool_or(first_new < last_known)").first()
+            # A row that does not say whether its alert is open may have one.
+            edges = _edges(active, "first", "last", was_alert="is_silent IS NOT FALSE")
+            if has_late_price:
+                reopened = alerts.read().join(markets, _MARKET).where("resumed_at > first_new")
+                edges = edges.union(_edges(reopened, "resumed_at", "silent_from", was_alert="true"))
+            # In this order, a repeated batch can see its own price times only after its alerts are stored.
+            alerts.upsert(_alert_changes(edges, now, max_silence_ms), label)
+            price_times.replace(markets.withColumn("is_silent", F.lit(now) - F.col("last") > max_silence_ms), label)
 
     messages = accepted(decode_deliveries(deliveries)).select("exchange", "market", "publish_timestamp", "has_price")
     return start_stream(messages, write, target.checkpoint("silence_alerts"), write_interval)
@@ -105,23 +116,21 @@ def stream_price_divergence(spark: SparkSession, data_dir: str, max_in_flight: i
     return work.read(DIVERGENCES)
 
 
-def _alert_changes(active: DataFrame, reopened: DataFrame, now: int | None, max_silence_ms: int) -> DataFrame:
-    """Sweep over each market's stretches of prices, less its ``reopened`` silences. Between them it is silent."""
-    is_closed = F.col("resumed_at").isNotNull().cast("int")
-    edges = [
-        active.selectExpr(*_MARKET, "first AS time", "1 AS opens", "false AS was_alert"),
-        active.selectExpr(*_MARKET, "last", "-1", "false"),
-        reopened.select(*_MARKET, "silent_from", -is_closed, F.lit(True)),
-        reopened.selectExpr(*_MARKET, "resumed_at", "1", "false"),
-    ]
-    instants = reduce(DataFrame.union, edges).where("time IS NOT NULL").groupBy(*_MARKET, "time")
-    in_order = Window.partitionBy(*_MARKET).orderBy("time")
-    resumed_at = F.lead("time").over(in_order)
-    silent_ms = F.coalesce(resumed_at, F.lit(now)) - F.col("time")
-    is_alert = (F.sum("opens").over(in_order) == 0) & (silent_ms > max_silence_ms)
+def _edges(rows: DataFrame, resumes: str, stops: str, was_alert: str) -> DataFrame:
+    """Per row, the time when prices resume and the one when they stop, at which an alert is stored if ``was_alert``."""
+    both = f"stack(2, {resumes}, 1, false, {stops}, -1, {was_alert}) AS (time, opens, was_alert)"
+    return rows.selectExpr(*_MARKET, both).where("time IS NOT NULL")
+
+
+def _alert_changes(edges: DataFrame, now: int | None, max_silence_ms: int) -> DataFrame:
+    """Sweep over the edges of each market's stretches of prices. Between the stretches it is silent."""
+    in_order = f"OVER (PARTITION BY {', '.join(_MARKET)} ORDER BY time)"
     return (
-        instants.agg(F.sum("opens").alias("opens"), F.bool_or("was_alert").alias("was_alert"))
-        .withColumns({"resumed_at": resumed_at, "silent_ms": silent_ms, "is_alert": is_alert})
+        edges.groupBy(*_MARKET, "time")
+        .agg(F.expr("sum(opens) AS opens"), F.expr("bool_or(was_alert) AS was_alert"))
+        .selectExpr("*", f"lead(time) {in_order} AS resumed_at", f"sum(opens) {in_order} AS depth")
+        .withColumn("silent_ms", F.coalesce("resumed_at", F.lit(now)) - F.col("time"))
+        .selectExpr("*", "time AS silent_from", f"depth = 0 AND silent_ms > {max_silence_ms} AS is_alert")
         .where("is_alert OR was_alert")
-        .select("*", F.col("time").alias("silent_from"), keep_or_delete(F.col("is_alert")))
+        .select("*", keep_or_delete(F.col("is_alert")))
     )
