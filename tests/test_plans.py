@@ -16,6 +16,7 @@ from wickline.operators.frames import join_summary
 from wickline.operators.messages import accepted, decode_deliveries
 from wickline.operators.pages import decode_pages, skipped_records
 from wickline.operators.wide import wide_rows
+from wickline.plans import maintenance
 from wickline.plans.generate import read_readings
 from wickline.schemas import AGGREGATES, EVENT_QUEUE, EVENTS, FETCH_PAGES
 from wickline.session import session_settings
@@ -94,6 +95,17 @@ def test_analytics_scan_once_and_need_no_broadcast_single_task_or_python(spark,
     assert_same_rows(rows, run_sql(sample_dir, STATEMENTS[job]))
 
 
+def test_short_version_histories_take_one_shuffle_of_whole_events(spark, hostile_dir, final_plan):
+    above, below = final_plan(maintenance.event_version_history(spark, hostile_dir), {}).split("Exchange hash")
+    assert "posexplode" in above and "posexplode" not in below
+
+
+@pytest.mark.parametrize("short_rows", [0, 3])
+def test_version_histories_are_the_same_whichever_are_sliced(spark, hostile_dir, short_rows):
+    history = maintenance.version_history(Warehouse(spark, hostile_dir).read(EVENTS), short_rows)
+    assert_same_rows(history, run_sql(hostile_dir, STATEMENTS[maintenance.event_version_history]))
+
+
 def test_a_hot_key_is_split_when_joined_to_its_summary(spark, final_plan):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, -1, id % 500) AS key")
     joined = join_summary(rows, rows.groupBy("key").count(), ["key"])

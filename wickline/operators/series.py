@@ -104,6 +104,11 @@ class Series:
         slices = sliced.groupBy(*self.keys, _SLICE).agg(*summaries).withColumns(from_others)
         return sliced.join(slices, [*self.keys, _SLICE]).withColumns(results).drop(_SLICE, *from_others)
 
+    def scan_short(self, rows: DataFrame, **scans: Scan) -> DataFrame:
+        """:meth:`scan` for series that are known to fit a task, which need neither slices nor summaries."""
+        whole = self._window(order=self.time)
+        return rows.withColumns({name: scan.over(scan.value, whole, _THROUGH_THIS_ROW) for name, scan in scans.items()})
+
     def look_around(
         self, rows: DataFrame, compute: Callable[[DataFrame, WindowSpec], DataFrame], before: int = 0, after: int = 0
     ) -> DataFrame:

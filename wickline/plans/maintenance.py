@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,14 @@ from wickline.operators.series import Series, following, previous, running_sum
 from wickline.operators.versions import lower_case_names, newest_row
 from wickline.operators.wide import latest_values
 from wickline.schemas import EVENTS, LONG, MEASURES, RAW_BINANCE_KLINE, WRITE_TIME, fields
-from wickline.session import scratch_folder
+from wickline.session import scratch_folder, scratch_table
 from wickline.sources.snapshots import write_snapshot
 from wickline.sources.tables import Table, Warehouse, stored
 
 EVENT_EXPORT = replace(EVENTS, name="event_export", period="utc_date", order=("market",))
 
 _EVENT_KEY = ("event_timestamp", "exchange", "market")
+_SHORT_HISTORY_ROWS = 100_000
 
 
 def compact_raw(raw: Table, target: str | None = None) -> DataFrame:
@@ -59,21 +61,35 @@ def export_event_range(
 
 
 def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value that each hourly measure has had, and from when to when it was the current one.
+    """Every value that each hourly measure has had, and from when to when it was the current one."""
+    return version_history(Warehouse(spark, data_dir).read(EVENTS))
 
-    Versions are reduced to one per millisecond and ordered in slices of an hour, which bounds any task's share.
+
+def version_history(events: DataFrame, short_rows: int = _SHORT_HISTORY_ROWS) -> DataFrame:
+    """One row per change of each measure of an hour and market. ``short_rows`` affects only the cost.
+
+    An hour and market with at most that many events is shuffled once, before its rows are taken apart by measure. Any
+    other is reduced to one version per millisecond and ordered in slices of an hour, which bounds any task's share.
     """
-    events = Warehouse(spark, data_dir).read(EVENTS)
+    key, series = list(_EVENT_KEY), Series((*_EVENT_KEY, "measure"), "valid_from", HOUR_MS)
+    events = events.dropna(subset=key)
+    crowded = scratch_table(events.groupBy(key).count().where(F.col("count") > short_rows), "crowded-hours")
+    short = _value_changes(events.join(crowded, key, "left_anti").repartition(*key), series.scan_short)
+    if crowded.isEmpty():
+        return short
+    return short.union(_value_changes(events.join(crowded, key, "left_semi"), series.scan))
+
+
+def _value_changes(events: DataFrame, scan: Callable[..., DataFrame]) -> DataFrame:
     writes = events.groupBy(*_EVENT_KEY, F.col(WRITE_TIME).alias("valid_from"))
     greatest = writes.agg(F.expr(f"array({', '.join(f'double(max({name}))' for name in MEASURES)}) AS greatest"))
     # A measure goes through the shuffle and the sort as its position, and gets its name at the end.
     values = greatest.selectExpr(*_EVENT_KEY, "valid_from", "posexplode_outer(greatest) AS (measure, measure_value)")
 
     value = F.col("measure_value")
-    series = Series((*_EVENT_KEY, "measure"), "valid_from", HOUR_MS)
-    compared = series.scan(values.where(value.isNotNull()), before=previous(value))
+    compared = scan(values.where(value.isNotNull()), before=previous(value))
     changes = compared.where(~value.eqNullSafe(F.col("before")))
-    versions = series.scan(changes, number=running_sum(F.lit(1)), valid_to=following("valid_from"))
+    versions = scan(changes, number=running_sum(F.lit(1)), valid_to=following("valid_from"))
     number = F.col("number").cast("int").alias("version_number")
     name = F.lit(list(MEASURES))[F.col("measure")].alias("measure")
     return versions.select(*_EVENT_KEY, name, number, value, "valid_from", "valid_to")
