@@ -237,3 +237,11 @@ def test_a_snapshot_shows_at_once_and_takes_the_earliest_ratio_whenever_it_lands
     assert land(ratio(2, 10_000)) == [(2, "10000")]
     assert land(ratio(3, 4)) == [(3, "4")]
     assert land(ratio(4, 5)) == [(3, "4")]
+
+
+def test_a_backfill_page_is_loaded_without_a_file_per_month(work):
+    hours = [T0 + month * 31 * 24 * HOUR for month in range(12)]
+    records = [{"funding_rate_timestamp": str(hour)} for hour in hours]
+    deliver(work, landing.start_page_loader, page(1, "funding", {"rows": records}), source=FETCH_PAGES)
+    assert len(stored_files(work, schemas.RAW_BYBIT_FUNDING)) == 1
+    assert values(work.read(schemas.RAW_BYBIT_FUNDING), "funding_timestamp") == [(hour,) for hour in hours]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.feeds import ACCOUNT_SHARES, BINANCE_KLINE, HISTORY_FEEDS, OPEN_INTEREST_FEEDS
+from wickline.feeds import ACCOUNT_SHARES, BINANCE_KLINE, HISTORY_FEEDS, OPEN_INTEREST_FEEDS, Feed
 from wickline.functions.clock import MINUTE_MS, SECOND_MS
 from wickline.functions.columns import lookup
 from wickline.functions.symbols import has_quote
@@ -68,12 +68,18 @@ def start_page_loader(pages: DataFrame, target: Warehouse, write_interval: str |
 
     Its checkpoint, not the batch loader's ledger, records what is loaded. Feed a table by one or the other.
     """
+    tables, rejects = {feed: target.sink(feed.table) for feed in HISTORY_FEEDS}, target.sink(PAGE_REJECTS)
 
     def write(batch: DataFrame, label: str) -> None:
-        appends = [partial(target.table(feed.table).append, raw_rows(feed, batch), label) for feed in HISTORY_FEEDS]
-        run_together(target.spark, *appends, partial(target.table(PAGE_REJECTS).append, skipped_records(batch), label))
+        def append(feed: Feed) -> None:
+            tables[feed].append(raw_rows(feed, batch), label)
 
-    decoded = decode_pages(pages, replies_of(HISTORY_FEEDS))
+        appends = [partial(append, feed) for feed in tables]
+        run_together(target.spark, *appends, lambda: rejects.append(skipped_records(batch), label))
+
+    # A backfill's long pages land side by side, and the task that reads their file would have to parse them all.
+    spread = pages.repartition(target.spark.sparkContext.defaultParallelism, "page_id")
+    decoded = decode_pages(spread, replies_of(HISTORY_FEEDS))
     checkpoint = target.checkpoint("page_loader")
     return start_stream(decoded, write, checkpoint, write_interval, rows_per_task=_PAGES_PER_TASK)
 
