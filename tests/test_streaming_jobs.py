@@ -245,3 +245,22 @@ def test_a_backfill_page_is_loaded_without_a_file_per_month(work):
     deliver(work, landing.start_page_loader, page(1, "funding", {"rows": records}), source=FETCH_PAGES)
     assert len(stored_files(work, schemas.RAW_BYBIT_FUNDING)) == 1
     assert values(work.read(schemas.RAW_BYBIT_FUNDING), "funding_timestamp") == [(hour,) for hour in hours]
+
+
+def test_pairing_leaves_out_the_earlier_replies_of_other_tasks(work, monkeypatch):
+    snapshots = [page(task, "open_interest", {"rows": [{"timestamp": "0"}]}, task_id=task) for task in range(20)]
+    deliver(work, landing.start_ratio_pairing, *snapshots, source=FETCH_PAGES)
+    pair, compared = landing._changed_pairs, []
+    monkeypatch.setattr(landing, "_changed_pairs", lambda replies: compared.append(replies.count()) or pair(replies))
+    deliver(work, landing.start_ratio_pairing, page(99, "ratio", {"result": {"list": [{}]}}), source=FETCH_PAGES)
+    assert compared == [2]
+    assert values(work.read(landing.PAIRED_SNAPSHOTS).where("ratio_page_id = 99"), "page_id") == [(1,)]
+
+
+def test_a_ratio_that_was_seen_before_a_stop_still_reaches_its_snapshot(work, stop_before_commit):
+    land = partial(deliver, work, landing.start_ratio_pairing, source=FETCH_PAGES)
+    land(page(1, "open_interest", {"rows": [{"timestamp": "0"}]}))
+    with stop_before_commit(f"{landing.PAIRED_SNAPSHOTS.name}.parquet"):
+        land(page(2, "ratio", {"result": {"list": [{}]}}))
+    land(page(3, "ratio", None))
+    assert values(work.read(landing.PAIRED_SNAPSHOTS), "page_id", "ratio_page_id") == [(1, 2)]

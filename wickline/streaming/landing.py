@@ -33,16 +33,18 @@ from wickline.sources.queue import MAX_IN_FLIGHT
 from wickline.sources.raw import raw_times
 from wickline.sources.replay import replay
 from wickline.sources.tables import Warehouse, keep_or_delete
-from wickline.streaming.runner import start_stream
+from wickline.streaming.runner import computed, start_stream
 
 RATIO_WITHIN_MS = 10 * SECOND_MS
 
 _PAGES_PER_TASK = 500
 _PAGES_PER_BATCH = 20_000
+_REPLIES_PER_TASK = 50_000
+_TASK = ["exchange", "task_id"]
 _SNAPSHOT = {"page_id": LONG, "exchange": TEXT, "symbol": TEXT, "oi_timestamp": LONG, "open_interest": TEXT}
 SEEN_REPLIES = TableSpec(
     "open_interest_replies",
-    fields(**_SNAPSHOT, long_share=TEXT, short_share=TEXT, kind=TEXT, task_id=LONG, fetched_timestamp=LONG),
+    fields(**_SNAPSHOT, long_share=TEXT, short_share=TEXT, kind=TEXT, task_id=LONG, fetched_timestamp=LONG, run=TEXT),
     "fetched_timestamp",
 )
 PAIRED_SNAPSHOTS = TableSpec(
@@ -88,9 +90,9 @@ def start_ratio_pairing(pages: DataFrame, target: Warehouse, write_interval: str
     """Keep a table of open-interest snapshots, each with its task's first ratio reply within ten seconds.
 
     A snapshot is written at once and again when a better partner lands, in whichever order the two come. Earlier
-    replies wait in a table, of which a batch reads only the times around its own, so there is no timeout to miss.
+    replies wait in a table, of which a batch takes only its own tasks and times, so there is no timeout to miss.
     """
-    seen, pairs = target.table(SEEN_REPLIES), target.table(PAIRED_SNAPSHOTS)
+    seen, pairs = target.table(SEEN_REPLIES), target.sink(PAIRED_SNAPSHOTS)
     first = F.get("records", 0)
     is_usable = F.when(F.col("kind") == "ratio", first.isNotNull()).otherwise(
         first["time"].isNotNull() & has_quote("symbol")
@@ -103,16 +105,22 @@ def start_ratio_pairing(pages: DataFrame, target: Warehouse, write_interval: str
     }
     usable = decode_pages(pages, replies_of(OPEN_INTEREST_FEEDS)).where(is_usable)
 
-    def write(batch: DataFrame, label: str) -> None:
-        replies = batch.withColumn("is_new", F.lit(True))
+    def pair(batch: DataFrame, label: str) -> None:
+        replies = batch.selectExpr("*", "true AS is_new")
         if seen.is_written():
             nearby = seen.read_spans(spans_around(batch, "fetched_timestamp", RATIO_WITHIN_MS))
-            replies = replies.unionByName(nearby.withColumn("is_new", F.lit(False)))
-        # In this order, a repeated batch can find itself among the seen replies only after its pairs are stored.
-        pairs.upsert(_changed_pairs(replies), label)
-        seen.append(batch, label)
+            # The batch itself may be among the seen replies already.
+            earlier = nearby.where(~F.col("run").eqNullSafe(label)).drop("run")
+            related = earlier.join(batch.selectExpr(*_TASK), _TASK, "left_semi")
+            replies = replies.unionByName(related.selectExpr("*", "false AS is_new"))
+        with computed(replies, _REPLIES_PER_TASK) as ready:
+            pairs.upsert(_changed_pairs(ready), label)
+
+    def write(batch: DataFrame, label: str) -> None:
+        remember = partial(seen.append, batch.withColumn("run", F.lit(label)), label)
+        run_together(target.spark, partial(pair, batch, label), remember)
 
-    replies = usable.withColumns(values).select(*SEEN_REPLIES.columns)
+    replies = usable.withColumns(values).select(*SEEN_REPLIES.columns[:-1])
     return start_stream(replies, write, target.checkpoint("ratio_pairing"), write_interval)
 
 
