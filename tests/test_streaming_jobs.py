@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import HOUR, MINUTE, T0, assert_same_rows, run_sql, values
+from tests.helpers import HOUR, MINUTE, T0, assert_same_rows, run_sql, values, write_table
 from tests.rows import add, candle, page, price
 from wickline import schemas
 from wickline.functions.clock import TimeRange
@@ -264,3 +264,11 @@ def test_a_ratio_that_was_seen_before_a_stop_still_reaches_its_snapshot(work, st
         land(page(2, "ratio", {"result": {"list": [{}]}}))
     land(page(3, "ratio", None))
     assert values(work.read(landing.PAIRED_SNAPSHOTS), "page_id", "ratio_page_id") == [(1, 2)]
+
+
+def test_a_drain_of_nine_batches_writes_each_event_once(work, tmp_path):
+    data_dir = write_table(tmp_path, EVENT_QUEUE, [price(time) for time in range(9)], files=9)
+    deliveries = Warehouse(work.spark, data_dir).table(EVENT_QUEUE).read_stream(max_files=1)
+    collector.start_collector(deliveries, work).awaitTermination()
+    assert len(stored_files(work, EVENTS)) == 9
+    assert values(work.read(EVENTS), "updated_timestamp") == [(time,) for time in range(9)]

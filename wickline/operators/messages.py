@@ -52,7 +52,10 @@ def encode_events(events: DataFrame, identity: Sequence[str]) -> DataFrame:
         for event, names in EVENT_MEASURES.items()
     ]
     message = F.struct(*EVENT_HEADER, F.col(WRITE_TIME).alias("processed_timestamp"), *payloads)
-    body = F.regexp_replace(F.to_json(message, {"ignoreNullFields": "true"}), _QUOTED_INFINITY, "$1${sign}1e999")
+    text = F.to_json(message, {"ignoreNullFields": "true"})
+    # Few events hold an infinity, so the others are spared the search for it.
+    has_infinity = F.expr(" OR ".join(f"abs({name}) = double('inf')" for name in _DOUBLES))
+    body = F.when(has_infinity, F.regexp_replace(text, _QUOTED_INFINITY, "$1${sign}1e999")).otherwise(text)
     nan_measures = ", ".join(f"IF(isnan({name}), '{name}', '')" for name in _DOUBLES)
     return events.select(
         F.xxhash64(*identity, WRITE_TIME).alias("message_id"),
