@@ -272,3 +272,11 @@ def test_a_drain_of_nine_batches_writes_each_event_once(work, tmp_path):
     collector.start_collector(deliveries, work).awaitTermination()
     assert len(stored_files(work, EVENTS)) == 9
     assert values(work.read(EVENTS), "updated_timestamp") == [(time,) for time in range(9)]
+
+
+def test_nine_batches_of_candles_are_upserted_without_copying_earlier_ones(work, tmp_path):
+    data_dir = write_table(tmp_path, RAW_BINANCE_KLINE, [candle("ABCUSDT", time) for time in range(9)], files=9)
+    versions = Warehouse(work.spark, data_dir).table(RAW_BINANCE_KLINE).read_stream(max_files=1)
+    landing.start_candle_events(versions, work).awaitTermination()
+    assert len(stored_files(work, landing.CANDLE_EVENTS)) == 9
+    assert values(work.read(landing.CANDLE_EVENTS), "updated_timestamp") == [(8,)] * 3

@@ -98,7 +98,7 @@ def start_divergence_alerts(
     compared = closes.where(binance.isNotNull() & bybit.isNotNull()).withColumn("spread_bps", spread)
     changes = compared.select("*", keep_or_delete(F.abs("spread_bps") > max_spread_bps))
     checkpoint = target.checkpoint("divergence")
-    return start_stream(changes, target.table(DIVERGENCES).upsert, checkpoint, write_interval, "update")
+    return start_stream(changes, target.sink(DIVERGENCES).upsert, checkpoint, write_interval, "update")
 
 
 def stream_silent_markets(spark: SparkSession, data_dir: str, max_in_flight: int = MAX_IN_FLIGHT) -> DataFrame:

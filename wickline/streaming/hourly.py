@@ -37,7 +37,7 @@ def start_live_aggregates(
     There is no watermark: the state keeps each measure's value with its publish time, so a correction applies however
     late it comes and an older message never replaces a newer value.
     """
-    table, rejects = target.table(AGGREGATES), target.table(LIVE_AGGREGATES_REJECTS)
+    table, rejects = target.sink(AGGREGATES), target.sink(LIVE_AGGREGATES_REJECTS)
     # An undecodable message goes through the aggregation as a group of its own, so that no body is parsed twice.
     aside = F.when(F.col("reason").isNotNull(), F.struct(*REJECTED_DELIVERIES.columns)).alias("aside")
     groups = by_hour_and_market(decode_deliveries(deliveries), aside)
@@ -60,7 +60,7 @@ def start_closed_hours(
     ``overtaken`` if it was on time but delivered after its hour was emitted. Those that count wait in a table, of which
     only the closing hours are read. A watermark would drop overtaken messages without a trace.
     """
-    table, rejects = target.table(CLOSED_HOURS), target.table(CLOSED_HOURS_REJECTS)
+    table, rejects = target.sink(CLOSED_HOURS), target.sink(CLOSED_HOURS_REJECTS)
     waiting, progress = target.table(ON_TIME_EVENTS), target.table(CLOSED_THROUGH)
     hour, published = F.col("event_timestamp"), F.col("publish_timestamp")
     is_late = F.try_subtract(published, F.lit(CLOSES_AFTER_MS)) >= hour

@@ -129,7 +129,7 @@ def start_candle_events(raw: DataFrame, target: Warehouse, write_interval: str |
 
     The state holds that version, so a newer invalid one withdraws an event and an older one changes nothing.
     """
-    feed = BINANCE_KLINE
+    feed, table = BINANCE_KLINE, target.sink(CANDLE_EVENTS)
     by_candle = raw.groupBy(F.col(feed.table.time).alias("source_timestamp"), F.lower("symbol").alias("symbol"))
     current = by_candle.agg(newest_row(feed.table.columns).alias("row")).select(
         F.lit(feed.exchange).alias("exchange"),
@@ -141,7 +141,7 @@ def start_candle_events(raw: DataFrame, target: Warehouse, write_interval: str |
     def write(readings: DataFrame, label: str) -> None:
         events = sparse_events(readings, dict.fromkeys(feed.events, "true"))
         is_given = F.expr(" OR ".join(GIVES_EVENT.values()))
-        target.table(CANDLE_EVENTS).upsert(events.select("*", keep_or_delete(is_given)), label)
+        table.upsert(events.select("*", keep_or_delete(is_given)), label)
 
     readings = parse_readings(feed, current).drop("dropped")
     return start_stream(readings, write, target.checkpoint("candle_events"), write_interval, "update")
