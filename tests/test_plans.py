@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import HOUR, T0, assert_same_rows, run_sql
+from tests.helpers import HOUR, T0, assert_same_rows, run_sql, values, write_table
+from tests.rows import event
 from tests.statements import STATEMENTS
 from wickline.analytics import cross_market, single_market
 from wickline.analytics.bars import read_bars
@@ -16,7 +17,7 @@ from wickline.operators.frames import join_summary
 from wickline.operators.messages import accepted, decode_deliveries
 from wickline.operators.pages import decode_pages, skipped_records
 from wickline.operators.wide import wide_rows
-from wickline.plans import maintenance
+from wickline.plans import aggregate, maintenance
 from wickline.plans.generate import read_readings
 from wickline.schemas import AGGREGATES, EVENT_QUEUE, EVENTS, FETCH_PAGES
 from wickline.session import session_settings
@@ -50,6 +51,36 @@ def final_plan(capsys):
     return explain
 
 
+@pytest.fixture
+def one_core(spark):
+    """A new session that splits files as if it had one core, which is how a cluster splits a very large table."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    return session
+
+
+@pytest.fixture
+def many_event_files(tmp_path):
+    """Spark counts 4 MB for opening a file, so these weigh just under its usual split of 128 MB."""
+    return write_table(tmp_path, EVENTS, [event(T0, T0 + time, price_close=float(time)) for time in range(28)], 28)
+
+
+def most_files_per_task(session, data_dir):
+    tasks = Warehouse(session, data_dir).read(EVENTS).select(F.spark_partition_id().alias("task"))
+    return tasks.groupBy("task").count().agg(F.max("count")).first()[0]
+
+
+def test_a_task_sorts_only_a_small_share_of_the_events(one_core, many_event_files):
+    assert values(aggregate.aggregate_hourly(one_core, many_event_files), "price_close") == [(27.0,)]
+    assert most_files_per_task(one_core, many_event_files) <= 4
+
+
+def test_a_split_size_that_the_user_chose_is_kept(one_core, many_event_files):
+    one_core.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    aggregate.aggregate_hourly(one_core, many_event_files)
+    assert most_files_per_task(one_core, many_event_files) == 28
+
+
 def test_wide_rows_take_one_shuffle_of_reduced_rows_within_the_range(source, final_plan):
     plan = final_plan(wide_rows(source.read(EVENTS, TimeRange(T0, T0 + HOUR))))
     above, below = plan.split("Exchange hashpartitioning")

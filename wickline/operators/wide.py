@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from wickline.functions.numbers import finite
 from wickline.operators.versions import latest_value, newest_rows
 from wickline.schemas import DOUBLE, MEASURE_TYPES, MEASURES, WIDE_KEY, WRITE_TIME
+from wickline.session import bound_file_splits
 
 WIDE_VALUES = ("base", "quot", *MEASURES)
 
 
 def by_hour_and_market(events: DataFrame, *more_keys: Column) -> GroupedData:
+    """Group events for :func:`latest_value`. Each task sorts all that it reads for that, so its share is kept small."""
+    bound_file_splits(events.sparkSession)
     return events.groupBy(F.col("event_timestamp").alias("agg_timestamp"), "exchange", "market", *more_keys)
 
 
