@@ -75,6 +75,12 @@ def test_a_task_sorts_only_a_small_share_of_the_events(one_core, many_event_file
     assert most_files_per_task(one_core, many_event_files) <= 4
 
 
+def test_point_in_time_rows_are_sorted_in_small_shares(one_core, many_event_files):
+    rows = aggregate.aggregates_point_in_time(one_core, many_event_files)
+    assert values(rows, "price_close", "was_revised") == [(27.0, False)]
+    assert most_files_per_task(one_core, many_event_files) <= 4
+
+
 def test_a_split_size_that_the_user_chose_is_kept(one_core, many_event_files):
     one_core.conf.set("spark.sql.files.maxPartitionBytes", "1g")
     aggregate.aggregate_hourly(one_core, many_event_files)
