@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import HOUR, T0, assert_same_rows, run_sql, values, write_table
-from tests.rows import event
+from tests.rows import event, price
 from tests.statements import STATEMENTS
 from wickline.analytics import cross_market, single_market
 from wickline.analytics.bars import read_bars
@@ -17,7 +17,7 @@ from wickline.operators.frames import join_summary
 from wickline.operators.messages import accepted, decode_deliveries
 from wickline.operators.pages import decode_pages, skipped_records
 from wickline.operators.wide import wide_rows
-from wickline.plans import aggregate, maintenance
+from wickline.plans import aggregate, chain, maintenance
 from wickline.plans.generate import read_readings
 from wickline.schemas import AGGREGATES, EVENT_QUEUE, EVENTS, FETCH_PAGES
 from wickline.session import session_settings
@@ -81,6 +81,12 @@ def test_point_in_time_rows_are_sorted_in_small_shares(one_core, many_event_file
     assert most_files_per_task(one_core, many_event_files) <= 4
 
 
+def test_stored_and_collected_events_are_sorted_in_small_shares(one_core, many_event_files, tmp_path):
+    write_table(tmp_path, EVENT_QUEUE, [price(T0 + HOUR, 99.0)])
+    assert values(chain.collect_and_aggregate(one_core, many_event_files), "price_close") == [(99.0,)]
+    assert most_files_per_task(one_core, many_event_files) <= 4
+
+
 def test_a_split_size_that_the_user_chose_is_kept(one_core, many_event_files):
     one_core.conf.set("spark.sql.files.maxPartitionBytes", "1g")
     aggregate.aggregate_hourly(one_core, many_event_files)
