@@ -65,6 +65,27 @@ def many_event_files(tmp_path):
     return write_table(tmp_path, EVENTS, [event(T0, T0 + time, price_close=float(time)) for time in range(28)], 28)
 
 
+@pytest.fixture
+def large_splits(one_core):
+    """A session on a cluster whose settings name a large split size."""
+    one_core.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    return one_core
+
+
+@pytest.fixture
+def sorted_shares(spark, monkeypatch):
+    """For each grouping of whole events during the test, the most events that one task was given."""
+    shares, group_by = [], type(spark.range(0)).groupBy
+
+    def measured(rows, *keys):
+        if rows.columns == list(EVENTS.columns):
+            shares.append(max(task["count"] for task in group_by(rows, F.spark_partition_id()).count().collect()))
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(type(spark.range(0)), "groupBy", measured)
+    return shares
+
+
 def most_files_per_task(session, data_dir):
     tasks = Warehouse(session, data_dir).read(EVENTS).select(F.spark_partition_id().alias("task"))
     return tasks.groupBy("task").count().agg(F.max("count")).first()[0]
@@ -93,6 +114,29 @@ def test_a_split_size_that_the_user_chose_is_kept(one_core, many_event_files):
     assert most_files_per_task(one_core, many_event_files) == 28
 
 
+@pytest.mark.parametrize(("chosen", "share"), [("128m", 4), ("1GB", 4), ("134217728", 4), ("1m", 1), ("2048b", 1)])
+def test_point_in_time_shares_stay_small_whatever_the_split_size(
+    one_core, many_event_files, sorted_shares, chosen, share
+):
+    one_core.conf.set("spark.sql.files.maxPartitionBytes", chosen)
+    rows = aggregate.aggregates_point_in_time(one_core, many_event_files)
+    assert values(rows, "price_close", "was_revised") == [(27.0, False)]
+    assert sorted_shares == [share]
+    assert rows.sparkSession is one_core and one_core.conf.get("spark.sql.files.maxPartitionBytes") == chosen
+
+
+def test_a_read_for_sorting_follows_the_other_settings_and_prunes(large_splits, many_event_files, final_plan):
+    events = Warehouse(large_splits, many_event_files).table(EVENTS)
+    # A corrupt file, made up for the test.
+    Path(events.path, "corrupt.parquet").write_text("not Parquet")
+    large_splits.conf.set("spark.sql.files.ignoreCorruptFiles", "true")
+    rows = events.read_for_sorting([TimeRange(T0, T0 + HOUR)])
+    assert_same_rows(rows, events.read())
+    plan = final_plan(rows.select("price_close"))
+    assert f"GreaterThanOrEqual(event_timestamp,{T0})" in plan
+    assert not re.search("Union|volume_base", plan)
+
+
 def test_wide_rows_take_one_shuffle_of_reduced_rows_within_the_range(source, final_plan):
     plan = final_plan(wide_rows(source.read(EVENTS, TimeRange(T0, T0 + HOUR))))
     above, below = plan.split("Exchange hashpartitioning")

@@ -80,7 +80,7 @@ def current_aggregates(spark: SparkSession, data_dir: str, span: TimeRange = ALL
 def aggregates_point_in_time(spark: SparkSession, data_dir: str, known_within_ms: int = 2 * HOUR_MS) -> DataFrame:
     """Each wide row as it was known an hour after its close, for backtests, and whether it was revised later."""
     in_time = f"{WRITE_TIME} - {known_within_ms:d} < event_timestamp"
-    rows = by_hour_and_market(Warehouse(spark, data_dir).read(EVENTS)).agg(
+    rows = by_hour_and_market(Warehouse(spark, data_dir).table(EVENTS).read_for_sorting()).agg(
         *(latest_value(name, in_time).alias(name) for name in WIDE_VALUES),
         *(latest_value(name, f"NOT {in_time}").alias(f"late_{name}") for name in MEASURES),
         F.bool_or(F.expr(in_time)).alias("was_known"),
