@@ -17,7 +17,7 @@ from wickline.operators.frames import join_summary
 from wickline.operators.messages import accepted, decode_deliveries
 from wickline.operators.pages import decode_pages, skipped_records
 from wickline.operators.wide import wide_rows
-from wickline.plans import aggregate, chain, maintenance
+from wickline.plans import aggregate, chain, maintenance, reconcile
 from wickline.plans.generate import read_readings
 from wickline.schemas import AGGREGATES, EVENT_QUEUE, EVENTS, FETCH_PAGES
 from wickline.session import session_settings
@@ -74,11 +74,11 @@ def large_splits(one_core):
 
 @pytest.fixture
 def sorted_shares(spark, monkeypatch):
-    """For each grouping of whole events during the test, the most events that one task was given."""
+    """For each grouping of events by market during the test, the most events that one task was given."""
     shares, group_by = [], type(spark.range(0)).groupBy
 
     def measured(rows, *keys):
-        if rows.columns == list(EVENTS.columns):
+        if rows.columns == list(EVENTS.columns) and "market" in map(str, keys):
             shares.append(max(task["count"] for task in group_by(rows, F.spark_partition_id()).count().collect()))
         return group_by(rows, *keys)
 
@@ -125,6 +125,34 @@ def test_point_in_time_shares_stay_small_whatever_the_split_size(
     assert rows.sparkSession is one_core and one_core.conf.get("spark.sql.files.maxPartitionBytes") == chosen
 
 
+def test_stored_and_collected_shares_stay_small_under_a_large_split_size(
+    large_splits, many_event_files, sorted_shares, tmp_path
+):
+    write_table(tmp_path, EVENT_QUEUE, [price(T0 + HOUR, 99.0)])
+    assert values(chain.collect_and_aggregate(large_splits, many_event_files), "price_close") == [(99.0,)]
+    assert sorted_shares == [4]
+
+
+@pytest.mark.parametrize(
+    ("job", "arguments"),
+    [
+        (aggregate.aggregate_hourly, ()),
+        (aggregate.aggregate_lookback_upsert, (T0 + HOUR,)),
+        (aggregate.aggregate_catch_up, ()),
+        (maintenance.latest_events_per_kind, ()),
+        (reconcile.reconcile_raw_to_events, ()),
+        (reconcile.reconcile_events_to_aggregates, ()),
+    ],
+)
+def test_other_groupings_of_events_stay_small_under_a_large_split_size(
+    large_splits, many_event_files, sorted_shares, tmp_path, job, arguments
+):
+    for spec in (AGGREGATES, *(feed.table for feed in FEEDS)):
+        write_table(tmp_path, spec, [])
+    job(large_splits, many_event_files, *arguments)
+    assert sorted_shares == [4]
+
+
 def test_a_read_for_sorting_follows_the_other_settings_and_prunes(large_splits, many_event_files, final_plan):
     events = Warehouse(large_splits, many_event_files).table(EVENTS)
     # A corrupt file, made up for the test.

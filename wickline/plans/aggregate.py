@@ -18,7 +18,8 @@ def aggregate_events(
 ) -> None:
     """Append the wide rows of the hours in ``span`` to ``target``, as new versions stamped with ``write_time``."""
     write_time = millis_or_now(write_time)
-    target.append(stamped(wide_rows(events.read(span)), write_time), run_label("aggregate", span, write_time))
+    rows = stamped(wide_rows(events.read_for_sorting([span])), write_time)
+    target.append(rows, run_label("aggregate", span, write_time))
 
 
 def upsert_lookback(
@@ -31,7 +32,7 @@ def upsert_lookback(
     """The scheduled run: recompute the look-back, or ``start`` to ``end``, and replace those rows of ``target``."""
     run_time = millis_or_now(run_time)
     span = TimeRange.lookback(run_time).override(start, end)
-    recomputed = stamped(wide_rows(events.read(span)), run_time)
+    recomputed = stamped(wide_rows(events.read_for_sorting([span])), run_time)
     existing = target.read(span) if target.is_written() else recomputed.limit(0)
     target.upsert(_with_actions(recomputed, existing), run_label("lookback", span, run_time))
 
@@ -46,7 +47,7 @@ def catch_up(events: Table, target: Table) -> None:
     is_new = F.lit(True) if mark is None else F.col(WRITE_TIME) > mark
     spans = spans_around(events.read().where(is_new), "event_timestamp")
     if spans:
-        recomputed = wide_rows(events.read_spans(spans)).where(is_new)
+        recomputed = wide_rows(events.read_for_sorting(spans)).where(is_new)
         existing = recomputed.limit(0) if mark is None else target.read_spans(spans)
         target.upsert(_with_actions(recomputed, existing))
 

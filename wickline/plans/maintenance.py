@@ -14,7 +14,7 @@ from wickline.operators.series import Series, following, previous, running_sum
 from wickline.operators.versions import lower_case_names, newest_row
 from wickline.operators.wide import latest_values
 from wickline.schemas import EVENTS, LONG, MEASURES, RAW_BINANCE_KLINE, WRITE_TIME, fields
-from wickline.session import bound_file_splits, scratch_folder, scratch_table
+from wickline.session import scratch_folder, scratch_table
 from wickline.sources.snapshots import write_snapshot
 from wickline.sources.tables import Table, Warehouse, stored
 
@@ -39,8 +39,7 @@ def compact_raw_klines(spark: SparkSession, data_dir: str, target: str | None =
 
 def latest_events_per_kind(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The events compacted to one row per kind, hour and market, written to ``target``. The source is untouched."""
-    bound_file_splits(spark)
-    by_kind = Warehouse(spark, data_dir).read(EVENTS).groupBy(*_EVENT_KEY, "event")
+    by_kind = Warehouse(spark, data_dir).table(EVENTS).read_for_sorting().groupBy(*_EVENT_KEY, "event")
     return stored(by_kind.agg(*latest_values(), F.max(WRITE_TIME).alias(WRITE_TIME)), EVENTS, target)
 
 

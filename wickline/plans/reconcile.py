@@ -57,7 +57,7 @@ def reconcile_raw_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which the event table lacks or contradicts measures that the raw tables now give."""
     source = Warehouse(spark, data_dir)
     expected_rows = prevailing_wide_rows(prevailing_readings(read_readings(source)))
-    pairs = _side_by_side(expected_rows, wide_rows(source.read(EVENTS)), RAW_MEASURES)
+    pairs = _side_by_side(expected_rows, wide_rows(source.table(EVENTS).read_for_sorting()), RAW_MEASURES)
     missing = " + ".join(f"int({name} IS NOT NULL AND found_{name} IS NULL)" for name in RAW_MEASURES)
     differing = " + ".join(f"IF({name} <> found_{name}, 1, 0)" for name in RAW_MEASURES)
     disagrees = " OR ".join(f"{name} IS NOT NULL AND {name} IS DISTINCT FROM found_{name}" for name in RAW_MEASURES)
@@ -72,7 +72,7 @@ def reconcile_raw_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_events_to_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide rows that are missing, or stale in the named measures, compared with what the event table now gives."""
-    expected_rows = wide_rows(Warehouse(spark, data_dir).read(EVENTS))
+    expected_rows = wide_rows(Warehouse(spark, data_dir).table(EVENTS).read_for_sorting())
     pairs = _side_by_side(expected_rows, current_aggregates(spark, data_dir), MEASURES)
     differs = {name: f"{name} IS DISTINCT FROM found_{name}" for name in MEASURES}
     names = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in differs.items())

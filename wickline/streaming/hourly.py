@@ -78,7 +78,7 @@ def start_closed_hours(
         )
         if closed != emitted or not table.is_written():
             closing = [TimeRange(None if emitted is None else emitted + 1, closed)] if closed != emitted else []
-            table.append(wide_rows(waiting.read_spans(closing)), label)
+            table.append(wide_rows(waiting.read_for_sorting(closing)), label)
         # The mark moves last, so a repeated batch that sees the new one finds all its other writes done.
         if closed != emitted:
             progress.replace(target.spark.sql(f"SELECT {closed:d}L AS event_timestamp"), label)
